@@ -1,0 +1,49 @@
+"""Following one symbol's bounded history through a run of small batches."""
+
+from bisect import bisect_left
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+
+def unroll_views(block: pa.Table, depth: int, reach: int) -> pa.Table:
+    """Lay out the series that a scorer saw in each batch of a block, so that plain windows can compute its features.
+
+    Rows without a ``batch_minute`` are the history at the start of the block. Batches that only add newer candles
+    extend the current ``view``; any other starts a new one, ``reach`` candles before the first that it touches. In
+    the result, ``batch_minute`` is set on the rows that the batch has to score.
+    """
+    block = block.sort_by([("batch_minute", "ascending"), ("interval_start", "ascending")], null_placement="at_start")
+    minutes, arrived, batches = (block[name].to_pylist() for name in ("interval_start", "arrived", "batch_minute"))
+    version = pc.rank(block["timestamp"], null_placement="at_start", tiebreaker="dense").to_pylist()
+    ends = [row for row in range(1, len(batches)) if batches[row] != batches[row - 1]] + [len(batches)]
+
+    held: list[int] = []
+    shown: list[int] = []
+    scored: dict[int, int] = {}
+    view_starts: list[int] = []
+    for begin, end in zip([0, *ends], ends):
+        known, places = len(held), []
+        for row in range(begin, end):
+            place = bisect_left(held, minutes[row], key=minutes.__getitem__)
+            if place == len(held) or minutes[held[place]] != minutes[row]:
+                held.insert(place, row)
+            elif version[row] >= version[held[place]]:
+                held[place] = row
+            places.append(place)
+        if places[0] < known:
+            known = max(places[0] - reach, 0)
+            view_starts.append(len(shown))
+        scored |= {len(shown) + place - known: row for row, place in enumerate(places, begin) if arrived[row]}
+        shown += held[known:]
+        del held[:-depth]
+
+    carriers = np.full(len(shown), -1)
+    carriers[list(scored)] = list(scored.values())
+    return (
+        block.select(["symbol", "block", "interval_start", "close", "volume"])
+        .take(shown)
+        .append_column("view", pa.array(np.searchsorted(view_starts, np.arange(len(shown)), side="right")))
+        .append_column("batch_minute", block["batch_minute"].take(pa.array(carriers, mask=carriers < 0)))
+    )
