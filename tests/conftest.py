@@ -15,6 +15,8 @@ _TINY_LIMITS = {
     "wickline.operators.hindsight.BLOCK_ROWS": 40,
     "wickline.operators.scoring.BROADCAST_ROWS": 2,
     "wickline.operators.reports.MATRIX_COLUMNS": 5,
+    "wickline.streaming.job.SMALL_BATCH_ROWS": 10,
+    "wickline.runtime.LOOKUP_ROWS": 1,
 }
 
 

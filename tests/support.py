@@ -25,12 +25,17 @@ _ARROW_TYPES = {
 Rows = DataFrame | pa.Table | Iterable[dict]
 
 
+def arrow_table(name: str, rows: Sequence[dict]) -> pa.Table:
+    """Rows under the declared schema of an input table. Fields not given are null."""
+    schema = pa.schema((column, _ARROW_TYPES[kind]) for column, kind in map(str.split, TABLES[name].split(",")))
+    return pa.Table.from_pylist(list(rows), schema)
+
+
 def write_tables(folder: Path, **tables: Sequence[dict]) -> str:
-    """Make a data folder with all input tables. Those not given are empty, and fields not given are null."""
+    """Make a data folder with all input tables. Those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name, layout in TABLES.items():
-        schema = pa.schema((column, _ARROW_TYPES[kind]) for column, kind in map(str.split, layout.split(",")))
-        pq.write_table(pa.Table.from_pylist(list(tables.get(name, [])), schema), folder / f"{name}.parquet")
+    for name in TABLES:
+        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
 

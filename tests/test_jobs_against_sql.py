@@ -33,11 +33,13 @@ STATEMENTS = {
     feed.late_trade_policies: feed_sql.LATE_TRADE_POLICIES,
     feed.unflushed_candles: feed_sql.UNFLUSHED_CANDLES,
     feed.heartbeat_outages: feed_sql.HEARTBEAT_OUTAGES,
+    feed.connection_disagreements: feed_sql.DISAGREEMENTS,
     trades.trades_to_risk: trades_sql.TRADE_RISK,
     trades.watched_trades: trades_sql.WATCHED_TRADES,
     trades.ohlcv_candles: trades_sql.TRADE_CANDLES,
     trades.corrected_candles: trades_sql.CORRECTED_CANDLES,
     trades.trade_arrival_audit: trades_sql.ARRIVAL_AUDIT,
+    trades.grace_period_losses: trades_sql.GRACE_LOSSES,
     candles.decode_candle_messages: candles_sql.DECODED_MESSAGES,
     candles.candle_message_rejects: candles_sql.REJECTED_MESSAGES,
     candles.latest_candles: candles_sql.LATEST_CANDLES,
@@ -57,6 +59,7 @@ STATEMENTS = {
     forecasts.forecast_backtest: forecasts_sql.BACKTEST,
     forecasts.risk_signal_accuracy: forecasts_sql.SIGNAL_ACCURACY,
     forecasts.feature_importance: forecasts_sql.IMPORTANCE,
+    forecasts.live_forecast_accuracy: forecasts_sql.LIVE_ACCURACY,
     training.ewma_volatility: training_sql.EWMA,
     runs.batch_counts: runs_sql.BATCH_COUNTS,
     runs.running_throughput: runs_sql.RUNNING_THROUGHPUT,

@@ -1,7 +1,7 @@
 """Reading, cleaning and showing numbers."""
 
-# Stricter than a cast, which also takes hexadecimal text and type suffixes such as "1d".
-_DECIMAL = r"^ *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
+# A cast alone would also take hexadecimal text, control characters and type suffixes such as "1d".
+_NOT_DECIMAL = "[^0-9.eE +-]"
 
 INFINITY = "double('Infinity')"
 
@@ -23,7 +23,7 @@ def not_nan(number: str) -> str:
 
 def number_text(text: str) -> str:
     """Decimal text as a finite DOUBLE, else null."""
-    return f"CASE WHEN {text} RLIKE r'{_DECIMAL}' THEN {finite(f'try_cast({text} AS DOUBLE)')} END"
+    return f"CASE WHEN {text} NOT RLIKE '{_NOT_DECIMAL}' THEN {finite(f'try_cast({text} AS DOUBLE)')} END"
 
 
 def floor_to(integer: str, width: int | str) -> str:
@@ -32,8 +32,8 @@ def floor_to(integer: str, width: int | str) -> str:
 
 
 def fixed_point(number: str, decimals: int) -> str:
-    """The number as text with exactly ``decimals`` digits after the point and no separators."""
-    return f"format_number({number}, '0.{'0' * decimals}')"
+    """The number as text with exactly ``decimals`` digits after the point and no separators; null for NaN."""
+    return f"replace(format_number({not_nan(number)}, '0.{'0' * decimals}'), '∞', 'inf')"
 
 
 def per_second(count: str, seconds: str) -> str:

@@ -6,18 +6,18 @@ import numpy as np
 import pyarrow as pa
 
 MAX_PERSISTENCE = 0.999 - 1e-12
-ROUNDS = 8
+SWEEPS = 8
 
-# The first round's lattice, dense where fitted parameters usually lie.
+# The first sweep's lattice, dense where fitted parameters usually lie.
 _ALPHAS = (0.0, 0.01, 0.02, 0.05, 0.1, 0.15, 0.2, 0.35, 0.6, 0.9)
 _BETAS = (0.0, 0.25, 0.5, 0.7, 0.8, 0.85, 0.9, 0.94, 0.97, 0.985, 0.995)
 
 
-def lattice(round_no: int, alpha: float, beta: float) -> tuple[np.ndarray, np.ndarray]:
-    """The alphas and betas to try. After the first round they close in on the best pair so far, and include it."""
-    if round_no == 0:
+def lattice(sweep: int, alpha: float, beta: float) -> tuple[np.ndarray, np.ndarray]:
+    """The alphas and betas to try. After the first sweep they close in on the best pair so far, and include it."""
+    if sweep == 0:
         return np.array(_ALPHAS), np.array(_BETAS)
-    steps = np.arange(-4, 5) * 0.1 / 3**round_no
+    steps = np.arange(-4, 5) * 0.1 / 3**sweep
     return tuple(np.unique(np.clip(centre + steps, 0, MAX_PERSISTENCE)) for centre in (alpha, beta))
 
 
@@ -42,14 +42,14 @@ def likelihoods(
     return np.concatenate(lines)
 
 
-def search(chunks: Iterator[pa.RecordBatch], rounds: Iterable[int]) -> Iterator[pa.RecordBatch]:
-    """Run ``rounds`` on each chunk, starting from its ``alpha`` and ``beta``, and yield the last round's lines."""
+def search(chunks: Iterator[pa.RecordBatch], sweeps: Iterable[int]) -> Iterator[pa.RecordBatch]:
+    """Run ``sweeps`` on each chunk, starting from its ``alpha`` and ``beta``, and yield the last sweep's lines."""
     for batch in chunks:
         for chunk, squares in zip(batch.drop_columns("squares").to_pylist(), batch["squares"]):
             best = chunk["alpha"], chunk["beta"]
-            for round_no in rounds:
+            for sweep in sweeps:
                 lines = likelihoods(
-                    squares.values.to_numpy(), chunk["borrowed"], chunk["long_run_variance"], *lattice(round_no, *best)
+                    squares.values.to_numpy(), chunk["borrowed"], chunk["long_run_variance"], *lattice(sweep, *best)
                 )
                 best = lines[lines[:, 2].argmax(), :2]
             labels = {name: pa.repeat(chunk[name], len(lines)) for name in ("symbol", "chunk")}

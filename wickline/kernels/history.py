@@ -1,5 +1,6 @@
 """Following one symbol's bounded history through a run of small batches."""
 
+from array import array
 from bisect import bisect_left
 
 import numpy as np
@@ -7,43 +8,62 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def unroll_views(block: pa.Table, depth: int, reach: int) -> pa.Table:
-    """Lay out the series that a scorer saw in each batch of a block, so that plain windows can compute its features.
+def follow_history(block: pa.Table, depth: int, reach: int) -> pa.Table:
+    """The close and the features of each row that ``arrived``, as they stood right after its batch was merged.
 
-    Rows without a ``batch_minute`` are the history at the start of the block. Batches that only add newer candles
-    extend the current ``view``; any other starts a new one, ``reach`` candles before the first that it touches. In
-    the result, ``batch_minute`` is set on the rows that the batch has to score.
+    Rows without a ``batch_minute`` are the history at the start of the block.
     """
     block = block.sort_by([("batch_minute", "ascending"), ("interval_start", "ascending")], null_placement="at_start")
     minutes, arrived, batches = (block[name].to_pylist() for name in ("interval_start", "arrived", "batch_minute"))
-    version = pc.rank(block["timestamp"], null_placement="at_start", tiebreaker="dense").to_pylist()
+    version = pc.rank(block["timestamp"], null_placement="at_start", tiebreaker="dense").to_numpy().tolist()
     ends = [row for row in range(1, len(batches)) if batches[row] != batches[row - 1]] + [len(batches)]
 
-    held: list[int] = []
-    shown: list[int] = []
-    scored: dict[int, int] = {}
-    view_starts: list[int] = []
+    # The rows that history holds, oldest first, after ``reach`` places that stand for no candle.
+    held, looked_at = array("i", [-1] * reach), array("i")
     for begin, end in zip([0, *ends], ends):
-        known, places = len(held), []
         for row in range(begin, end):
-            place = bisect_left(held, minutes[row], key=minutes.__getitem__)
+            place = bisect_left(held, minutes[row], reach, key=minutes.__getitem__)
             if place == len(held) or minutes[held[place]] != minutes[row]:
                 held.insert(place, row)
             elif version[row] >= version[held[place]]:
                 held[place] = row
-            places.append(place)
-        if places[0] < known:
-            known = max(places[0] - reach, 0)
-            view_starts.append(len(shown))
-        scored |= {len(shown) + place - known: row for row, place in enumerate(places, begin) if arrived[row]}
-        shown += held[known:]
-        del held[:-depth]
-
-    carriers = np.full(len(shown), -1)
-    carriers[list(scored)] = list(scored.values())
-    return (
-        block.select(["symbol", "block", "interval_start", "close", "volume"])
-        .take(shown)
-        .append_column("view", pa.array(np.searchsorted(view_starts, np.arange(len(shown)), side="right")))
-        .append_column("batch_minute", block["batch_minute"].take(pa.array(carriers, mask=carriers < 0)))
-    )
+            if arrived[row]:
+                looked_at += held[place - reach : place + 1]
+        del held[reach:-depth]
+
+    lookbacks = np.array(looked_at, np.int32).reshape(-1, reach + 1)
+    closes, volumes = (np.append(block[name].to_numpy(), np.nan) for name in ("close", "volume"))
+    keys = block.filter(block["arrived"]).select(["batch_minute", "symbol", "interval_start"])
+    with np.errstate(all="ignore"):
+        features = features_of_lookbacks(closes[lookbacks], volumes[lookbacks[:, -5:]])
+    for name, values in features.items():
+        keys = keys.append_column(name, pa.array(values, from_pandas=True))
+    return keys
+
+
+def features_of_lookbacks(closes: np.ndarray, volumes: np.ndarray) -> dict[str, np.ndarray]:
+    """The features of the last candle on each line, with NaN for null.
+
+    Window functions cannot be used here, because every line is its own version of the series.
+    """
+    divisors = np.where(closes == 0, np.nan, closes)
+    ratios = closes[:, 1:] / divisors[:, :-1]
+    known = ratios > 0
+    returns = np.log(np.where(known, ratios, 1))
+
+    def volatility(rows: int, lag: int = 0) -> np.ndarray:
+        frame = slice(-rows - lag, -lag or None)
+        counts = known[:, frame].sum(axis=1)
+        # Measuring from one of the returns makes the result exactly 0 when all are equal.
+        anchor = np.take_along_axis(returns[:, frame], known[:, frame].argmax(axis=1)[:, None], axis=1)
+        offsets = (returns[:, frame] - anchor) * known[:, frame]
+        spread = np.einsum("ij,ij->i", offsets, offsets) - offsets.sum(axis=1) ** 2 / counts
+        return np.sqrt(spread / (counts - 1))
+
+    return {
+        "close": closes[:, -1],
+        **{f"realized_vol_{rows}": volatility(rows) for rows in (5, 22, 60)},
+        **{f"lag_{lag}_vol": volatility(60, lag) for lag in (1, 5)},
+        "volume_rolling_mean": np.nansum(volumes, axis=1) / (~np.isnan(volumes)).sum(axis=1),
+        **{f"roc_{rows}": (closes[:, -1] - divisors[:, -1 - rows]) / divisors[:, -1 - rows] for rows in (5, 22)},
+    }

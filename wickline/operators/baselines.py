@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from wickline.functions import rolling
 from wickline.functions.columns import aliased, named, window
 from wickline.functions.numbers import double, finite
-from wickline.kernels.garch import ROUNDS, search
+from wickline.kernels.garch import SWEEPS, search
 from wickline.operators.ordered.chunks import chunk_window, in_chunks
 from wickline.operators.ordered.newest import newest
 from wickline.runtime import materialize, measured, spread
@@ -79,7 +79,7 @@ def ewma(candles: DataFrame, decay: float = EWMA_DECAY) -> DataFrame:
 def fit_garch(candles: DataFrame) -> DataFrame:
     """Per symbol, the variance-targeted GARCH(1,1) parameters of greatest likelihood.
 
-    A symbol that fits in one chunk is searched within its task. For longer ones, each round of the search adds up
+    A symbol that fits in one chunk is searched within its task. For longer ones, each sweep of the search adds up
     the likelihoods of all chunks.
     """
     returns = materialize(_returns(candles).where(f"{finite('square')} IS NOT NULL").select(*CANDLE_KEY, "square"))
@@ -104,25 +104,25 @@ def fit_garch(candles: DataFrame) -> DataFrame:
         .where(f"return_count >= {MIN_OBSERVATIONS} AND long_run_variance > 0")
     )
 
-    def improve(fits: DataFrame, rounds: Iterable[int]) -> DataFrame:
+    def improve(fits: DataFrame, sweeps: Iterable[int]) -> DataFrame:
         layout = "symbol STRING, chunk BIGINT, alpha DOUBLE, beta DOUBLE, log_likelihood DOUBLE, next_variance DOUBLE"
         per_chunk = fits.selectExpr("*", f"explode(sequence(0, (return_count - 1) DIV {GARCH_CHUNK_ROWS})) AS chunk")
         tried = (
             chunks.join(per_chunk, ["symbol", "chunk"], "left")
             .where("coalesce(return_count, 0) > 0")
-            .mapInArrow(partial(search, rounds=rounds), layout)
+            .mapInArrow(partial(search, sweeps=sweeps), layout)
             .groupBy("symbol", "alpha", "beta")
             .agg(*named(log_likelihood="sum(log_likelihood)", next_volatility="sqrt(max_by(next_variance, chunk))"))
         )
         return symbols.join(newest(tried, ["symbol"], ["log_likelihood"]), "symbol")
 
     unfitted = symbols.selectExpr("*", "0D AS alpha", "0D AS beta")
-    whole = improve(unfitted.where(f"return_count <= {GARCH_CHUNK_ROWS}"), range(ROUNDS))
+    whole = improve(unfitted.where(f"return_count <= {GARCH_CHUNK_ROWS}"), range(SWEEPS))
     if not found["any_split"]:
         return whole
     split = unfitted.where(f"return_count > {GARCH_CHUNK_ROWS}")
-    for round_no in range(ROUNDS):
-        split = materialize(improve(split, [round_no]))
+    for sweep in range(SWEEPS):
+        split = materialize(improve(split, [sweep]))
     return whole.unionByName(split)
 
 

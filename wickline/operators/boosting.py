@@ -31,7 +31,7 @@ from wickline.kernels.boosting import (
     value_counts,
 )
 from wickline.kernels.forest import feature_matrix
-from wickline.runtime import materialize, measured, spread
+from wickline.runtime import lookup_table, materialize, spread
 from wickline.schemas import FEATURES
 
 TASK_ROWS = 500_000
@@ -56,10 +56,10 @@ def fit_boosted_trees(examples: DataFrame, settings: Boosting) -> tuple[DataFram
         "symbol", *(f"float({name}) AS {name}" for name in FEATURES), f"bigint(rint(target / {double(UNIT)})) AS units"
     )
     sizes = rows.groupBy("symbol").agg(*named(examples="count(*)", total="sum(units)"))
-    large, found = measured(sizes.where(f"examples > {TASK_ROWS}"), models="count(*)")
-    small = rows.join(large, "symbol", "left_anti") if found["models"] else rows
+    large, found = lookup_table(sizes.where(f"examples > {TASK_ROWS}"))
+    small = rows.join(large, "symbol", "left_anti") if found["rows"] else rows
     models = spread(small, "symbol").groupBy("symbol").applyInArrow(lambda own: fit_in_memory(own, settings), _MODEL)
-    waiting = large.toLocalIterator() if found["models"] else iter(())
+    waiting = large.toLocalIterator() if found["rows"] else iter(())
     while wave := list(islice(waiting, MODELS_AT_ONCE)):
         models = models.unionByName(_fit_across_tasks(rows, wave, settings))
 

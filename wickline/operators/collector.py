@@ -15,12 +15,13 @@ from wickline.functions.times import bucket_start, iso_text
 from wickline.kernels.heartbeats import flush_within_block
 from wickline.operators.candles import merged_ohlcv
 from wickline.operators.ordered.running import ARRIVAL_BLOCKS, greatest, with_running
-from wickline.runtime import measured
+from wickline.runtime import measured, spread
 from wickline.schemas import CANDLE_KEY, OHLCV, doubles
 
 BLOCK_FRAMES = ARRIVAL_BLOCKS[0]
 SOURCE_LABEL = "exchange-feed"
 
+_FLUSH = ("flush_seq", "emitted_at")
 _VALUES = doubles(OHLCV)
 EVENT = (
     "conn_id BIGINT, seq BIGINT, place INT, is_heartbeat BOOLEAN, heard_at BIGINT, "
@@ -51,27 +52,33 @@ def events_of(decoded: DataFrame, symbols: Sequence[str] = ()) -> DataFrame:
     return events.where(F.col("is_heartbeat") | F.col("symbol").isin(*symbols)) if symbols else events
 
 
-def merge_events(events: DataFrame, *keys: str) -> DataFrame:
-    """Merge the events of each connection, symbol, minute and ``keys`` into one, in order of arrival."""
-    return events.groupBy("conn_id", "is_heartbeat", *CANDLE_KEY, *keys).agg(
-        *named(
-            seq="max(seq)",
-            place="max(place)",
-            heard_at="max(heard_at)",
-            **merged_ohlcv("struct(seq, place)"),
-            trade_count="sum(trade_count)",
-        )
-    )
+def _merge_events(events: DataFrame, keys: Sequence[str], arrival: str = "seq") -> DataFrame:
+    """Merge the events of each connection, symbol, minute and ``keys`` into one, in the order ``arrival``."""
+    values = named(seq="max(seq)", place="0", heard_at="max(heard_at)", **merged_ohlcv(arrival), trade_count="sum(trade_count)")
+    return events.groupBy("conn_id", "is_heartbeat", *CANDLE_KEY, *keys).agg(*values)
+
 
+def _merge_within_blocks(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Merge events per ``block``. There the order of arrival fits into one number, which aggregates much faster."""
+    return _merge_events(events, ["block", *keys], f"shiftleft(seq % {BLOCK_FRAMES}, 32) + place")
 
-def flush_candles(events: DataFrame) -> DataFrame:
+
+def flush_candles(events: DataFrame, small: bool = False) -> DataFrame:
     """Merge trades into one candle per flushing heartbeat, symbol and minute.
 
     A trade is flushed by its connection's first later heartbeat whose minute is after the trade's. ``flush_seq`` and
-    ``emitted_at`` are that heartbeat's, and null for the candles that are still open.
+    ``emitted_at`` are that heartbeat's, and null for the candles that are still open. Events that are known to be
+    few (``small``) are searched without blocks.
     """
-    parts = _with_flush(events, lambda flushed: merge_events(flushed, "block", "flush_seq", "emitted_at"))
-    return merge_events(parts, "flush_seq", "emitted_at")
+    if small:
+        trades = _search(events, "conn_id").where("NOT is_heartbeat")
+        return _merge_events(trades, _FLUSH, arrival="struct(seq, place)")
+    return _merge_events(_with_flush(events, lambda flushed: _merge_within_blocks(flushed, _FLUSH)), _FLUSH)
+
+
+def _search(events: DataFrame, *keys: str) -> DataFrame:
+    layout = f"{events.schema.toNullable().toDDL()}, flush_seq BIGINT, emitted_at BIGINT"
+    return events.groupBy(*keys).applyInArrow(flush_within_block, layout)
 
 
 def _with_flush(events: DataFrame, shrink: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -80,12 +87,8 @@ def _with_flush(events: DataFrame, shrink: Callable[[DataFrame], DataFrame]) ->
     A connection is searched in blocks of ``BLOCK_FRAMES`` arrival numbers, which settles all but the last minute or
     so of each block. Finding the block that flushes those is the same problem, with one heartbeat per block.
     """
-    blocked = events.selectExpr("*", f"seq DIV {BLOCK_FRAMES} AS block")
-    layout = f"{blocked.schema.toNullable().toDDL()}, flush_seq BIGINT, emitted_at BIGINT"
-    searched, extent = measured(
-        shrink(blocked.groupBy("conn_id", "block").applyInArrow(flush_within_block, layout)),
-        several_blocks="min(block) < max(block)",
-    )
+    blocked = spread(events.selectExpr("*", f"seq DIV {BLOCK_FRAMES} AS block"), "conn_id", "block")
+    searched, extent = measured(shrink(_search(blocked, "conn_id", "block")), several_blocks="min(block) < max(block)")
     if not extent["several_blocks"]:
         return searched.where("NOT is_heartbeat")
 
@@ -148,15 +151,30 @@ def under_late_policies(emissions: DataFrame) -> DataFrame:
     )
 
 
-def close_for_good(events: DataFrame) -> DataFrame:
+def compare_connections(events: DataFrame) -> DataFrame:
+    """The candles that several connections saw and on whose close or number of trades they disagree."""
+    seen = _merge_events(events.where("NOT is_heartbeat"), [], arrival="struct(seq, place)")
+    spans = named(
+        connections="count(*)",
+        min_close="min(close)",
+        max_close="max(close)",
+        min_trades="min(trade_count)",
+        max_trades="max(trade_count)",
+        fullest_conn_id="max_by(conn_id, struct(trade_count, conn_id))",
+    )
+    return seen.groupBy(*CANDLE_KEY).agg(*spans).where("min_close < max_close OR min_trades < max_trades")
+
+
+def close_for_good(events: DataFrame, small: bool = False) -> DataFrame:
     """Merge events under the stricter rule that a closed minute never reopens: its late trades are dropped.
 
     Returns one event per candle, with ``closed`` set if a heartbeat has passed its minute, and one heartbeat per
     connection that holds its furthest clock.
     """
     clock = greatest("IF(is_heartbeat, interval_start, NULL)")
-    timed = with_running(events, ["conn_id"], "seq", ARRIVAL_BLOCKS, clock_so_far=clock)
-    candles = merge_events(timed.where("NOT is_heartbeat AND (clock_so_far IS NULL OR interval_start >= clock_so_far)"))
+    timed = with_running(events, ["conn_id"], "seq", () if small else ARRIVAL_BLOCKS, clock_so_far=clock)
+    in_time = timed.where("NOT is_heartbeat AND (clock_so_far IS NULL OR interval_start >= clock_so_far)")
+    candles = _merge_events(in_time, [], arrival="struct(seq, place)")
     clocks = (
         events.where("is_heartbeat")
         .groupBy("conn_id", "is_heartbeat")

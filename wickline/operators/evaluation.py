@@ -1,14 +1,16 @@
 """Checking models against real features: coverage, accuracy and what they depend on."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from wickline.functions.columns import named
+from wickline.functions.columns import aliased, named
+from wickline.functions.numbers import finite
 from wickline.functions.risk import DEFAULT_RISK, RiskLevels
 from wickline.kernels.forest import count_visits, measure_shifts
-from wickline.operators.features import SCORABLE, WARM_UP, per_feature
+from wickline.operators.features import HORIZON, SCORABLE, WARM_UP, per_feature
+from wickline.operators.ordered.chunks import chunk_window, in_chunks
 from wickline.operators.ordered.quantiles import CLAMPED, with_bracket
 from wickline.operators.scoring import Models
-from wickline.runtime import measured
+from wickline.runtime import lookup_table, measured
 from wickline.schemas import CANDLE_KEY, FEATURES, FORECAST, doubles
 
 
@@ -50,16 +52,19 @@ def rmse(forecast: str) -> str:
     return f"sqrt(avg(pow({forecast} - target, 2)))"
 
 
-def backtest(features: DataFrame, models: Models) -> DataFrame:
-    """Per symbol, the errors of the forecasts, and that of carrying current volatility forward."""
-    errors = named(
+def _errors(naive_forecast: str) -> list[Column]:
+    return named(
         pairs="count(*)",
         bias=f"avg({FORECAST} - target)",
         mae=f"avg(abs({FORECAST} - target))",
         rmse=rmse(FORECAST),
-        naive_rmse=rmse("realized_vol_60"),
+        naive_rmse=rmse(naive_forecast),
     )
-    return _outcomes(features, models).groupBy("symbol").agg(*errors)
+
+
+def backtest(features: DataFrame, models: Models) -> DataFrame:
+    """Per symbol, the errors of the forecasts, and that of carrying current volatility forward."""
+    return _outcomes(features, models).groupBy("symbol").agg(*_errors("realized_vol_60"))
 
 
 def tabulate_signals(features: DataFrame, models: Models, risk: RiskLevels = DEFAULT_RISK) -> DataFrame:
@@ -77,12 +82,28 @@ def measure_importance(features: DataFrame, models: Models) -> DataFrame:
     scored = models.score(features, FEATURES).where(f"{FORECAST} IS NOT NULL").select(*CANDLE_KEY, *FEATURES)
     rows, found = measured(scored, count="count(*)")
     values = rows.selectExpr("symbol", f"posexplode(array({', '.join(FEATURES)})) AS (place, value)")
-    medians = (
+    typical = {f"typical_{name}": f"max(median) FILTER (WHERE place = {place})" for place, name in enumerate(FEATURES)}
+    medians, _ = lookup_table(
         with_bracket(values, ["symbol", "place"], 0.5, found["count"])
         .groupBy("symbol", "place")
         .agg(*named(median=f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {CLAMPED})"))
         .groupBy("symbol")
-        .agg(*named(**{f"typical_{name}": f"max(median) FILTER (WHERE place = {i})" for i, name in enumerate(FEATURES)}))
+        .agg(*named(**typical))
     )
     shifts = models.apply(rows.join(medians, "symbol"), measure_shifts, f"symbol STRING, {doubles(FEATURES)}")
     return per_feature(shifts, ["symbol"], row_count="count(*)", mean_shift="avg({0})", max_shift="max({0})")
+
+
+def judge_stored_forecasts(scores: DataFrame) -> DataFrame:
+    """Per run and symbol, the errors of stored forecasts against the volatility stored ``HORIZON`` candles later.
+
+    ``scores`` has one prediction per candle. The later one may come from another run.
+    """
+    values = aliased(**{name: finite(name) for name in (FORECAST, "current_volatility")})
+    return (
+        in_chunks(scores.selectExpr("run_id", *CANDLE_KEY, *values), behind=0, ahead=HORIZON)
+        .selectExpr("*", f"lead(current_volatility, {HORIZON}) OVER ({chunk_window()}) AS target")
+        .where(f"owned AND {FORECAST} IS NOT NULL AND current_volatility IS NOT NULL AND target IS NOT NULL")
+        .groupBy("run_id", "symbol")
+        .agg(*_errors("current_volatility"))
+    )

@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from wickline.functions import rolling
-from wickline.functions.columns import aliased, named
+from wickline.functions.columns import aliased, named, window
 from wickline.functions.numbers import finite, floor_to, not_nan
-from wickline.operators.candles import latest_versions
 from wickline.operators.ordered.chunks import chunk_window, in_chunks
 from wickline.schemas import CANDLE_KEY, DAY, FEATURES
 
@@ -28,11 +27,6 @@ def check_depth(depth: int) -> int:
     return depth
 
 
-def price_series(archive: DataFrame) -> DataFrame:
-    """Timestamp, close and volume of the latest version of each archived candle."""
-    return latest_versions(archive.select("seq", "timestamp", *CANDLE_KEY, "close", "volume")).drop("seq")
-
-
 def add_features(rows: DataFrame, series: str) -> DataFrame:
     """Add ``log_return`` and the eight features over the window ``series``. Non-finite inputs become null."""
     return (
@@ -51,21 +45,35 @@ def add_features(rows: DataFrame, series: str) -> DataFrame:
     )
 
 
-def with_features(
-    candles: DataFrame, target: bool = False, keys: Sequence[str] = ("symbol",), longest: int | None = None
-) -> DataFrame:
+def with_features(candles: DataFrame, target: bool = False, keys: Sequence[str] = ("symbol",)) -> DataFrame:
     """Add the features, and ``position`` in the series from 0, to candles with one row per key and minute.
 
     With ``target``, also add the volatility that followed: ``realized_vol_60`` of ``HORIZON`` candles later.
-    ``longest`` is a bound on the length of the series, if one is known.
     """
     series = chunk_window(keys)
-    features = add_features(in_chunks(candles, REACH, HORIZON if target else 0, keys, longest), series)
+    features = add_features(in_chunks(candles, REACH, HORIZON if target else 0, keys), series)
     if target:
         features = features.selectExpr("*", f"lead(realized_vol_60, {HORIZON}) OVER ({series}) AS target")
     return features.where("owned").drop("chunk", "owned")
 
 
+def features_of(candles: DataFrame, wanted: str, small: bool) -> DataFrame:
+    """The candles that meet the condition ``wanted``, with their features.
+
+    Series that are known to be ``small`` are not chunked, and their candles before the reach of the first wanted one
+    are skipped.
+    """
+    if not small:
+        return with_features(candles).where(wanted)
+    series = window(["symbol"], "interval_start")
+    needed = (
+        candles.selectExpr("*", f"row_number() OVER ({series}) AS place")
+        .selectExpr("*", f"min(IF({wanted}, place, NULL)) OVER (PARTITION BY symbol) AS first_wanted")
+        .where(f"place >= first_wanted - {REACH}")
+    )
+    return add_features(needed, series).where(wanted)
+
+
 def as_vectors(features: DataFrame) -> DataFrame:
     """Whether each candle can be scored and, if so, its features as 32-bit floats in model order."""
     packed = f"CAST(array({', '.join(FEATURES)}) AS ARRAY<FLOAT>)"

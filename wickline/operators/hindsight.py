@@ -7,20 +7,20 @@ and the blocks are then followed independently.
 
 from pyspark.sql import DataFrame
 
-from wickline.functions.columns import named, window
-from wickline.kernels.history import unroll_views
+from wickline.functions.columns import aliased, named, window
+from wickline.functions.numbers import finite
+from wickline.kernels.history import follow_history
 from wickline.operators.candles import HISTORY_DEPTH, history_tail
-from wickline.operators.features import REACH, add_features, check_depth, with_features
+from wickline.operators.features import REACH, check_depth, with_features
 from wickline.operators.ordered.newest import newest
-from wickline.runtime import materialize, measured
-from wickline.schemas import CANDLE_KEY, DAY, FEATURES, MINUTE
+from wickline.runtime import materialize, measured, spread
+from wickline.schemas import CANDLE_KEY, DAY, FEATURES, doubles
 
 BLOCK_ROWS = 20_000
 
 _FAN_OUT = 8
 _CANDLE = (*CANDLE_KEY, "timestamp", "close", "volume")
-_RESULT = ("batch_minute", *CANDLE_KEY, "close", *FEATURES)
-_VIEW = "symbol STRING, block BIGINT, interval_start BIGINT, close DOUBLE, volume DOUBLE, view BIGINT, batch_minute BIGINT"
+_RESULT = f"batch_minute BIGINT, symbol STRING, interval_start BIGINT, {doubles(['close', *FEATURES])}"
 
 
 def features_as_known(history: DataFrame, messages: DataFrame, depth: int = HISTORY_DEPTH) -> DataFrame:
@@ -30,9 +30,10 @@ def features_as_known(history: DataFrame, messages: DataFrame, depth: int = HIST
     ``history`` and is cut to ``depth`` candles per symbol after every batch.
     """
     check_depth(depth)
-    messages, found = measured(messages.select("batch_minute", "msg_offset", *_CANDLE), first="min(batch_minute)")
+    candle = [*CANDLE_KEY, "timestamp", *aliased(close=finite("close"), volume=finite("volume"))]
+    messages, found = measured(messages.selectExpr("batch_minute", "msg_offset", *candle), first="min(batch_minute)")
     # The initial history rides in the first batch, where it loses ties and is not scored.
-    stored = history.selectExpr(f"{found['first'] or 0}L AS batch_minute", "bigint(NULL) AS msg_offset", *_CANDLE)
+    stored = history.selectExpr(f"{found['first'] or 0}L AS batch_minute", "bigint(NULL) AS msg_offset", *candle)
     arrivals = newest(
         _in_blocks(messages.unionByName(stored)),
         [*CANDLE_KEY, "batch_minute"],
@@ -42,12 +43,11 @@ def features_as_known(history: DataFrame, messages: DataFrame, depth: int = HIST
     arrivals, found = measured(arrivals.drop("msg_offset"), blocks="max(last_block)", any_busy="bool_or(busy)")
     work = arrivals.unionByName(_openings(arrivals, found["blocks"], depth)) if found["blocks"] else arrivals
 
-    views = (
-        work.where("NOT busy")
+    features = (
+        spread(work.where("NOT busy"), "symbol", "block")
         .groupBy("symbol", "block")
-        .applyInArrow(lambda block: unroll_views(block, depth, REACH), _VIEW)
+        .applyInArrow(lambda block: follow_history(block, depth, REACH), _RESULT)
     )
-    features = add_features(views, window(["symbol", "block", "view"], "interval_start")).select(*_RESULT)
     if found["any_busy"]:
         merged = newest(
             work.where("busy"),
@@ -56,33 +56,35 @@ def features_as_known(history: DataFrame, messages: DataFrame, depth: int = HIST
             carried_by="max(batch_minute) FILTER (WHERE arrived)",
         )
         single_batches = materialize(merged.selectExpr("carried_by AS batch_minute", "block", *_CANDLE))
-        features = features.unionByName(with_features(single_batches, keys=["symbol", "block"]).select(*_RESULT))
-    return features.where("batch_minute IS NOT NULL")
+        carried = with_features(single_batches, keys=["symbol", "block"]).where("batch_minute IS NOT NULL")
+        features = features.unionByName(carried.select(features.columns))
+    return features
 
 
 def _in_blocks(rows: DataFrame) -> DataFrame:
     """Number each symbol's blocks from 0 to ``last_block``.
 
-    Quiet days share a block of about ``BLOCK_ROWS`` rows. On a ``busy`` day, which has more than that, every minute
-    is a block: a single batch of any size, which needs no following.
+    Quiet days share a block of about ``BLOCK_ROWS`` rows. On a ``busy`` day, which has more than that, every batch
+    is a block of its own, which can be of any size because it needs no following.
     """
-    dated = rows.selectExpr("*", f"floor(batch_minute / {DAY}) AS day")
-    days, minutes_a_day = f"OVER ({window(['symbol'], 'day')})", DAY // MINUTE
+    dated = rows.selectExpr("*", f"batch_minute DIV {DAY} AS day")
+    days = f"OVER ({window(['symbol'], 'day')})"
     layout = (
         dated.groupBy("symbol", "day")
-        .agg(*named(day_rows="count(*)"))
-        .selectExpr("*", f"day_rows > {BLOCK_ROWS} AS busy", f"(sum(day_rows) {days} - day_rows) DIV {BLOCK_ROWS} AS lot")
-        .selectExpr("*", f"IF(busy, {minutes_a_day}, int(NOT lot <=> lag(lot) {days})) AS opened")
+        .agg(*named(day_rows="count(*)", minutes=f"IF(count(*) > {BLOCK_ROWS}, collect_set(batch_minute), NULL)"))
+        .selectExpr("*", "minutes IS NOT NULL AS busy", f"(sum(day_rows) {days} - day_rows) DIV {BLOCK_ROWS} AS lot")
+        .selectExpr("*", f"IF(busy, size(minutes), int(NOT lot <=> lag(lot) {days})) AS opened")
         .selectExpr(
             "symbol",
             "day",
             "busy",
-            f"sum(opened) {days} - IF(busy, {minutes_a_day}, 1) AS first_block",
+            "sort_array(minutes, false) AS minutes",
+            f"sum(opened) {days} AS next_block",
             "sum(opened) OVER (PARTITION BY symbol) - 1 AS last_block",
         )
     )
-    block = f"first_block + IF(busy, pmod(batch_minute, {DAY}) DIV {MINUTE}, 0)"
-    return dated.join(layout, ["symbol", "day"]).selectExpr("* EXCEPT (day, first_block)", f"{block} AS block")
+    block = "next_block - IF(busy, array_position(minutes, batch_minute), 1)"
+    return dated.join(layout, ["symbol", "day"]).selectExpr("* EXCEPT (day, minutes, next_block)", f"{block} AS block")
 
 
 def _openings(arrivals: DataFrame, last_block: int, depth: int) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from wickline.functions.columns import named, window
+from wickline.runtime import spread
 from wickline.schemas import DAY
 
 CHUNK_ROWS = 16_384
@@ -16,12 +17,7 @@ def chunk_window(keys: Sequence[str] = ("symbol",)) -> str:
 
 
 def in_chunks(
-    series: DataFrame,
-    behind: int,
-    ahead: int = 0,
-    keys: Sequence[str] = ("symbol",),
-    longest: int | None = None,
-    size: int | None = None,
+    series: DataFrame, behind: int, ahead: int = 0, keys: Sequence[str] = ("symbol",), size: int | None = None
 ) -> DataFrame:
     """Cut series with one row per ``interval_start`` into overlapping chunks that own ``size`` rows each.
 
@@ -30,13 +26,8 @@ def in_chunks(
     functions over :func:`chunk_window`, then keep the owned rows.
 
     Rows per day decide which chunks a day is sent to, so the overlap is counted in rows however sparse a series is.
-    The count is skipped if ``longest``, a known bound on the length of every series, fits in one chunk.
     """
     spec, size = chunk_window(keys), size or CHUNK_ROWS
-    if longest is not None and longest <= size:
-        whole = series.selectExpr("*", "0L AS chunk", "true AS owned")
-        return whole.selectExpr("*", f"row_number() OVER ({spec}) - 1L AS position")
-
     dated = series.selectExpr("*", f"interval_start DIV {DAY} AS day")
     first_chunk = f"greatest(rows_before - {ahead}, 0) DIV {size}"
     last_chunk = f"(rows_before + day_rows - 1 + {behind}) DIV {size}"
@@ -48,7 +39,7 @@ def in_chunks(
     )
     position = f"min(rows_before) OVER ({spec} ROWS UNBOUNDED PRECEDING) + row_number() OVER ({spec}) - 1"
     return (
-        dated.join(destinations, [*keys, "day"])
+        spread(dated.join(destinations, [*keys, "day"]), *keys, "chunk")
         .selectExpr("* EXCEPT (day, rows_before)", f"{position} AS position")
         .selectExpr("*", f"position DIV {size} = chunk AS owned")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from wickline.functions.columns import named
 from wickline.functions.numbers import INFINITY, double
-from wickline.runtime import measured
+from wickline.runtime import lookup_table
 
 BRACKET_ROWS = 100_000
 CLAMPED = "least(greatest(value, bracket_low), bracket_high)"
@@ -30,7 +30,7 @@ def with_bracket(values: DataFrame, keys: Sequence[str], fraction: float, larges
     """
     bracketed = values.selectExpr("*", f"-{INFINITY} AS bracket_low", f"{INFINITY} AS bracket_high")
     while largest > BRACKET_ROWS:
-        brackets, found = measured(_narrowed(bracketed, keys, fraction), inside="coalesce(max(inside), 0)")
+        brackets, found = lookup_table(_narrowed(bracketed, keys, fraction), inside="coalesce(max(inside), 0)")
         bracketed = values.join(brackets.drop("inside"), list(keys))
         largest = found["inside"] * (2 * _MARGIN + 2) // _STEPS
     return bracketed

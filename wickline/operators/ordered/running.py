@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from wickline.functions.columns import aliased, named, window
-from wickline.runtime import materialize
+from wickline.runtime import lookup_table, materialize
 
 # Block widths for unique arrival numbers. They bound every window by 2**24 rows over the whole BIGINT range.
 ARRIVAL_BLOCKS = (2**18, 2**22)
@@ -59,22 +59,28 @@ def with_running(
     block = f"block_{len(widths)}"
     blocked = rows.selectExpr("*", f"{order} DIV {widths[0]} AS {block}")
     summaries = blocked.groupBy(*keys, block).agg(*named(**aggregates))
+    if widths[1:]:
+        summaries = materialize(summaries)
     carries = {f"carried_{name}": fold._replace(value=name) for name, fold in folds.items()}
     carried = with_running(summaries, keys, block, widths[1:], inclusive=False, **carries).drop(*folds)
     merged = {name: fold.merge.format(f"carried_{name}", name) for name, fold in folds.items()}
     return scanned(blocked, [*keys, block]).join(carried, [*keys, block]).selectExpr(*rows.columns, *aliased(**merged))
 
 
-def with_position(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Add ``position``, which numbers each key's rows from 1 in a unique ``order`` of any number of columns.
+def in_slabs(rows: DataFrame, order: Sequence[str], count: int | None = None, extra: Sequence[str] = ()) -> DataFrame:
+    """Sort rows into slabs of about equal size, numbered in ``slab``, for an order that has no natural blocks.
 
-    A range partitioning balances the sort whatever the values are. It is sampled, so it is materialized before the
-    sizes of its partitions are used.
+    The cuts come from a sample, so the result is materialized to fix them. ``extra`` expressions see the sorted rows.
     """
-    ranged = rows.repartitionByRange(key, *order).sortWithinPartitions(key, *order)
-    slabs = materialize(ranged.selectExpr("*", "spark_partition_id() AS slab", "monotonically_increasing_id() AS serial"))
+    ranged = rows.repartitionByRange(count, *order) if count else rows.repartitionByRange(*order)
+    return materialize(ranged.sortWithinPartitions(*order).selectExpr("*", "spark_partition_id() AS slab", *extra))
+
+
+def with_position(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Add ``position``, which numbers each key's rows from 1 in a unique ``order`` of any number of columns."""
+    slabs = in_slabs(rows, [key, *order], extra=["monotonically_increasing_id() AS serial"])
     rows_before = f"sum(slab_rows) OVER ({window([key], 'slab')}) - slab_rows"
-    shifts = (
+    shifts, _ = lookup_table(
         slabs.groupBy(key, "slab")
         .agg(*named(slab_rows="count(*)", first_serial="min(serial)"))
         .selectExpr(key, "slab", f"{rows_before} - first_serial + 1 AS shift")

@@ -9,7 +9,8 @@ from wickline.functions.columns import named
 from wickline.functions.numbers import double
 from wickline.kernels.ranks import running_statistics
 from wickline.operators.ordered.newest import newest
-from wickline.runtime import materialize, measured
+from wickline.operators.ordered.running import in_slabs
+from wickline.runtime import lookup_table, materialize
 
 TILE_ROWS = 100_000
 
@@ -24,12 +25,12 @@ def running_quantile(values: DataFrame, fraction: float) -> DataFrame:
     """
     solve = partial(running_statistics, fraction=fraction)
     sizes = values.groupBy("series").count().where(f"count > {TILE_ROWS}")
-    long_series, found = measured(sizes, rows="sum(count)")
+    long_series, found = lookup_table(sizes, values="sum(count)")
     if not found["rows"]:
         return values.groupBy("series").applyInArrow(lambda rows: solve(rows), _RESULT)
 
     short = values.join(long_series, "series", "left_anti")
-    tiles = _in_tiles(values.join(long_series, "series", "left_semi"), fraction, found["rows"])
+    tiles = _in_tiles(values.join(long_series, "series", "left_semi"), fraction, found["values"])
     work = tiles.unionByName(short, allowMissingColumns=True)
     solved = work.groupBy("series", "tile").applyInArrow(lambda rows: solve(rows), _RESULT)
     # A step that spans several tiles is complete only in the last of them.
@@ -48,8 +49,7 @@ def _in_tiles(values: DataFrame, fraction: float, row_count: int) -> DataFrame:
     slabs = math.ceil(row_count / max(TILE_ROWS, 4 * math.isqrt(row_count)))
     points = materialize(values.selectExpr("*", "monotonically_increasing_id() AS serial"))
     for column, slab in (("value", "band"), ("step", "tile")):
-        ranged = points.repartitionByRange(slabs, "series", column, "serial")
-        points = materialize(ranged.selectExpr("*", f"spark_partition_id() AS {slab}"))
+        points = in_slabs(points, ["series", column, "serial"], slabs).withColumnRenamed("slab", slab)
 
     cells = materialize(points.groupBy("series", "tile", "band").agg(*named(held="count(value)", added="sum(value)")))
     before = "OVER (PARTITION BY series ORDER BY tile ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
@@ -67,7 +67,8 @@ def _in_tiles(values: DataFrame, fraction: float, row_count: int) -> DataFrame:
     )
     wanted = materialize(_wanted_bands(cells, tiles, fraction))
     # Joining cell by cell spreads the few popular bands over all tasks.
-    wanted_cells = wanted.selectExpr("series", "band", "tile AS target", "explode(sequence(first_tile, tile - 1)) AS tile")
+    earlier_tiles = "explode(sequence(first_tile, tile - 1))"
+    wanted_cells = wanted.selectExpr("series", "band", "tile AS target", f"{earlier_tiles} AS tile")
     earlier_values = (
         points.where("value IS NOT NULL")
         .join(wanted_cells.hint("shuffle_hash"), ["series", "tile", "band"])

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from wickline.functions import rolling
-from wickline.functions.columns import named
+from wickline.functions.columns import named, window
 from wickline.functions.numbers import finite
 from wickline.functions.risk import DEFAULT_RISK, RiskLevels
 from wickline.operators.candles import KEYED
@@ -34,7 +34,7 @@ def rescore_revisions(archive: DataFrame, models: Models, risk: RiskLevels = DEF
         .selectExpr("*", "explode(map(false, original, true, latest)) AS (is_current, candle)")
         .select(*CANDLE_KEY, "chunk", "revised", "touched", "is_current", "candle.*")
     )
-    features = add_features(needed, chunk_window(["symbol", "is_current"])).where("touched")
+    features = add_features(needed, window(["symbol", "chunk", "is_current"], "interval_start")).where("touched")
     return (
         models.score(features, ["revised", "is_current"], risk)
         .groupBy(*CANDLE_KEY, "revised")

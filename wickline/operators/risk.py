@@ -84,14 +84,16 @@ def replay_board(predictions: DataFrame) -> DataFrame:
     return board.select("prediction_timestamp", *columns)
 
 
-def raise_alerts(levels: DataFrame, last_levels: DataFrame) -> DataFrame:
-    """An alert wherever a symbol enters or leaves HIGH, going on from its row in ``last_levels``, if it has one."""
-    timeline = levels.selectExpr("*", "true AS is_new").unionByName(last_levels.selectExpr("*", "false AS is_new"))
+def raise_alerts(timeline: DataFrame, small: bool = False) -> DataFrame:
+    """An alert for each level marked ``is_new`` with which a symbol enters or leaves HIGH.
+
+    A timeline that is known to be ``small`` is followed without blocks.
+    """
     followed = with_running(
         timeline,
         keys=["symbol"],
         order="unix_micros(prediction_timestamp)",
-        widths=[_WEEK * 10**6],
+        widths=[] if small else [_WEEK * 10**6],
         inclusive=False,
         ties="is_new",
         before=greatest("struct(prediction_timestamp, is_new, risk_signal)"),

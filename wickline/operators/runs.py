@@ -6,7 +6,7 @@ from wickline.functions.columns import aliased, named
 from wickline.functions.numbers import double, finite, not_nan, per_second
 from wickline.functions.times import bucket_start, seconds_between
 from wickline.operators.ordered.quantiles import CLAMPED, with_bracket
-from wickline.operators.ordered.running import Fold, greatest, total, with_running
+from wickline.operators.ordered.running import Fold, greatest, in_slabs, total, with_running
 from wickline.operators.ordered.running_quantile import running_quantile
 from wickline.operators.ordered.stretches import stretches
 from wickline.runtime import materialize
@@ -55,7 +55,11 @@ def accumulate_throughput(predictions: DataFrame, log: DataFrame) -> DataFrame:
             runtime_seconds="max(runtime_seconds)",
         )
     )
-    totals = {"batch_count": total("logged"), "total_messages": total("messages"), "total_predictions": total("forecasts")}
+    totals = {
+        "batch_count": total("logged"),
+        "total_messages": total("messages"),
+        "total_predictions": total("forecasts"),
+    }
     return (
         with_running(materialize(batches), ["run_id"], "batch_id", BATCH_BLOCKS, **totals)
         .where("logged > 0")
@@ -102,36 +106,36 @@ def _final_timing(rows: DataFrame, column: str) -> DataFrame:
 
 def summarize_runs(predictions: DataFrame, log: DataFrame) -> DataFrame:
     """The final totals, throughput, batch time and latency of every logged run; 0 where there are no values."""
-    runs = log.groupBy("run_id").agg(*named(runtime_seconds="max_by(runtime_seconds, batch_id)", batch_count="count(*)"))
-    totals = predictions.groupBy("run_id").agg(*named(total_messages="count(*)", total_predictions=FORECAST_COUNT))
-    timings = [_final_timing(log, "processing_time_ms"), _final_timing(predictions, "latency_seconds")]
+    last_runtime = "max_by(runtime_seconds, batch_id)"
+    summary = log.groupBy("run_id").agg(*named(runtime_seconds=last_runtime, batch_count="count(*)"))
 
-    def or_zero(*parts: DataFrame) -> list[str]:
-        return [f"coalesce({name}, 0) AS {name}" for part in parts for name in part.columns[1:]]
+    def extended(runs: DataFrame, part: DataFrame) -> DataFrame:
+        or_zero = {name: f"coalesce({name}, 0)" for name in part.columns[1:]}
+        return runs.join(part, "run_id", "left").selectExpr(*runs.columns, *aliased(**or_zero))
 
-    joined = runs
-    for part in (totals, *timings):
-        joined = joined.join(part, "run_id", "left")
-    throughput = per_second("coalesce(total_messages, 0)", "runtime_seconds")
-    return joined.selectExpr(*runs.columns, *or_zero(totals), f"{throughput} AS throughput_msg_per_sec", *or_zero(*timings))
+    totals = predictions.groupBy("run_id").agg(*named(total_messages="count(*)", total_predictions=FORECAST_COUNT))
+    throughput = per_second("total_messages", "runtime_seconds")
+    summary = extended(summary, totals).selectExpr("*", f"{throughput} AS throughput_msg_per_sec")
+    summary = extended(summary, _final_timing(log, "processing_time_ms"))
+    return extended(summary, _final_timing(predictions, "latency_seconds"))
 
 
 def split_into_runs(metrics: DataFrame) -> DataFrame:
     """Recover the runs of a metrics table without run ids: a run begins where runtime or message count falls."""
     fields = ["timestamp", "batch_id", "runtime_seconds", "total_messages", "total_predictions"]
     runs = stretches(
-        metrics.where("timestamp IS NOT NULL").select(fields).distinct(),
+        in_slabs(metrics.where("timestamp IS NOT NULL").select(fields).distinct(), fields),
         keys=[],
-        fields=fields,
-        blocks=[f"unix_seconds(head.timestamp) DIV {7 * DAY}"],
+        fields=["slab", *fields],
+        blocks=["head.slab"],
         breaks="head.runtime_seconds < previous.runtime_seconds OR head.total_messages < previous.total_messages",
         batch_count=("sum", "1L"),
     )
     numbered = with_running(
         materialize(runs),
         keys=[],
-        order="unix_seconds(head.timestamp)",
-        widths=[7 * DAY],
+        order="head.slab",
+        widths=[1],
         inclusive=False,
         ties="head",
         earlier_runs=total("1"),

@@ -89,7 +89,7 @@ def replace_models(models: Models, routes: DataFrame, nodes: DataFrame) -> tuple
     shifts = {"model_id": first_model, "node_id": first_node, "left_id": first_node, "right_id": first_node}
 
     def shifted(table: DataFrame) -> DataFrame:
-        return table.selectExpr(*(f"{name} + {shifts[name]} AS {name}" if name in shifts else name for name in table.columns))
+        return table.withColumns({name: table[name] + shift for name, shift in shifts.items() if name in table.columns})
 
     return kept_routes.unionByName(shifted(routes)), kept_nodes.unionByName(shifted(nodes))
 
@@ -123,15 +123,14 @@ def walk_forward(numbered: DataFrame, depths: Sequence[int], settings: Boosting)
 
 
 def choose_depths(forecasts: DataFrame) -> DataFrame:
-    """The error of each symbol, fold and depth. The depth with the least mean error is ``chosen``; on a tie, the lower."""
-    errors = named(test_rows="count(*)", naive_rmse=rmse("realized_vol_60"), rmse=rmse(FORECAST))
-    # Sums of equal errors can differ in their last bits, which must not decide a tie.
-    mean_error = "avg(rmse) OVER (PARTITION BY symbol ORDER BY max_depth RANGE CURRENT ROW)"
-    is_least = "mean_error <= (1 + 1e-13) * min(mean_error) OVER (PARTITION BY symbol)"
+    """The error of each symbol, fold and depth. The lowest depth with the least mean error is ``chosen``."""
+    # Equal forecasts must tie exactly, so errors are added as decimals and averaged in a fixed order.
+    squared_errors = f"sum(CAST(pow({FORECAST} - target, 2) AS DECIMAL(38, 28)))"
+    folds = "PARTITION BY symbol, max_depth ORDER BY fold ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    errors = {"naive_rmse": rmse("realized_vol_60"), "rmse": f"sqrt(double({squared_errors}) / count(*))"}
     return (
         forecasts.groupBy("symbol", "fold", "max_depth", "train_rows")
-        .agg(*errors)
-        .selectExpr("*", f"{mean_error} AS mean_error")
-        .selectExpr("* EXCEPT (mean_error)", f"IF({is_least}, max_depth, NULL) AS best")
-        .selectExpr("* EXCEPT (best)", "max_depth = min(best) OVER (PARTITION BY symbol) AS chosen")
+        .agg(*named(test_rows="count(*)", **errors))
+        .selectExpr("*", f"struct(avg(rmse) OVER ({folds}), max_depth) AS standing")
+        .selectExpr("* EXCEPT (standing)", "standing = min(standing) OVER (PARTITION BY symbol) AS chosen")
     )

@@ -4,13 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickline.operators import features
 from wickline.schemas import CANDLE_KEY, FEATURES
+from wickline.sources.archive import archive_features
 from wickline.sources.sinks import publish
-from wickline.sources.tables import read_table
-
-
-def archive_features(spark: SparkSession, data_dir: str, target: bool = False) -> DataFrame:
-    """The current candles of the archive with their features and, if asked for, the volatility that followed."""
-    return features.with_features(features.price_series(read_table(spark, data_dir, "candles")), target)
 
 
 def candle_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

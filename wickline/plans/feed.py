@@ -9,7 +9,7 @@ from wickline.operators import collector, frames, messages
 from wickline.operators.candles import latest_versions
 from wickline.operators.features import with_features
 from wickline.operators.scoring import assess_risk
-from wickline.runtime import materialize, scratch_folder, together
+from wickline.runtime import fan_out, materialize, scratch_folder, together
 from wickline.schemas import CANDLE_KEY, OHLCV
 from wickline.sources.models import read_models
 from wickline.sources.sinks import publish
@@ -19,7 +19,7 @@ from wickline.streaming.collector import publish_emissions
 
 
 def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
-    return frames.decode_frames(read_table(spark, data_dir, "feed_frames"))
+    return frames.decode_frames(fan_out(read_table(spark, data_dir, "feed_frames")))
 
 
 def _collect(
@@ -114,3 +114,11 @@ def unflushed_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 def heartbeat_outages(spark: SparkSession, data_dir: str, longer_than: float = 60.0) -> DataFrame:
     """Find heartbeat pauses longer than a candle, during which no minute could close, and the trades they held up."""
     return frames.find_outages(_decoded(spark, data_dir), longer_than)
+
+
+def connection_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the candles on which overlapping connections disagree, and the connection that saw the most trades.
+
+    The scorer keeps whichever version was emitted last, so these are the candles that it may have got wrong.
+    """
+    return collector.compare_connections(collector.events_of(_decoded(spark, data_dir)))

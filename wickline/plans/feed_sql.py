@@ -122,3 +122,10 @@ HEARTBEAT_OUTAGES = f"""WITH {_FRAMES}, pauses AS (
 SELECT *, (SELECT count(*) FROM counted t WHERE t.conn_id = p.conn_id AND t.seq BETWEEN from_seq AND to_seq)
           AS trades_waiting
 FROM pauses p WHERE gap_seconds > 60"""
+
+DISAGREEMENTS = f"""WITH {_FRAMES}, seen AS (
+    SELECT conn_id, symbol, interval_start, {_OHLCV}, count(*) AS trades FROM counted GROUP BY ALL
+)
+SELECT symbol, interval_start, count(*) AS connections, min(close) AS min_close, max(close) AS max_close,
+       min(trades) AS min_trades, max(trades) AS max_trades, last(conn_id ORDER BY trades, conn_id) AS fullest_conn_id
+FROM seen GROUP BY ALL HAVING count(DISTINCT (close, trades)) > 1"""

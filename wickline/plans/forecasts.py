@@ -7,14 +7,15 @@ from wickline.functions.times import bucket_start
 from wickline.operators import evaluation, messages
 from wickline.operators.candles import HISTORY_DEPTH, KEYED, archive_tail
 from wickline.operators.hindsight import features_as_known
+from wickline.operators.reports import RECENCY, latest_scores
 from wickline.operators.revisions import rescore_revisions
 from wickline.operators.scoring import assess_risk, predict
-from wickline.plans.features import archive_features
 from wickline.runtime import materialize, scratch_folder, together
 from wickline.schemas import CANDLE_KEY, FORECAST
+from wickline.sources.archive import archive_features
 from wickline.sources.models import read_models
 from wickline.sources.sinks import UpsertTable, publish
-from wickline.sources.tables import read_history, read_table
+from wickline.sources.tables import read_history, read_predictions, read_table
 
 
 def forecast_volatility(
@@ -105,3 +106,9 @@ def risk_signal_accuracy(
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much each symbol's forecasts depend on each of the eight features."""
     return evaluation.measure_importance(archive_features(spark, data_dir), read_models(spark, data_dir))
+
+
+def live_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge the forecasts that each scorer run really wrote, so that a run with worse models shows."""
+    needed = read_predictions(spark, data_dir).select("symbol", *RECENCY, FORECAST, "current_volatility")
+    return evaluation.judge_stored_forecasts(latest_scores(needed))

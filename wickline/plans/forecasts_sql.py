@@ -1,11 +1,16 @@
 """The results of the forecast jobs, in DuckDB SQL."""
 
 from wickline.plans.common_sql import COMPLETE, LATEST, featured, finite, risk_signal, scored
+from wickline.plans.dashboard_sql import COMPACTED_PREDICTIONS
 from wickline.plans.features_sql import FEATURED
 from wickline.schemas import FEATURES
 
 _SCORED = f"RECURSIVE {FEATURED}, {scored()}"
 _PAIRS = "FROM scored WHERE predicted_volatility_60min IS NOT NULL AND target IS NOT NULL"
+_ERRORS = """count(*) AS pairs, avg(predicted_volatility_60min - target) AS bias,
+       avg(abs(predicted_volatility_60min - target)) AS mae,
+       sqrt(avg((predicted_volatility_60min - target) ** 2)) AS rmse,
+       sqrt(avg((current_volatility - target) ** 2)) AS naive_rmse"""
 
 FORECASTS = f"""WITH {_SCORED}
 SELECT symbol, interval_start, model_id, predicted_volatility_60min, risk_signal FROM scored"""
@@ -38,12 +43,7 @@ NODE_TRAFFIC = f"""WITH {_SCORED}, visits AS (
 SELECT node_id, model_id, tree_id, leaf_value IS NOT NULL AS is_leaf, count(row_id) AS row_count
 FROM model_nodes LEFT JOIN visits USING (node_id) GROUP BY ALL"""
 
-BACKTEST = f"""WITH {_SCORED}
-SELECT symbol, count(*) AS pairs, avg(predicted_volatility_60min - target) AS bias,
-       avg(abs(predicted_volatility_60min - target)) AS mae,
-       sqrt(avg((predicted_volatility_60min - target) ** 2)) AS rmse,
-       sqrt(avg((realized_vol_60 - target) ** 2)) AS naive_rmse
-{_PAIRS} GROUP BY ALL"""
+BACKTEST = f"WITH {_SCORED} SELECT symbol, {_ERRORS} {_PAIRS} GROUP BY ALL"
 
 SIGNAL_ACCURACY = f"""WITH {_SCORED}, counted AS (
     SELECT symbol, risk_signal, {risk_signal("target")} AS realized_signal, count(*) AS pairs {_PAIRS} GROUP BY ALL
@@ -66,3 +66,11 @@ IMPORTANCE = f"""WITH RECURSIVE original AS MATERIALIZED (
 )
 SELECT symbol, feature, count(*) AS row_count, avg(shift) AS mean_shift, max(shift) AS max_shift
 FROM shifts GROUP BY ALL"""
+
+LIVE_ACCURACY = f"""WITH followed AS (
+    SELECT *, lead(current_volatility, 60) OVER (PARTITION BY symbol ORDER BY interval_start) AS target
+    FROM ({COMPACTED_PREDICTIONS})
+)
+SELECT run_id, symbol, {_ERRORS}
+FROM followed WHERE isfinite(predicted_volatility_60min) AND isfinite(current_volatility) AND isfinite(target)
+GROUP BY ALL"""

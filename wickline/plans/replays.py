@@ -1,15 +1,17 @@
 """Jobs that play stored tables through the stream jobs and return what those wrote.
 
 They serve to reprocess a capture exactly as the live pipeline would, and to rehearse restarts: most stop their stream
-halfway and let a new one go on from the stored progress. ``output_dir`` must be new, because progress refers to the
-files of one replay.
+halfway and let a new one go on from the stored progress. Run again on the same ``output_dir``, a replay plays
+only what is left.
 """
 
+from collections.abc import Callable
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.operators.reports import NOT_AVAILABLE, RECENCY
-from wickline.runtime import scratch_folder, together
+from wickline.runtime import together
 from wickline.schemas import CANDLE_KEY, FORECAST, PREDICTION_COLUMNS
 from wickline.sources.models import read_models
 from wickline.sources.tables import read_history, read_predictions, read_table
@@ -27,30 +29,27 @@ def collect_candles_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = MICRO_BATCHES
 ) -> DataFrame:
     """Stream feed frames through the collector, which keeps open candles across micro-batches and a restart."""
-    output_dir = output_dir or scratch_folder(spark)
-    replay = Replay.in_order_of(read_table(spark, data_dir, "feed_frames"), "seq", batches)
-    return replay.play_with_restart(lambda: Collector(spark, output_dir)).emissions.read().drop("batch_id")
+    replay = Replay.in_order_of(read_table(spark, data_dir, "feed_frames"), "seq", batches, output_dir)
+    return replay.play_with_restart(Collector).emissions.read().drop("batch_id")
 
 
 def stream_closed_candles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = MICRO_BATCHES
 ) -> DataFrame:
     """Stream feed frames into candles that are emitted once, when a heartbeat closes their minute for good."""
-    output_dir = output_dir or scratch_folder(spark)
-    replay = Replay.in_order_of(read_table(spark, data_dir, "feed_frames"), "seq", batches)
-    return replay.play_with_restart(lambda: FinalCandleCollector(spark, output_dir)).candles.read().drop("batch_id")
+    replay = Replay.in_order_of(read_table(spark, data_dir, "feed_frames"), "seq", batches, output_dir)
+    return replay.play_with_restart(FinalCandleCollector).candles.read().drop("batch_id")
 
 
 def feed_to_risk_board_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = MICRO_BATCHES
 ) -> DataFrame:
     """Run the collector and the risk board as two streams linked by stored messages, and return the board."""
-    output_dir = output_dir or scratch_folder(spark)
-    replay = Replay.in_order_of(read_table(spark, data_dir, "feed_frames"), "seq", batches)
-    topic = FolderTopic.within(output_dir)
-    board = RiskBoard(spark, f"{output_dir}/board", read_models(spark, data_dir))
-    with board.running(topic.subscribe(spark, board.output_dir, latest=False), AT_ONCE) as query:
-        replay.play_with_restart(lambda: Collector(spark, f"{output_dir}/collector", topic))
+    replay = Replay.in_order_of(read_table(spark, data_dir, "feed_frames"), "seq", batches, output_dir)
+    board = RiskBoard(spark, f"{replay.output_dir}/board", read_models(spark, data_dir))
+    published = FolderTopic.within(replay.output_dir).subscribe(spark, board.output_dir, latest=False)
+    with board.running(published, AT_ONCE) as query:
+        replay.play_with_restart(Collector)
         drain(query)
     return board.board.read()
 
@@ -59,9 +58,8 @@ def stream_ohlcv_candles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = MICRO_BATCHES
 ) -> DataFrame:
     """Keep a candle table up to date from a trade stream, merging late trades into their minutes."""
-    output_dir = output_dir or scratch_folder(spark)
-    replay = Replay.in_order_of(read_table(spark, data_dir, "trades"), "seq", batches)
-    return replay.play_with_restart(lambda: TradeCandles(spark, output_dir)).candles.read().drop("first_seq", "last_seq")
+    replay = Replay.in_order_of(read_table(spark, data_dir, "trades"), "seq", batches, output_dir)
+    return replay.play_with_restart(TradeCandles).candles.read().drop("first_seq", "last_seq")
 
 
 def stream_candles_with_grace(
@@ -72,8 +70,8 @@ def stream_candles_with_grace(
     grace_seconds: int = GRACE_SECONDS,
 ) -> DataFrame:
     """Stream candles from trades alone, closing a minute once trade time has passed it by the grace period."""
-    job = WatermarkedCandles(spark, output_dir or scratch_folder(spark), grace_seconds)
-    Replay.in_order_of(read_table(spark, data_dir, "trades"), "seq", batches).play(job)
+    replay = Replay.in_order_of(read_table(spark, data_dir, "trades"), "seq", batches, output_dir)
+    job = replay.play(WatermarkedCandles(spark, replay.output_dir, grace_seconds))
     return job.candles.read().drop("batch_id")
 
 
@@ -81,22 +79,30 @@ def stream_candle_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = MICRO_BATCHES
 ) -> DataFrame:
     """Keep a table of the newest version of every candle from the message stream."""
-    output_dir = output_dir or scratch_folder(spark)
-    replay = Replay.in_order_of(read_table(spark, data_dir, "candle_messages"), "msg_offset", batches)
-    return replay.play_with_restart(lambda: LatestCandles(spark, output_dir)).candles.read()
+    replay = Replay.in_order_of(read_table(spark, data_dir, "candle_messages"), "msg_offset", batches, output_dir)
+    return replay.play_with_restart(LatestCandles).candles.read()
 
 
 def stream_candle_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = MICRO_BATCHES
 ) -> DataFrame:
     """Stream the archive in time order into rolling features, carrying only a bounded tail of each symbol."""
-    output_dir = output_dir or scratch_folder(spark)
-    replay = Replay.in_order_of(read_table(spark, data_dir, "candles"), "interval_start", batches)
-    return replay.play_with_restart(lambda: RollingFeatures(spark, output_dir)).features.read().drop("batch_id")
+    replay = Replay.in_order_of(read_table(spark, data_dir, "candles"), "interval_start", batches, output_dir)
+    return replay.play_with_restart(RollingFeatures).features.read().drop("batch_id")
+
+
+def _deliveries(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[Replay, Callable[..., Scorer]]:
+    """A replay with one part per delivery, and a function that sets up a kind of scorer for it."""
+    replay, models = together(
+        spark,
+        lambda: Replay(read_table(spark, data_dir, "candle_messages"), "delivery", output_dir),
+        lambda: read_models(spark, data_dir),
+    )
 
+    def set_up(kind: type[Scorer] = Scorer, **settings: int) -> Scorer:
+        return kind(spark, replay.output_dir, models, read_history(spark, data_dir), **settings)
 
-def _deliveries(spark: SparkSession, data_dir: str) -> Replay:
-    return Replay(read_table(spark, data_dir, "candle_messages"), "delivery")
+    return replay, set_up
 
 
 def _by_delivery(table: DataFrame, replay: Replay, *columns: str) -> DataFrame:
@@ -105,25 +111,20 @@ def _by_delivery(table: DataFrame, replay: Replay, *columns: str) -> DataFrame:
     return table.selectExpr(f"{deliveries}[int(batch_id)] AS delivery", *columns)
 
 
-def _score_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[Scorer, Replay]:
-    replay, models = together(spark, lambda: _deliveries(spark, data_dir), lambda: read_models(spark, data_dir))
-    scorer = Scorer(spark, output_dir or scratch_folder(spark), models, read_history(spark, data_dir))
-    replay.play(scorer)
-    return scorer, replay
-
-
 def score_candle_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the candle messages through the scorer, one micro-batch per delivery, and return its predictions.
 
     Each delivery gets a row for every candle that it carried, computed from what the scorer knew at that point.
     """
-    scorer, replay = _score_deliveries(spark, data_dir, output_dir)
+    replay, set_up = _deliveries(spark, data_dir, output_dir)
+    scorer = replay.play(set_up())
     return _by_delivery(scorer.predictions.read(), replay, *PREDICTION_COLUMNS)
 
 
 def scoring_run_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the candle messages through the scorer, and return the cumulative metrics it wrote after each delivery."""
-    scorer, replay = _score_deliveries(spark, data_dir, output_dir)
+    replay, set_up = _deliveries(spark, data_dir, output_dir)
+    scorer = replay.play(set_up())
     return _by_delivery(scorer.metrics.read(), replay, "* EXCEPT (run_id, timestamp, processing_time_ms, batch_id)")
 
 
@@ -136,8 +137,8 @@ class _CrashingScorer(Scorer):
 
     crash_in = 0
 
-    def _score(self, candles: DataFrame, batch_id: int) -> DataFrame:
-        written = super()._score(candles, batch_id)
+    def _score(self, versions: DataFrame, batch_id: int, small: bool) -> DataFrame:
+        written = super()._score(versions, batch_id, small)
         if batch_id == self.crash_in:
             raise RehearsedCrash(f"Recovery drill: failing in batch {batch_id} on purpose")
         return written
@@ -149,18 +150,15 @@ def resume_candle_scoring(spark: SparkSession, data_dir: str, output_dir: str |
     The crash comes at the worst moment, after the batch's output is written and before its progress is recorded.
     Nothing is lost or stored twice.
     """
-    output_dir = output_dir or scratch_folder(spark)
-    replay, models = together(spark, lambda: _deliveries(spark, data_dir), lambda: read_models(spark, data_dir))
-    history = read_history(spark, data_dir)
-    doomed = _CrashingScorer(spark, output_dir, models, history)
+    replay, set_up = _deliveries(spark, data_dir, output_dir)
+    doomed = set_up(_CrashingScorer)
     doomed.crash_in = len(replay.parts[:2]) - 1
     try:
         replay.play(doomed, replay.parts[:2])
     except StreamingQueryException as failure:
         if RehearsedCrash.__name__ not in str(failure):
             raise
-    successor = Scorer(spark, output_dir, models, history)
-    replay.play(successor, replay.parts[2:])
+    successor = replay.play(set_up())
     columns = (*CANDLE_KEY, "close", "current_volatility", FORECAST, "risk_signal")
     return _by_delivery(successor.predictions.read(), replay, *columns)
 
@@ -172,25 +170,22 @@ def stream_model_refresh(
 
     Returns the predictions with the ``model_version`` that made them.
     """
-    replay, models = together(spark, lambda: _deliveries(spark, data_dir), lambda: read_models(spark, data_dir))
-    output_dir, history = output_dir or scratch_folder(spark), read_history(spark, data_dir)
-    scorer = RetrainingScorer(spark, output_dir, models, history, retrain_every=retrain_every)
-    replay.play(scorer)
+    replay, set_up = _deliveries(spark, data_dir, output_dir)
+    scorer = replay.play(set_up(RetrainingScorer, retrain_every=retrain_every))
     columns = ("model_version", *CANDLE_KEY, "close", "current_volatility", FORECAST, "risk_signal")
     return _by_delivery(scorer.predictions.read(), replay, *columns)
 
 
-def _predictions_in_time(spark: SparkSession, data_dir: str, batches: int) -> Replay:
-    predictions = read_predictions(spark, data_dir).select("symbol", *RECENCY, FORECAST, "latency_seconds", "risk_signal")
-    return Replay.in_order_of(predictions, "unix_micros(prediction_timestamp)", batches)
+def _predictions_in_time(spark: SparkSession, data_dir: str, batches: int, output_dir: str | None) -> Replay:
+    needed = read_predictions(spark, data_dir).select("symbol", *RECENCY, FORECAST, "latency_seconds", "risk_signal")
+    return Replay.in_order_of(needed, "unix_micros(prediction_timestamp)", batches, output_dir)
 
 
 def stream_dashboard_state(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = MICRO_BATCHES
 ) -> DataFrame:
     """Keep each symbol's latest values and totals current from new predictions, never reading old ones again."""
-    output_dir = output_dir or scratch_folder(spark)
-    job = _predictions_in_time(spark, data_dir, batches).play_with_restart(lambda: DashboardState(spark, output_dir))
+    job = _predictions_in_time(spark, data_dir, batches, output_dir).play_with_restart(DashboardState)
     return job.state.read().selectExpr(
         "symbol",
         "row_count",
@@ -207,6 +202,5 @@ def stream_risk_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = MICRO_BATCHES
 ) -> DataFrame:
     """Stream predictions in time order, raising an alert whenever a symbol enters or leaves HIGH risk."""
-    output_dir = output_dir or scratch_folder(spark)
-    job = _predictions_in_time(spark, data_dir, batches).play_with_restart(lambda: RiskAlerts(spark, output_dir))
+    job = _predictions_in_time(spark, data_dir, batches, output_dir).play_with_restart(RiskAlerts)
     return job.alerts.read().drop("batch_id")

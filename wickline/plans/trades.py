@@ -1,5 +1,7 @@
 """Jobs on landed trades. A trade is valid if it has a product, a readable time and a finite price and size."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.functions.risk import HIGH_RISK, MEDIUM_RISK, RiskLevels
@@ -61,3 +63,10 @@ def trade_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_trade_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate per product how long trades take to arrive, to choose a grace period for closing candles."""
     return trades.estimate_delays(read_table(spark, data_dir, "trades"))
+
+
+def grace_period_losses(
+    spark: SparkSession, data_dir: str, grace_seconds: Sequence[int] = (0, 5, 30, 120, 600)
+) -> DataFrame:
+    """Count what each candidate grace period would lose at worst, when the clock moves on with every single trade."""
+    return trades.weigh_grace_periods(trades.valid_trades(read_table(spark, data_dir, "trades")), grace_seconds)

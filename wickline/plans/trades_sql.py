@@ -50,3 +50,12 @@ FROM trades LEFT JOIN judged USING (seq) GROUP BY ALL"""
 SORTED_DELAYS = f"""WITH {_VALID}
 SELECT symbol, list_sort(list((epoch_us(received_at) - epoch_us(trade_time)) / 1e6)) AS delays
 FROM typed WHERE symbol IS NOT NULL AND trade_time IS NOT NULL GROUP BY ALL"""
+
+GRACE_LOSSES = f"""WITH {_VALID}, judged AS (
+    SELECT *, epoch_us(clock) >= (interval_start + 60 + grace_seconds) * 1000000 AS lost
+    FROM (SELECT *, max(trade_time) OVER (ORDER BY seq) AS clock, unnest([0, 5, 30, 120, 600]) AS grace_seconds
+          FROM valid)
+)
+SELECT symbol, grace_seconds, count(*) AS trade_count, count(*) FILTER (lost) AS lost_trades,
+       sum(IF(lost, size, 0)) AS lost_volume, count(DISTINCT interval_start) FILTER (lost) AS damaged_candles
+FROM judged GROUP BY ALL"""

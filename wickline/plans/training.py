@@ -11,11 +11,11 @@ from wickline.functions.risk import DEFAULT_RISK
 from wickline.kernels.boosting import Boosting
 from wickline.operators import baselines, training
 from wickline.operators.boosting import fit_boosted_trees
-from wickline.operators.features import SCORABLE, price_series
-from wickline.plans.features import archive_features
+from wickline.operators.features import SCORABLE
 from wickline.runtime import materialize, scratch_folder
 from wickline.schemas import CANDLE_KEY, FEATURES, FORECAST
-from wickline.sources.models import read_models, write_models
+from wickline.sources.archive import archive_features, archive_series
+from wickline.sources.models import read_models, read_xgboost_json, write_models
 from wickline.sources.sinks import publish
 from wickline.sources.tables import read_table
 
@@ -24,13 +24,13 @@ _DEFAULTS = Boosting()
 
 def ewma_volatility(spark: SparkSession, data_dir: str, decay: float = baselines.EWMA_DECAY) -> DataFrame:
     """Forecast volatility as an exponentially weighted mean of squared returns, which needs no model."""
-    smoothed = baselines.ewma(price_series(read_table(spark, data_dir, "candles")), decay)
+    smoothed = baselines.ewma(archive_series(spark, data_dir), decay)
     return smoothed.selectExpr("*", f"{DEFAULT_RISK.signal('ewma_volatility')} AS risk_signal")
 
 
 def fit_garch_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the GARCH(1,1) model to every symbol with at least 100 returns, as a yardstick for the tree models."""
-    return baselines.fit_garch(price_series(read_table(spark, data_dir, "candles")))
+    return baselines.fit_garch(archive_series(spark, data_dir))
 
 
 def fit_linear_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,3 +94,10 @@ def walk_forward_tuning(
     examples = training.number_examples(training.examples_of(archive_features(spark, data_dir, target=True)))
     forecasts = training.walk_forward(examples, depths, Boosting(trees))
     return training.choose_depths(publish(forecasts, output_dir, "tuning_forecasts"))
+
+
+def import_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Convert XGBoost models saved as ``<symbol>.json`` into ``model_routes`` and ``model_nodes``."""
+    routes, nodes = read_xgboost_json(spark, data_dir)
+    write_models(routes, nodes, output_dir or scratch_folder(spark))
+    return routes

@@ -13,6 +13,7 @@ from wickline.functions.columns import named
 from wickline.sources import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+LOOKUP_ROWS = 200_000
 
 
 def build_session(name: str = "wickline", settings: dict[str, str] | None = None) -> SparkSession:
@@ -21,6 +22,7 @@ def build_session(name: str = "wickline", settings: dict[str, str] | None = None
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
     }
@@ -62,6 +64,15 @@ def measured(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str,
     return stored, observation.get
 
 
+def lookup_table(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`measured`, for the narrow side of a join; its number of ``rows`` is measured too.
+
+    It is broadcast if that is at most ``LOOKUP_ROWS``. Otherwise the join shuffles and splits skewed keys.
+    """
+    stored, found = measured(frame, rows="count(*)", **aggregates)
+    return stored.hint("broadcast") if found["rows"] <= LOOKUP_ROWS else stored, found
+
+
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
@@ -70,5 +81,16 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
-    """Partition by ``keys`` for work that is heavy for its bytes, which adaptive execution would pack too tightly."""
-    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    """Keep every core busy in an upcoming step on ``keys`` that is heavy for its bytes.
+
+    Adaptive execution sizes tasks by bytes alone. It is overruled only while that cannot leave many tiny tasks.
+    """
+    spark = frame.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return frame.repartition(partitions, *keys) if partitions <= 4 * spark.sparkContext.defaultParallelism else frame
+
+
+def fan_out(scan: DataFrame) -> DataFrame:
+    """Deal out a table whose files would leave most cores idle, ahead of costly parsing. Larger ones are untouched."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 4 * scan.rdd.getNumPartitions() <= cores else scan

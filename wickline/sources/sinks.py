@@ -112,6 +112,7 @@ class UpsertTable:
     ) -> None:
         self.spark, self.location, self.schema, self._merge = spark, location, schema, merge
         self._written: dict[int, list[str]] = {}
+        self._copies_left: dict[str, int] = {}
         self._current = self.current_slots(spark, location)
 
     @staticmethod
@@ -135,13 +136,17 @@ class UpsertTable:
         merged = self._merge(read_folders(self.spark, self.schema, *stored), changes)
         by_slot = merged.selectExpr("*", f"{slot_of_row} AS slot").hint("rebalance", "slot")
         if touched["slots"] and write_once(by_slot, self.location, f"upsert={number}", "slot"):
-            for slot in touched["slots"]:
-                self._supersede(slot, f"{self.location}/upsert={number}/slot={slot}")
-
-    def _supersede(self, slot: int, folder: str) -> None:
-        """Point a slot at its new copy. The previous copy stays for readers that are still on it."""
-        self._current[slot] = folder
-        copies = self._written.setdefault(slot, [])
-        copies.append(folder)
-        if len(copies) > 2:
-            folders.remove(self.spark, copies.pop(0))
+            self._supersede(touched["slots"], f"{self.location}/upsert={number}")
+
+    def _supersede(self, slots: list[int], folder: str) -> None:
+        """Point slots at their new copies. The previous copies stay for readers that are still on them."""
+        self._copies_left[folder] = len(slots)
+        for slot in slots:
+            self._current[slot] = f"{folder}/slot={slot}"
+            written = self._written.setdefault(slot, [])
+            written.append(folder)
+            if len(written) > 2:
+                oldest = written.pop(0)
+                self._copies_left[oldest] -= 1
+                folders.remove(self.spark, f"{oldest}/slot={slot}" if self._copies_left[oldest] else oldest)
+        self._copies_left = {name: left for name, left in self._copies_left.items() if left}

@@ -66,7 +66,7 @@ def read_predictions(spark: SparkSession, data_dir: str, missing_ok: bool = Fals
 def read_metrics(spark: SparkSession, data_dir: str, missing_ok: bool = False) -> DataFrame:
     """Whichever metrics columns are stored, with ``timestamp`` as an instant, null where unreadable."""
     metrics, stored = _read_timed(spark, data_dir, "batch_metrics", {"timestamp": iso_time}, missing_ok)
-    return metrics.select([name for name in metrics.columns if name in stored])
+    return metrics.select([name for name in stored if name in metrics.columns])
 
 
 def _read_timed(

@@ -9,7 +9,7 @@ from wickline.operators.messages import encode_candles
 from wickline.runtime import materialize, measured, together
 from wickline.schemas import CANDLE_KEY, OHLCV
 from wickline.sources.topics import FolderTopic, Topic
-from wickline.streaming.job import StreamJob
+from wickline.streaming.job import StreamJob, sized
 
 
 def publish_emissions(emissions: DataFrame, topic: Topic, source: str, batch_id: int | None = None) -> DataFrame:
@@ -28,12 +28,17 @@ class _FrameJob(StreamJob):
         self.quarantine = self._output("frame_quarantine", frames.QUARANTINE)
         self.open_candles = self._state("open_candles", collector.EVENT)
 
-    def _events(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The events of a micro-batch, along with those left over from the one before."""
-        decoded, found = measured(frames.without_good_values(frames.decode_frames(batch)), rejects="count(reason)")
-        if found["rejects"]:
-            self.quarantine.append(frames.rejects_of(decoded), batch_id)
-        return collector.events_of(decoded, self.symbols).unionByName(self.open_candles.read(before=batch_id))
+    def _events(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, bool]:
+        """The events of a micro-batch along with those left over from the one before, and whether they are few."""
+        decoded = frames.without_good_values(frames.decode_frames(batch))
+        decoded, found = measured(decoded, rejects="count(reason)")
+        carried = self.open_candles.read(before=batch_id)
+        (events, size), _ = together(
+            self.spark,
+            lambda: sized(collector.events_of(decoded, self.symbols).unionByName(carried)),
+            lambda: found["rejects"] and self.quarantine.append(frames.rejects_of(decoded), batch_id),
+        )
+        return events, size["small"]
 
 
 class Collector(_FrameJob):
@@ -52,7 +57,7 @@ class Collector(_FrameJob):
         self.emissions = self._output("emitted_candles", collector.EMISSION)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        flushed = materialize(collector.flush_candles(self._events(batch, batch_id)))
+        flushed, _ = sized(collector.flush_candles(*self._events(batch, batch_id)))
         emissions = collector.emissions_of(flushed)
         together(
             self.spark,
@@ -70,7 +75,7 @@ class FinalCandleCollector(_FrameJob):
         self.candles = self._output("closed_candles", collector.CONNECTION_CANDLE)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        merged = materialize(collector.close_for_good(self._events(batch, batch_id)))
+        merged = materialize(collector.close_for_good(*self._events(batch, batch_id)))
         closed = merged.where("closed").select("conn_id", *CANDLE_KEY, *OHLCV, "trade_count")
         together(
             self.spark,

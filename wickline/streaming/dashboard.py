@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from wickline.operators import risk
 from wickline.operators.ordered.newest import newest
 from wickline.operators.reports import symbol_state
-from wickline.runtime import materialize, together
+from wickline.runtime import together
 from wickline.schemas import FORECAST
 from wickline.sources.sinks import SnapshotTable
-from wickline.streaming.job import StreamJob
+from wickline.streaming.job import StreamJob, sized
 
 
 class DashboardState(StreamJob):
@@ -40,11 +40,12 @@ class RiskAlerts(StreamJob):
         self.last_levels = self._state("last_levels", risk.LEVEL)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        levels = materialize(risk.levels_over_time(batch.where("risk_signal IS NOT NULL")))
-        before = self.last_levels.read(before=batch_id)
-        after = newest(levels.unionByName(before), ["symbol"], ["prediction_timestamp", "interval_start"])
+        levels = risk.levels_over_time(batch.where("risk_signal IS NOT NULL")).selectExpr("*", "true AS is_new")
+        carried = self.last_levels.read(before=batch_id).selectExpr("*", "false AS is_new")
+        timeline, found = sized(levels.unionByName(carried))
+        latest = newest(timeline, ["symbol"], ["prediction_timestamp", "is_new"]).drop("is_new")
         together(
             self.spark,
-            lambda: self.alerts.append(risk.raise_alerts(levels, before), batch_id),
-            lambda: self.last_levels.replace(after, batch_id),
+            lambda: self.alerts.append(risk.raise_alerts(timeline, found["small"]), batch_id),
+            lambda: self.last_levels.replace(latest, batch_id),
         )

@@ -4,10 +4,12 @@ import logging
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from wickline.runtime import measured
 from wickline.sources.sinks import AppendTable, SnapshotTable
 
 log = logging.getLogger(__name__)
@@ -16,9 +18,21 @@ EVERY_MINUTE = "1 minute"
 AT_ONCE = "0 seconds"
 UNTIL_DRAINED = "available-now"
 
+SMALL_BATCH_ROWS = 60_000
+
 _POLL_SECONDS = 0.1
 
 
+def sized(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize the rows of a micro-batch, evaluate ``aggregates`` on them, and find whether they are ``small``.
+
+    A live micro-batch is usually so small that its shuffles cost more than its work. Up to ``SMALL_BATCH_ROWS`` rows
+    are therefore kept in one partition, where Spark needs no shuffle; more stay spread out.
+    """
+    stored, found = measured(rows, small=f"count(*) <= {SMALL_BATCH_ROWS}", **aggregates)
+    return stored.coalesce(1) if found["small"] else stored, found
+
+
 class StreamJob(ABC):
     """One life of a stream job.
 

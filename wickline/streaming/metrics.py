@@ -10,9 +10,9 @@ from wickline.functions.columns import aliased, named
 from wickline.functions.numbers import double, per_second
 from wickline.operators.ordered import quantiles
 from wickline.operators.runs import TAIL_FRACTION
-from wickline.runtime import measured
 from wickline.schemas import FORECAST
 from wickline.sources.sinks import AppendTable
+from wickline.streaming.job import sized
 
 METRICS = (
     "run_id BIGINT, timestamp TIMESTAMP, processing_time_ms DOUBLE, batch_count BIGINT, runtime_seconds DOUBLE, "
@@ -38,13 +38,18 @@ class RunMetrics:
         self._bracket = (-np.inf, np.inf)
         self._tally: DataFrame | None = None
 
-    def add_batch(self, written: DataFrame, batch_id: int, processing_time_ms: float) -> DataFrame:
-        """Count a batch's written predictions, and return the run's metrics so far as one row."""
+    def add_batch(self, written: DataFrame, batch_id: int, processing_time_ms: float, small: bool = False) -> DataFrame:
+        """Count a batch's written predictions, and return the run's metrics so far as one row.
+
+        A batch that is known to be ``small`` is added to the tally without a shuffle.
+        """
         self._batch_times.append(processing_time_ms)
         if self._first_batch is None:
             self._first_batch = batch_id
         entries = self._entries(written)
-        found = self._retally(entries if self._tally is None else entries.unionByName(self._tally))
+        if self._tally is not None:
+            entries = entries.unionByName(self._tally)
+        found = self._retally(entries.coalesce(1) if small else entries)
         rank = TAIL_FRACTION * (found["latencies"] - 1)
         escaped = found["latencies"] and not found["below"] <= rank <= found["latencies"] - 1 - found["above"]
         if escaped or found["values"] > 2 * quantiles.BRACKET_ROWS:
@@ -81,7 +86,7 @@ class RunMetrics:
 
     def _retally(self, entries: DataFrame) -> dict[str, int]:
         tally = entries.groupBy("value").agg(*named(**{name: f"sum({name})" for name in entries.columns[1:]}))
-        self._tally, found = measured(
+        self._tally, found = sized(
             tally,
             values="count(*)",
             latencies="coalesce(sum(IF(value IS NULL, 0, rows)), 0)",

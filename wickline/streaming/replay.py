@@ -3,11 +3,12 @@
 from collections.abc import Callable, Sequence
 from typing import TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wickline.runtime import scratch_folder
 from wickline.sources import folders
+from wickline.sources.sinks import write_once
 from wickline.sources.tables import stream_folder
 from wickline.streaming.job import AT_ONCE, StreamJob
 
@@ -26,34 +27,38 @@ def drain(query: StreamingQuery) -> None:
 class Replay:
     """A table cut into numbered parts, each of which reaches a stream job as one micro-batch.
 
-    ``part`` is an integer expression on the rows. A part may consist of any number of files.
+    ``part`` is an integer expression on the rows, and a part may consist of any number of files. The parts are kept
+    in ``output_dir`` beside the job's progress, so a second replay on the same folder plays only what is left.
     """
 
-    def __init__(self, rows: DataFrame, part: str) -> None:
+    def __init__(self, rows: DataFrame, part: str, output_dir: str | None = None) -> None:
         self.spark, self.schema = rows.sparkSession, rows.schema
-        self._folder = scratch_folder(self.spark)
-        rows.selectExpr("*", f"{part} AS part").write.partitionBy("part").parquet(f"{self._folder}/waiting")
-        self.parts = folders.numbered(self.spark, f"{self._folder}/waiting", "part")
+        self.output_dir = output_dir or scratch_folder(self.spark)
+        self._waiting, self._released = (f"{self.output_dir}/replay/{name}" for name in ("waiting", "released"))
+        write_once(rows.selectExpr("*", f"{part} AS part"), f"{self.output_dir}/replay", "waiting", "part")
+        self.parts = sorted(self._parts_in(self._waiting) + self._parts_in(self._released))
 
     @classmethod
-    def in_order_of(cls, rows: DataFrame, order: str, count: int = MICRO_BATCHES) -> "Replay":
+    def in_order_of(cls, rows: DataFrame, order: str, count: int, output_dir: str | None = None) -> "Replay":
         """About ``count`` equal parts by the integer expression ``order``. Equal values stay together, nulls first."""
         fractions = ", ".join(f"{step / count}D" for step in range(1, count + 1))
-        ends = rows.selectExpr(f"percentile_approx({order}, array({fractions}), 100)").first()[0] or []
-        return cls(rows, " + ".join(["0", *(f"IF({order} > {end}, 1, 0)" for end in ends[:-1])]))
+        ends = rows.selectExpr(f"percentile_approx({order}, array({fractions}), {100 * count})").first()[0] or []
+        return cls(rows, " + ".join(["0", *(f"IF({order} > {end}, 1, 0)" for end in ends[:-1])]), output_dir)
 
-    def play(self, job: StreamJob, parts: Sequence[int] | None = None) -> None:
+    def play(self, job: Job, parts: Sequence[int] | None = None) -> Job:
         """Start ``job``, let it finish whatever it was given before, hand it ``parts`` one by one, and stop it."""
-        with job.running(stream_folder(self.spark, f"{self._folder}/released", self.schema), AT_ONCE) as query:
+        due = set(self.parts if parts is None else parts).intersection(self._parts_in(self._waiting))
+        with job.running(stream_folder(self.spark, self._released, self.schema), AT_ONCE) as query:
             query.processAllAvailable()
-            for part in self.parts if parts is None else parts:
-                folders.rename(self.spark, f"{self._folder}/waiting/part={part}", f"{self._folder}/released/{part}")
+            for part in sorted(due):
+                folders.rename(self.spark, f"{self._waiting}/part={part}", f"{self._released}/part={part}")
                 drain(query)
+        return job
 
-    def play_with_restart(self, new_job: Callable[[], Job]) -> Job:
+    def play_with_restart(self, new_job: Callable[[SparkSession, str], Job]) -> Job:
         """Play the first half of the parts to one job and the rest to its successor, which is returned."""
-        half = (len(self.parts) + 1) // 2
-        self.play(new_job(), self.parts[:half])
-        successor = new_job()
-        self.play(successor, self.parts[half:])
-        return successor
+        self.play(new_job(self.spark, self.output_dir), self.parts[: (len(self.parts) + 1) // 2])
+        return self.play(new_job(self.spark, self.output_dir))
+
+    def _parts_in(self, folder: str) -> list[int]:
+        return folders.numbered(self.spark, folder, "part")

@@ -1,8 +1,9 @@
 """A scorer that keeps its models fresh."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline.functions.columns import named
 from wickline.functions.risk import DEFAULT_RISK, RiskLevels
 from wickline.kernels.boosting import Boosting
 from wickline.operators.boosting import fit_boosted_trees
@@ -10,7 +11,7 @@ from wickline.operators.candles import merge_into_history
 from wickline.operators.features import with_features
 from wickline.operators.scoring import Models
 from wickline.operators.training import MIN_EXAMPLES, examples_of, replace_models
-from wickline.runtime import materialize, measured, together
+from wickline.runtime import lookup_table, materialize, together
 from wickline.schemas import CANDLE_KEY
 from wickline.sources.models import model_versions, read_models, write_models
 from wickline.streaming.candles import latest_candle_table
@@ -47,24 +48,24 @@ class RetrainingScorer(Scorer):
         if self._version:
             self.models = read_models(spark, output_dir, self._version)
 
-    def _score(self, candles: DataFrame, batch_id: int) -> DataFrame:
+    def _score(self, versions: DataFrame, batch_id: int, small: bool) -> DataFrame:
         if batch_id >= self._version + self.retrain_every:
             self._version = write_models(*self._retrained(), self.output_dir, batch_id)
             self.models = read_models(self.spark, self.output_dir, self._version)
-        score = super()._score
-        written, _ = together(self.spark, lambda: score(candles, batch_id), lambda: self.candles.upsert(candles, batch_id))
-        return written
+        score = partial(super()._score, versions, batch_id, small)
+        keep = partial(self.candles.upsert, versions.where("is_new").drop("is_new"), batch_id)
+        return together(self.spark, score, keep)[0]
 
     def _retrained(self) -> tuple[DataFrame, DataFrame]:
         seen = self.candles.read()
         if self._initial_history is not None:
             seen = merge_into_history(self._initial_history, seen)
         examples = materialize(examples_of(with_features(seen.select(*CANDLE_KEY, "close", "volume"), target=True)))
-        counts = examples.groupBy("symbol").agg(*named(examples="count(*)"))
-        ready, found = measured(counts.where(f"examples >= {MIN_EXAMPLES}"), symbols="count(*)")
-        if not found["symbols"]:
+        ready, found = lookup_table(examples.groupBy("symbol").count().where(f"count >= {MIN_EXAMPLES}"))
+        if not found["rows"]:
             return self.models.routes, self.models.nodes
-        return replace_models(self.models, *fit_boosted_trees(examples.join(ready, "symbol", "left_semi"), self.settings))
+        fitted = fit_boosted_trees(examples.join(ready, "symbol", "left_semi"), self.settings)
+        return replace_models(self.models, *fitted)
 
     def _predict(self, features: DataFrame) -> DataFrame:
         return super()._predict(features).selectExpr("*", f"{self._version}L AS model_version")

@@ -6,14 +6,15 @@ import time
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from wickline.functions.risk import DEFAULT_RISK, RiskLevels
-from wickline.operators.candles import HISTORY_DEPTH, history_tail, latest_versions, merge_into_history
-from wickline.operators.features import REACH, check_depth, with_features
+from wickline.operators.candles import HISTORY_DEPTH, history_tail, latest_versions
+from wickline.operators.features import REACH, check_depth, features_of
 from wickline.operators.ordered.newest import first_rows
 from wickline.operators.scoring import PREDICTION, Models, assess_risk, predict
-from wickline.runtime import materialize, measured, together
+from wickline.runtime import materialize, together
 from wickline.schemas import CANDLE, CANDLE_COLUMNS, FORECAST, doubles
 from wickline.sources.sinks import SnapshotTable
 from wickline.streaming.candles import MessageJob
+from wickline.streaming.job import sized
 from wickline.streaming.metrics import METRICS, RunMetrics
 
 log = logging.getLogger(__name__)
@@ -42,26 +43,30 @@ class Scorer(MessageJob):
         self.predictions = self._output("predictions", self.prediction_layout)
         self.metrics = self._output("batch_metrics", METRICS)
         self._run = RunMetrics(self.predictions)
+        self._batch_began = time.monotonic()
         self._latest_metrics: DataFrame | None = None
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        began = time.monotonic()
-        candles, message_count = self._candles(batch, batch_id)
-        if not message_count:
-            return
-        written = self._score(candles, batch_id)
-        elapsed_ms = (time.monotonic() - began) * 1e3
-        self._latest_metrics = self.metrics.append(self._run.add_batch(written, batch_id, elapsed_ms), batch_id)
-        log.info("Batch %d: %d messages in %.0f ms", batch_id, message_count, elapsed_ms)
-
-    def _score(self, candles: DataFrame, batch_id: int) -> DataFrame:
+        self._batch_began = time.monotonic()
+        super().process(batch, batch_id)
+
+    def carried(self, batch_id: int) -> DataFrame:
+        return self.history.read(before=batch_id)
+
+    def take(self, versions: DataFrame, batch_id: int, small: bool) -> None:
+        written = self._score(versions, batch_id, small)
+        elapsed_ms = (time.monotonic() - self._batch_began) * 1e3
+        self._latest_metrics = self.metrics.append(self._run.add_batch(written, batch_id, elapsed_ms, small), batch_id)
+        log.info("Batch %d scored in %.0f ms", batch_id, elapsed_ms)
+
+    def _score(self, versions: DataFrame, batch_id: int, small: bool) -> DataFrame:
         """Store the predictions and the history of a micro-batch, and return the stored predictions."""
-        merged, found = measured(merge_into_history(self.history.read(before=batch_id), candles), new="count_if(arrived)")
-        # Only a history that this job has cut is known to be no deeper than ``depth``.
-        longest = None if self._latest_metrics is None else found["new"] + self.depth
+        merged = latest_versions(versions, "msg_offset", arrived="bool_or(is_new)")
+        if not small:
+            merged = materialize(merged)
         written, _ = together(
             self.spark,
-            lambda: self.predictions.append(self._predict(with_features(merged, longest=longest).where("arrived")), batch_id),
+            lambda: self.predictions.append(self._predict(features_of(merged, "arrived", small)), batch_id),
             lambda: self.history.replace(history_tail(merged.select(*CANDLE_COLUMNS), self.depth), batch_id),
         )
         return written
@@ -78,9 +83,10 @@ class Scorer(MessageJob):
 
 
 class RiskBoard(MessageJob):
-    """Keeps the forecast and risk of each symbol's newest candle, refreshed whenever any of its candles arrives.
+    """Keeps the forecast and risk of each symbol's newest candle, refreshed whenever a candle behind it arrives.
 
-    The history keeps offsets, so the board does not depend on the order in which messages are read.
+    The history holds just the candles that the newest one's features depend on. It keeps their offsets, so
+    the board does not depend on the order in which messages are read.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, models: Models, risk: RiskLevels = DEFAULT_RISK) -> None:
@@ -91,16 +97,16 @@ class RiskBoard(MessageJob):
         layout = f"symbol STRING, interval_start BIGINT, {values}, risk_signal STRING"
         self.board = SnapshotTable(spark, f"{output_dir}/risk_board.parquet", layout)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        candles, message_count = self._candles(batch, batch_id)
-        if not message_count:
-            return
-        known = latest_versions(candles.unionByName(self.history.read(before=batch_id)), "msg_offset")
-        tails = materialize(first_rows(known, ["symbol"], "interval_start DESC", REACH + 1, rank="age"))
-        newest = with_features(tails.join(candles.select("symbol").distinct(), "symbol"), longest=REACH + 1).where("age = 1")
-        refreshed = assess_risk(newest, self.models, ["close"], self.risk)
+    def carried(self, batch_id: int) -> DataFrame:
+        return self.history.read(before=batch_id)
+
+    def take(self, versions: DataFrame, batch_id: int, small: bool) -> None:
+        merged = latest_versions(versions, "msg_offset", arrived="bool_or(is_new)")
+        tails, _ = sized(first_rows(merged, ["symbol"], "interval_start DESC", REACH + 1, rank="age"))
+        changed = tails.selectExpr("*", "bool_or(arrived) OVER (PARTITION BY symbol) AS changed")
+        refreshed = assess_risk(features_of(changed, "changed AND age = 1", small=True), self.models, ["close"], self.risk)
         together(
             self.spark,
             lambda: self.board.upsert(refreshed, "symbol", batch_id),
-            lambda: self.history.replace(tails.drop("age"), batch_id),
+            lambda: self.history.replace(tails.select("msg_offset", *CANDLE_COLUMNS), batch_id),
         )
