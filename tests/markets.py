@@ -74,8 +74,9 @@ def stump_models(*symbols: str) -> dict[str, list[dict]]:
     nodes = []
     for tree, (feature, threshold) in enumerate(zip(FEATURES, (0.02, 0.02, 0.02, 0.021, 0.019, 4.1, 0.0, 0.0))):
         root, ids = 3 * tree, {"model_id": 1, "tree_id": tree}
+        children = {"left_id": root + 1, "right_id": root + 2}
         nodes += [
-            {"node_id": root, **ids, "feature": feature, "threshold": threshold, "left_id": root + 1, "right_id": root + 2},
+            {"node_id": root, **ids, "feature": feature, "threshold": threshold, **children},
             {"node_id": root + 1, **ids, "leaf_value": -0.0003 * 1.4**tree},
             {"node_id": root + 2, **ids, "leaf_value": 0.0003 * 1.4**tree},
         ]

@@ -24,9 +24,11 @@ def test_settings_become_typed_options():
 
 
 def test_a_result_can_be_stored(spark, small_tables, tmp_path):
-    cli.run(spark, cli.build_parser().parse_args(["ohlcv_candles", "--data-dir", small_tables, "--width", "3600", "--result-dir", str(tmp_path)]))
+    arguments = ["ohlcv_candles", "--data-dir", small_tables, "--width", "3600", "--result-dir", str(tmp_path)]
+    cli.run(spark, cli.build_parser().parse_args(arguments))
     hourly = rows_of(read_table(spark, str(tmp_path), "ohlcv_candles"))
-    assert hourly and all(row["interval_start"] % 3600 == 0 and row["low"] <= row["open"] <= row["high"] for row in hourly)
+    assert hourly
+    assert all(row["interval_start"] % 3600 == 0 and row["low"] <= row["open"] <= row["high"] for row in hourly)
 
 
 @pytest.mark.parametrize("job", BATCH_JOBS, ids=lambda job: job.__name__)

@@ -74,7 +74,8 @@ def test_frames_are_judged_by_shape_and_by_their_first_fault(spark, tmp_path):
         return json.dumps({"channel": channel, "events": events})
 
     malformed = [None, "", "null", "7", "[]", "[{}]", "{} x", "{}{}", "{},{}", "{}]", "{'channel': 'x'}", '{"a":1,}']
-    malformed += [frame("market_trades", events) for events in ({}, "", 3, [None], [1], [[]], [{"trades": {}}], [{"trades": [None]}])]
+    misshapen = ({}, "", 3, [None], [1], [[]], [{"trades": {}}], [{"trades": [None]}])
+    malformed += [frame("market_trades", events) for events in misshapen]
     verdicts = dict.fromkeys(malformed, ("malformed", 0)) | {
         frame("market_trades", [{"trades": [good, {}, good]}, {"trades": [good]}]): ("bad_trade", 3),
         frame("market_trades", [{"trades": [good | {"price": math.nan}]}]): ("bad_trade", 1),
@@ -128,5 +129,6 @@ def test_collector_service_follows_a_folder_and_keeps_to_its_symbols(spark, tmp_
     for number, part in enumerate((SHORT_FEED[:4], SHORT_FEED[4:])):
         frames_dir = write_tables(tmp_path / str(number), feed_frames=part)
         pq.write_table(pq.read_table(f"{frames_dir}/feed_frames.parquet"), landing / f"{number}.parquet")
-        live.run_collector(spark, str(landing.parent), str(tmp_path), symbols=["BBB"], source="it's", trigger=UNTIL_DRAINED)
+        settings = {"symbols": ["BBB"], "source": "it's", "trigger": UNTIL_DRAINED}
+        live.run_collector(spark, str(landing.parent), str(tmp_path), **settings)
     assert [(row["key"], json.loads(row["value"])["source"]) for row in published(tmp_path)] == [(b"BBB", "it's")]

@@ -29,7 +29,8 @@ def test_refresh_writes_every_panel(spark, tables, tmp_path):
 
     for name, sql in PANELS.items():
         assert_same_rows(read_table(spark, str(tmp_path), name), query(tables, sql))
-    lines = {line.pop("prediction_timestamp"): line for line in rows_of(read_table(spark, str(tmp_path), "forecast_matrix"))}
+    matrix = rows_of(read_table(spark, str(tmp_path), "forecast_matrix"))
+    lines = {line.pop("prediction_timestamp"): line for line in matrix}
     filled = [
         cell(time, column.partition("~")[0], forecast)
         for time, line in lines.items()
@@ -56,7 +57,8 @@ def test_matrix_keeps_symbols_apart_whatever_they_are_called(spark, tmp_path):
 def test_matrix_of_too_many_symbols_comes_in_pages(spark, tables, tmp_path):
     cells = dashboard.volatility_pivot(spark, tables, str(tmp_path))
     pages = rows_of(read_table(spark, str(tmp_path), "forecast_matrix"))
-    assert_same_rows(cells, [cell(page["prediction_timestamp"], *entry) for page in pages for entry in page["forecasts"]])
+    entries = [cell(page["prediction_timestamp"], *entry) for page in pages for entry in page["forecasts"]]
+    assert_same_rows(cells, entries)
 
 
 def test_missing_and_unreadable_tables_count_as_empty(spark, tmp_path, caplog):

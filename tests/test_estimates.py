@@ -28,7 +28,8 @@ def assert_within_rank_error(estimate, values, fraction, error):
 
 
 def test_trade_delays(spark, data_dir):
-    for row, delays in paired(trades.approx_trade_delay(spark, data_dir), query(data_dir, trades_sql.SORTED_DELAYS), "symbol"):
+    wanted = query(data_dir, trades_sql.SORTED_DELAYS)
+    for row, delays in paired(trades.approx_trade_delay(spark, data_dir), wanted, "symbol"):
         assert (row["trade_count"], row["max_delay_seconds"]) == (len(delays), delays[-1])
         for percent in (50, 95, 99):
             assert_within_rank_error(row[f"p{percent}_seconds"], delays, percent / 100, 0.001)

@@ -26,8 +26,9 @@ TIME_TEXTS = {
         "2024-01-01T05:30:00.25+05:30": "2024-01-01 00:00:00.250",
         "1969-12-31T23:59:59.5Z": "1969-12-31 23:59:59.500",
         "2024-02-29T00:00:00-00:00": "2024-02-29 00:00:00",
-        **dict.fromkeys(["2023-02-29T00:00:00Z", "2024-01-01T24:00:00Z", "2024-01-01T00:00:60Z", "0000-01-01T00:00:00Z"]),
-        **dict.fromkeys(["2024-01-01T00:00:00", "2024-01-01 00:00:00Z", "2024-01-01", "2024-1-1T0:0:0Z", "now", "", None]),
+        **dict.fromkeys(["2023-02-29T00:00:00Z", "2024-01-01T24:00:00Z", "2024-01-01T00:00:60Z"]),
+        **dict.fromkeys(["2024-01-01T00:00:00", "2024-01-01 00:00:00Z", "2024-01-01", "2024-1-1T0:0:0Z"]),
+        **dict.fromkeys(["0000-01-01T00:00:00Z", "now", "", None]),
         **dict.fromkeys([" 2024-01-01T00:00:00Z", "2024-01-01T00:00:00Z\n", "2024-01-01T00:00:00.1234567890Z"]),
     },
     times.plain_time: {
@@ -40,7 +41,8 @@ TIME_TEXTS = {
         "2024-01-01 00:01:00 +0000 UTC": "2024-01-01 00:01:00",
         "2023-12-31 19:01:00.25 -0500": "2024-01-01 00:01:00.250",
         "2024-01-01 05:46:00 +0545 m=+1": "2024-01-01 00:01:00",
-        **dict.fromkeys(["2024-01-01 00:01:00", "2024-01-01 00:01:00 +0000 CET", "2024-01-01T00:01:00Z", "unset", None]),
+        **dict.fromkeys(["2024-01-01 00:01:00", "2024-01-01 00:01:00 +0000 CET", "2024-01-01T00:01:00Z"]),
+        **dict.fromkeys(["unset", None]),
     },
 }
 
@@ -62,7 +64,8 @@ def test_buckets_floor_also_before_the_epoch(spark):
 
 def test_number_text_is_a_finite_decimal(spark):
     cases = {" 1.5 ": 1.5, "-0": 0.0, "+.5": 0.5, "5.": 5.0, "1.25E-2": 0.0125, "007": 7.0}
-    cases |= dict.fromkeys(["NaN", "Infinity", "1e999", "1,5", "", " ", "--", "1d", "0x1p3", "1 2", "1e", ".", "\t1", "１", None])
+    cases |= dict.fromkeys(["NaN", "Infinity", "1e999", "1,5", "", " ", None])
+    cases |= dict.fromkeys(["--", "1d", "0x1p3", "1 2", "1e", ".", "\t1", "１"])
     assert evaluate(spark, numbers.number_text("x"), "STRING", cases) == list(cases.values())
 
 
@@ -76,7 +79,8 @@ def test_rates_need_a_positive_duration(spark):
 
 
 def test_a_volatility_on_a_threshold_takes_the_lower_level(spark):
-    cases = {None: None, math.nan: None, -0.001: "LOW", 0.01: "LOW", 0.010001: "MEDIUM", 0.02: "MEDIUM", 0.020001: "HIGH"}
+    cases = {-0.001: "LOW", 0.01: "LOW", 0.010001: "MEDIUM", 0.02: "MEDIUM", 0.020001: "HIGH"}
+    cases |= dict.fromkeys([None, math.nan])
     assert evaluate(spark, DEFAULT_RISK.signal("x"), "DOUBLE", cases) == list(cases.values())
 
 

@@ -54,7 +54,8 @@ node_shapes = st.tuples(
 @given(st.lists(node_shapes, max_size=9), st.lists(inputs, min_size=8, max_size=8))
 def test_forest_equals_a_node_by_node_walk_even_of_broken_trees(shapes, values):
     nodes = [
-        {"node_id": i, "model_id": model, "tree_id": tree, "feature": feature, "threshold": threshold, "leaf_value": leaf}
+        {"node_id": i, "model_id": model, "tree_id": tree}
+        | {"feature": feature, "threshold": threshold, "leaf_value": leaf}
         | {"left_id": None if left is None else i + left, "right_id": None if right is None else i + right}
         for i, (model, tree, feature, threshold, left, right, leaf) in enumerate(shapes)
     ]
@@ -63,7 +64,8 @@ def test_forest_equals_a_node_by_node_walk_even_of_broken_trees(shapes, values):
         for model in (1, 2, 3)
         for test in ("<", "<=", "?")
     ]
-    rows = [{"symbol": symbol, **dict(zip(FEATURES, values))} for symbol in ["unrouted", *(r["symbol"] for r in routes)]]
+    symbols = ["unrouted", *(route["symbol"] for route in routes)]
+    rows = [{"symbol": symbol, **dict(zip(FEATURES, values))} for symbol in symbols]
     rows.append(rows[1] | {"roc_22": None})
 
     packed = forest.pack(arrow_table("model_routes", routes), arrow_table("model_nodes", nodes[::-1]))

@@ -29,7 +29,8 @@ def test_published_messages_decode_to_the_archive_in_position_order(spark, rough
         positions[row["symbol"]] += 1
         message = sent[row["seq"]]
         assert (message["message_key"], message["position"]) == (row["symbol"], positions[row["symbol"]])
-        assert json.loads(message["message_value"]) == {name: row[name] for name in CANDLE_COLUMNS if row[name] is not None}
+        fields = {name: row[name] for name in CANDLE_COLUMNS if row[name] is not None}
+        assert json.loads(message["message_value"]) == fields
 
     files = sorted(tmp_path.glob("candle_messages.parquet/*/*.parquet"))
     in_topic_order = [offset for file in files for offset in pq.ParquetFile(file).read()["msg_offset"].to_pylist()]
@@ -42,23 +43,28 @@ def test_a_bad_field_is_null_but_a_bad_key_or_object_is_rejected(spark, tmp_path
     def message(fields):
         return b'{"symbol": "A", "interval_start": 60, %s}' % fields
 
+    good = message(b'"a": 1')
+    not_numbers = (b'"1.5"', b'"NaN"', b'"-Infinity"', b'""', b"true", b"[1]")
+    not_integers = (b'"60"', b"60.0", b"null", b"9" * 20)
     closes = {
         message(b'"close": 1, "meta": {"close": 2}'): 1.0,
         message(b'"close": -Infinity, "open": "NaN"'): -math.inf,
         message(b'"close": 2.5, "source": "\\"close\\": \\"NaN\\""'): 2.5,
-        **dict.fromkeys(message(b'"close": ' + text) for text in (b'"1.5"', b'"NaN"', b'"-Infinity"', b'""', b"true", b"[1]")),
+        **dict.fromkeys(message(b'"close": ' + text) for text in not_numbers),
         message(b'"Close": 1'): None,
     }
-    malformed = [None, b"", b"ping", b"[1]", b"[%s]" % message(b'"a": 1'), message(b'"a": 1') + b"}", message(b'"a": 1')[:-1]]
+    malformed = [None, b"", b"ping", b"[1]", b"[%s]" % good, good + b"}", good[:-1]]
     reasons = {
         **dict.fromkeys([*malformed, message(b'"source": "\xff"'), message(b'"close": 1.')], "malformed"),
         **dict.fromkeys([b"{}", b'{"symbol": null, "interval_start": 60}'], "no_symbol"),
-        **{b'{"symbol": "A", "interval_start": %s}' % text: "no_interval_start" for text in (b'"60"', b"60.0", b"null", b"9" * 20)},
+        **{b'{"symbol": "A", "interval_start": %s}' % text: "no_interval_start" for text in not_integers},
     }
     values = [*closes, *reasons]
-    data_dir = write_tables(tmp_path, candle_messages=[{"msg_offset": i, "value": value} for i, value in enumerate(values)])
+    messages = [{"msg_offset": offset, "value": value} for offset, value in enumerate(values)]
+    data_dir = write_tables(tmp_path, candle_messages=messages)
 
-    assert {values[row.msg_offset]: row.close for row in candles.decode_candle_messages(spark, data_dir).collect()} == closes
+    decoded = candles.decode_candle_messages(spark, data_dir).collect()
+    assert {values[row.msg_offset]: row.close for row in decoded} == closes
     assert {row["value"]: row["reason"] for row in rows_of(candles.candle_message_rejects(spark, data_dir))} == reasons
 
 
@@ -69,5 +75,6 @@ def test_kafka_topic_passes_its_settings_to_the_connector():
     topic.subscribe(session, "unused")
     topic.publish(messages)
 
-    session.readStream.load.assert_called_once_with(format="kafka", subscribe="bars", startingOffsets="latest", **servers)
+    subscription = {"subscribe": "bars", "startingOffsets": "latest"}
+    session.readStream.load.assert_called_once_with(format="kafka", **subscription, **servers)
     messages.select("key", "value").write.save.assert_called_once_with(format="kafka", topic="bars", **servers)

@@ -36,7 +36,7 @@ def test_chunks_own_each_row_once_with_its_full_context(series, size, behind, ah
         chunked.selectExpr("*", context(chunk_window())).where("owned").drop("chunk", "owned"),
         series.selectExpr("*", f"row_number() OVER ({whole}) - 1 AS position", context(whole)),
     )
-    assert max(row["count"] for row in chunked.groupBy("symbol", "chunk").count().collect()) < size + behind + ahead + 80
+    assert chunked.groupBy("symbol", "chunk").count().where(f"count > {size + behind + ahead}").isEmpty()
 
 
 @pytest.mark.parametrize("widths", [(), (500,), (100, 2_000, 7)])
@@ -45,7 +45,9 @@ def test_running_folds_equal_a_whole_key_window(series, widths):
     folds = {"added": total("value"), "peak": greatest("value * interval_start")}
     assert_same_rows(
         with_running(series, ["symbol"], "interval_start", widths, inclusive=False, **folds),
-        series.selectExpr("*", f"coalesce(sum(value) {before}, 0) AS added", f"max(value * interval_start) {before} AS peak"),
+        series.selectExpr(
+            "*", f"coalesce(sum(value) {before}, 0) AS added", f"max(value * interval_start) {before} AS peak"
+        ),
     )
 
 
@@ -65,7 +67,7 @@ def test_stretches_are_joined_across_blocks(series, widths):
     for symbol, rows in groupby(sorted(map(tuple, series.collect())), lambda row: row[0]):
         runs = [[row[1] for row in run] for _, run in groupby(rows, lambda row: row[2])]
         wanted += [(symbol, run[0], run[-1], after[0], len(run)) for run, after in zip(runs, [*runs[1:], [None]])]
-    ends = found.selectExpr("symbol", "head.interval_start", "tail.interval_start", "next_head.interval_start", "length")
+    ends = found.select("symbol", "head.interval_start", "tail.interval_start", "next_head.interval_start", "length")
     assert sorted(map(tuple, ends.collect())) == [run for run in wanted if run[-1] != 2]
 
 
@@ -86,7 +88,8 @@ def distributions(length):
 @pytest.mark.usefixtures("tiny_limits")
 @pytest.mark.parametrize("fraction", [0.0, 0.5, 0.95, 1.0])
 def test_brackets_are_narrow_and_keep_the_exact_quantile(spark, fraction):
-    groups = {key: known for key, values in enumerate(distributions(9_000)) if (known := [v for v in values if v is not None])}
+    known = ([value for value in values if value is not None] for values in distributions(9_000))
+    groups = dict(enumerate(filter(None, known)))
     values = spark.createDataFrame([(key, value) for key in groups for value in groups[key]], "key INT, value DOUBLE")
     inside = "count_if(value > bracket_low AND value < bracket_high)"
     found = quantiles.with_bracket(values, ["key"], fraction, 9_000).groupBy("key")
@@ -107,4 +110,5 @@ def test_running_quantile_is_exact_across_tiles_and_in_a_huge_step(spark, fracti
             seen = [value for value in values[:end] if value is not None]
             statistics = {"mean": np.mean(seen or [0.0]), "quantile": np.quantile(seen or [0.0], fraction)}
             wanted.append({"series": key, "step": step, "value_count": len(seen), **statistics})
-    assert_same_rows(running_quantile(spark.createDataFrame(rows, "series BIGINT, step BIGINT, value DOUBLE"), fraction), wanted)
+    values = spark.createDataFrame(rows, "series BIGINT, step BIGINT, value DOUBLE")
+    assert_same_rows(running_quantile(values, fraction), wanted)

@@ -2,7 +2,6 @@
 
 import logging
 import random
-from itertools import accumulate
 from operator import itemgetter
 
 import numpy as np
@@ -11,7 +10,7 @@ import pytest
 from tests import markets
 from tests.brute_force import TreeWalker, predictions_by_batch
 from tests.support import assert_same_rows, query, rows_of, stored_rows, write_tables
-from wickline.plans import candles_sql, dashboard, features_sql, forecasts, forecasts_sql, live, replays
+from wickline.plans import candles_sql, dashboard, features_sql, forecasts, forecasts_sql, live, replays, runs
 from wickline.schemas import FORECAST
 from wickline.sources.models import read_models
 from wickline.sources.sinks import AppendTable
@@ -55,25 +54,27 @@ def test_stream_scores_each_delivery_with_what_it_knew(spark, request, source, t
     assert_as_played(scored.drop(*CLOCK_COLUMNS), data_dir, "delivery", itemgetter("delivery"))
     rows = rows_of(scored)
     assert_latencies_follow_the_clock(rows)
-    assert len({(row["delivery"], row["prediction_timestamp"]) for row in rows}) == len({row["delivery"] for row in rows})
+    readings = {(row["delivery"], row["prediction_timestamp"]) for row in rows}
+    assert len(readings) == len(dict(readings))
     assert_same_rows(read_history(spark, f"{tmp_path}/state"), query(data_dir, candles_sql.UPSERTED_HISTORY))
     rejected = query(data_dir, candles_sql.REJECTED_MESSAGES).drop_columns("delivery")
     assert_same_rows(read_table(spark, str(tmp_path), "message_rejects").drop("batch_id"), rejected)
 
     tiles = dashboard.dashboard_refresh(spark, str(tmp_path), watchlist_dir=data_dir)
-    assert tiles.where("label = 'total_predictions'").first().shown == str(sum(row[FORECAST] is not None for row in rows))
+    forecast_count = sum(row[FORECAST] is not None for row in rows)
+    assert tiles.where("label = 'total_predictions'").first().shown == str(forecast_count)
 
 
 @pytest.mark.usefixtures("tiny_limits")
 def test_metrics_accumulate_over_the_run(spark, unruly_tables, tmp_path, caplog):
     caplog.set_level(logging.INFO, "wickline")
     metrics = rows_of(replays.scoring_run_metrics(spark, unruly_tables, str(tmp_path)).orderBy("delivery"))
-    predictions = rows_of(read_table(spark, str(tmp_path), "predictions").select("batch_id", FORECAST, "latency_seconds"))
-    stored = spark.read.parquet(f"{tmp_path}/batch_metrics.parquet").orderBy("batch_id")
+    predictions = rows_of(read_table(spark, str(tmp_path), "predictions"))
+    stored = read_table(spark, str(tmp_path), "batch_metrics").orderBy("batch_id")
     batch_times = [row["processing_time_ms"] for row in rows_of(stored)]
 
     assert [(row["delivery"], row["batch_count"]) for row in metrics] == [(2, 1), (3, 2), (4, 3), (7, 4)]
-    assert [row["runtime_seconds"] for row in metrics] == list(accumulate((row["runtime_seconds"] for row in metrics), max))
+    assert metrics == sorted(metrics, key=itemgetter("runtime_seconds"))
     for batch_id, row in enumerate(metrics):
         so_far = [prediction for prediction in predictions if prediction["batch_id"] <= batch_id]
         latencies = [value for prediction in so_far if (value := prediction["latency_seconds"]) is not None]
@@ -85,6 +86,8 @@ def test_metrics_accumulate_over_the_run(spark, unruly_tables, tmp_path, caplog)
         assert row["avg_processing_time_ms"] == pytest.approx(np.mean(batch_times[: batch_id + 1]))
         assert row["p95_processing_time_ms"] == pytest.approx(np.percentile(batch_times[: batch_id + 1], 95))
     assert "Final metrics" in caplog.text
+    final = {name: value for name, value in metrics[-1].items() if name != "delivery"}
+    assert_same_rows(runs.run_summary(spark, str(tmp_path)).drop("run_id"), [final])
 
 
 @pytest.mark.usefixtures("tiny_limits")
@@ -95,7 +98,8 @@ def test_latency_percentile_stays_exact_when_it_leaves_its_bracket(spark, tmp_pa
     for batch_id, (count, centre) in enumerate([(0, 0), (600, 5), (3, 5), (200, 50), (9_000, -3), (1, 7)]):
         latencies = [round(chance.gauss(centre, 1), 3) for _ in range(count)]
         seen += latencies
-        written = table.append(spark.createDataFrame([(None, value) for value in [*latencies, None]], table.schema), batch_id)
+        batch = spark.createDataFrame([(None, value) for value in [*latencies, None]], table.schema)
+        written = table.append(batch, batch_id)
         found = run.add_batch(written, batch_id, 1.0).first()
         assert found.p95_latency_seconds == pytest.approx(np.percentile(seen or [0], 95), rel=1e-12)
         assert found.total_messages == len(seen) + batch_id + 1
@@ -105,7 +109,7 @@ def test_crash_and_restart_lose_and_repeat_nothing(spark, unruly_tables, tmp_pat
     recovered = replays.resume_candle_scoring(spark, unruly_tables, str(tmp_path))
 
     assert_as_played(recovered, unruly_tables, "delivery", itemgetter("delivery"))
-    metrics = rows_of(spark.read.parquet(f"{tmp_path}/batch_metrics.parquet").orderBy("batch_id"))
+    metrics = rows_of(read_table(spark, str(tmp_path), "batch_metrics").orderBy("batch_id"))
     assert [(row["batch_id"], row["batch_count"]) for row in metrics] == [(0, 1), (1, 1), (2, 2), (3, 3)]
 
     stored = sorted(tmp_path.rglob("part-*.parquet"))
@@ -126,7 +130,7 @@ def test_live_scorer_starts_at_the_latest_offsets_and_idles_without_input(spark,
 
     def run():
         live.run_scorer(spark, str(topic_dir), str(output_dir), model_dir=unruly_tables, trigger=UNTIL_DRAINED)
-        return sorted(path for name in ("predictions", "batch_metrics") for path in output_dir.glob(f"{name}.parquet/*/*"))
+        return sorted(output_dir.glob("*.parquet/*/*"))
 
     topic.publish(messages.where("delivery = 2"))
     assert run() == []
@@ -162,7 +166,8 @@ def test_backfill_scores_whole_series_and_a_rerun_replaces_it(spark, rough_table
 
     wanted = f"""SELECT symbol, interval_start, close, volume, {FORECAST}, realized_vol_60 AS current_volatility,
         realized_vol_5 AS rolling_volatility_5, realized_vol_22 AS rolling_volatility_22, log_return, roc_5 AS roc,
-        risk_signal FROM ({features_sql.CANDLE_FEATURES}) JOIN ({forecasts_sql.FORECASTS}) USING (symbol, interval_start)"""
+        risk_signal
+        FROM ({features_sql.CANDLE_FEATURES}) JOIN ({forecasts_sql.FORECASTS}) USING (symbol, interval_start)"""
     assert_same_rows(written.drop("market_timestamp", *CLOCK_COLUMNS), query(rough_tables, wanted))
     assert_latencies_follow_the_clock(rows_of(written))
     assert read_table(spark, str(tmp_path), "predictions").count() == written.count()

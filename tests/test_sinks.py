@@ -49,8 +49,11 @@ def test_a_retried_batch_sees_the_same_state_and_only_own_versions_are_removed(s
 def test_an_upsert_rewrites_only_touched_days_and_counts_a_batch_once(spark, tmp_path):
     layout = "interval_start BIGINT, hits BIGINT"
 
+    def added(stored, changes):
+        return stored.union(changes).groupBy("interval_start").sum("hits").toDF(*stored.columns)
+
     def reopened():
-        return UpsertTable(spark, str(tmp_path), layout, lambda old, new: old.union(new).groupBy("interval_start").sum("hits").toDF(*old.columns))
+        return UpsertTable(spark, str(tmp_path), layout, added)
 
     for batch_id, days in [(0, [-1, 0, 1]), (1, [1]), (1, [1]), (2, [])]:
         reopened().upsert(spark.createDataFrame([(day * DAY, 1) for day in days], layout), batch_id)

@@ -39,14 +39,14 @@ def test_dashboard_state_and_alerts_follow_a_running_scorer(spark, tmp_path):
     messages, scorer_dir = read_table(spark, data_dir, "candle_messages"), str(tmp_path / "scorer")
     for delivery in (2, 3):
         FolderTopic.within(str(tmp_path)).publish(messages.where(f"delivery = {delivery}"))
-        high = -1.0 if delivery == 2 else 1.0
-        live.run_scorer(
-            spark, str(tmp_path), scorer_dir, model_dir=data_dir, from_start=True, medium=-1.0, high=high, trigger=UNTIL_DRAINED
-        )
+        levels = {"medium": -1.0, "high": -1.0 if delivery == 2 else 1.0}
+        settings = {"model_dir": data_dir, "from_start": True, "trigger": UNTIL_DRAINED}
+        live.run_scorer(spark, str(tmp_path), scorer_dir, **settings, **levels)
         live.run_dashboard_state(spark, scorer_dir, f"{tmp_path}/dashboard", UNTIL_DRAINED)
         live.run_risk_alerts(spark, scorer_dir, f"{tmp_path}/alerts", UNTIL_DRAINED)
 
-    assert_same_rows(read_table(spark, f"{tmp_path}/dashboard", "symbol_state"), symbol_state(read_predictions(spark, scorer_dir)))
+    state = read_table(spark, f"{tmp_path}/dashboard", "symbol_state")
+    assert_same_rows(state, symbol_state(read_predictions(spark, scorer_dir)))
     alerts = rows_of(read_table(spark, f"{tmp_path}/alerts", "risk_alerts").orderBy("symbol", "prediction_timestamp"))
     assert [(row["symbol"], row["alert"], row["previous_signal"]) for row in alerts] == [
         ("A", "entered", None),

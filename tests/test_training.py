@@ -27,7 +27,8 @@ def odd_market():
 
 @pytest.fixture(scope="module")
 def odd_tables(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("odd"), candles=markets.archive(odd_market()), **markets.stump_models("A"))
+    candles = markets.archive(odd_market())
+    return write_tables(tmp_path_factory.mktemp("odd"), candles=candles, **markets.stump_models("A"))
 
 
 def examples_by_symbol(data_dir):
@@ -85,7 +86,8 @@ def test_fitting_across_tasks_gives_the_same_models_as_in_one_task(spark, odd_ta
 def test_held_out_candles_do_not_influence_a_model(spark, tmp_path):
     series = markets.random_walk("A", 600, seed=5)
     first_held_out = 22 + 518 - math.ceil(518 / 5)
-    changed = series[:first_held_out] + [row | {"close": row["close"] * (1 + i % 3)} for i, row in enumerate(series[first_held_out:], 1)]
+    shaken = [row | {"close": row["close"] * (2 + i % 3)} for i, row in enumerate(series[first_held_out:])]
+    changed = series[:first_held_out] + shaken
     fitted = []
     for name, candles in (("original", series), ("changed", changed)):
         data_dir = write_tables(tmp_path / name, candles=markets.archive(candles))
@@ -135,19 +137,19 @@ def test_walk_forward_folds_errors_and_choice(spark, request, source, tmp_path):
     found = training.walk_forward_tuning(spark, data_dir, str(tmp_path))
 
     written = read_table(spark, str(tmp_path), "tuning_forecasts").toArrow().to_pandas()
-    trials = dict(list(written.groupby(["symbol", "fold", "max_depth"])))
+    trials = dict(list(written.groupby(["symbol", "fold"])))
     wanted = []
     for symbol, examples in examples_by_symbol(data_dir).items():
         folds, rows = 4 * np.arange(len(examples)) // len(examples), []
         for fold, depth in product((1, 2, 3), (2, 4)):
             tested, train_rows = examples[folds == fold], int((folds < fold).sum()) - 60
             if train_rows >= 20:
-                trial = trials[symbol, fold, depth].sort_values("interval_start")
+                trial = trials[symbol, fold].sort_values("interval_start")
                 assert list(trial.interval_start) == list(tested.interval_start)
                 rows.append(
                     {"symbol": symbol, "fold": fold, "max_depth": depth, "train_rows": train_rows}
                     | {"test_rows": len(tested), "naive_rmse": rmse(tested.realized_vol_60 - tested.target)}
-                    | {"rmse": rmse(trial[FORECAST].to_numpy() - tested.target)}
+                    | {"rmse": rmse(trial[f"forecast_depth_{depth}"].to_numpy() - tested.target)}
                 )
         best = min((2, 4), key=lambda depth: sum(row["rmse"] for row in rows if row["max_depth"] == depth))
         wanted += [row | {"chosen": row["max_depth"] == best} for row in rows]
@@ -183,15 +185,18 @@ def test_garch_fit_is_a_maximum_of_the_likelihood(spark, request, monkeypatch, s
         monkeypatch.setattr("wickline.operators.baselines.GARCH_CHUNK_ROWS", chunk_rows)
     data_dir = request.getfixturevalue(source)
     returns = query(data_dir, features_sql.CANDLE_FEATURES).to_pandas().dropna(subset="log_return")
-    series = {symbol: list(rows.log_return**2) for symbol, rows in returns.sort_values("interval_start").groupby("symbol")}
+    by_symbol = returns.sort_values("interval_start").groupby("symbol")
+    series = {symbol: list(rows.log_return**2) for symbol, rows in by_symbol}
 
     fits = rows_of(training.fit_garch_baseline(spark, data_dir))
 
-    assert sorted(fit["symbol"] for fit in fits) == [name for name, own in series.items() if len(own) >= 100 and any(own)]
+    fittable = [symbol for symbol, squares in series.items() if len(squares) >= 100 and any(squares)]
+    assert sorted(fit["symbol"] for fit in fits) == fittable
     for fit in fits:
         squares, alpha, beta = series[fit["symbol"]], fit["alpha"], fit["beta"]
         assert min(alpha, beta) >= 0 and alpha + beta <= 0.999
-        assert (fit["return_count"], fit["long_run_variance"]) == pytest.approx((len(squares), np.mean(squares)), rel=1e-9)
+        assert fit["return_count"] == len(squares)
+        assert fit["long_run_variance"] == pytest.approx(np.mean(squares), rel=1e-9)
         assert (fit["log_likelihood"], fit["next_volatility"]) == pytest.approx(garch(squares, alpha, beta), rel=1e-9)
         usual = product((0, 0.02, 0.05, 0.1, 0.2), (0.7, 0.85, 0.9, 0.94, 0.97))
         nearby = product(alpha + np.array([-0.002, 0, 0.002]), beta + np.array([-0.002, 0, 0.002]))

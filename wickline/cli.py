@@ -59,7 +59,7 @@ def build_parser() -> argparse.ArgumentParser:
                 **_reading(setting.annotation),
             )
         if signature.return_annotation is DataFrame:
-            command.add_argument("--result-dir", help=f"store the result here as the table {name} instead of showing it")
+            command.add_argument("--result-dir", help=f"store the result here as {name} instead of showing it")
     return parser
 
 

@@ -24,9 +24,9 @@ _NO_SPLIT = BINS - 1
 class Boosting(NamedTuple):
     """Training settings. ``smoothing`` counts as that many rows without error in every leaf."""
 
-    trees: int = 20
+    trees: int = 12
     max_depth: int = 3
-    learning_rate: float = 0.15
+    learning_rate: float = 0.2
     min_leaf_rows: int = 10
     smoothing: float = 20.0
 
@@ -77,7 +77,9 @@ def histogram(bins: np.ndarray, residuals: np.ndarray, tree: Tree, level: int) -
     return np.array(sums, np.int64).reshape(2, *shape)
 
 
-def grow_trees(count: int, histograms: Callable[[list[Tree], int], Sequence[np.ndarray]], settings: Boosting) -> list[Tree]:
+def grow_trees(
+    count: int, histograms: Callable[[list[Tree], int], Sequence[np.ndarray]], settings: Boosting
+) -> list[Tree]:
     """Grow the next tree of ``count`` models, level by level, from each model's histogram for that level."""
     size = 2 << settings.max_depth
     trees = [Tree(np.zeros(size, np.int64), np.full(size, _NO_SPLIT), np.zeros(size, np.int64)) for _ in range(count)]
@@ -93,13 +95,18 @@ def _split_level(tree: Tree, level: int, statistics: np.ndarray, settings: Boost
     left = statistics.cumsum(axis=-1).reshape(2, len(nodes), -1)
     whole = left[:, :, -1:]
     right = whole - left
-    worth = [total.astype(float) ** 2 / np.maximum(rows + settings.smoothing, 1) for rows, total in (left, right, whole)]
-    gain = np.where(np.minimum(left[0], right[0]) >= settings.min_leaf_rows, worth[0] + worth[1] - worth[2], 0)
+
+    def damped_mean(rows: np.ndarray, total: np.ndarray) -> np.ndarray:
+        return total / np.maximum(rows + settings.smoothing, 1)
+
+    explained = [damped_mean(*side) * side[1] for side in (left, right, whole)]
+    big_enough = np.minimum(left[0], right[0]) >= settings.min_leaf_rows
+    gain = np.where(big_enough, explained[0] + explained[1] - explained[2], 0)
     best = np.where(gain.max(axis=1) > 0, gain.argmax(axis=1), _NO_SPLIT)
     tree.feature[nodes], tree.cut[nodes] = np.divmod(best, BINS)
-    rows, total = np.concatenate([whole[:, :, 0], left[:, place, best], right[:, place, best]], axis=1)
-    step = settings.learning_rate * total / np.maximum(rows + settings.smoothing, 1)
-    tree.value[np.concatenate([nodes, 2 * nodes, 2 * nodes + 1])] = np.rint(step)
+    sides = whole[:, :, 0], left[:, place, best], right[:, place, best]
+    for at, side in zip((nodes, 2 * nodes, 2 * nodes + 1), sides):
+        tree.value[at] = np.rint(settings.learning_rate * damped_mean(*side))
 
 
 def describe(name: str, base: int, trees: Sequence[Tree], edges: np.ndarray) -> pa.Table:
@@ -117,7 +124,8 @@ def describe(name: str, base: int, trees: Sequence[Tree], edges: np.ndarray) ->
             "leaf_value": pa.array(value[reachable] * UNIT, mask=~is_leaf),
         }
     ).to_struct_array()
-    return pa.table({"symbol": [name], "base_score": [base * UNIT], "nodes": pa.ListArray.from_arrays([0, len(nodes)], nodes)})
+    listed = pa.ListArray.from_arrays([0, len(nodes)], nodes)
+    return pa.table({"symbol": [name], "base_score": [base * UNIT], "nodes": listed})
 
 
 def fit_in_memory(examples: pa.Table, settings: Boosting) -> pa.Table:

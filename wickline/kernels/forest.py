@@ -79,7 +79,8 @@ def _walks(forest: Forest, routes: pa.Table, inputs: np.ndarray) -> Iterator[tup
     usable = np.flatnonzero(~np.isnan(inputs).any(axis=1))
     numbered = routes.take(usable).append_column("row", pa.array(usable))
     groups = numbered.group_by(["model_id", "split_op"], use_threads=False).aggregate([("row", "list")])
-    for model_id, split_op, members in zip(groups["model_id"].to_pylist(), groups["split_op"].to_pylist(), groups["row_list"]):
+    labels = zip(groups["model_id"].to_pylist(), groups["split_op"].to_pylist())
+    for (model_id, split_op), members in zip(labels, groups["row_list"]):
         if model_id not in forest.roots:
             continue
         roots, goes_left, members = forest.roots[model_id], _GOES_LEFT.get(split_op), members.values.to_numpy()

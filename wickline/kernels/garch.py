@@ -12,6 +12,8 @@ SWEEPS = 8
 _ALPHAS = (0.0, 0.01, 0.02, 0.05, 0.1, 0.15, 0.2, 0.35, 0.6, 0.9)
 _BETAS = (0.0, 0.25, 0.5, 0.7, 0.8, 0.85, 0.9, 0.94, 0.97, 0.985, 0.995)
 
+_LABELS = ("symbol", "chunk", "return_count", "long_run_variance")
+
 
 def lattice(sweep: int, alpha: float, beta: float) -> tuple[np.ndarray, np.ndarray]:
     """The alphas and betas to try. After the first sweep they close in on the best pair so far, and include it."""
@@ -52,5 +54,5 @@ def search(chunks: Iterator[pa.RecordBatch], sweeps: Iterable[int]) -> Iterator[
                     squares.values.to_numpy(), chunk["borrowed"], chunk["long_run_variance"], *lattice(sweep, *best)
                 )
                 best = lines[lines[:, 2].argmax(), :2]
-            labels = {name: pa.repeat(chunk[name], len(lines)) for name in ("symbol", "chunk")}
+            labels = {name: pa.repeat(chunk[name], len(lines)) for name in _LABELS}
             yield pa.record_batch(labels | dict(zip(("alpha", "beta", "log_likelihood", "next_variance"), lines.T)))

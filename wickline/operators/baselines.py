@@ -10,10 +10,10 @@ from wickline.functions import rolling
 from wickline.functions.columns import aliased, named, window
 from wickline.functions.numbers import double, finite
 from wickline.kernels.garch import SWEEPS, search
-from wickline.operators.ordered.chunks import chunk_window, in_chunks
+from wickline.operators.ordered.chunks import CHUNK_ROWS, chunk_window, in_chunks
 from wickline.operators.ordered.newest import newest
-from wickline.runtime import materialize, measured, spread
-from wickline.schemas import CANDLE_KEY
+from wickline.runtime import lookup_table, materialize, measured
+from wickline.schemas import CANDLE_KEY, doubles
 
 MIN_OBSERVATIONS = 100
 EWMA_DECAY = 0.94
@@ -22,58 +22,60 @@ GARCH_CHUNK_ROWS = 100_000
 # At the greatest allowed persistence, a return this far back weighs less than a double can resolve.
 GARCH_MEMORY = 45_000
 
+_GARCH_TRIAL = "symbol STRING, chunk BIGINT, return_count BIGINT, " + doubles(
+    ["long_run_variance", "alpha", "beta", "log_likelihood", "next_variance"]
+)
 
-def _returns(candles: DataFrame) -> DataFrame:
+
+def _returns(candles: DataFrame, chunk_rows: int | None = None) -> DataFrame:
     """The squared log return of every candle, still grouped by ``chunk``."""
-    chunked = in_chunks(candles.selectExpr(*CANDLE_KEY, f"{finite('close')} AS close"), behind=1)
+    chunked = in_chunks(candles.selectExpr(*CANDLE_KEY, f"{finite('close')} AS close"), behind=1, size=chunk_rows)
     squared = chunked.selectExpr("*", f"pow({rolling.log_return('close', chunk_window())}, 2) AS square")
-    return squared.where("owned").select(*CANDLE_KEY, "chunk", "position", "square")
+    return squared.where("owned").select(*CANDLE_KEY, "chunk", "square")
 
 
 def ewma(candles: DataFrame, decay: float = EWMA_DECAY) -> DataFrame:
     """The exponentially weighted volatility after every candle. The variance starts at the first squared return.
 
-    The recursion is linear, so the variance is a running sum over the row's own stretch of the series plus the
-    decayed variance at the start of that stretch, which follows from one summary row per stretch.
+    The recursion is linear, so the variance is a running sum over the row's ``own`` chunk plus the decayed variance
+    that the chunk ``inherited``, which follows from one summary row per chunk.
     """
     if not 0 < decay < 1:
         raise ValueError(f"The decay must lie between 0 and 1, not {decay}")
     rate, digits_per_row = double(decay), -math.log10(decay)
-    # Weights within a stretch stay far from overflow; beyond the memory they are smaller than any double.
-    stretch_rows, memory = max(int(100 / digits_per_row), 1), math.ceil(330 / digits_per_row)
-    stretch = ["symbol", "chunk", "stretch"]
-    so_far = f"OVER ({window(stretch, 'interval_start')} ROWS UNBOUNDED PRECEDING)"
+    # Weights within a chunk must not overflow; beyond the memory they are smaller than any double.
+    chunk_rows, memory = min(math.ceil(250 / digits_per_row), CHUNK_ROWS), math.ceil(330 / digits_per_row)
+    so_far = f"OVER ({chunk_window()} ROWS UNBOUNDED PRECEDING)"
     rows = (
-        _returns(candles)
-        .selectExpr("*", f"position DIV {stretch_rows} AS stretch")
+        _returns(candles, chunk_rows)
         .selectExpr("*", f"count(square) {so_far} AS seen")
         .selectExpr("*", f"pow({rate}, seen) * sum((1 - {rate}) * square * pow({rate}, -seen)) {so_far} AS own")
     )
-    in_order = f"OVER ({window(['symbol'], 'chunk, stretch')})"
-    remembered = f"OVER ({window(['symbol'], 'through')} RANGE {memory + stretch_rows} PRECEDING)"
+    summary = named(
+        returns="max(seen)",
+        ending="max_by(own, interval_start)",
+        opening="min_by(square, IF(square IS NULL, NULL, interval_start))",
+    )
+    in_order = f"OVER ({window(['symbol'], 'chunk')})"
+    remembered = f"OVER ({window(['symbol'], 'through')} RANGE {memory + chunk_rows} PRECEDING)"
     inherited = (
         f"aggregate(filter(recent, it -> it.through <= before), seed * pow({rate}, before), "
         f"(variance, it) -> variance + it.ending * pow({rate}, before - it.through))"
     )
     starts = (
-        rows.groupBy(*stretch)
-        .agg(
-            *named(
-                returns="max(seen)",
-                ending="max_by(own, interval_start)",
-                opening="min_by(square, IF(square IS NULL, NULL, interval_start))",
-            )
-        )
+        rows.groupBy("symbol", "chunk")
+        .agg(*summary)
         .selectExpr("*", f"sum(returns) {in_order} AS through", f"first(opening, true) {in_order} AS seed")
         .selectExpr(
             "*",
             "through - returns AS before",
             f"collect_list(IF(returns > 0, struct(through, ending), NULL)) {remembered} AS recent",
         )
-        .selectExpr(*stretch, "before", f"{inherited} AS inherited")
+        .selectExpr("symbol", "chunk", "before", f"{inherited} AS inherited")
     )
     volatility = f"IF(before + seen > 0, sqrt(inherited * pow({rate}, seen) + coalesce(own, 0)), NULL)"
-    return rows.join(starts, stretch).selectExpr(*CANDLE_KEY, f"{volatility} AS ewma_volatility")
+    continued = rows.join(starts.hint("shuffle_hash"), ["symbol", "chunk"])
+    return continued.selectExpr(*CANDLE_KEY, f"{volatility} AS ewma_volatility")
 
 
 def fit_garch(candles: DataFrame) -> DataFrame:
@@ -82,50 +84,43 @@ def fit_garch(candles: DataFrame) -> DataFrame:
     A symbol that fits in one chunk is searched within its task. For longer ones, each sweep of the search adds up
     the likelihoods of all chunks.
     """
-    returns = materialize(_returns(candles).where(f"{finite('square')} IS NOT NULL").select(*CANDLE_KEY, "square"))
-    packed = (
-        in_chunks(returns, behind=GARCH_MEMORY, size=GARCH_CHUNK_ROWS)
-        .where(f"position DIV {GARCH_CHUNK_ROWS} <= chunk")
-        .groupBy("symbol", "chunk")
-        .agg(
-            *named(
-                squares="sort_array(collect_list(struct(position, square))).square",
-                borrowed="count_if(NOT owned)",
-                own_count="count_if(owned)",
-                own_sum="sum(square) FILTER (WHERE owned)",
-            )
-        )
-        .where("own_count > 0")
+    returns = materialize(_returns(candles).where(f"{finite('square')} IS NOT NULL").drop("chunk"))
+    contents = named(
+        squares="sort_array(collect_list(struct(position, square))).square",
+        borrowed="count_if(NOT owned)",
+        own_count="count_if(owned)",
+        own_sum="sum(square) FILTER (WHERE owned)",
     )
-    chunks, found = measured(spread(packed, "symbol", "chunk"), any_split="max(chunk) > 0")
-    symbols = materialize(
+    packed = in_chunks(returns, behind=GARCH_MEMORY, size=GARCH_CHUNK_ROWS).groupBy("symbol", "chunk").agg(*contents)
+    chunks, found = measured(packed.where("own_count > 0"), any_split="max(chunk) > 0")
+    unfitted = (
         chunks.groupBy("symbol")
         .agg(*named(return_count="sum(own_count)", long_run_variance="sum(own_sum) / sum(own_count)"))
         .where(f"return_count >= {MIN_OBSERVATIONS} AND long_run_variance > 0")
+        .selectExpr("*", "0D AS alpha", "0D AS beta")
     )
-
-    def improve(fits: DataFrame, sweeps: Iterable[int]) -> DataFrame:
-        layout = "symbol STRING, chunk BIGINT, alpha DOUBLE, beta DOUBLE, log_likelihood DOUBLE, next_variance DOUBLE"
-        per_chunk = fits.selectExpr("*", f"explode(sequence(0, (return_count - 1) DIV {GARCH_CHUNK_ROWS})) AS chunk")
-        tried = (
-            chunks.join(per_chunk, ["symbol", "chunk"], "left")
-            .where("coalesce(return_count, 0) > 0")
-            .mapInArrow(partial(search, sweeps=sweeps), layout)
-            .groupBy("symbol", "alpha", "beta")
-            .agg(*named(log_likelihood="sum(log_likelihood)", next_volatility="sqrt(max_by(next_variance, chunk))"))
-        )
-        return symbols.join(newest(tried, ["symbol"], ["log_likelihood"]), "symbol")
-
-    unfitted = symbols.selectExpr("*", "0D AS alpha", "0D AS beta")
-    whole = improve(unfitted.where(f"return_count <= {GARCH_CHUNK_ROWS}"), range(SWEEPS))
+    whole = _improve_garch(chunks, unfitted.where(f"return_count <= {GARCH_CHUNK_ROWS}"), range(SWEEPS))
     if not found["any_split"]:
         return whole
     split = unfitted.where(f"return_count > {GARCH_CHUNK_ROWS}")
     for sweep in range(SWEEPS):
-        split = materialize(improve(split, [sweep]))
+        split = _improve_garch(chunks, split, [sweep])
     return whole.unionByName(split)
 
 
+def _improve_garch(chunks: DataFrame, fits: DataFrame, sweeps: Iterable[int]) -> DataFrame:
+    """Search on from each symbol's parameters in all of its chunks, and keep the pair that is best over all of them."""
+    each_chunk = f"explode(sequence(0, (return_count - 1) DIV {GARCH_CHUNK_ROWS})) AS chunk"
+    starts, _ = lookup_table(fits.selectExpr("*", each_chunk))
+    tried = (
+        chunks.join(starts, ["symbol", "chunk"])
+        .mapInArrow(partial(search, sweeps=sweeps), _GARCH_TRIAL)
+        .groupBy("symbol", "return_count", "long_run_variance", "alpha", "beta")
+        .agg(*named(log_likelihood="sum(log_likelihood)", next_volatility="sqrt(max_by(next_variance, chunk))"))
+    )
+    return newest(tried, ["symbol"], ["log_likelihood"])
+
+
 def fit_linear(examples: DataFrame) -> DataFrame:
     """Per symbol, the least-squares fit of the target to the 5-, 22- and 60-row volatilities.
 
@@ -140,7 +135,10 @@ def fit_linear(examples: DataFrame) -> DataFrame:
         if one <= other
     }
     elimination = [
-        {f"net_{u}{v}": f"cov_{u}{v} - try_divide(cov_a{u} * cov_a{v}, cov_aa)" for u, v in ("bb", "bc", "by", "cc", "cy")},
+        {
+            f"net_{u}{v}": f"cov_{u}{v} - try_divide(cov_a{u} * cov_a{v}, cov_aa)"
+            for u, v in ("bb", "bc", "by", "cc", "cy")
+        },
         {f"rest_c{v}": f"net_c{v} - try_divide(net_bc * net_b{v}, net_bb)" for v in "cy"},
         {"coef_60": "try_divide(rest_cy, rest_cc)"},
         {"coef_22": "try_divide(net_by - net_bc * coef_60, net_bb)"},

@@ -39,7 +39,7 @@ TASK_ROWS = 500_000
 MODELS_AT_ONCE = 256
 
 # Stored residuals are brought up to date after this many trees; until then each pass applies the newer trees.
-_TREES_PER_REWRITE = 5
+_TREES_PER_REWRITE = 6
 _MODEL = (
     "symbol STRING, base_score DOUBLE, "
     "nodes ARRAY<STRUCT<tree_id BIGINT, place BIGINT, feature STRING, threshold DOUBLE, leaf_value DOUBLE>>"

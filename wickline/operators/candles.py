@@ -8,7 +8,7 @@ from wickline.functions.columns import aliased, named
 from wickline.functions.numbers import finite, floor_to
 from wickline.functions.times import iso_time
 from wickline.operators.ordered.newest import first_rows, newest
-from wickline.operators.ordered.stretches import stretches
+from wickline.operators.ordered.running import greatest, with_running
 from wickline.schemas import CANDLE_COLUMNS, CANDLE_KEY, DAY, HOUR, MINUTE, OHLCV
 
 HISTORY_DEPTH = 180
@@ -61,7 +61,8 @@ def archive_tail(archive: DataFrame, depth: int = HISTORY_DEPTH) -> DataFrame:
 
 def repair_fragments(candles: DataFrame) -> DataFrame:
     """Merge all versions of each candle, which restores a full candle that a late-trade fragment replaced."""
-    timed = candles.where(KEYED).selectExpr(*CANDLE_KEY, f"{iso_time('timestamp')} AS emitted", "seq", *_finite_values())
+    emitted = f"{iso_time('timestamp')} AS emitted"
+    timed = candles.where(KEYED).selectExpr(*CANDLE_KEY, emitted, "seq", *_finite_values())
     versions = (
         timed.where("emitted IS NOT NULL")
         .groupBy(*CANDLE_KEY, "emitted")
@@ -84,16 +85,10 @@ def roll_up(latest: DataFrame, widths: Sequence[int] = ROLLUP_WIDTHS) -> DataFra
 def find_gaps(candles: DataFrame) -> DataFrame:
     """The runs of missing minutes between each symbol's first and last candle."""
     minutes = candles.where(KEYED).selectExpr("symbol", f"{floor_to('interval_start', MINUTE)} AS minute").distinct()
-    unbroken = stretches(
-        minutes,
-        keys=["symbol"],
-        fields=["minute"],
-        blocks=[f"head.minute DIV {30 * DAY}"],
-        breaks=f"head.minute - {MINUTE} > previous.minute",
-        keep="next_head IS NOT NULL",
-    )
-    gaps = unbroken.selectExpr("symbol", f"tail.minute + {MINUTE} AS gap_start", "next_head.minute AS gap_end")
-    return gaps.selectExpr("*", f"gap_end DIV {MINUTE} - gap_start DIV {MINUTE} AS missing_minutes")
+    followed = with_running(minutes, ["symbol"], "minute", [30 * DAY], inclusive=False, previous=greatest("minute"))
+    missing = f"minute DIV {MINUTE} - previous DIV {MINUTE} - 1"
+    gaps = aliased(gap_start=f"previous + {MINUTE}", gap_end="minute", missing_minutes=missing)
+    return followed.selectExpr("symbol", *gaps).where("missing_minutes > 0")
 
 
 def check_quality(candles: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from wickline.functions.times import bucket_start, iso_text
 from wickline.kernels.heartbeats import flush_within_block
 from wickline.operators.candles import merged_ohlcv
 from wickline.operators.ordered.running import ARRIVAL_BLOCKS, greatest, with_running
-from wickline.runtime import measured, spread
+from wickline.runtime import lookup_table, measured, spread
 from wickline.schemas import CANDLE_KEY, OHLCV, doubles
 
 BLOCK_FRAMES = ARRIVAL_BLOCKS[0]
@@ -54,8 +54,9 @@ def events_of(decoded: DataFrame, symbols: Sequence[str] = ()) -> DataFrame:
 
 def _merge_events(events: DataFrame, keys: Sequence[str], arrival: str = "seq") -> DataFrame:
     """Merge the events of each connection, symbol, minute and ``keys`` into one, in the order ``arrival``."""
-    values = named(seq="max(seq)", place="0", heard_at="max(heard_at)", **merged_ohlcv(arrival), trade_count="sum(trade_count)")
-    return events.groupBy("conn_id", "is_heartbeat", *CANDLE_KEY, *keys).agg(*values)
+    order = named(seq="max(seq)", place="0", heard_at="max(heard_at)")
+    values = named(**merged_ohlcv(arrival), trade_count="sum(trade_count)")
+    return events.groupBy("conn_id", "is_heartbeat", *CANDLE_KEY, *keys).agg(*order, *values)
 
 
 def _merge_within_blocks(events: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -110,7 +111,7 @@ def _with_flush(events: DataFrame, shrink: Callable[[DataFrame], DataFrame]) ->
         "ORDER BY interval_start DESC, is_heartbeat ROWS UNBOUNDED PRECEDING)"
     )
     forwarded = (
-        waiting.join(targets, ["conn_id", "block", "interval_start"])
+        waiting.join(targets.hint("shuffle_hash"), ["conn_id", "block", "interval_start"])
         .unionByName(heartbeats.selectExpr("*", "block AS target"))
         .selectExpr("* EXCEPT (flush_seq, emitted_at, target)", f"{first_later} AS flush")
         .selectExpr("* EXCEPT (flush)", "flush.*")
@@ -175,7 +176,7 @@ def close_for_good(events: DataFrame, small: bool = False) -> DataFrame:
     timed = with_running(events, ["conn_id"], "seq", () if small else ARRIVAL_BLOCKS, clock_so_far=clock)
     in_time = timed.where("NOT is_heartbeat AND (clock_so_far IS NULL OR interval_start >= clock_so_far)")
     candles = _merge_events(in_time, [], arrival="struct(seq, place)")
-    clocks = (
+    clocks, _ = lookup_table(
         events.where("is_heartbeat")
         .groupBy("conn_id", "is_heartbeat")
         .agg(*named(seq="max(seq)", interval_start="max(interval_start)", closed="false"))

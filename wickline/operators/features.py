@@ -29,24 +29,25 @@ def check_depth(depth: int) -> int:
 
 def add_features(rows: DataFrame, series: str) -> DataFrame:
     """Add ``log_return`` and the eight features over the window ``series``. Non-finite inputs become null."""
+    from_prices = {
+        "log_return": rolling.log_return("close", series),
+        "volume_rolling_mean": rolling.rolling_mean("volume", 5, series),
+        **{f"roc_{size}": rolling.rate_of_change("close", size, series) for size in (5, 22)},
+    }
+    from_returns = {
+        f"realized_vol_{size}": rolling.realized_volatility("log_return", size, series) for size in (5, 22, 60)
+    }
+    from_volatility = {f"lag_{lag}_vol": rolling.earlier("realized_vol_60", lag, series) for lag in (1, 5)}
     return (
         rows.selectExpr("* EXCEPT (close, volume)", *aliased(close=finite("close"), volume=finite("volume")))
-        .selectExpr(
-            "*",
-            f"{rolling.log_return('close', series)} AS log_return",
-            f"{rolling.rolling_mean('volume', 5, series)} AS volume_rolling_mean",
-            *(f"{rolling.rate_of_change('close', size, series)} AS roc_{size}" for size in (5, 22)),
-        )
-        .selectExpr(
-            "*",
-            *(f"{rolling.realized_volatility('log_return', size, series)} AS realized_vol_{size}" for size in (5, 22, 60)),
-        )
-        .selectExpr("*", *(f"{rolling.earlier('realized_vol_60', lag, series)} AS lag_{lag}_vol" for lag in (1, 5)))
+        .selectExpr("*", *aliased(**from_prices))
+        .selectExpr("*", *aliased(**from_returns))
+        .selectExpr("*", *aliased(**from_volatility))
     )
 
 
 def with_features(candles: DataFrame, target: bool = False, keys: Sequence[str] = ("symbol",)) -> DataFrame:
-    """Add the features, and ``position`` in the series from 0, to candles with one row per key and minute.
+    """Add the features, ``position`` in the series from 0 and ``chunk`` to candles with one row per key and minute.
 
     With ``target``, also add the volatility that followed: ``realized_vol_60`` of ``HORIZON`` candles later.
     """
@@ -54,7 +55,7 @@ def with_features(candles: DataFrame, target: bool = False, keys: Sequence[str]
     features = add_features(in_chunks(candles, REACH, HORIZON if target else 0, keys), series)
     if target:
         features = features.selectExpr("*", f"lead(realized_vol_60, {HORIZON}) OVER ({series}) AS target")
-    return features.where("owned").drop("chunk", "owned")
+    return features.where("owned").drop("owned")
 
 
 def features_of(candles: DataFrame, wanted: str, small: bool) -> DataFrame:

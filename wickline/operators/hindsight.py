@@ -13,7 +13,7 @@ from wickline.kernels.history import follow_history
 from wickline.operators.candles import HISTORY_DEPTH, history_tail
 from wickline.operators.features import REACH, check_depth, with_features
 from wickline.operators.ordered.newest import newest
-from wickline.runtime import materialize, measured, spread
+from wickline.runtime import lookup_table, materialize, measured, spread
 from wickline.schemas import CANDLE_KEY, DAY, FEATURES, doubles
 
 BLOCK_ROWS = 20_000
@@ -69,7 +69,7 @@ def _in_blocks(rows: DataFrame) -> DataFrame:
     """
     dated = rows.selectExpr("*", f"batch_minute DIV {DAY} AS day")
     days = f"OVER ({window(['symbol'], 'day')})"
-    layout = (
+    layout, _ = lookup_table(
         dated.groupBy("symbol", "day")
         .agg(*named(day_rows="count(*)", minutes=f"IF(count(*) > {BLOCK_ROWS}, collect_set(batch_minute), NULL)"))
         .selectExpr("*", "minutes IS NOT NULL AS busy", f"(sum(day_rows) {days} - day_rows) DIV {BLOCK_ROWS} AS lot")
@@ -81,7 +81,8 @@ def _in_blocks(rows: DataFrame) -> DataFrame:
             "sort_array(minutes, false) AS minutes",
             f"sum(opened) {days} AS next_block",
             "sum(opened) OVER (PARTITION BY symbol) - 1 AS last_block",
-        )
+        ),
+        rows="coalesce(sum(IF(busy, size(minutes), 1)), 0)",
     )
     block = "next_block - IF(busy, array_position(minutes, batch_minute), 1)"
     return dated.join(layout, ["symbol", "day"]).selectExpr("* EXCEPT (day, minutes, next_block)", f"{block} AS block")
@@ -104,6 +105,6 @@ def _openings(arrivals: DataFrame, last_block: int, depth: int) -> DataFrame:
         later = f"explode(sequence(block, block + {span * (_FAN_OUT - 1)}, {span}))"
         known, span = tails(known.selectExpr(*carried, f"{later} AS block")), span * _FAN_OUT
     blocks = arrivals.select("symbol", "block", "busy").distinct()
-    return known.join(blocks, ["symbol", "block"]).selectExpr(
+    return known.join(blocks.hint("shuffle_hash"), ["symbol", "block"]).selectExpr(
         "* EXCEPT (batch_minute)", "bigint(NULL) AS batch_minute", "false AS arrived"
     )

@@ -26,7 +26,8 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """Add the ten candle columns to every message, and a ``reason`` if it cannot become a candle."""
     suspect = """contains(text, 'NaN"') OR contains(text, 'Infinity"') OR contains(text, 'INF"')"""
     texts = messages.selectExpr("*", "try_validate_utf8(string(value)) AS text")
-    parsed = with_json_object(texts, f"IF({suspect}, regexp_replace(text, r'{_QUOTED_SPECIAL}', '$1null'), text)", CANDLE)
+    cleaned = f"IF({suspect}, regexp_replace(text, r'{_QUOTED_SPECIAL}', '$1null'), text)"
+    parsed = with_json_object(texts, cleaned, CANDLE)
     return parsed.selectExpr(
         *messages.columns,
         "body.*",

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from wickline.functions.columns import named, window
-from wickline.runtime import spread
+from wickline.runtime import lookup_table, spread
 from wickline.schemas import DAY
 
-CHUNK_ROWS = 16_384
+CHUNK_ROWS = 8_192
 
 
 def chunk_window(keys: Sequence[str] = ("symbol",)) -> str:
@@ -22,16 +22,17 @@ def in_chunks(
     """Cut series with one row per ``interval_start`` into overlapping chunks that own ``size`` rows each.
 
     Adds ``chunk``, ``position`` (the row's index in its whole series) and ``owned``. Each row is owned by one chunk,
-    which also holds at least the ``behind`` rows before it and the ``ahead`` rows after it. Evaluate window
+    which also holds the ``behind`` rows before it and the ``ahead`` rows after it. Evaluate window
     functions over :func:`chunk_window`, then keep the owned rows.
 
     Rows per day decide which chunks a day is sent to, so the overlap is counted in rows however sparse a series is.
+    They are counted right away, in a first pass over the keys of ``series``.
     """
     spec, size = chunk_window(keys), size or CHUNK_ROWS
     dated = series.selectExpr("*", f"interval_start DIV {DAY} AS day")
     first_chunk = f"greatest(rows_before - {ahead}, 0) DIV {size}"
     last_chunk = f"(rows_before + day_rows - 1 + {behind}) DIV {size}"
-    destinations = (
+    destinations, _ = lookup_table(
         dated.groupBy(*keys, "day")
         .agg(*named(day_rows="count(*)"))
         .selectExpr("*", f"sum(day_rows) OVER ({window(keys, 'day')}) - day_rows AS rows_before")
@@ -41,5 +42,6 @@ def in_chunks(
     return (
         spread(dated.join(destinations, [*keys, "day"]), *keys, "chunk")
         .selectExpr("* EXCEPT (day, rows_before)", f"{position} AS position")
+        .where(f"position >= chunk * {size} - {behind} AND position < (chunk + 1) * {size} + {ahead}")
         .selectExpr("*", f"position DIV {size} = chunk AS owned")
     )

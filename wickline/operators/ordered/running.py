@@ -64,7 +64,9 @@ def with_running(
     carries = {f"carried_{name}": fold._replace(value=name) for name, fold in folds.items()}
     carried = with_running(summaries, keys, block, widths[1:], inclusive=False, **carries).drop(*folds)
     merged = {name: fold.merge.format(f"carried_{name}", name) for name, fold in folds.items()}
-    return scanned(blocked, [*keys, block]).join(carried, [*keys, block]).selectExpr(*rows.columns, *aliased(**merged))
+    # The window has already partitioned the rows by block, so this join shuffles only the summaries.
+    topped_up = scanned(blocked, [*keys, block]).join(carried.hint("shuffle_hash"), [*keys, block])
+    return topped_up.selectExpr(*rows.columns, *aliased(**merged))
 
 
 def in_slabs(rows: DataFrame, order: Sequence[str], count: int | None = None, extra: Sequence[str] = ()) -> DataFrame:

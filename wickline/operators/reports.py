@@ -34,9 +34,9 @@ def latest_scores(predictions: DataFrame, **aggregates: str) -> DataFrame:
 
 def symbol_state(predictions: DataFrame) -> DataFrame:
     """Each symbol's latest forecast and risk, and the totals behind the tiles. Works on a stream too."""
-    latency = not_nan("latency_seconds")
+    forecast, latency = f"{not_nan(FORECAST)} AS {FORECAST}", not_nan("latency_seconds")
     state = newest(
-        predictions.selectExpr("symbol", *RECENCY, f"{not_nan(FORECAST)} AS {FORECAST}", "risk_signal", "latency_seconds"),
+        predictions.selectExpr("symbol", *RECENCY, forecast, "risk_signal", "latency_seconds"),
         ["symbol"],
         RECENCY,
         row_count="count(*)",
@@ -49,7 +49,8 @@ def symbol_state(predictions: DataFrame) -> DataFrame:
 
 def tiles(state: DataFrame, headline_symbols: DataFrame) -> DataFrame:
     """The text shown for each headline symbol, in the risk list and on the two total tiles."""
-    headlines = headline_symbols.join(state, "symbol", "left").selectExpr("'headline'", "symbol", fixed_point(FORECAST, 5))
+    watched = headline_symbols.join(state, "symbol", "left")
+    headlines = watched.selectExpr("'headline'", "symbol", fixed_point(FORECAST, 5))
     risks = state.selectExpr("'risk'", "symbol", "risk_signal")
     totals = state.selectExpr(
         f"{fixed_point('try_divide(sum(latency_sum), sum(latency_count))', 2)} AS latency",
@@ -82,9 +83,7 @@ def forecast_matrix(cells: DataFrame) -> DataFrame:
 
     if not symbols:
         return cells.select("prediction_timestamp")
-    numbers = cells.sparkSession.createDataFrame(list(enumerate(symbols)), "number INT, symbol STRING")
-    numbered = cells.join(F.broadcast(numbers), "symbol")
-    wide = numbered.groupBy("prediction_timestamp").pivot("number", list(range(len(symbols)))).max(FORECAST)
+    wide = cells.groupBy("prediction_timestamp").pivot("symbol", symbols).max(FORECAST)
     taken, names = Counter(["prediction_timestamp"]), []
     for name in symbols:
         while taken[name.lower()]:
@@ -98,7 +97,8 @@ def forecast_matrix(cells: DataFrame) -> DataFrame:
 def comparison_series(predictions: DataFrame) -> DataFrame:
     """Current and predicted volatility of every row with a prediction time."""
     volatilities = aliased(**{name: not_nan(name) for name in ("current_volatility", FORECAST)})
-    return predictions.where("prediction_timestamp IS NOT NULL").selectExpr("prediction_timestamp", *CANDLE_KEY, *volatilities)
+    timed = predictions.where("prediction_timestamp IS NOT NULL")
+    return timed.selectExpr("prediction_timestamp", *CANDLE_KEY, *volatilities)
 
 
 def latency_points(predictions: DataFrame) -> DataFrame:
@@ -110,7 +110,8 @@ def latency_points(predictions: DataFrame) -> DataFrame:
 def system_series(metrics: DataFrame) -> DataFrame:
     """Whichever of the system chart's series the table has, for rows with a time; no rows without that column."""
     timed = metrics if "timestamp" in metrics.columns else metrics.selectExpr("*", "timestamp(NULL) AS timestamp")
-    return timed.where("timestamp IS NOT NULL").select("timestamp", *(name for name in SYSTEM_SERIES if name in timed.columns))
+    present = [name for name in SYSTEM_SERIES if name in metrics.columns]
+    return timed.where("timestamp IS NOT NULL").select("timestamp", *present)
 
 
 def _top(rows: DataFrame, order: list[Column], count: int) -> DataFrame:
@@ -121,7 +122,7 @@ def _top(rows: DataFrame, order: list[Column], count: int) -> DataFrame:
 
 def newest_predictions(predictions: DataFrame, count: int = RECENT_ROWS) -> DataFrame:
     """The ``count`` latest predictions."""
-    order = [F.desc("prediction_timestamp"), F.desc("interval_start"), F.asc("symbol"), F.desc("run_id"), F.desc("batch_id")]
+    order = [*map(F.desc, RECENCY[:2]), F.asc("symbol"), *map(F.desc, RECENCY[2:])]
     return _top(predictions, order, count).select("position", *PREDICTION_COLUMNS)
 
 

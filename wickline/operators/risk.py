@@ -73,10 +73,11 @@ def replay_board(predictions: DataFrame) -> DataFrame:
         "head.risk_signal",
         "stack(2, head.prediction_timestamp, 1, next_head.prediction_timestamp, -1) AS (prediction_timestamp, move)",
     )
+    net_moves = {f"{name}_change": f"sum(IF(risk_signal = '{level}', move, 0))" for name, level in columns.items()}
     changes = (
         moves.unionByName(predictions.select("prediction_timestamp"), allowMissingColumns=True)
         .groupBy("prediction_timestamp")
-        .agg(*named(**{f"{name}_change": f"sum(IF(risk_signal = '{level}', move, 0))" for name, level in columns.items()}))
+        .agg(*named(**net_moves))
         .where("prediction_timestamp IS NOT NULL")
     )
     totals = {name: total(f"{name}_change") for name in columns}

@@ -44,7 +44,8 @@ class Models:
         The forecast is null if a feature is missing, the symbol has no usable model or a tree is broken.
         """
         kept = list(dict.fromkeys([*CANDLE_KEY, *keep]))
-        layout = f"{features.select(kept).schema.toNullable().toDDL()}, model_id BIGINT, has_trees BOOLEAN, {FORECAST} DOUBLE"
+        added = f"model_id BIGINT, has_trees BOOLEAN, {FORECAST} DOUBLE"
+        layout = f"{features.select(kept).schema.toNullable().toDDL()}, {added}"
         results = [*kept, "model_id", "has_trees", FORECAST]
         inputs = features.select(*dict.fromkeys([*kept, *FEATURES]))
         scored = self.apply(inputs, lambda rows, forest: forecast(rows, forest).select(results), layout)
@@ -77,7 +78,8 @@ class Models:
             nodes = model.filter(model["node_id"].is_valid())
             return kernel(group, pack(model.select(route_columns).slice(0, 1), nodes))
 
-        return monthly.groupBy("symbol", "month").cogroup(trees.groupBy("routed", "routed_month")).applyInArrow(run, layout)
+        paired = monthly.groupBy("symbol", "month").cogroup(trees.groupBy("routed", "routed_month"))
+        return paired.applyInArrow(run, layout)
 
 
 def assess_risk(features: DataFrame, models: Models, keep: Sequence[str], risk: RiskLevels = DEFAULT_RISK) -> DataFrame:
@@ -87,7 +89,9 @@ def assess_risk(features: DataFrame, models: Models, keep: Sequence[str], risk:
     )
 
 
-def predict(features: DataFrame, models: Models, risk: RiskLevels = DEFAULT_RISK, now: float | None = None) -> DataFrame:
+def predict(
+    features: DataFrame, models: Models, risk: RiskLevels = DEFAULT_RISK, now: float | None = None
+) -> DataFrame:
     """One prediction record per feature row, all stamped with one clock reading: ``now``, in epoch seconds."""
     scored_at = f"timestamp_micros({round((time.time() if now is None else now) * 1e6)})"
     shown_as = {

@@ -1,7 +1,7 @@
 """Choosing examples, splitting them in time, and turning them into models."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -11,10 +11,10 @@ from wickline.kernels.boosting import UNIT, Boosting
 from wickline.operators.boosting import fit_boosted_trees
 from wickline.operators.evaluation import rmse
 from wickline.operators.features import HORIZON, SCORABLE
-from wickline.operators.ordered.running import total, with_running
+from wickline.operators.ordered.chunks import chunk_window
 from wickline.operators.scoring import Models
-from wickline.runtime import materialize, together
-from wickline.schemas import CANDLE_KEY, DAY, FEATURES, FORECAST
+from wickline.runtime import lookup_table, materialize, together
+from wickline.schemas import CANDLE_KEY, FEATURES, FORECAST
 
 MIN_EXAMPLES = 100
 MIN_TRAINING_EXAMPLES = 20
@@ -25,22 +25,25 @@ POOLED_MEMBERS = 8
 
 def examples_of(features: DataFrame) -> DataFrame:
     """The rows with all eight features and a target."""
-    return features.where(f"{SCORABLE} AND {finite('target')} IS NOT NULL").select(*CANDLE_KEY, *FEATURES, "target")
+    return features.where(f"{SCORABLE} AND {finite('target')} IS NOT NULL")
 
 
-def number_examples(examples: DataFrame) -> DataFrame:
+def number_examples(features: DataFrame) -> DataFrame:
     """Store the examples of symbols that have enough, with their ``index`` in time from 0 and ``example_count``."""
-    stored = materialize(examples)
-    weekly = f"interval_start DIV {7 * DAY} AS week"
-    sizes = (
-        stored.selectExpr("symbol", weekly)
-        .groupBy("symbol", "week")
+    place = f"row_number() OVER ({chunk_window()}) - 1 AS place"
+    stored = materialize(examples_of(features).selectExpr(*CANDLE_KEY, *FEATURES, "target", "chunk", place))
+    offsets, _ = lookup_table(
+        stored.groupBy("symbol", "chunk")
         .count()
-        .selectExpr("symbol", "week", "sum(count) OVER (PARTITION BY symbol) AS example_count")
+        .selectExpr(
+            "symbol",
+            "chunk",
+            "sum(count) OVER (PARTITION BY symbol ORDER BY chunk) - count AS earlier",
+            "sum(count) OVER (PARTITION BY symbol) AS example_count",
+        )
         .where(f"example_count >= {MIN_EXAMPLES}")
     )
-    numbered = with_running(stored, ["symbol"], "interval_start", [7 * DAY], inclusive=False, index=total("1"))
-    return materialize(numbered.selectExpr("*", weekly).join(sizes, ["symbol", "week"]).drop("week"))
+    return stored.join(offsets, ["symbol", "chunk"]).selectExpr("* EXCEPT (earlier, place)", "earlier + place AS index")
 
 
 def hold_out(numbered: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -95,7 +98,10 @@ def replace_models(models: Models, routes: DataFrame, nodes: DataFrame) -> tuple
 
 
 def walk_forward(numbered: DataFrame, depths: Sequence[int], settings: Boosting) -> DataFrame:
-    """Forecast each fold after the first, at every depth, with a model trained on the examples before the fold."""
+    """Forecast each fold after the first with models trained on the examples before it, one column per depth.
+
+    Every fold of a product stands in as a symbol of its own, so that all are fitted and scored at once.
+    """
     fold_start = f"(fold * example_count + {FOLDS - 1}) DIV {FOLDS}"
     trials = (
         numbered.selectExpr("*", f"explode(sequence(1, {FOLDS - 1})) AS fold")
@@ -105,32 +111,29 @@ def walk_forward(numbered: DataFrame, depths: Sequence[int], settings: Boosting)
     )
     training, testing = trials.where("index < train_rows"), trials.where(f"{FOLDS} * index DIV example_count = fold")
 
-    def forecasts(depth: int) -> DataFrame:
-        models = Models(*fit_boosted_trees(training, settings._replace(max_depth=depth)))
-        return models.score(testing, ["product", "fold", "train_rows", "target", "realized_vol_60"]).selectExpr(
-            "product AS symbol",
-            "fold",
-            f"{depth} AS max_depth",
-            "interval_start",
-            "train_rows",
-            "target",
-            "realized_vol_60",
-            FORECAST,
-        )
+    def fitted(depth: int) -> Models:
+        return Models(*fit_boosted_trees(training, settings._replace(max_depth=depth)))
 
-    per_depth = together(numbered.sparkSession, *(lambda depth=depth: forecasts(depth) for depth in depths))
-    return reduce(DataFrame.unionByName, per_depth)
+    testing = testing.select(*CANDLE_KEY, "product", "fold", "train_rows", "target", *FEATURES)
+    for depth, models in zip(depths, together(numbered.sparkSession, *(partial(fitted, depth) for depth in depths))):
+        kept = testing.columns
+        testing = models.score(testing, kept).selectExpr(*kept, f"{FORECAST} AS forecast_depth_{depth}")
+    forecasts = [f"forecast_depth_{depth}" for depth in depths]
+    return testing.selectExpr(
+        "product AS symbol", "fold", "interval_start", "train_rows", "target", "realized_vol_60", *forecasts
+    )
 
 
-def choose_depths(forecasts: DataFrame) -> DataFrame:
+def choose_depths(forecasts: DataFrame, depths: Sequence[int]) -> DataFrame:
     """The error of each symbol, fold and depth. The lowest depth with the least mean error is ``chosen``."""
-    # Equal forecasts must tie exactly, so errors are added as decimals and averaged in a fixed order.
-    squared_errors = f"sum(CAST(pow({FORECAST} - target, 2) AS DECIMAL(38, 28)))"
+    # Equal forecasts must tie exactly, so the errors of all depths are added up side by side, in the same order.
+    errors = ", ".join(f"{depth}, {rmse(f'forecast_depth_{depth}')}" for depth in depths)
     folds = "PARTITION BY symbol, max_depth ORDER BY fold ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    errors = {"naive_rmse": rmse("realized_vol_60"), "rmse": f"sqrt(double({squared_errors}) / count(*))"}
     return (
-        forecasts.groupBy("symbol", "fold", "max_depth", "train_rows")
-        .agg(*named(test_rows="count(*)", **errors))
+        forecasts.groupBy("symbol", "fold", "train_rows")
+        .agg(*named(test_rows="count(*)", naive_rmse=rmse("realized_vol_60"), errors=f"map({errors})"))
+        .selectExpr("*", "explode(errors) AS (max_depth, rmse)")
         .selectExpr("*", f"struct(avg(rmse) OVER ({folds}), max_depth) AS standing")
-        .selectExpr("* EXCEPT (standing)", "standing = min(standing) OVER (PARTITION BY symbol) AS chosen")
+        .selectExpr("*", "standing = min(standing) OVER (PARTITION BY symbol) AS chosen")
+        .select("symbol", "fold", "max_depth", "train_rows", "test_rows", "naive_rmse", "rmse", "chosen")
     )

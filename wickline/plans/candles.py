@@ -22,8 +22,10 @@ def publish_candle_messages(spark: SparkSession, data_dir: str, output_dir: str
     archive = read_table(spark, data_dir, "candles").where(candles.KEYED)
     numbered = with_position(archive, "symbol", ["interval_start", "seq"])
     topic = FolderTopic.within(output_dir or scratch_folder(spark))
-    written = topic.publish(topic.in_key_order(messages.encode_candles(numbered, "seq AS msg_offset", "position"), "position"))
-    return written.selectExpr("msg_offset AS seq", "position", "string(key) AS message_key", "string(value) AS message_value")
+    encoded = messages.encode_candles(numbered, "seq AS msg_offset", "position")
+    return topic.publish(topic.in_key_order(encoded, "position")).selectExpr(
+        "msg_offset AS seq", "position", "string(key) AS message_key", "string(value) AS message_value"
+    )
 
 
 def decode_candle_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,7 +58,8 @@ REPAIRED_CANDLES = f"""WITH versions AS (
     WHERE symbol IS NOT NULL AND interval_start IS NOT NULL AND emitted IS NOT NULL
     QUALIFY seq = max(seq) OVER (PARTITION BY symbol, interval_start, emitted)
 )
-SELECT symbol, interval_start, {_merged("emitted")}, count(*) AS versions FROM versions GROUP BY symbol, interval_start"""
+SELECT symbol, interval_start, {_merged("emitted")}, count(*) AS versions
+FROM versions GROUP BY symbol, interval_start"""
 
 ROLLUPS = f"""WITH {LATEST}
 SELECT width_seconds, symbol, {floor_to("interval_start", "width_seconds")} AS bucket_start,

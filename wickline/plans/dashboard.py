@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wickline.operators import reports, risk
 from wickline.runtime import materialize, measured, scratch_folder, together
 from wickline.sources.sinks import publish
-from wickline.sources.tables import read_metrics, read_predictions, read_table, read_watchlist
+from wickline.sources.tables import read_metrics, read_predictions, read_watchlist
 
 log = logging.getLogger(__name__)
 
@@ -56,7 +56,7 @@ def compact_predictions(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def batch_preview(spark: SparkSession, data_dir: str, count: int = reports.PREVIEW_ROWS) -> DataFrame:
     """Show up to ``count`` prediction rows of every batch."""
-    return reports.preview_batches(read_table(spark, data_dir, "predictions"), count)
+    return reports.preview_batches(read_predictions(spark, data_dir), count)
 
 
 def latest_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,4 +26,5 @@ SELECT symbol, {floor_to("interval_start", 86400)} AS day_start, feature, count(
 FROM stacked GROUP BY ALL"""
 
 SORTED_FEATURE_VALUES = f"""WITH {_STACKED}
-SELECT symbol, feature, list(value ORDER BY value) AS feature_values FROM stacked WHERE value IS NOT NULL GROUP BY ALL"""
+SELECT symbol, feature, list(value ORDER BY value) AS feature_values
+FROM stacked WHERE value IS NOT NULL GROUP BY ALL"""

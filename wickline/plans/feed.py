@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wickline.functions.risk import HIGH_RISK, MEDIUM_RISK, RiskLevels
 from wickline.operators import collector, frames, messages
 from wickline.operators.candles import latest_versions
+from wickline.operators.collector import SOURCE_LABEL
 from wickline.operators.features import with_features
 from wickline.operators.scoring import assess_risk
 from wickline.runtime import fan_out, materialize, scratch_folder, together
@@ -23,7 +24,7 @@ def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _collect(
-    spark: SparkSession, data_dir: str, output_dir: str, symbols: Sequence[str], source: str
+    spark: SparkSession, data_dir: str, output_dir: str, symbols: Sequence[str] = (), source: str = SOURCE_LABEL
 ) -> tuple[DataFrame, DataFrame]:
     """Run the collector on all frames. Returns the emitted candles and the messages published for them."""
     decoded = materialize(frames.without_good_values(_decoded(spark, data_dir)))
@@ -40,7 +41,7 @@ def collect_candles(
     data_dir: str,
     output_dir: str | None = None,
     symbols: Sequence[str] = (),
-    source: str = collector.SOURCE_LABEL,
+    source: str = SOURCE_LABEL,
 ) -> DataFrame:
     """Turn feed frames into one-minute candles, close them on heartbeats and publish them keyed by symbol.
 
@@ -64,7 +65,7 @@ def feed_to_risk(
     """
     output_dir = output_dir or scratch_folder(spark)
     (_, published), models = together(
-        spark, lambda: _collect(spark, data_dir, output_dir, (), collector.SOURCE_LABEL), lambda: read_models(spark, data_dir)
+        spark, lambda: _collect(spark, data_dir, output_dir), lambda: read_models(spark, data_dir)
     )
     received = messages.candles_of(messages.decode_messages(published))
     kept = latest_versions(

@@ -5,14 +5,16 @@ from wickline.plans.common_sql import bucket_start, featured, heartbeat_time, is
 
 def _objects_or_null(array: str) -> str:
     return f"""(coalesce(json_type({array}), 'NULL') = 'NULL' OR json_type({array}) = 'ARRAY'
-        AND len(list_filter(json_extract({array}, '$[*]'), lambda item: coalesce(json_type(item), '') != 'OBJECT')) = 0)"""
+        AND len(list_filter(json_extract({array}, '$[*]'),
+                            lambda item: coalesce(json_type(item), '') != 'OBJECT')) = 0)"""
 
 
 _FRAMES = f"""bodies AS (
     SELECT *, CASE WHEN json_valid(value) THEN value::JSON END AS body FROM feed_frames
 ), checked AS (
     SELECT *, coalesce(json_type(body) = 'OBJECT' AND {_objects_or_null("(body -> 'events')")}
-        AND len(list_filter(json_extract(body, '$.events[*]'), lambda e: NOT {_objects_or_null("(e -> 'trades')")})) = 0,
+        AND len(list_filter(json_extract(body, '$.events[*]'),
+                            lambda e: NOT {_objects_or_null("(e -> 'trades')")})) = 0,
         false) AS well_formed
     FROM bodies
 ), frames AS MATERIALIZED (

@@ -9,7 +9,7 @@ from wickline.operators.candles import HISTORY_DEPTH, KEYED, archive_tail
 from wickline.operators.hindsight import features_as_known
 from wickline.operators.reports import RECENCY, latest_scores
 from wickline.operators.revisions import rescore_revisions
-from wickline.operators.scoring import assess_risk, predict
+from wickline.operators.scoring import Models, assess_risk, predict
 from wickline.runtime import materialize, scratch_folder, together
 from wickline.schemas import CANDLE_KEY, FORECAST
 from wickline.sources.archive import archive_features
@@ -18,12 +18,16 @@ from wickline.sources.sinks import UpsertTable, publish
 from wickline.sources.tables import read_history, read_predictions, read_table
 
 
+def _features_and_models(spark: SparkSession, data_dir: str, target: bool = False) -> tuple[DataFrame, Models]:
+    return together(spark, lambda: archive_features(spark, data_dir, target), lambda: read_models(spark, data_dir))
+
+
 def forecast_volatility(
     spark: SparkSession, data_dir: str, medium: float = MEDIUM_RISK, high: float = HIGH_RISK
 ) -> DataFrame:
     """Score every archived candle with its symbol's tree model and label the forecast HIGH, MEDIUM or LOW."""
-    scored = read_models(spark, data_dir).score(archive_features(spark, data_dir), risk=RiskLevels(medium, high))
-    return scored.drop("has_trees")
+    features, models = _features_and_models(spark, data_dir)
+    return models.score(features, risk=RiskLevels(medium, high)).drop("has_trees")
 
 
 def backfill_predictions(
@@ -41,7 +45,7 @@ def backfill_predictions(
     archive = read_table(spark, data_dir, "candles")
 
     def score() -> DataFrame:
-        records = predict(archive_features(spark, data_dir), read_models(spark, data_dir), RiskLevels(medium, high))
+        records = predict(*_features_and_models(spark, data_dir), RiskLevels(medium, high))
         return publish(records, output_dir, "predictions")
 
     written, *_ = together(
@@ -58,9 +62,12 @@ def replay_live_scoring(spark: SparkSession, data_dir: str, depth: int = HISTORY
     decoded = messages.decode_messages(read_table(spark, data_dir, "candle_messages"))
     batched = messages.candles_of(decoded, f"{bucket_start('appended_at')} AS batch_minute")
     features, models = together(
-        spark, lambda: features_as_known(read_history(spark, data_dir), batched, depth), lambda: read_models(spark, data_dir)
+        spark,
+        lambda: features_as_known(read_history(spark, data_dir), batched, depth),
+        lambda: read_models(spark, data_dir),
     )
-    return assess_risk(features, models, ["batch_minute", "close"]).selectExpr("batch_minute", "* EXCEPT (batch_minute)")
+    assessed = assess_risk(features, models, ["batch_minute", "close"])
+    return assessed.selectExpr("batch_minute", "* EXCEPT (batch_minute)")
 
 
 def rescore_revised_candles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -82,30 +89,29 @@ def rescore_revised_candles(spark: SparkSession, data_dir: str, output_dir: str
 
 def forecast_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain per symbol how many candles get a forecast, and why the others do not."""
-    return evaluation.explain_coverage(archive_features(spark, data_dir), read_models(spark, data_dir))
+    return evaluation.explain_coverage(*_features_and_models(spark, data_dir))
 
 
 def model_node_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the scored candles that pass each tree node, so that dead branches and unused models show."""
-    return evaluation.count_node_traffic(archive_features(spark, data_dir), read_models(spark, data_dir))
+    return evaluation.count_node_traffic(*_features_and_models(spark, data_dir))
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each symbol's forecasts with the volatility of the next 60 candles, and with a naive forecast."""
-    return evaluation.backtest(archive_features(spark, data_dir, target=True), read_models(spark, data_dir))
+    return evaluation.backtest(*_features_and_models(spark, data_dir, target=True))
 
 
 def risk_signal_accuracy(
     spark: SparkSession, data_dir: str, medium: float = MEDIUM_RISK, high: float = HIGH_RISK
 ) -> DataFrame:
     """Count how often each forecast risk level was followed by each realized level."""
-    features = archive_features(spark, data_dir, target=True)
-    return evaluation.tabulate_signals(features, read_models(spark, data_dir), RiskLevels(medium, high))
+    return evaluation.tabulate_signals(*_features_and_models(spark, data_dir, target=True), RiskLevels(medium, high))
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much each symbol's forecasts depend on each of the eight features."""
-    return evaluation.measure_importance(archive_features(spark, data_dir), read_models(spark, data_dir))
+    return evaluation.measure_importance(*_features_and_models(spark, data_dir))
 
 
 def live_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

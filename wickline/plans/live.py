@@ -18,7 +18,7 @@ from wickline.sources.tables import read_history, read_table, stream_folder
 from wickline.sources.topics import FolderTopic, KafkaTopic, Topic
 from wickline.streaming.collector import Collector
 from wickline.streaming.dashboard import DashboardState, RiskAlerts
-from wickline.streaming.job import AT_ONCE, EVERY_MINUTE
+from wickline.streaming.job import EVERY_MINUTE
 from wickline.streaming.scorer import Scorer
 
 TOPIC = "candles"
@@ -36,7 +36,7 @@ def run_collector(
     topic: str = TOPIC,
     symbols: Sequence[str] = (),
     source: str = SOURCE_LABEL,
-    trigger: str = AT_ONCE,
+    trigger: str = "1 second",
 ) -> None:
     """Publish candles from the frames that land in ``feed_frames``, for ``symbols`` or, by default, all products."""
     frames = stream_folder(spark, f"{data_dir}/feed_frames.parquet", TABLES["feed_frames"])

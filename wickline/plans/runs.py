@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickline.operators import runs
 from wickline.sources.sinks import publish
-from wickline.sources.tables import read_metrics, read_predictions, read_table
+from wickline.sources.tables import read_batch_log, read_metrics, read_predictions
 
 
 def _predictions_and_log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "predictions"), read_table(spark, data_dir, "batch_log")
+    return read_predictions(spark, data_dir), read_batch_log(spark, data_dir)
 
 
 def batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,12 +23,12 @@ def running_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_processing_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the cumulative mean and exact 95th percentile of batch time within each run, batch by batch."""
-    return runs.accumulate_timing(read_table(spark, data_dir, "batch_log"), "processing_time_ms").drop("value_count")
+    return runs.accumulate_timing(read_batch_log(spark, data_dir), "processing_time_ms").drop("value_count")
 
 
 def running_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the cumulative mean and exact 95th percentile of row latency within each run, batch by batch."""
-    latencies = runs.accumulate_timing(read_table(spark, data_dir, "predictions"), "latency_seconds")
+    latencies = runs.accumulate_timing(read_predictions(spark, data_dir), "latency_seconds")
     return latencies.withColumnRenamed("value_count", "latency_count")
 
 

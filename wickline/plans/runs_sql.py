@@ -13,7 +13,8 @@ def _timing(column: str, over: str = "") -> str:
 
 
 BATCH_COUNTS = f"""WITH counted AS (
-    SELECT run_id, batch_id, count(*) AS stored, {_FORECASTS} AS forecasts, count(DISTINCT (symbol, interval_start)) AS keys
+    SELECT run_id, batch_id, count(*) AS stored, {_FORECASTS} AS forecasts,
+           count(DISTINCT (symbol, interval_start)) AS keys
     FROM predictions GROUP BY ALL
 )
 SELECT run_id, batch_id, coalesce(stored, 0) AS row_count, coalesce(forecasts, 0) AS prediction_count,

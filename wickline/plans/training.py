@@ -50,7 +50,7 @@ def train_volatility_models(
     Writes ``model_routes`` and ``model_nodes``; the forecasts come from those tables, loaded again.
     """
     output_dir = output_dir or scratch_folder(spark)
-    examples = training.number_examples(training.examples_of(archive_features(spark, data_dir, target=True)))
+    examples = training.number_examples(archive_features(spark, data_dir, target=True))
     past, held_out = training.hold_out(examples)
     version = write_models(*fit_boosted_trees(past, Boosting(trees, max_depth)), output_dir)
     scored = read_models(spark, output_dir, version).score(held_out, ["train_rows", "target"])
@@ -91,9 +91,9 @@ def walk_forward_tuning(
 
     Writes the test forecasts behind every error as ``tuning_forecasts``.
     """
-    examples = training.number_examples(training.examples_of(archive_features(spark, data_dir, target=True)))
+    examples = training.number_examples(archive_features(spark, data_dir, target=True))
     forecasts = training.walk_forward(examples, depths, Boosting(trees))
-    return training.choose_depths(publish(forecasts, output_dir, "tuning_forecasts"))
+    return training.choose_depths(publish(forecasts, output_dir, "tuning_forecasts"), depths)
 
 
 def import_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -14,4 +14,5 @@ SELECT symbol, interval_start, sqrt(variance) AS ewma_volatility, {risk_signal("
 FROM smoothed"""
 
 SCORABLE_CANDLES = f"""WITH {FEATURED}
-SELECT symbol, interval_start, {FEATURE_FIELDS}, target FROM featured WHERE {COMPLETE} ORDER BY symbol, interval_start"""
+SELECT symbol, interval_start, {FEATURE_FIELDS}, target
+FROM featured WHERE {COMPLETE} ORDER BY symbol, interval_start"""

@@ -13,7 +13,7 @@ from wickline.functions.columns import named
 from wickline.sources import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-LOOKUP_ROWS = 200_000
+LOOKUP_ROWS = 500_000
 
 
 def build_session(name: str = "wickline", settings: dict[str, str] | None = None) -> SparkSession:
@@ -64,20 +64,21 @@ def measured(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str,
     return stored, observation.get
 
 
-def lookup_table(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+def lookup_table(frame: DataFrame, rows: str = "count(*)", **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`measured`, for the narrow side of a join; its number of ``rows`` is measured too.
 
-    It is broadcast if that is at most ``LOOKUP_ROWS``. Otherwise the join shuffles and splits skewed keys.
+    It is broadcast if that is at most ``LOOKUP_ROWS``. Otherwise the join shuffles and splits skewed keys. The choice
+    is never left to Spark's size estimates, which can be far too low after decoding or a checkpoint.
     """
-    stored, found = measured(frame, rows="count(*)", **aggregates)
-    return stored.hint("broadcast") if found["rows"] <= LOOKUP_ROWS else stored, found
+    stored, found = measured(frame, rows=rows, **aggregates)
+    return stored.hint("broadcast" if found["rows"] <= LOOKUP_ROWS else "shuffle_hash"), found
 
 
-def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def together(spark: SparkSession, *actions: Callable[[], Any]) -> tuple[Any, ...]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]
+        return tuple(action.result() for action in running)
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:

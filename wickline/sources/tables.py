@@ -10,7 +10,7 @@ from collections.abc import Callable
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType, TimestampType
+from pyspark.sql.types import StructType, TimestampType
 
 from wickline.functions.times import iso_time, plain_time
 from wickline.schemas import TABLES
@@ -19,6 +19,12 @@ from wickline.sources.sinks import UpsertTable, read_folders
 
 log = logging.getLogger(__name__)
 
+# The time columns that some writers store as text and others as timestamps, and how to read the text.
+_TIMES = {
+    "predictions": {"prediction_timestamp": plain_time, "market_timestamp": plain_time},
+    "batch_metrics": {"timestamp": iso_time},
+}
+
 
 def locate(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where the current rows of a table lie."""
@@ -29,6 +35,8 @@ def locate(spark: SparkSession, data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The current rows of a table. Input tables are read under their declared schema, job results under their own."""
+    if name in _TIMES:
+        return _read_timed(spark, data_dir, name)[0]
     location = locate(spark, data_dir, name)
     if name in TABLES:
         return read_folders(spark, TABLES[name], location)
@@ -57,27 +65,31 @@ def read_watchlist(spark: SparkSession, data_dir: str, headline_only: bool = Fal
     return entries.selectExpr("trim(entry) AS symbol").where("symbol != ''").distinct()
 
 
+def read_batch_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clock readings of every batch. A scorer's own output folder holds them as part of its metrics."""
+    location = locate(spark, data_dir, "batch_log")
+    if not folders.exists(spark, location):
+        location = locate(spark, data_dir, "batch_metrics")
+    return read_folders(spark, TABLES["batch_log"], location)
+
+
 def read_predictions(spark: SparkSession, data_dir: str, missing_ok: bool = False) -> DataFrame:
     """Stored predictions with both times as instants, null where unreadable. Absent columns are null."""
-    times = {"prediction_timestamp": plain_time, "market_timestamp": plain_time}
-    return _read_timed(spark, data_dir, "predictions", times, missing_ok)[0]
+    return _read_timed(spark, data_dir, "predictions", missing_ok)[0]
 
 
 def read_metrics(spark: SparkSession, data_dir: str, missing_ok: bool = False) -> DataFrame:
     """Whichever metrics columns are stored, with ``timestamp`` as an instant, null where unreadable."""
-    metrics, stored = _read_timed(spark, data_dir, "batch_metrics", {"timestamp": iso_time}, missing_ok)
-    return metrics.select([name for name in stored if name in metrics.columns])
+    metrics, stored = _read_timed(spark, data_dir, "batch_metrics", missing_ok)
+    return metrics.select(stored)
 
 
-def _read_timed(
-    spark: SparkSession, data_dir: str, name: str, times: dict[str, Callable[[str], str]], missing_ok: bool
-) -> tuple[DataFrame, list[str]]:
-    """Read a table whose times are stored as text by some writers and as timestamps by others.
+def _read_timed(spark: SparkSession, data_dir: str, name: str, missing_ok: bool = False) -> tuple[DataFrame, list[str]]:
+    """A table's declared columns with times as instants, then any further ones; and the names that are really stored.
 
-    Also returns the names of the stored columns. With ``missing_ok``, a table that cannot be opened is empty.
+    With ``missing_ok``, a table that cannot be opened is empty.
     """
-    declared = StructType.fromDDL(TABLES[name])
-    locations = [locate(spark, data_dir, name)]
+    declared, locations = StructType.fromDDL(TABLES[name]), [locate(spark, data_dir, name)]
     try:
         stored = spark.read.parquet(*locations).schema
     except (PySparkException, Py4JJavaError):
@@ -85,10 +97,8 @@ def _read_timed(
             raise
         log.warning("Cannot read %s; treating it as empty", locations[0])
         stored, locations = declared, []
-    instants = {field.name for field in stored if field.dataType == TimestampType()}
-    fields = [StructField(field.name, TimestampType()) if field.name in instants else field for field in declared]
-    columns = [
-        f"{times[column](column)} AS {column}" if column in times and column not in instants else column
-        for column in declared.names
-    ]
-    return read_folders(spark, StructType(fields), *locations).selectExpr(*columns), stored.names
+    fields = {field.name: field for field in declared}
+    fields |= {field.name: field for field in stored if field.name not in fields or field.dataType == TimestampType()}
+    as_text = {column: read for column, read in _TIMES[name].items() if fields[column].dataType != TimestampType()}
+    columns = [f"{as_text[column](column)} AS {column}" if column in as_text else f"`{column}`" for column in fields]
+    return read_folders(spark, StructType(list(fields.values())), *locations).selectExpr(*columns), stored.names

@@ -1,9 +1,10 @@
 """The life cycle that all stream jobs share."""
 
 import logging
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,14 +78,13 @@ class StreamJob(ABC):
         """Run until the stream ends, fails, is interrupted from the keyboard or has completed ``triggers`` triggers."""
         with self.running(stream, trigger) as query:
             completed: set[str] = set()
-            try:
-                while not query.awaitTermination(_POLL_SECONDS):
+            with suppress(KeyboardInterrupt):
+                while query.isActive and (triggers is None or len(completed) < triggers):
+                    time.sleep(_POLL_SECONDS)
                     if triggers is not None:
                         completed.update(progress.timestamp for progress in query.recentProgress)
-                        if len(completed) >= triggers:
-                            break
-            except KeyboardInterrupt:
-                log.info("Interrupted; stopping")
+            if failure := query.exception():
+                raise failure
 
     def _output(self, name: str, schema: str) -> AppendTable:
         return AppendTable(self.spark, f"{self.output_dir}/{name}.parquet", schema)

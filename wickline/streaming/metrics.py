@@ -96,8 +96,9 @@ class RunMetrics:
         return found
 
     def _rebracket(self, batch_id: int, latencies: int) -> None:
-        run = self._predictions.read().where(f"batch_id BETWEEN {self._first_batch} AND {batch_id}")
-        values = run.selectExpr("0 AS run", "latency_seconds AS value")
-        bracket = quantiles.with_bracket(values, ["run"], TAIL_FRACTION, latencies).first()
+        in_run = f"batch_id BETWEEN {self._first_batch} AND {batch_id}"
+        run = self._predictions.read().where(in_run)
+        values = run.selectExpr(f"{in_run} AS in_run", "latency_seconds AS value")
+        bracket = quantiles.with_bracket(values, ["in_run"], TAIL_FRACTION, latencies).first()
         self._bracket = bracket["bracket_low"], bracket["bracket_high"]
         self._retally(self._entries(run))

@@ -10,8 +10,8 @@ from wickline.operators.boosting import fit_boosted_trees
 from wickline.operators.candles import merge_into_history
 from wickline.operators.features import with_features
 from wickline.operators.scoring import Models
-from wickline.operators.training import MIN_EXAMPLES, examples_of, replace_models
-from wickline.runtime import lookup_table, materialize, together
+from wickline.operators.training import number_examples, replace_models
+from wickline.runtime import together
 from wickline.schemas import CANDLE_KEY
 from wickline.sources.models import model_versions, read_models, write_models
 from wickline.streaming.candles import latest_candle_table
@@ -60,12 +60,8 @@ class RetrainingScorer(Scorer):
         seen = self.candles.read()
         if self._initial_history is not None:
             seen = merge_into_history(self._initial_history, seen)
-        examples = materialize(examples_of(with_features(seen.select(*CANDLE_KEY, "close", "volume"), target=True)))
-        ready, found = lookup_table(examples.groupBy("symbol").count().where(f"count >= {MIN_EXAMPLES}"))
-        if not found["rows"]:
-            return self.models.routes, self.models.nodes
-        fitted = fit_boosted_trees(examples.join(ready, "symbol", "left_semi"), self.settings)
-        return replace_models(self.models, *fitted)
+        examples = number_examples(with_features(seen.select(*CANDLE_KEY, "close", "volume"), target=True))
+        return replace_models(self.models, *fit_boosted_trees(examples, self.settings))
 
     def _predict(self, features: DataFrame) -> DataFrame:
         return super()._predict(features).selectExpr("*", f"{self._version}L AS model_version")

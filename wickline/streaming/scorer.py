@@ -104,7 +104,8 @@ class RiskBoard(MessageJob):
         merged = latest_versions(versions, "msg_offset", arrived="bool_or(is_new)")
         tails, _ = sized(first_rows(merged, ["symbol"], "interval_start DESC", REACH + 1, rank="age"))
         changed = tails.selectExpr("*", "bool_or(arrived) OVER (PARTITION BY symbol) AS changed")
-        refreshed = assess_risk(features_of(changed, "changed AND age = 1", small=True), self.models, ["close"], self.risk)
+        newest = features_of(changed, "changed AND age = 1", small=True)
+        refreshed = assess_risk(newest, self.models, ["close"], self.risk)
         together(
             self.spark,
             lambda: self.board.upsert(refreshed, "symbol", batch_id),
