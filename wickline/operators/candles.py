@@ -9,7 +9,7 @@ from wickline.functions.numbers import finite, floor_to
 from wickline.functions.times import iso_time
 from wickline.operators.ordered.newest import first_rows, newest
 from wickline.operators.ordered.running import greatest, with_running
-from wickline.schemas import CANDLE_COLUMNS, CANDLE_KEY, DAY, HOUR, MINUTE, OHLCV
+from wickline.schemas import CANDLE, CANDLE_COLUMNS, CANDLE_KEY, DAY, HOUR, MINUTE, OHLCV
 
 HISTORY_DEPTH = 180
 ROLLUP_WIDTHS = (5 * MINUTE, HOUR, DAY)
@@ -34,6 +34,12 @@ def _finite_values() -> list[str]:
     return aliased(**{name: finite(name) for name in OHLCV})
 
 
+def conform(candles: DataFrame, *keep: str) -> DataFrame:
+    """The ten candle columns in schema order and type, null where a value does not fit, then the columns ``keep``."""
+    fields = (field.split() for field in CANDLE.split(","))
+    return candles.selectExpr(*(f"try_cast({name} AS {kind}) AS {name}" for name, kind in fields), *keep)
+
+
 def latest_versions(candles: DataFrame, arrival: str = "seq", **aggregates: str) -> DataFrame:
     """Each candle's version with the greatest timestamp text; of equal ones, the last to arrive. Drops null keys."""
     return newest(candles.where(KEYED), CANDLE_KEY, ["timestamp", arrival], **aggregates)
@@ -44,8 +50,7 @@ def merge_into_history(history: DataFrame, arrivals: DataFrame, arrival: str = "
 
     On equal timestamps, a new version wins over the stored one.
     """
-    new = arrivals.select(*CANDLE_COLUMNS, arrival)
-    both = new.unionByName(history.select(*CANDLE_COLUMNS), allowMissingColumns=True)
+    both = conform(arrivals, arrival).unionByName(conform(history), allowMissingColumns=True)
     return latest_versions(both, arrival, arrived=f"count({arrival}) > 0")
 
 

@@ -7,13 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickline.operators import candles, messages
 from wickline.operators.ordered.running import with_position
-from wickline.runtime import scratch_folder
+from wickline.runtime import fan_out, scratch_folder
 from wickline.schemas import CANDLE_COLUMNS
 from wickline.sources.sinks import publish
 from wickline.sources.tables import read_history, read_table
 from wickline.sources.topics import FolderTopic
 
 
+def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
+    return messages.decode_messages(fan_out(read_table(spark, data_dir, "candle_messages")))
+
+
 def publish_candle_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Republish every archived version as a keyed JSON message, each symbol's minutes in ascending order.
 
@@ -30,13 +34,12 @@ def publish_candle_messages(spark: SparkSession, data_dir: str, output_dir: str
 
 def decode_candle_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode topic messages into typed candles. A field of the wrong type is null; versions and resends all stay."""
-    return messages.candles_of(messages.decode_messages(read_table(spark, data_dir, "candle_messages")), "delivery")
+    return messages.candles_of(_decoded(spark, data_dir), "delivery")
 
 
 def candle_message_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the topic messages that cannot become candles to ``message_rejects``, each with its reason."""
-    decoded = messages.decode_messages(read_table(spark, data_dir, "candle_messages"))
-    return publish(messages.rejects_of(decoded, "delivery"), output_dir, "message_rejects")
+    return publish(messages.rejects_of(_decoded(spark, data_dir), "delivery"), output_dir, "message_rejects")
 
 
 def latest_candles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from wickline.operators.hindsight import features_as_known
 from wickline.operators.reports import RECENCY, latest_scores
 from wickline.operators.revisions import rescore_revisions
 from wickline.operators.scoring import Models, assess_risk, predict
-from wickline.runtime import materialize, scratch_folder, together
+from wickline.runtime import fan_out, materialize, scratch_folder, together
 from wickline.schemas import CANDLE_KEY, FORECAST
 from wickline.sources.archive import archive_features
 from wickline.sources.models import read_models
@@ -59,7 +59,7 @@ def backfill_predictions(
 
 def replay_live_scoring(spark: SparkSession, data_dir: str, depth: int = HISTORY_DEPTH) -> DataFrame:
     """Reproduce what a scorer on a one-minute trigger would have written, using only what it knew at each minute."""
-    decoded = messages.decode_messages(read_table(spark, data_dir, "candle_messages"))
+    decoded = messages.decode_messages(fan_out(read_table(spark, data_dir, "candle_messages")))
     batched = messages.candles_of(decoded, f"{bucket_start('appended_at')} AS batch_minute")
     features, models = together(
         spark,

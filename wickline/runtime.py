@@ -15,6 +15,8 @@ from wickline.sources import folders
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 LOOKUP_ROWS = 500_000
 
+_MEGABYTE = 2**20
+
 
 def build_session(name: str = "wickline", settings: dict[str, str] | None = None) -> SparkSession:
     """A session suited to long-running jobs. Sizing and the master are left to ``spark-submit``."""
@@ -92,6 +94,9 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
 
 
 def fan_out(scan: DataFrame) -> DataFrame:
-    """Deal out a table whose files would leave most cores idle, ahead of costly parsing. Larger ones are untouched."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 4 * scan.rdd.getNumPartitions() <= cores else scan
+    """Deal out, ahead of costly parsing, a table that is too small to be read in parallel but not tiny."""
+    spark, files = scan.sparkSession, scan.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(files) < cores and _MEGABYTE // 2 < sum(folders.size(spark, file) for file in files) < cores * _MEGABYTE:
+        return scan.repartition(cores)
+    return scan

@@ -1,5 +1,7 @@
 """Folder operations on whichever Hadoop file system a path names."""
 
+from urllib.parse import unquote
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -18,6 +20,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def size(spark: SparkSession, uri: str) -> int:
+    """The length in bytes of a file, named as ``DataFrame.inputFiles`` names it."""
+    system, path = _resolve(spark, unquote(uri))
+    return system.getFileStatus(path).getLen()
+
+
 def create(spark: SparkSession, location: str) -> None:
     system, path = _resolve(spark, location)
     system.mkdirs(path)

@@ -5,7 +5,6 @@ The output folder of one job is therefore the data folder of the next.
 """
 
 import logging
-from collections.abc import Callable
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
