@@ -4,7 +4,7 @@ import pytest
 
 from tests.roughen import roughen
 from tests.support import write_tables
-from wickline.runtime import build_session
+from wickline.runtime import build_session, overridden
 
 # Limits that real data reaches only at scale, lowered until the test tables exceed them.
 _TINY_LIMITS = {
@@ -25,6 +25,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
+        # The tests run many short queries, which never repay the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -68,10 +70,9 @@ def tiny_limits(monkeypatch):
 @pytest.fixture
 def foreign_session(spark):
     """A session that is set up differently from the library's own: another time zone, and no automatic broadcasts."""
-    settings = {"spark.sql.session.timeZone": "America/St_Johns", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    settings = {
+        "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with overridden(spark, settings):
+        yield

@@ -7,8 +7,13 @@ import pytest
 
 from wickline.functions import numbers, times
 from wickline.functions.risk import DEFAULT_RISK, RiskLevels
+from wickline.runtime import overridden
 
-pytestmark = pytest.mark.usefixtures("foreign_session")
+
+@pytest.fixture(autouse=True, params=["true", "false"], ids=["ansi", "lenient"])
+def either_mode(request, spark, foreign_session):
+    with overridden(spark, {"spark.sql.ansi.enabled": request.param}):
+        yield
 
 
 def evaluate(spark, expression, kind, inputs):

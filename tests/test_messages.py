@@ -6,11 +6,12 @@ from collections import Counter
 from unittest.mock import MagicMock
 
 import pyarrow.parquet as pq
+from pyspark.sql.types import StructType
 
 from tests.brute_force import finite
 from tests.support import assert_same_rows, rows_of, stored_rows, write_tables
 from wickline.plans import candles
-from wickline.schemas import CANDLE_COLUMNS, OHLCV
+from wickline.schemas import CANDLE_COLUMNS, MESSAGE, OHLCV, TABLES
 from wickline.sources.topics import KafkaTopic
 
 
@@ -78,3 +79,12 @@ def test_kafka_topic_passes_its_settings_to_the_connector():
     subscription = {"subscribe": "bars", "startingOffsets": "latest"}
     session.readStream.load.assert_called_once_with(format="kafka", **subscription, **servers)
     messages.select("key", "value").write.save.assert_called_once_with(format="kafka", topic="bars", **servers)
+
+
+def test_kafka_records_take_the_layout_of_the_tables(spark):
+    record = "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
+    topic, session = KafkaTopic("one:9092", "raw"), MagicMock()
+    session.readStream.load.return_value = spark.createDataFrame([], record)
+
+    assert topic.subscribe(session, "unused").schema == StructType.fromDDL(MESSAGE)
+    assert topic.frames(session).schema == StructType.fromDDL(TABLES["feed_frames"])

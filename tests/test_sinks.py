@@ -46,22 +46,36 @@ def test_a_retried_batch_sees_the_same_state_and_only_own_versions_are_removed(s
     assert sorted(folder.name for folder in tmp_path.iterdir()) == ["version=0", "version=10", "version=4"]
 
 
-def test_an_upsert_rewrites_only_touched_days_and_counts_a_batch_once(spark, tmp_path):
-    layout = "interval_start BIGINT, hits BIGINT"
-
+def hit_counter(spark, folder):
     def added(stored, changes):
         return stored.union(changes).groupBy("interval_start").sum("hits").toDF(*stored.columns)
 
-    def reopened():
-        return UpsertTable(spark, str(tmp_path), layout, added)
+    return UpsertTable(spark, str(folder), "interval_start BIGINT, hits BIGINT", added)
+
+
+def hit(table, days, batch_id=None):
+    table.upsert(table.spark.createDataFrame([(day * DAY, 1) for day in days], table.schema), batch_id)
+
 
+def test_an_upsert_rewrites_only_touched_days_and_counts_a_batch_once(spark, tmp_path):
     for batch_id, days in [(0, [-1, 0, 1]), (1, [1]), (1, [1]), (2, [])]:
-        reopened().upsert(spark.createDataFrame([(day * DAY, 1) for day in days], layout), batch_id)
+        hit(hit_counter(spark, tmp_path), days, batch_id)
 
-    assert sorted(map(tuple, reopened().read().collect())) == [(-DAY, 1), (0, 1), (DAY, 2)]
+    assert sorted(map(tuple, hit_counter(spark, tmp_path).read().collect())) == [(-DAY, 1), (0, 1), (DAY, 2)]
     assert [folder.name for folder in tmp_path.glob("upsert=1/slot=*")] == ["slot=1"]
 
 
+def test_an_upsert_keeps_two_of_its_own_copies_of_a_slot(spark, tmp_path):
+    table = hit_counter(spark, tmp_path)
+    for days in ([0, 1], [1], [1], [1]):
+        hit(table, days)
+
+    assert sorted(map(tuple, hit_counter(spark, tmp_path).read().collect())) == [(0, 1), (DAY, 4)]
+    kept = sorted(str(folder.relative_to(tmp_path)) for folder in tmp_path.glob("*/slot=*"))
+    assert kept == ["upsert=0/slot=0", "upsert=2/slot=1", "upsert=3/slot=1"]
+    assert not (tmp_path / "upsert=1").exists()
+
+
 def test_applying_the_same_messages_to_the_new_history_changes_nothing(spark, tables, tmp_path):
     assert read_history(spark, str(tmp_path)).isEmpty()
     once = candles.upsert_candle_history(spark, tables, str(tmp_path))

@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.columns import aliased, named
+from wickline.functions.columns import aliased, named, struct
 from wickline.functions.times import bucket_start, iso_text
 from wickline.kernels.heartbeats import flush_within_block
 from wickline.operators.candles import merged_ohlcv
@@ -93,30 +93,37 @@ def _with_flush(events: DataFrame, shrink: Callable[[DataFrame], DataFrame]) ->
     if not extent["several_blocks"]:
         return searched.where("NOT is_heartbeat")
 
-    heartbeats, waiting = searched.where("is_heartbeat"), searched.where("flush_seq IS NULL")
+    waiting = searched.where("flush_seq IS NULL").drop(*_FLUSH)
+    forwarded = waiting.join(_later_flushes(searched).hint("shuffle_hash"), ["conn_id", "block", "interval_start"])
+    return searched.where("flush_seq IS NOT NULL AND NOT is_heartbeat").unionByName(forwarded)
+
+
+def _later_flushes(searched: DataFrame) -> DataFrame:
+    """For each minute that is still waiting at the end of a block, the heartbeat of a later block that flushes it."""
     outline = (
         searched.where("is_heartbeat OR flush_seq IS NULL")
         .groupBy("conn_id", "block", "is_heartbeat", *named(minute="IF(is_heartbeat, NULL, interval_start)"))
         .agg(*named(interval_start="max(interval_start)", heard_at="max(heard_at)"))
         .selectExpr("conn_id", "block AS seq", "is_heartbeat", "heard_at", "interval_start")
     )
-    targets = _with_flush(outline, lambda flushed: flushed).selectExpr(
-        "conn_id", "seq AS block", "interval_start", "flush_seq AS target"
+    minutes = _with_flush(outline, lambda flushed: flushed).selectExpr(
+        "conn_id", "interval_start", "is_heartbeat", "seq AS block", "flush_seq AS target"
     )
-    # In its target block, an event is flushed by the first heartbeat of all those with a later minute. Events that
+    heartbeats = searched.where("is_heartbeat").selectExpr(
+        "conn_id", "interval_start", "is_heartbeat", "block", "block AS target", f"{struct(_FLUSH)} AS flush"
+    )
+    # In its target block, a minute is flushed by the first heartbeat of all those with a later minute. Minutes that
     # nothing flushes stay apart from the heartbeats, in their own block.
     first_later = (
-        "min(IF(is_heartbeat, struct(flush_seq, emitted_at), NULL)) OVER ("
-        "PARTITION BY conn_id, target, coalesce(target, block) "
+        "min(flush) OVER (PARTITION BY conn_id, target, coalesce(target, block) "
         "ORDER BY interval_start DESC, is_heartbeat ROWS UNBOUNDED PRECEDING)"
     )
-    forwarded = (
-        waiting.join(targets.hint("shuffle_hash"), ["conn_id", "block", "interval_start"])
-        .unionByName(heartbeats.selectExpr("*", "block AS target"))
-        .selectExpr("* EXCEPT (flush_seq, emitted_at, target)", f"{first_later} AS flush")
-        .selectExpr("* EXCEPT (flush)", "flush.*")
+    return (
+        minutes.unionByName(heartbeats, allowMissingColumns=True)
+        .selectExpr("* EXCEPT (flush)", f"{first_later} AS flush")
+        .where("NOT is_heartbeat")
+        .select("conn_id", "block", "interval_start", "flush.*")
     )
-    return searched.where("flush_seq IS NOT NULL").unionByName(forwarded).where("NOT is_heartbeat")
 
 
 def emissions_of(flushed: DataFrame) -> DataFrame:
@@ -143,7 +150,7 @@ def under_late_policies(emissions: DataFrame) -> DataFrame:
         "replace": {name: f"max_by({name}, flush_seq)" for name in OHLCV},
         "merge": merged_ohlcv("flush_seq"),
     }
-    outcomes = ", ".join(f"'{policy}', struct({', '.join(aliased(**values))})" for policy, values in policies.items())
+    outcomes = ", ".join(f"'{policy}', {struct(aliased(**values))}" for policy, values in policies.items())
     return (
         emissions.groupBy("conn_id", *CANDLE_KEY)
         .agg(*named(versions="count(*)", outcomes=f"map({outcomes})"))

@@ -54,7 +54,7 @@ def with_features(candles: DataFrame, target: bool = False, keys: Sequence[str]
     series = chunk_window(keys)
     features = add_features(in_chunks(candles, REACH, HORIZON if target else 0, keys), series)
     if target:
-        features = features.selectExpr("*", f"lead(realized_vol_60, {HORIZON}) OVER ({series}) AS target")
+        features = features.selectExpr("*", f"lead({finite('realized_vol_60')}, {HORIZON}) OVER ({series}) AS target")
     return features.where("owned").drop("owned")
 
 

@@ -6,7 +6,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from wickline.functions.columns import named
-from wickline.functions.numbers import finite
 from wickline.kernels.boosting import UNIT, Boosting
 from wickline.operators.boosting import fit_boosted_trees
 from wickline.operators.evaluation import rmse
@@ -25,7 +24,7 @@ POOLED_MEMBERS = 8
 
 def examples_of(features: DataFrame) -> DataFrame:
     """The rows with all eight features and a target."""
-    return features.where(f"{SCORABLE} AND {finite('target')} IS NOT NULL")
+    return features.where(f"{SCORABLE} AND target IS NOT NULL")
 
 
 def number_examples(features: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,7 @@ from wickline.sources.topics import FolderTopic, KafkaTopic, Topic
 from wickline.streaming.collector import Collector
 from wickline.streaming.dashboard import DashboardState, RiskAlerts
 from wickline.streaming.job import EVERY_MINUTE
+from wickline.streaming.retraining import RetrainingScorer
 from wickline.streaming.scorer import Scorer
 
 TOPIC = "candles"
@@ -34,12 +36,21 @@ def run_collector(
     output_dir: str,
     brokers: str | None = None,
     topic: str = TOPIC,
+    frames_topic: str | None = None,
     symbols: Sequence[str] = (),
     source: str = SOURCE_LABEL,
     trigger: str = "1 second",
 ) -> None:
-    """Publish candles from the frames that land in ``feed_frames``, for ``symbols`` or, by default, all products."""
-    frames = stream_folder(spark, f"{data_dir}/feed_frames.parquet", TABLES["feed_frames"])
+    """Publish candles from the frames that land in ``feed_frames``, for ``symbols`` or, by default, all products.
+
+    Frames must land in order of arrival. With ``frames_topic``, they are read from the brokers instead.
+    """
+    if frames_topic is None:
+        frames = stream_folder(spark, f"{data_dir}/feed_frames.parquet", TABLES["feed_frames"])
+    elif brokers:
+        frames = KafkaTopic(brokers, frames_topic).frames(spark)
+    else:
+        raise ValueError("A frames topic needs brokers")
     Collector(spark, output_dir, _topic(brokers, topic, output_dir), symbols, source).run(frames, trigger)
 
 
@@ -55,15 +66,18 @@ def run_scorer(
     medium: float = MEDIUM_RISK,
     high: float = HIGH_RISK,
     depth: int = HISTORY_DEPTH,
+    retrain_every: int | None = None,
     trigger: str = EVERY_MINUTE,
 ) -> None:
     """Append ``predictions`` and ``batch_metrics`` for the messages that reach the candle topic from now on.
 
-    The models and the initial history are read from the data folder, unless they have folders of their own.
+    The models and the initial history are read from the data folder, unless they have folders of their own. With
+    ``retrain_every``, the models are refitted to all candles so far after that many micro-batches.
     """
     models, history = read_models(spark, model_dir or data_dir), read_history(spark, history_dir or data_dir)
     messages = _topic(brokers, topic, data_dir).subscribe(spark, output_dir, latest=not from_start)
-    Scorer(spark, output_dir, models, history, RiskLevels(medium, high), depth).run(messages, trigger)
+    kind = partial(RetrainingScorer, retrain_every=retrain_every) if retrain_every else Scorer
+    kind(spark, output_dir, models, history, RiskLevels(medium, high), depth).run(messages, trigger)
 
 
 def score_live_topic(

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,6 +14,7 @@ from wickline.functions.columns import named
 from wickline.sources import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 LOOKUP_ROWS = 500_000
 
 _MEGABYTE = 2**20
@@ -31,6 +33,19 @@ def build_session(name: str = "wickline", settings: dict[str, str] | None = None
     return SparkSession.builder.appName(name).config(map=defaults | (settings or {})).getOrCreate()
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the duration of a ``with`` block. A stream started in it keeps them."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may fall back to a temporary one."""
     context = spark.sparkContext
@@ -89,7 +104,7 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     Adaptive execution sizes tasks by bytes alone. It is overruled only while that cannot leave many tiny tasks.
     """
     spark = frame.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(spark.conf.get(SHUFFLE_PARTITIONS))
     return frame.repartition(partitions, *keys) if partitions <= 4 * spark.sparkContext.defaultParallelism else frame
 
 

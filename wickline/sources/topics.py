@@ -22,8 +22,13 @@ class KafkaTopic:
 
     def subscribe(self, spark: SparkSession, consumer_dir: str, latest: bool = True) -> DataFrame:
         """The topic as a stream. Spark records the starting offsets in the stream's own checkpoint."""
-        options = self._connection() | {"subscribe": self.name, "startingOffsets": "latest" if latest else "earliest"}
-        return spark.readStream.load(format="kafka", **options).selectExpr("offset AS msg_offset", "key", "value")
+        return self._records(spark, latest).selectExpr("offset AS msg_offset", "key", "value")
+
+    def frames(self, spark: SparkSession) -> DataFrame:
+        """A topic of raw feed messages as a stream of ``feed_frames`` rows. Each partition is one connection."""
+        return self._records(spark, latest=True).selectExpr(
+            "offset AS seq", "bigint(`partition`) AS conn_id", "timestamp AS received_at", "string(value) AS value"
+        )
 
     def publish(self, messages: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Send messages in row order, at least once. Readers keep one version per candle, which absorbs repeats."""
@@ -34,6 +39,10 @@ class KafkaTopic:
         """Arrange messages for publishing. A broker keeps order only within one producer, so a key has one task."""
         return messages.repartition("key").sortWithinPartitions("key", *order)
 
+    def _records(self, spark: SparkSession, latest: bool) -> DataFrame:
+        options = self._connection() | {"subscribe": self.name, "startingOffsets": "latest" if latest else "earliest"}
+        return spark.readStream.load(format="kafka", **options)
+
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.brokers}
 

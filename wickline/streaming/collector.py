@@ -33,11 +33,10 @@ class _FrameJob(StreamJob):
         decoded = frames.without_good_values(frames.decode_frames(batch))
         decoded, found = measured(decoded, rejects="count(reason)")
         carried = self.open_candles.read(before=batch_id)
-        (events, size), _ = together(
-            self.spark,
-            lambda: sized(collector.events_of(decoded, self.symbols).unionByName(carried)),
-            lambda: found["rejects"] and self.quarantine.append(frames.rejects_of(decoded), batch_id),
-        )
+        steps = [lambda: sized(collector.events_of(decoded, self.symbols).unionByName(carried))]
+        if found["rejects"]:
+            steps.append(lambda: self.quarantine.append(frames.rejects_of(decoded), batch_id))
+        events, size = together(self.spark, *steps)[0]
         return events, size["small"]
 
 

@@ -15,6 +15,7 @@ class DashboardState(StreamJob):
     """Keeps each symbol's latest forecast and running totals, from which the dashboard's tiles follow."""
 
     output_mode = "update"
+    uses_state_store = True
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)

@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wickline.runtime import measured
+from wickline.runtime import SHUFFLE_PARTITIONS, measured, overridden
 from wickline.sources.sinks import AppendTable, SnapshotTable
 
 log = logging.getLogger(__name__)
@@ -42,6 +42,7 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    uses_state_store = False
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self.spark, self.output_dir = spark, output_dir
@@ -62,12 +63,9 @@ class StreamJob(ABC):
     def running(self, stream: DataFrame, trigger: str = EVERY_MINUTE) -> Iterator[StreamingQuery]:
         """Run the job for the duration of a ``with`` block. ``trigger`` is an interval or ``UNTIL_DRAINED``."""
         timing = {"availableNow": True} if trigger == UNTIL_DRAINED else {"processingTime": trigger}
-        query = (
-            self.prepare(stream)
-            .writeStream.foreachBatch(self.process)
-            .trigger(**timing)
-            .start(outputMode=self.output_mode, checkpointLocation=f"{self.output_dir}/state/progress")
-        )
+        writer = self.prepare(stream).writeStream.foreachBatch(self.process).trigger(**timing)
+        with overridden(self.spark, self._start_settings()):
+            query = writer.start(outputMode=self.output_mode, checkpointLocation=f"{self.output_dir}/state/progress")
         try:
             yield query
         finally:
@@ -86,6 +84,13 @@ class StreamJob(ABC):
             if failure := query.exception():
                 raise failure
 
+    def _start_settings(self) -> dict[str, str]:
+        """A state store writes files for each partition in every micro-batch, so it gets at most one per core."""
+        if not self.uses_state_store:
+            return {}
+        partitions = min(int(self.spark.conf.get(SHUFFLE_PARTITIONS)), self.spark.sparkContext.defaultParallelism)
+        return {SHUFFLE_PARTITIONS: str(partitions)}
+
     def _output(self, name: str, schema: str) -> AppendTable:
         return AppendTable(self.spark, f"{self.output_dir}/{name}.parquet", schema)
 

@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from wickline.functions.risk import DEFAULT_RISK, RiskLevels
 from wickline.kernels.boosting import Boosting
 from wickline.operators.boosting import fit_boosted_trees
-from wickline.operators.candles import merge_into_history
+from wickline.operators.candles import HISTORY_DEPTH, merge_into_history
 from wickline.operators.features import with_features
 from wickline.operators.scoring import Models
 from wickline.operators.training import number_examples, replace_models
 from wickline.runtime import together
-from wickline.schemas import CANDLE_KEY
+from wickline.schemas import CANDLE, CANDLE_KEY
 from wickline.sources.models import model_versions, read_models, write_models
-from wickline.streaming.candles import latest_candle_table
 from wickline.streaming.scorer import Scorer
 
 RETRAIN_EVERY = 2
@@ -37,29 +36,28 @@ class RetrainingScorer(Scorer):
         models: Models,
         initial_history: DataFrame | None = None,
         risk: RiskLevels = DEFAULT_RISK,
+        depth: int = HISTORY_DEPTH,
         retrain_every: int = RETRAIN_EVERY,
         settings: Boosting | None = None,
     ) -> None:
-        super().__init__(spark, output_dir, models, initial_history, risk)
+        super().__init__(spark, output_dir, models, initial_history, risk, depth)
         self.retrain_every, self.settings = retrain_every, settings or Boosting()
-        self.candles = latest_candle_table(spark, output_dir)
-        self._initial_history = initial_history
+        self.candles = self._output("received_candles", f"msg_offset BIGINT, {CANDLE}")
         self._version = max(model_versions(spark, output_dir), default=0)
         if self._version:
             self.models = read_models(spark, output_dir, self._version)
 
     def _score(self, versions: DataFrame, batch_id: int, small: bool) -> DataFrame:
         if batch_id >= self._version + self.retrain_every:
-            self._version = write_models(*self._retrained(), self.output_dir, batch_id)
+            self._version = write_models(*self._retrained(before=batch_id), self.output_dir, batch_id)
             self.models = read_models(self.spark, self.output_dir, self._version)
         score = partial(super()._score, versions, batch_id, small)
-        keep = partial(self.candles.upsert, versions.where("is_new").drop("is_new"), batch_id)
+        keep = partial(self.candles.append, versions.where("is_new").drop("is_new"), batch_id)
         return together(self.spark, score, keep)[0]
 
-    def _retrained(self) -> tuple[DataFrame, DataFrame]:
-        seen = self.candles.read()
-        if self._initial_history is not None:
-            seen = merge_into_history(self._initial_history, seen)
+    def _retrained(self, before: int) -> tuple[DataFrame, DataFrame]:
+        received = self.candles.read().where(f"batch_id < {before}")
+        seen = merge_into_history(self.history.read(before=0), received)
         examples = number_examples(with_features(seen.select(*CANDLE_KEY, "close", "volume"), target=True))
         return replace_models(self.models, *fit_boosted_trees(examples, self.settings))
 
