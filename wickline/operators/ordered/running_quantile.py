@@ -10,7 +10,7 @@ from wickline.functions.numbers import double
 from wickline.kernels.ranks import running_statistics
 from wickline.operators.ordered.newest import newest
 from wickline.operators.ordered.running import in_slabs
-from wickline.runtime import lookup_table, materialize
+from wickline.runtime import lookup_table, materialize, spread
 
 TILE_ROWS = 100_000
 
@@ -31,7 +31,7 @@ def running_quantile(values: DataFrame, fraction: float) -> DataFrame:
 
     short = values.join(long_series, "series", "left_anti")
     tiles = _in_tiles(values.join(long_series, "series", "left_semi"), fraction, found["values"])
-    work = tiles.unionByName(short, allowMissingColumns=True)
+    work = spread(tiles.unionByName(short, allowMissingColumns=True), "series", "tile")
     solved = work.groupBy("series", "tile").applyInArrow(lambda rows: solve(rows), _RESULT)
     # A step that spans several tiles is complete only in the last of them.
     return newest(solved, ["series", "step"], ["value_count"])

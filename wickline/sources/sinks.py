@@ -100,7 +100,7 @@ class SnapshotTable:
 class UpsertTable:
     """A table of candle-keyed rows in which an upsert rewrites only the days that it touches.
 
-    Days are dealt round-robin into ``SLOTS`` slots, which bounds the number of folders whatever times the data
+    Days are dealt in turn into ``SLOTS`` slots, which bounds the number of folders whatever times the data
     holds. ``upsert=<n>/slot=<s>`` is a slot after upsert n, and its newest copy is the current one. ``merge``
     reduces stored and new rows to one per key.
     """
