@@ -20,9 +20,15 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
-def size(spark: SparkSession, uri: str) -> int:
+def uri(spark: SparkSession, location: str) -> str:
+    """The location with its scheme and authority, for readers and writers other than Hadoop's."""
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toUri().toASCIIString()
+
+
+def size(spark: SparkSession, file: str) -> int:
     """The length in bytes of a file, named as ``DataFrame.inputFiles`` names it."""
-    system, path = _resolve(spark, unquote(uri))
+    system, path = _resolve(spark, unquote(file))
     return system.getFileStatus(path).getLen()
 
 
