@@ -7,7 +7,7 @@ places wherever it stands, and text added before it disturbs only its first chun
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.columns import with_parsed
+from wickline.functions.columns import aliased, struct
 from wickline.llm.rows import field, identity, packed, unpacked
 from wickline.llm.words import WORD_PATTERN
 
@@ -21,8 +21,15 @@ def _rolling_hash(line: str, window: int) -> str:
     return " ^ ".join(terms)
 
 
-def with_chunks(frame: DataFrame, window: int, divisor: int) -> DataFrame:
-    """Replace ``text`` by ``chunks``: structs of ``bytes``, ``n_lines`` and ``removable``.
+def _let(result: str, **steps: str) -> str:
+    """``result`` with each step bound to its name in turn. Bound by a lambda, a step is evaluated once per row."""
+    for name, step in reversed(steps.items()):
+        result = f"transform(array({step}), {name} -> {result})[0]"
+    return result
+
+
+def chunks_of(text: str, window: int, divisor: int) -> str:
+    """SQL for the chunks of the expression ``text``: structs of ``bytes``, ``n_lines`` and ``removable``.
 
     A line is marked where the rolling hash is a multiple of ``divisor``. A chunk ends at the first line of each run
     of marks, unless that would leave a single line at either end of the text. So chunks have two lines or more, on
@@ -32,30 +39,28 @@ def with_chunks(frame: DataFrame, window: int, divisor: int) -> DataFrame:
         raise ValueError("The window must be 1 to 63 lines, and the divisor at least 2")
     ends_here = """CASE WHEN cut IN (0, size(lines)) THEN true WHEN cut IN (1, size(lines) - 1) THEN false
                         ELSE marks[cut - 1] AND NOT marks[cut - 2] END"""
-    parts = "transform(slice(cuts, 2, size(cuts)), (cut, n) -> slice(lines, cuts[n] + 1, cut - cuts[n]))"
     chunk = f"""named_struct('bytes', array_join(part, '\\n'), 'n_lines', size(part),
                              'removable', size(filter(part, line -> line RLIKE r'{WORD_PATTERN}')) > 1)"""
-    steps = {
-        "lines": "split(coalesce(text, ''), '\\n', -1)",
-        "hashes": "transform(lines, line -> xxhash64(line))",
-        "marks": f"transform(hashes, (own, n) -> pmod({_rolling_hash('n', window)}, {divisor}) = 0)",
-        "cuts": f"filter(sequence(0, size(lines)), cut -> {ends_here})",
-        "chunks": f"transform({parts}, part -> {chunk})",
-    }
-    for name, expression in steps.items():
-        frame = with_parsed(frame, **{name: expression})
-    return frame.drop("text", "lines", "hashes", "marks", "cuts")
+    return _let(
+        f"transform(parts, part -> {chunk})",
+        lines=f"split(coalesce({text}, ''), '\\n', -1)",
+        hashes="transform(lines, line -> xxhash64(line))",
+        marks=f"transform(hashes, (own, n) -> pmod({_rolling_hash('n', window)}, {divisor}) = 0)",
+        cuts=f"filter(sequence(0, size(lines)), cut -> {ends_here})",
+        parts="transform(slice(cuts, 2, size(cuts)), (cut, n) -> slice(lines, cuts[n] + 1, cut - cuts[n]))",
+    )
 
 
 def _judged(
     documents: DataFrame, window: int, divisor: int, keep_first: bool, id_column: str, text_column: str
 ) -> DataFrame:
-    """Each packed row with its ``chunks``, the places of those ``removed``, and the ``rest`` of its text."""
+    """Each packed row with the ``rest`` of its text, and counts of what it had and lost."""
+    chunks = chunks_of("text", window, divisor)
     rows = packed(documents, document=identity(documents, id_column))
-    texts = rows.select("document", field(text_column).alias("text"))
-    occurrences = with_chunks(texts, window, divisor).select("document", F.posexplode("chunks").alias("place", "chunk"))
     groups = (
-        occurrences.where("chunk.removable")
+        rows.withColumn("text", field(text_column))
+        .selectExpr("document", f"posexplode({chunks}) AS (place, chunk)")
+        .where("chunk.removable")
         .groupBy(F.xxhash64("chunk.bytes").alias("sort_prefix"), "chunk.bytes")
         .agg(F.min(F.struct("document", "place")).alias("first"), F.count("*").alias("copies"))
     )
@@ -64,13 +69,22 @@ def _judged(
         .groupBy(F.col("first.document").alias("document"))
         .agg(F.collect_list("first.place").alias("surviving"))
     )
-
-    judged = rows.join(survivors, "document", "left").withColumn("text", field(text_column))
-    places = "sequence(0, size(chunks) - 1)"
-    removed = f"array_except(filter({places}, n -> chunks[n].removable), coalesce(surviving, array()))"
-    rest = f"array_join(transform(array_except({places}, removed), n -> chunks[n].bytes), '\\n')"
-    judged = with_parsed(with_chunks(judged, window, divisor), removed=removed)
-    return judged.withColumn("rest", F.when(F.size("removed") > 0, F.expr(rest)).otherwise(field(text_column)))
+    rest = "array_join(transform(array_except(places, removed), n -> chunks[n].bytes), '\\n')"
+    results = aliased(
+        rest=f"IF(size(removed) > 0, {rest}, text)",
+        emptied="size(removed) = size(chunks)",
+        n_chunks="IF(text != '', size(chunks), 0)",
+        n_removed_chunks="size(removed)",
+        n_removed_lines="aggregate(removed, 0, (total, n) -> total + chunks[n].n_lines)",
+    )
+    verdict = _let(
+        struct(results),
+        chunks=chunks,
+        places="sequence(0, size(chunks) - 1)",
+        removed="array_except(filter(places, n -> chunks[n].removable), coalesce(surviving, array()))",
+    )
+    joined = rows.join(survivors, "document", "left").withColumn("text", field(text_column))
+    return joined.selectExpr("`row`", f"{verdict} AS verdict").select("row", "verdict.*")
 
 
 def remove_repeated_chunks(
@@ -91,13 +105,8 @@ def remove_repeated_chunks(
     in a text's length. A null id sorts first. Identical rows are one document and get the same result, but count as
     repeats unless ``keep_first``. Input columns named like the results are replaced; an empty table stays empty.
     """
-    return unpacked(
-        _judged(documents, window, divisor, keep_first, id_column, text_column),
-        **{text_column: F.col("rest")},
-        n_chunks=F.when(field(text_column) != "", F.size("chunks")).otherwise(0),
-        n_removed_chunks=F.size("removed"),
-        n_removed_lines=F.expr("aggregate(removed, 0, (total, n) -> total + chunks[n].n_lines)"),
-    )
+    judged = _judged(documents, window, divisor, keep_first, id_column, text_column)
+    return unpacked(judged, "n_chunks", "n_removed_chunks", "n_removed_lines", **{text_column: F.col("rest")})
 
 
 def without_repeated_chunks(
@@ -112,9 +121,9 @@ def without_repeated_chunks(
 
     If there is a ``length_column``, it is set to the characters of each text that changed.
     """
-    judged = _judged(documents, window, divisor, True, id_column, text_column).where("size(removed) < size(chunks)")
+    judged = _judged(documents, window, divisor, True, id_column, text_column)
     updates = {text_column: F.col("rest")}
     if length_column in documents.columns:
         length = F.length("rest").cast(documents.schema[length_column].dataType)
-        updates[length_column] = F.when(F.size("removed") > 0, length).otherwise(field(length_column))
-    return unpacked(judged, **updates)
+        updates[length_column] = F.when(F.col("n_removed_chunks") > 0, length).otherwise(field(length_column))
+    return unpacked(judged.where("NOT emptied"), **updates)
