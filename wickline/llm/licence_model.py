@@ -2,8 +2,9 @@
 
 import string
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +18,19 @@ UNKNOWN = "unknown"
 _TOKEN_BYTES = byte_set((string.ascii_letters + string.digits).encode() + bytes(range(128, 256)))
 _GRAM_WIDTHS = (1, 2, 3)
 _DAMPING = 32.0
-_EPOCHS, _BATCH_ROWS, _LEARNING_RATE, _PENALTY = 20, 64, 1.0, 1e-6
-_HELD_OUT_SHARE = 0.2
+_EPOCHS, _BATCH_ROWS, _LEARNING_RATE, _PENALTY = 6, 32, 2.0, 1e-6
+_FOLDS = 4
 _TEMPERATURES, _UNKNOWN_OFFSETS = np.geomspace(0.25, 4, 17), np.linspace(-4, 4, 17)
 
 
+class Example(NamedTuple):
+    """A training paragraph. Examples with the same ``wording`` are held out together."""
+
+    paragraph: str
+    family: str
+    wording: str
+
+
 def tokens_of(data: np.ndarray, bounds: np.ndarray) -> Words:
     """The lower-cased runs of letters and digits in each paragraph."""
     return Words.find(LOWER_CASE.take(data), bounds, _TOKEN_BYTES)
@@ -83,7 +92,7 @@ class ParagraphClassifier:
     vocabulary: np.ndarray
     weights: np.ndarray
     biases: np.ndarray
-    held_out_accuracy: float = float("nan")
+    unseen_wording_accuracy: float
 
     def probabilities(self, tokens: Words) -> np.ndarray:
         """The chance of each class for each paragraph."""
@@ -106,33 +115,33 @@ def _descend(
     return weights[:-1], weights[-1]
 
 
-def _calibrated(model: ParagraphClassifier, logits: np.ndarray, targets: np.ndarray) -> ParagraphClassifier:
-    """Fold in the temperature, and the offset of the unknown class, under which held-out labels are most likely."""
-    unknown = np.arange(len(model.classes)) == 0
+def _calibration(logits: np.ndarray, targets: np.ndarray) -> tuple[float, np.ndarray]:
+    """The temperature, and the offset of the unknown class, under which the ``targets`` are most likely."""
+    unknown = np.arange(logits.shape[1]) == 0
 
-    def loss(setting: tuple[float, float]) -> float:
-        return -np.log(_softmax(logits / setting[0] + unknown * setting[1])[targets] + 1e-12).mean()
+    def loss(setting: tuple[float, np.ndarray]) -> float:
+        return -np.log(_softmax(logits / setting[0] + setting[1])[targets] + 1e-12).mean()
 
-    temperature, offset = min(product(_TEMPERATURES, _UNKNOWN_OFFSETS), key=loss)
-    right = (logits / temperature + unknown * offset).argmax(axis=1) == targets.argmax(axis=1)
-    biases = model.biases / temperature + unknown * offset
-    return replace(model, weights=model.weights / temperature, biases=biases, held_out_accuracy=float(right.mean()))
+    return min(product(_TEMPERATURES, np.outer(_UNKNOWN_OFFSETS, unknown)), key=loss)
 
 
-def fit_classifier(examples: Sequence[tuple[str, str]], phrases: Sequence[str], seed: int = 0) -> ParagraphClassifier:
-    """Train on pairs of paragraph and family, and calibrate on the fifth of the distinct pairs that is held out.
+def fit_classifier(examples: Sequence[Example], phrases: Sequence[str], seed: int = 0) -> ParagraphClassifier:
+    """Train on all examples, and calibrate on what models that had not seen an example's wording made of it.
 
-    The features are the n-grams of one to three words that occur in ``phrases``. Other text is ignored, so
-    that a notice is found in a paragraph of any length.
+    The features are the n-grams of one to three words that occur in ``phrases``. Other text is ignored, so that a
+    notice is found in a paragraph of any length.
     """
-    paragraphs, labels = zip(*examples)
+    paragraphs, labels, wordings = zip(*examples)
     classes, random = (UNKNOWN, *sorted(set(labels) - {UNKNOWN})), np.random.RandomState(seed)
     targets = np.array(labels)[:, None] == np.array(classes)
-    kinds, distinct = numbered(pa.array(paragraphs))
-    held_out = (random.random_sample(len(distinct)) < _HELD_OUT_SHARE)[kinds]
-
     vocabulary = np.unique(_grams(tokens_of(*flatten(pa.array(phrases))))[1])
     features = _Features.of(tokens_of(*flatten(pa.array(paragraphs))), vocabulary)
-    weights, biases = _descend(features, targets, np.flatnonzero(~held_out), len(vocabulary), random)
-    logits = features.times(weights) + biases
-    return _calibrated(ParagraphClassifier(classes, vocabulary, weights, biases), logits[held_out], targets[held_out])
+
+    folds, held_out = numbered(pa.array(wordings))[0] % _FOLDS, np.zeros(targets.shape)
+    for fold in range(_FOLDS):
+        weights, biases = _descend(features, targets, np.flatnonzero(folds != fold), len(vocabulary), random)
+        held_out[folds == fold] = (features.times(weights) + biases)[folds == fold]
+    temperature, offsets = _calibration(held_out, targets)
+    accuracy = np.mean((held_out / temperature + offsets).argmax(axis=1) == targets.argmax(axis=1))
+    weights, biases = _descend(features, targets, np.arange(len(targets)), len(vocabulary), random)
+    return ParagraphClassifier(classes, vocabulary, weights / temperature, biases / temperature + offsets, accuracy)

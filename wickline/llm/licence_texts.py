@@ -15,6 +15,8 @@ GRANTS = (
     "Released under {}.",
     "Distributed under {}.",
     "Published under {}.",
+    "Available under {}.",
+    "Provided under the terms of {}.",
     "This work is licensed under {}.",
     "This project is licensed under the terms of {}.",
     "Text is available under {}; additional terms may apply.",
@@ -33,6 +35,11 @@ MENTIONS = (
     "What does {} mean for a small company?",
     "Lawyers still argue about the wording of {}.",
     "A short history of {} appeared in the magazine.",
+    "This article is about {}.",
+    "Nobody on the team had read {}.",
+    "Critics say that {} is too long.",
+    "We asked the students to explain {} in their own words.",
+    "{} came up twice in the interview.",
 )
 
 # Things that can stand where a licence's name would, and belong to no family here.
@@ -41,6 +48,9 @@ STRANGERS = (
     "a commercial license, version 2.0",
     "the terms agreed with the publisher",
     "the Artistic License 2.0",
+    "the Sample License",
+    "the Vendor Public License, version 3",
+    "an End User License Agreement",
     "the Open Government Licence v3.0",
     "the Freedom of Information Act",
     "a pseudonym",

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from wickline.llm.blocks import as_lists, as_structs, blockwise
-from wickline.llm.licence_model import UNKNOWN, ParagraphClassifier, fit_classifier, tokens_of
+from wickline.llm.licence_model import UNKNOWN, Example, ParagraphClassifier, fit_classifier, tokens_of
 from wickline.llm.licence_texts import FAMILIES, GRANTS, MENTIONS, PROSE, STRANGERS, Family
 from wickline.llm.rows import packed, unpacked
 from wickline.llm.words import byte_set, flatten
@@ -50,18 +50,15 @@ def _terms(text: str) -> frozenset:
 
 @dataclass(frozen=True)
 class _Template:
-    """The terms of a known notice, and among them those of the licence's name, which no paragraph may lack."""
+    """The terms of a known notice, and apart from them those of the licence's name, which no paragraph may lack."""
 
     terms: frozenset
     required: frozenset = frozenset()
 
 
 def _templates(family: Family) -> list[_Template]:
-    notices = [
-        _Template(_terms(grant.format(name)), _terms(re.sub("^(the|an|a) ", "", name)))
-        for name in family.names
-        for grant in GRANTS
-    ]
+    names = {name: _terms(re.sub("^(the|an|a) ", "", name)) for name in family.names}
+    notices = [_Template(_terms(grant.format(name)) - own, own) for name, own in names.items() for grant in GRANTS]
     return notices + [_Template(_terms(passage)) for passage in family.passages]
 
 
@@ -86,6 +83,13 @@ def sample_prose(documents: DataFrame, rows: int = 1_000, text_column: str = "te
     return [row.line for row in lines.orderBy(F.xxhash64("line")).limit(rows).collect()]
 
 
+def _worded(wordings: Sequence[str], names: Sequence[str] | None = None) -> list[tuple[str, str | None]]:
+    """Every name in every wording, each with its wording. Without names, the texts stand alone."""
+    if names is None:
+        return [(text, None) for text in wordings]
+    return [(wording.format(name), wording) for wording in wordings for name in names]
+
+
 def _varied(notice: str, prose: Sequence[str], draw: random.Random) -> str:
     """A notice as it may be met: with a word in fifteen lost or replaced, and with other text on either side."""
     words = notice.split()
@@ -96,9 +100,9 @@ def _varied(notice: str, prose: Sequence[str], draw: random.Random) -> str:
 
 
 def train_scanner(
-    prose: Sequence[str] = (), families: Mapping[str, Family] = FAMILIES, examples_per_family: int = 400, seed: int = 0
+    prose: Sequence[str] = (), families: Mapping[str, Family] = FAMILIES, examples_per_family: int = 300, seed: int = 0
 ) -> LicenceScanner:
-    """Fit a scanner on ``examples_per_family`` paragraphs of each family, and half as many unknown ones in all.
+    """Fit a scanner on ``examples_per_family`` paragraphs of each family, and on as many unknown ones as all those.
 
     ``prose`` is ordinary text, such as :func:`sample_prose` gives. Lines of it that match a template are left out.
     """
@@ -107,19 +111,19 @@ def train_scanner(
     prose = [line for line in prose if _similarity(line, every_template) < MIN_SIMILARITY]
     prose += PROSE * max(len(prose) // (2 * len(PROSE)), 1)
 
-    kinds = {
-        label: [[grant.format(name) for name in family.names for grant in GRANTS], family.passages]
-        for label, family in families.items()
-    }
-    mentions = [mention.format(name) for family in families.values() for name in family.names for mention in MENTIONS]
-    kinds[UNKNOWN] = [mentions, [grant.format(name) for name in STRANGERS for grant in GRANTS], PROSE]
-    phrases = [phrase for some in kinds.values() for kind in some for phrase in kind]
+    kinds = {label: [_worded(GRANTS, family.names), _worded(family.passages)] for label, family in families.items()}
+    names = [name for family in families.values() for name in family.names]
+    kinds[UNKNOWN] = [_worded(MENTIONS, names), _worded(GRANTS, STRANGERS), _worded(PROSE)]
+    phrases = [phrase for some in kinds.values() for kind in some for phrase, _ in kind]
     loose_words = sorted({word for phrase in phrases for word in phrase.split()})
-    kinds[UNKNOWN] += [prose, loose_words]
-
-    labels = [*families, *[UNKNOWN] * max(len(families) // 2, 1)] * examples_per_family
-    notices = [draw.choice(draw.choice([kind for kind in kinds[label] if kind])) for label in labels]
-    examples = [(_varied(notice, prose, draw), label) for notice, label in zip(notices, labels)]
+    unheard_of = [f"the Stranger{number} License" for number in range(len(STRANGERS))]
+    kinds[UNKNOWN] += [_worded(prose), _worded(loose_words), _worded(names), _worded(GRANTS, unheard_of)]
+
+    examples = []
+    for label in [*families, *[UNKNOWN] * len(families)] * examples_per_family:
+        phrase, wording = draw.choice(draw.choice([kind for kind in kinds[label] if kind]))
+        paragraph = _varied(phrase, prose, draw)
+        examples.append(Example(paragraph, label, wording or paragraph))
     return LicenceScanner(fit_classifier(examples, phrases, seed), templates)
 
 
