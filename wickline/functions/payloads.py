@@ -1,24 +1,30 @@
 """Strict decoding of JSON payloads."""
 
+import secrets
+
 from pyspark.sql import DataFrame
 
 from wickline.functions.columns import with_parsed
 
+# A field name that no payload can guess.
+_SECRET = f"k{secrets.token_hex(12)}"
+
 
 def with_json_object(frame: DataFrame, text: str, fields: str) -> DataFrame:
     """Decode the expression ``text`` into a struct column ``body`` with the declared ``fields``.
 
     ``body`` is null unless the text is exactly one JSON object. A field of the wrong type is null and sets
-    ``mistyped``. ``from_json`` alone ignores whatever follows the first value, so the text is parsed inside an
-    envelope whose last field is reached only if nothing trails the object.
+    ``mistyped``. ``from_json`` alone ignores whatever follows the first value, so the text is parsed as the first of two
+    list items. The second is read as such only if the text neither trails anything nor closes the list.
     """
     envelope = (
-        f"""from_json(concat('{{"items":[', {text}, '],"closed":true}}'), """
-        f"'items ARRAY<STRUCT<{fields}>>, closed BOOLEAN, fault STRING', "
+        f"""from_json(concat('{{"{_SECRET}":[', {text}, ',{{"{_SECRET}":true}}]}}'), """
+        f"'{_SECRET} ARRAY<STRUCT<{fields}, {_SECRET} BOOLEAN>>, fault STRING', "
         "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'fault'))"
     )
+    items = f"envelope.{_SECRET}"
     return with_parsed(frame, envelope=envelope).selectExpr(
         "* EXCEPT (envelope)",
-        "CASE WHEN envelope.closed AND size(envelope.items) = 1 THEN envelope.items[0] END AS body",
+        f"CASE WHEN get({items}, 1).{_SECRET} THEN {items}[0] END AS body",
         "envelope.fault IS NOT NULL AS mistyped",
     )

@@ -5,12 +5,24 @@ from pyspark.sql import DataFrame
 from wickline.functions.columns import struct
 from wickline.functions.numbers import finite
 from wickline.functions.payloads import with_json_object
+from wickline.operators.candles import KEYED
+from wickline.operators.ordered.running import with_position
 from wickline.schemas import CANDLE, CANDLE_COLUMNS, OHLCV
 
 REJECT = "msg_offset BIGINT, reason STRING, value BINARY"
 
-# Spark reads these quoted words as numbers, although it rightly refuses every other quoted number.
-_QUOTED_SPECIAL = rf'("(?:{"|".join(OHLCV)})"\s*:\s*)"[+-]?(?:NaN|Infinity|INF)"'
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
+
+def _any_spelling(name: str) -> str:
+    """A pattern for a JSON field name, whichever of its letters are written as escapes."""
+    return "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in name)
+
+
+# Spark reads a quoted NaN or Infinity as a number, although it rightly refuses every other quoted number.
+_QUOTED_NUMBER = rf'("(?:{"|".join(map(_any_spelling, OHLCV))})"\s*:\s*){_STRING}'
+# Spark's parser takes these bare words too, beside NaN, Infinity and -Infinity.
+_FOREIGN_WORDS = r"INF|\+Infinity"
 
 
 def encode_candles(candles: DataFrame, *keep: str) -> DataFrame:
@@ -22,15 +34,22 @@ def encode_candles(candles: DataFrame, *keep: str) -> DataFrame:
     return candles.selectExpr(*keep, "binary(symbol) AS key", f"binary(to_json({fields})) AS value")
 
 
+def encode_archive(archive: DataFrame) -> DataFrame:
+    """A message for every archived version, with its ``seq`` and its ``position`` among its symbol's, by minute."""
+    return encode_candles(with_position(archive.where(KEYED), "symbol", ["interval_start", "seq"]), "seq", "position")
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add the ten candle columns to every message, and a ``reason`` if it cannot become a candle."""
-    suspect = """contains(text, 'NaN"') OR contains(text, 'Infinity"') OR contains(text, 'INF"')"""
+    suspect = " OR ".join(f"contains(text, r'{sign}')" for sign in ("NaN", "Infinity", "INF", r"\u00"))
     texts = messages.selectExpr("*", "try_validate_utf8(string(value)) AS text")
-    cleaned = f"IF({suspect}, regexp_replace(text, r'{_QUOTED_SPECIAL}', '$1null'), text)"
+    cleaned = f"""CASE WHEN NOT ({suspect}) THEN text
+                       WHEN regexp_replace(text, r'{_STRING}', '') NOT RLIKE r'{_FOREIGN_WORDS}'
+                       THEN regexp_replace(text, r'{_QUOTED_NUMBER}', '$1null') END"""
     parsed = with_json_object(texts, cleaned, CANDLE)
     return parsed.selectExpr(
         *messages.columns,
-        "body.*",
+        *(f"body.{name}" for name in CANDLE_COLUMNS),
         """CASE WHEN body IS NULL THEN 'malformed'
                 WHEN body.symbol IS NULL THEN 'no_symbol'
                 WHEN body.interval_start IS NULL THEN 'no_interval_start' END AS reason""",

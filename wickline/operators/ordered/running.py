@@ -78,8 +78,8 @@ def in_slabs(rows: DataFrame, order: Sequence[str], count: int | None = None, ex
     return materialize(ranged.sortWithinPartitions(*order).selectExpr("*", "spark_partition_id() AS slab", *extra))
 
 
-def with_position(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Add ``position``, which numbers each key's rows from 1 in a unique ``order`` of any number of columns."""
+def with_position(rows: DataFrame, key: str, order: Sequence[str], name: str = "position") -> DataFrame:
+    """Add the column ``name``, which numbers each key's rows from 1 in a unique ``order`` of any number of columns."""
     slabs = in_slabs(rows, [key, *order], extra=["monotonically_increasing_id() AS serial"])
     rows_before = f"sum(slab_rows) OVER ({window([key], 'slab')}) - slab_rows"
     shifts, _ = lookup_table(
@@ -87,4 +87,4 @@ def with_position(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
         .agg(*named(slab_rows="count(*)", first_serial="min(serial)"))
         .selectExpr(key, "slab", f"{rows_before} - first_serial + 1 AS shift")
     )
-    return slabs.join(shifts, [key, "slab"]).selectExpr(*rows.columns, "serial + shift AS position")
+    return slabs.join(shifts, [key, "slab"]).selectExpr(*rows.columns, f"serial + shift AS {name}")
