@@ -30,6 +30,12 @@ def merged_ohlcv(opened: str, closed: str | None = None) -> dict[str, str]:
     }
 
 
+def merge_trade_candles(parts: DataFrame) -> DataFrame:
+    """One candle per key from parts of it, each built from the trades between ``first_seq`` and ``last_seq``."""
+    extent = {"trade_count": "sum(trade_count)", "first_seq": "min(first_seq)", "last_seq": "max(last_seq)"}
+    return parts.groupBy(*CANDLE_KEY).agg(*named(**merged_ohlcv("first_seq", "last_seq"), **extent))
+
+
 def _finite_values() -> list[str]:
     return aliased(**{name: finite(name) for name in OHLCV})
 
@@ -60,8 +66,9 @@ def history_tail(candles: DataFrame, depth: int = HISTORY_DEPTH, keys: Sequence[
 
 
 def archive_tail(archive: DataFrame, depth: int = HISTORY_DEPTH) -> DataFrame:
-    """The history that a scorer would hold after seeing the whole archive."""
-    return history_tail(latest_versions(archive).select(*CANDLE_COLUMNS), depth)
+    """The history that a scorer would hold after seeing the whole archive. Older minutes are never shuffled."""
+    age = "dense_rank() OVER (PARTITION BY symbol ORDER BY interval_start DESC) AS age"
+    return latest_versions(archive.where(KEYED).selectExpr("*", age).where(f"age <= {depth}")).select(*CANDLE_COLUMNS)
 
 
 def repair_fragments(candles: DataFrame) -> DataFrame:

@@ -46,15 +46,20 @@ def add_features(rows: DataFrame, series: str) -> DataFrame:
     )
 
 
-def with_features(candles: DataFrame, target: bool = False, keys: Sequence[str] = ("symbol",)) -> DataFrame:
+def with_features(
+    candles: DataFrame, target: bool = False, keys: Sequence[str] = ("symbol",), versions: Sequence[str] = ()
+) -> DataFrame:
     """Add the features, ``position`` in the series from 0 and ``chunk`` to candles with one row per key and minute.
 
-    With ``target``, also add the volatility that followed: ``realized_vol_60`` of ``HORIZON`` candles later.
+    With ``versions``, a minute may have several rows, and the greatest in those columns counts. With ``target``, also
+    add the volatility that followed: ``realized_vol_60`` of the candle ``HORIZON`` rows later, at ``target_start``.
     """
     series = chunk_window(keys)
-    features = add_features(in_chunks(candles, REACH, HORIZON if target else 0, keys), series)
+    features = add_features(in_chunks(candles, REACH, HORIZON if target else 0, keys, versions=versions), series)
     if target:
-        features = features.selectExpr("*", f"lead({finite('realized_vol_60')}, {HORIZON}) OVER ({series}) AS target")
+        later = {"target": finite("realized_vol_60"), "target_start": "interval_start"}
+        leads = {name: f"lead({value}, {HORIZON}) OVER ({series})" for name, value in later.items()}
+        features = features.selectExpr("*", *aliased(**leads))
     return features.where("owned").drop("owned")
 
 

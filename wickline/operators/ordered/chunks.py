@@ -3,13 +3,17 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wickline.functions.columns import named, window
+from wickline.operators.ordered.newest import newest
 from wickline.runtime import lookup_table, spread
-from wickline.schemas import DAY
+from wickline.schemas import DAY, HOUR, MINUTE
 
 CHUNK_ROWS = 8_192
 
+_DAY = f"interval_start DIV {DAY} AS day"
+
 
 def chunk_window(keys: Sequence[str] = ("symbol",)) -> str:
     """The window specification to use on the result of :func:`in_chunks`."""
@@ -17,7 +21,12 @@ def chunk_window(keys: Sequence[str] = ("symbol",)) -> str:
 
 
 def in_chunks(
-    series: DataFrame, behind: int, ahead: int = 0, keys: Sequence[str] = ("symbol",), size: int | None = None
+    series: DataFrame,
+    behind: int,
+    ahead: int = 0,
+    keys: Sequence[str] = ("symbol",),
+    size: int | None = None,
+    versions: Sequence[str] = (),
 ) -> DataFrame:
     """Cut series with one row per ``interval_start`` into overlapping chunks that own ``size`` rows each.
 
@@ -27,21 +36,42 @@ def in_chunks(
 
     Rows per day decide which chunks a day is sent to, so the overlap is counted in rows however sparse a series is.
     They are counted right away, in a first pass over the keys of ``series``.
+
+    With ``versions``, an ``interval_start`` may have several rows, of which the greatest in those columns stays. The
+    others fall away in the chunk's own sort, or before the shuffle if a day has more of them than a chunk has rows.
     """
     spec, size = chunk_window(keys), size or CHUNK_ROWS
-    dated = series.selectExpr("*", f"interval_start DIV {DAY} AS day")
     first_chunk = f"greatest(rows_before - {ahead}, 0) DIV {size}"
     last_chunk = f"(rows_before + day_rows - 1 + {behind}) DIV {size}"
-    destinations, _ = lookup_table(
-        dated.groupBy(*keys, "day")
-        .agg(*named(day_rows="count(*)"))
+    destinations, found = lookup_table(
+        _count_days(series, keys, distinct=bool(versions))
         .selectExpr("*", f"sum(day_rows) OVER ({window(keys, 'day')}) - day_rows AS rows_before")
-        .selectExpr(*keys, "day", "rows_before", f"explode(sequence({first_chunk}, {last_chunk})) AS chunk")
+        .selectExpr(*keys, "day", "rows_before", "surplus", f"explode(sequence({first_chunk}, {last_chunk})) AS chunk"),
+        surplus="coalesce(max(surplus), 0)",
     )
+    if found["surplus"] > size:
+        series = newest(series, [*keys, "interval_start"], versions)
+    dealt = spread(series.selectExpr("*", _DAY).join(destinations, [*keys, "day"]), *keys, "chunk")
+    if versions:
+        replaced = f"lead(interval_start) OVER ({spec}, {', '.join(versions)}) <=> interval_start AS replaced"
+        dealt = dealt.selectExpr("*", replaced).where("NOT replaced").drop("replaced")
     position = f"min(rows_before) OVER ({spec} ROWS UNBOUNDED PRECEDING) + row_number() OVER ({spec}) - 1"
     return (
-        spread(dated.join(destinations, [*keys, "day"]), *keys, "chunk")
-        .selectExpr("* EXCEPT (day, rows_before)", f"{position} AS position")
+        dealt.selectExpr("* EXCEPT (day, rows_before, surplus)", f"{position} AS position")
         .where(f"position >= chunk * {size} - {behind} AND position < (chunk + 1) * {size} + {ahead}")
         .selectExpr("*", f"position DIV {size} = chunk AS owned")
     )
+
+
+def _count_days(series: DataFrame, keys: Sequence[str], distinct: bool) -> DataFrame:
+    """Per series and day, its different starts as ``day_rows`` and its further rows as ``surplus``."""
+    if not distinct:
+        return series.groupBy(*keys, F.expr(_DAY)).agg(*named(day_rows="count(*)", surplus="0L"))
+    # Starts on the same second of an hour's minutes share one bit mask, so few rows are shuffled to count them.
+    minute = f"int(pmod(interval_start, {HOUR}) DIV {MINUTE})"
+    mask_key = named(first_minute=f"interval_start - {MINUTE} * {minute}")
+    masks = series.groupBy(*keys, F.expr(_DAY), *mask_key).agg(
+        *named(starts=f"bit_count(bit_or(shiftleft(1L, {minute})))", copies="count(*)")
+    )
+    counts = named(day_rows="sum(starts)", surplus="sum(copies - starts)")
+    return masks.repartition(*keys).groupBy(*keys, "day").agg(*counts)

@@ -2,18 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline.operators.candles import latest_versions
+from wickline.operators.candles import KEYED, latest_versions
 from wickline.operators.features import with_features
 from wickline.schemas import CANDLE_KEY
 from wickline.sources.tables import read_table
 
 
+def _versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    archive = read_table(spark, data_dir, "candles").where(KEYED)
+    return archive.select("seq", "timestamp", *CANDLE_KEY, "close", "volume")
+
+
 def archive_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Timestamp, close and volume of the latest version of each archived candle."""
-    archive = read_table(spark, data_dir, "candles").select("seq", "timestamp", *CANDLE_KEY, "close", "volume")
-    return latest_versions(archive).drop("seq")
+    return latest_versions(_versions(spark, data_dir)).drop("seq")
 
 
 def archive_features(spark: SparkSession, data_dir: str, target: bool = False) -> DataFrame:
     """Those candles with their features and, with ``target``, the volatility that followed."""
-    return with_features(archive_series(spark, data_dir), target)
+    return with_features(_versions(spark, data_dir), target, versions=["timestamp", "seq"]).drop("seq")
