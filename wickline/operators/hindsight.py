@@ -1,26 +1,25 @@
 """Point-in-time features: what a live scorer computed in each batch, worked out for all batches at once.
 
-The history after any batch is just the newest candles among all versions so far, so it can be derived without
-playing the batches in turn. A symbol's batches are cut into blocks, each block is given the history it starts from,
-and the blocks are then followed independently.
+As long as a symbol's candles arrive in order, later ones change nothing that earlier ones looked back at, so one run of
+the ordinary feature windows serves them all. Only a batch with a late or revised candle starts a new *epoch*. The
+history that an epoch starts from is the newest candles among all earlier versions, which is a prefix aggregate.
 """
 
 from pyspark.sql import DataFrame
 
-from wickline.functions.columns import aliased, named, window
-from wickline.functions.numbers import finite
-from wickline.kernels.history import follow_history
-from wickline.operators.candles import HISTORY_DEPTH, history_tail
+from wickline.functions.columns import named, window
+from wickline.operators.candles import HISTORY_DEPTH
 from wickline.operators.features import REACH, check_depth, with_features
 from wickline.operators.ordered.newest import newest
-from wickline.runtime import lookup_table, materialize, measured, spread
-from wickline.schemas import CANDLE_KEY, DAY, FEATURES, doubles
+from wickline.operators.ordered.running import greatest, total, with_running
+from wickline.runtime import lookup_table, materialize, measured
+from wickline.schemas import CANDLE_KEY, DAY
 
-BLOCK_ROWS = 20_000
+GROUP_EPOCHS = 16
 
-_FAN_OUT = 8
-_CANDLE = (*CANDLE_KEY, "timestamp", "close", "volume")
-_RESULT = f"batch_minute BIGINT, symbol STRING, interval_start BIGINT, {doubles(['close', *FEATURES])}"
+_EPOCH = ["symbol", "epoch"]
+_VERSION = (*CANDLE_KEY, "timestamp", "batch_minute", "close", "volume")
+_NEWEST_FIRST = window(_EPOCH, "interval_start DESC")
 
 
 def features_as_known(history: DataFrame, messages: DataFrame, depth: int = HISTORY_DEPTH) -> DataFrame:
@@ -30,81 +29,68 @@ def features_as_known(history: DataFrame, messages: DataFrame, depth: int = HIST
     ``history`` and is cut to ``depth`` candles per symbol after every batch.
     """
     check_depth(depth)
-    candle = [*CANDLE_KEY, "timestamp", *aliased(close=finite("close"), volume=finite("volume"))]
-    messages, found = measured(messages.selectExpr("batch_minute", "msg_offset", *candle), first="min(batch_minute)")
+    messages, found = measured(messages.select(*_VERSION, "msg_offset"), first="min(batch_minute)")
     # The initial history rides in the first batch, where it loses ties and is not scored.
-    stored = history.selectExpr(f"{found['first'] or 0}L AS batch_minute", "bigint(NULL) AS msg_offset", *candle)
-    arrivals = newest(
-        _in_blocks(messages.unionByName(stored)),
-        [*CANDLE_KEY, "batch_minute"],
-        ["timestamp", "msg_offset"],
-        arrived="count(msg_offset) > 0",
+    stored = history.selectExpr("*", f"{found['first'] or 0}L AS batch_minute").select(*_VERSION)
+    versions = messages.unionByName(stored, allowMissingColumns=True)
+    winners = newest(versions, [*CANDLE_KEY, "batch_minute"], ["timestamp", "msg_offset"], sent="count(msg_offset) > 0")
+    arrivals = materialize(_in_epochs(winners))
+
+    extents, found = lookup_table(arrivals.groupBy("symbol").agg(*named(last="max(epoch)")), most="max(last)")
+    openings = _openings(arrivals.select(*_VERSION, "epoch").join(extents, "symbol"), found["most"] or 0, depth)
+    known = newest(
+        arrivals.select(*_VERSION, "epoch", "sent").unionByName(_within_reach(openings, arrivals)),
+        [*_EPOCH, "interval_start"],
+        ["timestamp", "batch_minute"],
+        carried_by="max(batch_minute) FILTER (WHERE sent)",
     )
-    arrivals, found = measured(arrivals.drop("msg_offset"), blocks="max(last_block)", any_busy="bool_or(busy)")
-    work = arrivals.unionByName(_openings(arrivals, found["blocks"], depth)) if found["blocks"] else arrivals
+    series = materialize(known.selectExpr("carried_by AS batch_minute", "epoch", *CANDLE_KEY, "close", "volume"))
+    return with_features(series, keys=_EPOCH).where("batch_minute IS NOT NULL")
 
-    features = (
-        spread(work.where("NOT busy"), "symbol", "block")
-        .groupBy("symbol", "block")
-        .applyInArrow(lambda block: follow_history(block, depth, REACH), _RESULT)
-    )
-    if found["any_busy"]:
-        merged = newest(
-            work.where("busy"),
-            [*CANDLE_KEY, "block"],
-            ["timestamp", "batch_minute"],
-            carried_by="max(batch_minute) FILTER (WHERE arrived)",
-        )
-        single_batches = materialize(merged.selectExpr("carried_by AS batch_minute", "block", *_CANDLE))
-        carried = with_features(single_batches, keys=["symbol", "block"]).where("batch_minute IS NOT NULL")
-        features = features.unionByName(carried.select(features.columns))
-    return features
-
-
-def _in_blocks(rows: DataFrame) -> DataFrame:
-    """Number each symbol's blocks from 0 to ``last_block``.
-
-    Quiet days share a block of about ``BLOCK_ROWS`` rows. On a ``busy`` day, which has more than that, every batch
-    is a block of its own, which can be of any size because it needs no following.
-    """
-    dated = rows.selectExpr("*", f"batch_minute DIV {DAY} AS day")
-    days = f"OVER ({window(['symbol'], 'day')})"
-    layout, _ = lookup_table(
-        dated.groupBy("symbol", "day")
-        .agg(*named(day_rows="count(*)", minutes=f"IF(count(*) > {BLOCK_ROWS}, collect_set(batch_minute), NULL)"))
-        .selectExpr("*", "minutes IS NOT NULL AS busy", f"(sum(day_rows) {days} - day_rows) DIV {BLOCK_ROWS} AS lot")
-        .selectExpr("*", f"IF(busy, size(minutes), int(NOT lot <=> lag(lot) {days})) AS opened")
-        .selectExpr(
-            "symbol",
-            "day",
-            "busy",
-            "sort_array(minutes, false) AS minutes",
-            f"sum(opened) {days} AS next_block",
-            "sum(opened) OVER (PARTITION BY symbol) - 1 AS last_block",
-        ),
-        rows="coalesce(sum(IF(busy, size(minutes), 1)), 0)",
-    )
-    block = "next_block - IF(busy, array_position(minutes, batch_minute), 1)"
-    return dated.join(layout, ["symbol", "day"]).selectExpr("* EXCEPT (day, minutes, next_block)", f"{block} AS block")
 
+def _in_epochs(arrivals: DataFrame) -> DataFrame:
+    """Number each symbol's epochs from 0. A batch's first candle ``opens`` one if it is not past all earlier ones."""
+    in_turn = {"keys": ["symbol"], "order": "batch_minute", "widths": [7 * DAY], "ties": "interval_start"}
+    earlier = {"furthest": greatest("interval_start"), "previous_batch": greatest("batch_minute")}
+    opens = "coalesce(interval_start <= furthest AND previous_batch < batch_minute, false) AS opens"
+    marked = with_running(arrivals, **in_turn, inclusive=False, **earlier).selectExpr(*_VERSION, "sent", opens)
+    return with_running(materialize(marked), **in_turn, epoch=total("bigint(opens)"))
 
-def _openings(arrivals: DataFrame, last_block: int, depth: int) -> DataFrame:
-    """The history that each block starts from, as rows without a ``batch_minute``.
 
-    Each block first takes over the tail of the block before it. Every pass then widens the span of blocks that a
-    tail covers ``_FAN_OUT`` times, so the number of passes is logarithmic and no task sees a whole symbol.
-    """
+def _tails(versions: DataFrame, depth: int) -> DataFrame:
+    """The latest versions of each epoch's newest ``depth`` candles."""
+    ranked = versions.selectExpr("*", f"dense_rank() OVER ({_NEWEST_FIRST}) AS age").where(f"age <= {depth}")
+    return newest(ranked.drop("age"), [*_EPOCH, "interval_start"], ["timestamp", "batch_minute"])
 
-    def tails(candles: DataFrame) -> DataFrame:
-        latest = newest(candles.where("block <= last_block"), [*CANDLE_KEY, "block"], ["timestamp", "batch_minute"])
-        return materialize(history_tail(latest, depth, ["symbol", "block"]))
-
-    carried = [*_CANDLE, "batch_minute", "last_block"]
-    known, span = tails(arrivals.selectExpr(*carried, "block + 1 AS block")), 1
-    while span < last_block:
-        later = f"explode(sequence(block, block + {span * (_FAN_OUT - 1)}, {span}))"
-        known, span = tails(known.selectExpr(*carried, f"{later} AS block")), span * _FAN_OUT
-    blocks = arrivals.select("symbol", "block", "busy").distinct()
-    return known.join(blocks.hint("shuffle_hash"), ["symbol", "block"]).selectExpr(
-        "* EXCEPT (batch_minute)", "bigint(NULL) AS batch_minute", "false AS arrived"
-    )
+
+def _openings(versions: DataFrame, most_epochs: int, depth: int) -> DataFrame:
+    """The history that each epoch, up to its symbol's ``last``, starts from.
+
+    Epochs are taken in groups. An epoch's history is that of its group's start, merged with the tails of the earlier
+    epochs in the group. Finding the history of each group is the same problem, ``GROUP_EPOCHS`` times smaller.
+    """
+    levels = [_tails(versions, depth)]
+    while GROUP_EPOCHS ** len(levels) <= most_epochs:
+        levels.append(_tails(levels[-1].selectExpr(*_VERSION, "last", f"epoch DIV {GROUP_EPOCHS} AS epoch"), depth))
+    openings = None
+    for level, tails in reversed(list(enumerate(levels))):
+        earlier = _handed_on(tails, "epoch + 1", f"epoch DIV {GROUP_EPOCHS}", level)
+        if openings is not None:
+            earlier = earlier.unionByName(_handed_on(openings, f"epoch * {GROUP_EPOCHS}", "epoch", level))
+        openings = _tails(earlier, depth)
+    return openings
+
+
+def _handed_on(versions: DataFrame, first: str, group: str, level: int) -> DataFrame:
+    """A copy of each version for every epoch of a ``level`` from ``first`` to the end of ``group``."""
+    final = f"least(({group} + 1) * {GROUP_EPOCHS} - 1, last DIV {GROUP_EPOCHS**level})"
+    epochs = f"explode(IF({first} <= {final}, sequence({first}, {final}), NULL)) AS epoch"
+    return versions.selectExpr(*_VERSION, "last", epochs)
+
+
+def _within_reach(openings: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The part of each epoch's history that the features of its candles can look back at."""
+    firsts = arrivals.where("opens").selectExpr(*_EPOCH, "interval_start AS first_sent")
+    behind = f"count_if(interval_start < first_sent) OVER ({_NEWEST_FIRST} ROWS UNBOUNDED PRECEDING)"
+    counted = openings.join(firsts.hint("shuffle_hash"), _EPOCH).selectExpr("*", f"{behind} AS behind")
+    return counted.where(f"behind <= {REACH}").selectExpr(*_VERSION, "epoch", "false AS sent")
