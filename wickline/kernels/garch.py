@@ -1,6 +1,7 @@
 """The GARCH(1,1) likelihood of one chunk of returns, on a lattice of parameters."""
 
 from collections.abc import Iterable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ SWEEPS = 8
 _ALPHAS = (0.0, 0.01, 0.02, 0.05, 0.1, 0.15, 0.2, 0.35, 0.6, 0.9)
 _BETAS = (0.0, 0.25, 0.5, 0.7, 0.8, 0.85, 0.9, 0.94, 0.97, 0.985, 0.995)
 
+_BEQUEST = ("own", "decay")
 _LABELS = ("symbol", "chunk", "return_count", "long_run_variance")
 
 
@@ -24,34 +26,45 @@ def lattice(sweep: int, alpha: float, beta: float) -> tuple[np.ndarray, np.ndarr
 
 
 def likelihoods(
-    squares: np.ndarray, borrowed: int, long_run: float, alphas: np.ndarray, betas: np.ndarray
+    squares: np.ndarray, inherited: Iterable[float], long_run: float, alphas: np.ndarray, betas: np.ndarray
 ) -> np.ndarray:
     """A line (alpha, beta, log-likelihood, next variance) per allowed pair.
 
-    The first ``borrowed`` squared returns only warm up the recursion. The variance is the long-run one plus alpha
-    times a decayed sum of past surprises, so that sum is shared by all alphas of a beta.
+    The variance is the long-run one plus alpha times a decayed sum of past surprises, so that sum is shared by all
+    alphas of a beta. For each beta it starts at what the chunk ``inherited`` from the earlier ones.
     """
     lines = []
-    for beta in betas:
-        surprises, stride = np.concatenate([[0.0], squares - long_run]), 1
-        while stride < len(surprises) and beta**stride > 1e-30:
+    for beta, start in zip(betas, inherited):
+        surprises, stride = np.concatenate([[start], squares - long_run]), 1
+        while stride < len(surprises):
             surprises[stride:] += beta**stride * surprises[:-stride]
             stride *= 2
         allowed = np.unique(np.minimum(alphas, MAX_PERSISTENCE - beta))
-        variances = long_run + allowed[:, None] * surprises[borrowed:]
-        fit = -0.5 * (np.log(variances[:, :-1]) + squares[borrowed:] / variances[:, :-1]).sum(axis=1)
+        variances = long_run + allowed[:, None] * surprises
+        fit = -0.5 * (np.log(variances[:, :-1]) + squares / variances[:, :-1]).sum(axis=1)
         lines.append(np.column_stack([allowed, np.full_like(allowed, beta), fit, variances[:, -1]]))
     return np.concatenate(lines)
 
 
+def bequests(chunks: Iterator[pa.RecordBatch], sweep: int) -> Iterator[pa.RecordBatch]:
+    """For each beta of a sweep, a chunk's ``own`` decayed sum of surprises and the ``decay`` of what it inherited."""
+    for batch in chunks:
+        for chunk, squares in zip(batch.drop_columns("squares").to_pylist(), batch["squares"]):
+            surprises = squares.values.to_numpy()[::-1] - chunk["long_run_variance"]
+            ages, (_, betas) = np.arange(len(surprises)), lattice(sweep, chunk["alpha"], chunk["beta"])
+            own, decay = [beta**ages @ surprises for beta in betas], betas ** len(ages)
+            bequest = pa.ListArray.from_arrays([0, len(betas)], pa.StructArray.from_arrays([own, decay], _BEQUEST))
+            yield pa.record_batch({"symbol": [chunk["symbol"]], "chunk": [chunk["chunk"]], "bequest": bequest})
+
+
 def search(chunks: Iterator[pa.RecordBatch], sweeps: Iterable[int]) -> Iterator[pa.RecordBatch]:
     """Run ``sweeps`` on each chunk, starting from its ``alpha`` and ``beta``, and yield the last sweep's lines."""
     for batch in chunks:
         for chunk, squares in zip(batch.drop_columns("squares").to_pylist(), batch["squares"]):
-            best = chunk["alpha"], chunk["beta"]
+            best, inherited = (chunk["alpha"], chunk["beta"]), chunk.get("inherited") or repeat(0.0)
             for sweep in sweeps:
                 lines = likelihoods(
-                    squares.values.to_numpy(), chunk["borrowed"], chunk["long_run_variance"], *lattice(sweep, *best)
+                    squares.values.to_numpy(), inherited, chunk["long_run_variance"], *lattice(sweep, *best)
                 )
                 best = lines[lines[:, 2].argmax(), :2]
             labels = {name: pa.repeat(chunk[name], len(lines)) for name in _LABELS}

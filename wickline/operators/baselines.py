@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from wickline.functions import rolling
 from wickline.functions.columns import aliased, named, window
 from wickline.functions.numbers import double, finite
-from wickline.kernels.garch import SWEEPS, search
+from wickline.kernels.garch import SWEEPS, bequests, search
 from wickline.operators.ordered.chunks import CHUNK_ROWS, chunk_window, in_chunks
 from wickline.operators.ordered.newest import newest
 from wickline.runtime import lookup_table, materialize, measured
@@ -19,9 +19,8 @@ MIN_OBSERVATIONS = 100
 EWMA_DECAY = 0.94
 
 GARCH_CHUNK_ROWS = 100_000
-# At the greatest allowed persistence, a return this far back weighs less than a double can resolve.
-GARCH_MEMORY = 45_000
 
+_GARCH_BEQUEST = "symbol STRING, chunk BIGINT, bequest ARRAY<STRUCT<own DOUBLE, decay DOUBLE>>"
 _GARCH_TRIAL = "symbol STRING, chunk BIGINT, return_count BIGINT, " + doubles(
     ["long_run_variance", "alpha", "beta", "log_likelihood", "next_variance"]
 )
@@ -82,39 +81,53 @@ def fit_garch(candles: DataFrame) -> DataFrame:
     """Per symbol, the variance-targeted GARCH(1,1) parameters of greatest likelihood.
 
     A symbol that fits in one chunk is searched within its task. For longer ones, each sweep of the search adds up
-    the likelihoods of all chunks.
+    the likelihoods of all chunks, each of which starts from the exact state that the ones before it leave.
     """
     returns = materialize(_returns(candles).where(f"{finite('square')} IS NOT NULL").drop("chunk"))
     contents = named(
         squares="sort_array(collect_list(struct(position, square))).square",
-        borrowed="count_if(NOT owned)",
-        own_count="count_if(owned)",
-        own_sum="sum(square) FILTER (WHERE owned)",
+        own_count="count(*)",
+        own_sum="sum(square)",
     )
-    packed = in_chunks(returns, behind=GARCH_MEMORY, size=GARCH_CHUNK_ROWS).groupBy("symbol", "chunk").agg(*contents)
-    chunks, found = measured(packed.where("own_count > 0"), any_split="max(chunk) > 0")
+    packed = in_chunks(returns, behind=0, size=GARCH_CHUNK_ROWS).groupBy("symbol", "chunk").agg(*contents)
+    chunks, found = measured(packed, any_split="max(chunk) > 0")
     unfitted = (
         chunks.groupBy("symbol")
         .agg(*named(return_count="sum(own_count)", long_run_variance="sum(own_sum) / sum(own_count)"))
         .where(f"return_count >= {MIN_OBSERVATIONS} AND long_run_variance > 0")
         .selectExpr("*", "0D AS alpha", "0D AS beta")
     )
-    whole = _improve_garch(chunks, unfitted.where(f"return_count <= {GARCH_CHUNK_ROWS}"), range(SWEEPS))
+    short = unfitted.where(f"return_count <= {GARCH_CHUNK_ROWS}")
+    whole = _improve_garch(_with_starts(chunks, short), range(SWEEPS))
     if not found["any_split"]:
         return whole
     split = unfitted.where(f"return_count > {GARCH_CHUNK_ROWS}")
     for sweep in range(SWEEPS):
-        split = _improve_garch(chunks, split, [sweep])
+        split = _improve_garch(_with_inherited(_with_starts(chunks, split), sweep), [sweep])
     return whole.unionByName(split)
 
 
-def _improve_garch(chunks: DataFrame, fits: DataFrame, sweeps: Iterable[int]) -> DataFrame:
-    """Search on from each symbol's parameters in all of its chunks, and keep the pair that is best over all of them."""
+def _with_starts(chunks: DataFrame, fits: DataFrame) -> DataFrame:
+    """The chunks of the symbols in ``fits``, each with its symbol's parameters so far."""
     each_chunk = f"explode(sequence(0, (return_count - 1) DIV {GARCH_CHUNK_ROWS})) AS chunk"
     starts, _ = lookup_table(fits.selectExpr("*", each_chunk))
+    return chunks.join(starts, ["symbol", "chunk"])
+
+
+def _with_inherited(chunks: DataFrame, sweep: int) -> DataFrame:
+    """Add the state that each chunk starts from under each beta of a sweep, from one summary row per chunk."""
+    earlier = f"OVER ({window(['symbol'], 'chunk')} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    passed_on = "(states, next) -> zip_with(states, next, (state, step) -> state * step.decay + step.own)"
+    inherited = f"aggregate(collect_list(bequest) {earlier}, array_repeat(0D, size(bequest)), {passed_on}) AS inherited"
+    summaries = chunks.mapInArrow(partial(bequests, sweep=sweep), _GARCH_BEQUEST)
+    states, _ = lookup_table(summaries.selectExpr("symbol", "chunk", inherited))
+    return chunks.join(states, ["symbol", "chunk"])
+
+
+def _improve_garch(chunks: DataFrame, sweeps: Iterable[int]) -> DataFrame:
+    """Search on from each symbol's parameters in all of its chunks, and keep the pair that is best over all of them."""
     tried = (
-        chunks.join(starts, ["symbol", "chunk"])
-        .mapInArrow(partial(search, sweeps=sweeps), _GARCH_TRIAL)
+        chunks.mapInArrow(partial(search, sweeps=sweeps), _GARCH_TRIAL)
         .groupBy("symbol", "return_count", "long_run_variance", "alpha", "beta")
         .agg(*named(log_likelihood="sum(log_likelihood)", next_volatility="sqrt(max_by(next_variance, chunk))"))
     )

@@ -50,20 +50,24 @@ _SHARD = "model BIGINT, bins BINARY, residuals BINARY"
 def fit_boosted_trees(examples: DataFrame, settings: Boosting) -> tuple[DataFrame, DataFrame]:
     """Fit the ``target`` to the eight features for each ``symbol``. Returns ``model_routes`` and ``model_nodes`` rows.
 
-    ``examples`` is read several times, so it should be stored.
+    Models are numbered in the order of their symbols. ``examples`` is read several times, so it should be stored.
     """
     rows = examples.selectExpr(
         "symbol", *(f"float({name}) AS {name}" for name in FEATURES), f"bigint(rint(target / {double(UNIT)})) AS units"
     )
     sizes = rows.groupBy("symbol").agg(*named(examples="count(*)", total="sum(units)"))
-    large, found = lookup_table(sizes.where(f"examples > {TASK_ROWS}"))
-    small = rows.join(large, "symbol", "left_anti") if found["rows"] else rows
+    sizes, found = lookup_table(
+        sizes.selectExpr("*", "bigint(row_number() OVER (ORDER BY symbol)) - 1 AS model_id"),
+        large=f"count_if(examples > {TASK_ROWS})",
+    )
+    large = sizes.where(f"examples > {TASK_ROWS}")
+    small = rows.join(large, "symbol", "left_anti") if found["large"] else rows
     models = spread(small, "symbol").groupBy("symbol").applyInArrow(lambda own: fit_in_memory(own, settings), _MODEL)
-    waiting = large.toLocalIterator() if found["rows"] else iter(())
+    waiting = large.toLocalIterator() if found["large"] else iter(())
     while wave := list(islice(waiting, MODELS_AT_ONCE)):
         models = models.unionByName(_fit_across_tasks(rows, wave, settings))
 
-    numbered = materialize(models.selectExpr("*", "monotonically_increasing_id() AS model_id"))
+    numbered = materialize(models.join(sizes.select("symbol", "model_id"), "symbol"))
     tree_start = f"(model_id * {settings.trees} + tree_id) * {2 << settings.max_depth}"
     nodes = numbered.selectExpr("model_id", "inline(nodes)").selectExpr(
         f"{tree_start} + place AS node_id",

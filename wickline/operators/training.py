@@ -5,8 +5,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from wickline.functions.columns import named
-from wickline.kernels.boosting import UNIT, Boosting
+from wickline.functions.columns import aliased, named
+from wickline.functions.numbers import double, finite
+from wickline.kernels.boosting import Boosting
 from wickline.operators.boosting import fit_boosted_trees
 from wickline.operators.evaluation import rmse
 from wickline.operators.features import HORIZON, SCORABLE
@@ -19,7 +20,6 @@ MIN_EXAMPLES = 100
 MIN_TRAINING_EXAMPLES = 20
 HELD_OUT_PARTS = 5
 FOLDS = 4
-POOLED_MEMBERS = 8
 
 
 def examples_of(features: DataFrame) -> DataFrame:
@@ -56,27 +56,12 @@ def hold_out(numbered: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def fit_pooled_model(examples: DataFrame, symbols: DataFrame, settings: Boosting) -> tuple[DataFrame, DataFrame]:
-    """Routes and nodes of one model, fitted to the examples of all symbols, that serves each of ``symbols``.
-
-    The examples are dealt by hash to ``POOLED_MEMBERS`` boosted models that are fitted in parallel and averaged.
-    """
-    member = f"string(pmod(xxhash64(symbol, interval_start), {POOLED_MEMBERS})) AS symbol"
-    members, member_nodes = fit_boosted_trees(examples.selectExpr(member, *FEATURES, "target"), settings)
-    count, base_units = members.selectExpr("count(*)", f"sum(bigint(base_score / {UNIT!r}D))").first()
-    base_score = base_units * UNIT / count if count else 0.0
-    routes = symbols.selectExpr("symbol", "0L AS model_id", f"{base_score!r}D AS base_score", "'<' AS split_op")
-    nodes = member_nodes.join(members.selectExpr("model_id", "bigint(symbol) AS member"), "model_id")
-    # Trees are added in the order of their ids, so ids follow the member, not the task that happened to fit it.
-    return routes, nodes.selectExpr(
-        "node_id",
-        "0L AS model_id",
-        f"member * {settings.trees} + tree_id AS tree_id",
-        "feature",
-        "threshold",
-        "left_id",
-        "right_id",
-        f"leaf_value / {max(count, 1)} AS leaf_value",
-    )
+    """Routes and nodes of one model, fitted to all examples of all symbols, that serves each of ``symbols``."""
+    pooled, nodes = fit_boosted_trees(examples.selectExpr("'all' AS symbol", *FEATURES, "target"), settings)
+    route = pooled.first()
+    model_id, base_score = (route.model_id, route.base_score) if route else (0, 0.0)
+    shared = aliased(model_id=f"{model_id}L", base_score=double(base_score), split_op="'<'")
+    return symbols.selectExpr("symbol", *shared), nodes
 
 
 def replace_models(models: Models, routes: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -88,6 +73,7 @@ def replace_models(models: Models, routes: DataFrame, nodes: DataFrame) -> tuple
     kept_nodes = models.nodes.join(kept_routes, "model_id", "left_semi").select(nodes.columns)
     ids = kept_routes.select("model_id").unionByName(kept_nodes.select("model_id", "node_id"), allowMissingColumns=True)
     first_model, first_node = ids.selectExpr("coalesce(max(model_id) + 1, 0)", "coalesce(max(node_id) + 1, 0)").first()
+    first_model -= routes.selectExpr("least(min(model_id), 0)").first()[0]
     shifts = {"model_id": first_model, "node_id": first_node, "left_id": first_node, "right_id": first_node}
 
     def shifted(table: DataFrame) -> DataFrame:
@@ -96,6 +82,34 @@ def replace_models(models: Models, routes: DataFrame, nodes: DataFrame) -> tuple
     return kept_routes.unionByName(shifted(routes)), kept_nodes.unionByName(shifted(nodes))
 
 
+def compare_models(examples: DataFrame, current: Models, candidates: Models) -> DataFrame:
+    """Per symbol with a candidate, both models' errors on its examples and whether the candidate is ``promoted``.
+
+    An error is null if any forecast is missing or infinite. A candidate needs ``MIN_EXAMPLES`` and the smaller error.
+    """
+    kept = [*CANDLE_KEY, *FEATURES, "target"]
+    contested = examples.join(candidates.routes, "symbol", "left_semi")
+    once = current.score(contested, kept).selectExpr(*kept, f"{FORECAST} AS incumbent", "risk_signal AS incumbent_risk")
+    errors = {
+        name: f"IF(count({finite(forecast)}) = count(*), {rmse(forecast)}, NULL)"
+        for name, forecast in (("current_rmse", "incumbent"), ("candidate_rmse", FORECAST))
+    }
+    trials = (
+        candidates.score(once, ["target", "incumbent", "incumbent_risk"])
+        .groupBy("symbol")
+        .agg(*named(examples="count(*)", **errors, risk_changes="count_if(NOT risk_signal <=> incumbent_risk)"))
+    )
+    better = "candidate_rmse IS NOT NULL AND (current_rmse IS NULL OR current_rmse > candidate_rmse)"
+    return candidates.routes.join(trials, "symbol", "left").selectExpr(
+        "symbol",
+        "model_id",
+        "coalesce(examples, 0) AS examples",
+        *errors,
+        "coalesce(risk_changes, 0) AS risk_changes",
+        f"{better} AND examples >= {MIN_EXAMPLES} AS promoted",
+    )
+
+
 def walk_forward(numbered: DataFrame, depths: Sequence[int], settings: Boosting) -> DataFrame:
     """Forecast each fold after the first with models trained on the examples before it, one column per depth.
 
