@@ -27,15 +27,22 @@ def trades_to_risk(
     Minutes without a forecast stay. Writes ``invalid_trades``, ``trade_candles`` and ``risk_forecasts``.
     """
     output_dir = output_dir or scratch_folder(spark)
-    landed = read_table(spark, data_dir, "trades")
-    candles, models, _ = together(
+    (candles, invalid), models = together(
         spark,
-        lambda: publish(trades.build_candles(trades.valid_trades(landed)), output_dir, "trade_candles"),
+        lambda: trades.candles_and_invalid_trades(read_table(spark, data_dir, "trades")),
         lambda: read_models(spark, data_dir),
-        lambda: publish(trades.invalid_trades(landed), output_dir, "invalid_trades"),
     )
-    assessed = assess_risk(with_features(candles), models, ["close", "volume"], RiskLevels(medium, high))
-    return publish(assessed, output_dir, "risk_forecasts")
+
+    def assessed() -> DataFrame:
+        return assess_risk(with_features(candles), models, ["close", "volume"], RiskLevels(medium, high))
+
+    written, *_ = together(
+        spark,
+        lambda: publish(assessed(), output_dir, "risk_forecasts"),
+        lambda: publish(candles, output_dir, "trade_candles"),
+        lambda: publish(invalid, output_dir, "invalid_trades"),
+    )
+    return written
 
 
 def watched_trades(spark: SparkSession, data_dir: str) -> DataFrame:
