@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.operators import features
+from wickline.operators.correlations import MIN_SHARED_MINUTES, correlate_returns
 from wickline.schemas import CANDLE_KEY, FEATURES
-from wickline.sources.archive import archive_features
+from wickline.sources.archive import archive_features, archive_series
 from wickline.sources.sinks import publish
 
 
@@ -27,3 +28,8 @@ def feature_daily_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the spread of each feature per symbol, to judge tree and risk thresholds against real inputs."""
     return features.estimate_spread(archive_features(spark, data_dir))
+
+
+def return_correlations(spark: SparkSession, data_dir: str, min_minutes: int = MIN_SHARED_MINUTES) -> DataFrame:
+    """Correlate the one-minute returns of every two symbols, to tell shared market risk from a symbol's own."""
+    return correlate_returns(archive_series(spark, data_dir), min_minutes)

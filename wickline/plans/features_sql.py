@@ -28,3 +28,14 @@ FROM stacked GROUP BY ALL"""
 SORTED_FEATURE_VALUES = f"""WITH {_STACKED}
 SELECT symbol, feature, list(value ORDER BY value) AS feature_values
 FROM stacked WHERE value IS NOT NULL GROUP BY ALL"""
+
+RETURN_CORRELATIONS = f"""WITH {FEATURED}, returns AS (
+    SELECT symbol, interval_start, log_return FROM featured
+    QUALIFY isfinite(log_return)
+        AND lag(interval_start) OVER (PARTITION BY symbol ORDER BY interval_start) + 60 = interval_start
+)
+SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS shared_minutes,
+       stddev_samp(a.log_return) AS volatility_a, stddev_samp(b.log_return) AS volatility_b,
+       CASE WHEN volatility_a > 0 AND volatility_b > 0 THEN corr(a.log_return, b.log_return) END AS correlation
+FROM returns a JOIN returns b ON a.interval_start = b.interval_start AND a.symbol < b.symbol
+GROUP BY a.symbol, b.symbol HAVING count(*) >= 60"""
