@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -46,6 +46,11 @@ def overridden(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """In this ``with`` block, an action's shuffle files go when it ends, not at some later garbage collection."""
+    return overridden(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may fall back to a temporary one."""
     context = spark.sparkContext
