@@ -12,9 +12,11 @@ _TINY_LIMITS = {
     "wickline.operators.ordered.quantiles.BRACKET_ROWS": 40,
     "wickline.operators.ordered.running_quantile.TILE_ROWS": 30,
     "wickline.operators.collector.BLOCK_FRAMES": 2_000,
-    "wickline.operators.hindsight.BLOCK_ROWS": 40,
+    "wickline.operators.hindsight.GROUP_EPOCHS": 5,
     "wickline.operators.scoring.BROADCAST_ROWS": 2,
-    "wickline.operators.reports.MATRIX_COLUMNS": 5,
+    "wickline.operators.correlations.BAND_SYMBOLS": 8,
+    "wickline.sources.topics.ONE_TASK_MESSAGES": 10,
+    "wickline.sources.upserts.MERGED_RUNS": 2,
     "wickline.streaming.job.SMALL_BATCH_ROWS": 10,
     "wickline.runtime.LOOKUP_ROWS": 1,
 }
@@ -36,19 +38,25 @@ def spark(tmp_path_factory):
     return session
 
 
+def _data_folder(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytest.ExitCode.USAGE_ERROR)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -52,9 +52,9 @@ def test_heartbeats_close_minutes_and_late_trades_make_new_versions(spark, tmp_p
     messages = published(tmp_path)
     assert [(row["key"], json.loads(row["value"])["open"]) for row in messages] == [
         (b"AAA", 100),
+        (b"BBB", 10),
         (b"AAA", 90),
         (b"AAA", 101),
-        (b"BBB", 10),
     ]
     assert json.loads(messages[0]["value"]) == {
         "timestamp": at(5).isoformat(timespec="microseconds"),
@@ -76,6 +76,7 @@ def test_frames_are_judged_by_shape_and_by_their_first_fault(spark, tmp_path):
     malformed = [None, "", "null", "7", "[]", "[{}]", "{} x", "{}{}", "{},{}", "{}]", "{'channel': 'x'}", '{"a":1,}']
     misshapen = ({}, "", 3, [None], [1], [[]], [{"trades": {}}], [{"trades": [None]}])
     malformed += [frame("market_trades", events) for events in misshapen]
+    malformed += [frame("market_trades", [{"trades": [good]}]) + end for end in ('],"x":[1', '],"closed":true} junk')]
     verdicts = dict.fromkeys(malformed, ("malformed", 0)) | {
         frame("market_trades", [{"trades": [good, {}, good]}, {"trades": [good]}]): ("bad_trade", 3),
         frame("market_trades", [{"trades": [good | {"price": math.nan}]}]): ("bad_trade", 1),
@@ -113,7 +114,8 @@ def test_streamed_collector_publishes_once_and_keeps_only_open_candles(spark, er
     wanted = query(erratic_tables, feed_sql.COLLECTED_CANDLES)
     assert_same_rows(replays.collect_candles_stream(spark, erratic_tables, str(tmp_path), batches=5), wanted)
 
-    assert sorted(row["msg_offset"] for row in published(tmp_path)) == sorted(wanted["flush_seq"].to_pylist())
+    assert [row["msg_offset"] for row in published(tmp_path)] == list(range(len(wanted)))
+    assert [row["flush_seq"] for row in published(tmp_path)] == sorted(wanted["flush_seq"].to_pylist())
     still_open = query(erratic_tables, feed_sql.UNFLUSHED_CANDLES)
     assert_same_rows(read_table(spark, f"{tmp_path}/state", "open_candles").select(still_open.column_names), still_open)
 

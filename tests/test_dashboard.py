@@ -1,6 +1,8 @@
 """The tables that the dashboard writes, and how it copes with missing input."""
 
+import shutil
 from collections import Counter
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -24,6 +26,21 @@ def cell(time, symbol, forecast):
     return {"prediction_timestamp": time, "symbol": symbol, FORECAST: forecast}
 
 
+def matrix_symbols(spark, folder):
+    return {row.column_name: row.symbol for row in read_table(spark, str(folder), "forecast_matrix_columns").collect()}
+
+
+def matrix_of(spark, folder, symbols):
+    """The only line of the matrix in which each symbol's forecast is its number."""
+    rows = [
+        {"run_id": 1, "batch_id": 1, "interval_start": 0} | cell("2021-01-04 00:01:04", symbol, float(number))
+        for number, symbol in enumerate(symbols)
+    ]
+    dashboard.volatility_pivot(spark, write_tables(folder, predictions=rows), str(folder))
+    (line,) = rows_of(read_table(spark, str(folder), "forecast_matrix"))
+    return line
+
+
 def test_refresh_writes_every_panel(spark, tables, tmp_path):
     dashboard.dashboard_refresh(spark, tables, str(tmp_path))
 
@@ -31,8 +48,9 @@ def test_refresh_writes_every_panel(spark, tables, tmp_path):
         assert_same_rows(read_table(spark, str(tmp_path), name), query(tables, sql))
     matrix = rows_of(read_table(spark, str(tmp_path), "forecast_matrix"))
     lines = {line.pop("prediction_timestamp"): line for line in matrix}
+    symbols = matrix_symbols(spark, tmp_path)
     filled = [
-        cell(time, column.partition("~")[0], forecast)
+        cell(time, symbols[column], forecast)
         for time, line in lines.items()
         for column, forecast in line.items()
         if forecast is not None
@@ -40,25 +58,32 @@ def test_refresh_writes_every_panel(spark, tables, tmp_path):
     assert_same_rows(filled, query(tables, dashboard_sql.FORECAST_CELLS))
 
 
-def test_matrix_keeps_symbols_apart_whatever_they_are_called(spark, tmp_path):
+def test_a_matrix_column_keeps_its_symbol_whatever_others_appear(spark, tmp_path):
     symbols = ["", "A", "A ", "a", "a~2", "prediction_timestamp", "x.`y`"]
-    rows = [
-        {"run_id": 1, "batch_id": 1, "interval_start": 0} | cell("2021-01-04 00:01:04", symbol, float(number))
-        for number, symbol in enumerate(symbols)
-    ]
-    dashboard.volatility_pivot(spark, write_tables(tmp_path, predictions=rows), str(tmp_path))
+    assert list(matrix_of(spark, tmp_path, ["a"])) == ["prediction_timestamp", "a"]
+    line, meanings = matrix_of(spark, tmp_path, symbols), matrix_symbols(spark, tmp_path)
+
+    assert [(meanings[name], line[name]) for name in list(line)[1:]] == list(zip(symbols, range(len(symbols))))
+    assert {symbol for name, symbol in meanings.items() if name != symbol} == {"a", "prediction_timestamp"}
+
+
+def test_thousands_of_symbols_still_get_a_column_each(spark, tmp_path):
+    line = matrix_of(spark, tmp_path, [f"S{number:04d}" for number in range(2_001)])
+    assert len(line) == 2_002 and line["S2000"] == 2_000
+
 
-    (line,) = rows_of(read_table(spark, str(tmp_path), "forecast_matrix"))
-    assert list(line)[1:] == ["", "A", "A ", "a~2", "a~2~2", "prediction_timestamp~2", "x.`y`"]
-    assert list(line.values())[1:] == list(range(len(symbols)))
+def test_one_truncated_file_makes_only_its_table_count_as_empty(spark, small_tables, tmp_path, caplog):
+    whole = Path(small_tables, "predictions.parquet").read_bytes()
+    (tmp_path / "predictions.parquet").mkdir()
+    (tmp_path / "predictions.parquet" / "a.parquet").write_bytes(whole)
+    # Cut short on purpose for the test.
+    (tmp_path / "predictions.parquet" / "b.parquet").write_bytes(whole[: len(whole) // 2])
+    shutil.copy(f"{small_tables}/batch_metrics.parquet", tmp_path)
 
+    tiles = dashboard.dashboard_refresh(spark, str(tmp_path), str(tmp_path / "out"), small_tables)
 
-@pytest.mark.usefixtures("tiny_limits")
-def test_matrix_of_too_many_symbols_comes_in_pages(spark, tables, tmp_path):
-    cells = dashboard.volatility_pivot(spark, tables, str(tmp_path))
-    pages = rows_of(read_table(spark, str(tmp_path), "forecast_matrix"))
-    entries = [cell(page["prediction_timestamp"], *entry) for page in pages for entry in page["forecasts"]]
-    assert_same_rows(cells, entries)
+    assert tiles.where("label = 'total_predictions'").first().shown == "0" and "cannot be read" in caplog.text
+    assert [read_table(spark, str(tmp_path / "out"), name).isEmpty() for name in PANELS] == [1, 1, 0, 1, 0]
 
 
 def test_missing_and_unreadable_tables_count_as_empty(spark, tmp_path, caplog):

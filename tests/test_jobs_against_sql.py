@@ -52,6 +52,7 @@ STATEMENTS = {
     features.candle_features: features_sql.CANDLE_FEATURES,
     features.feature_vectors: features_sql.FEATURE_VECTORS,
     features.feature_daily_profile: features_sql.DAILY_PROFILE,
+    features.return_correlations: features_sql.RETURN_CORRELATIONS,
     forecasts.forecast_volatility: forecasts_sql.FORECASTS,
     forecasts.rescore_revised_candles: forecasts_sql.RESCORED_CANDLES,
     forecasts.forecast_coverage: forecasts_sql.COVERAGE,
@@ -86,6 +87,7 @@ STATEMENTS = {
     replays.stream_candle_upsert: candles_sql.LATEST_MESSAGES,
     replays.stream_candle_features: features_sql.FEATURES_WITHOUT_PRICES,
     replays.stream_dashboard_state: dashboard_sql.SYMBOL_STATE,
+    replays.stream_dashboard_charts: dashboard_sql.CHART_POINTS,
     replays.stream_risk_alerts: dashboard_sql.RISK_ALERTS,
 }
 

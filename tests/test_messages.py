@@ -3,16 +3,12 @@
 import json
 import math
 from collections import Counter
-from unittest.mock import MagicMock
-
-import pyarrow.parquet as pq
-from pyspark.sql.types import StructType
+from operator import itemgetter
 
 from tests.brute_force import finite
 from tests.support import assert_same_rows, rows_of, stored_rows, write_tables
 from wickline.plans import candles
-from wickline.schemas import CANDLE_COLUMNS, MESSAGE, OHLCV, TABLES
-from wickline.sources.topics import KafkaTopic
+from wickline.schemas import CANDLE_COLUMNS, OHLCV
 
 
 def test_published_messages_decode_to_the_archive_in_position_order(spark, rough_tables, tmp_path):
@@ -33,11 +29,10 @@ def test_published_messages_decode_to_the_archive_in_position_order(spark, rough
         fields = {name: row[name] for name in CANDLE_COLUMNS if row[name] is not None}
         assert json.loads(message["message_value"]) == fields
 
-    files = sorted(tmp_path.glob("candle_messages.parquet/*/*.parquet"))
-    in_topic_order = [offset for file in files for offset in pq.ParquetFile(file).read()["msg_offset"].to_pylist()]
-    assert in_topic_order == [row["seq"] for row in archive]
-    received = candles.decode_candle_messages(spark, str(tmp_path)).withColumnRenamed("msg_offset", "seq")
-    assert_same_rows(received.drop("delivery"), archive, tolerance=0)
+    received = rows_of(candles.decode_candle_messages(spark, str(tmp_path)).orderBy("symbol", "msg_offset"))
+    assert sorted(row["msg_offset"] for row in received) == list(range(len(archive)))
+    fields = itemgetter(*CANDLE_COLUMNS)
+    assert list(map(fields, received)) == list(map(fields, archive))
 
 
 def test_a_bad_field_is_null_but_a_bad_key_or_object_is_rejected(spark, tmp_path):
@@ -45,7 +40,7 @@ def test_a_bad_field_is_null_but_a_bad_key_or_object_is_rejected(spark, tmp_path
         return b'{"symbol": "A", "interval_start": 60, %s}' % fields
 
     good = message(b'"a": 1')
-    not_numbers = (b'"1.5"', b'"NaN"', b'"-Infinity"', b'""', b"true", b"[1]")
+    not_numbers = (b'"1.5"', b'"NaN"', b'"-Infinity"', rb'"N\u0061N"', b'""', b"true", b"[1]")
     not_integers = (b'"60"', b"60.0", b"null", b"9" * 20)
     closes = {
         message(b'"close": 1, "meta": {"close": 2}'): 1.0,
@@ -53,8 +48,11 @@ def test_a_bad_field_is_null_but_a_bad_key_or_object_is_rejected(spark, tmp_path
         message(b'"close": 2.5, "source": "\\"close\\": \\"NaN\\""'): 2.5,
         **dict.fromkeys(message(b'"close": ' + text) for text in not_numbers),
         message(b'"Close": 1'): None,
+        message(rb'"c\u006Cose": "NaN"'): None,
+        message(rb'"close": 3, "source": "+INF \\"'): 3.0,
     }
-    malformed = [None, b"", b"ping", b"[1]", b"[%s]" % good, good + b"}", good[:-1]]
+    malformed = [None, b"", b"ping", b"[1]", b"[%s]" % good, good + b"}", good[:-1], message(b'"close": +INF')]
+    malformed += [good + end for end in (b'],"x":[1', b'],"closed":true} junk', b",{}", b",{}]} junk", b',{"x":[1')]
     reasons = {
         **dict.fromkeys([*malformed, message(b'"source": "\xff"'), message(b'"close": 1.')], "malformed"),
         **dict.fromkeys([b"{}", b'{"symbol": null, "interval_start": 60}'], "no_symbol"),
@@ -67,24 +65,3 @@ def test_a_bad_field_is_null_but_a_bad_key_or_object_is_rejected(spark, tmp_path
     decoded = candles.decode_candle_messages(spark, data_dir).collect()
     assert {values[row.msg_offset]: row.close for row in decoded} == closes
     assert {row["value"]: row["reason"] for row in rows_of(candles.candle_message_rejects(spark, data_dir))} == reasons
-
-
-def test_kafka_topic_passes_its_settings_to_the_connector():
-    topic, session, messages = KafkaTopic("one:9092,two:9092", "bars"), MagicMock(), MagicMock()
-    servers = {"kafka.bootstrap.servers": "one:9092,two:9092"}
-
-    topic.subscribe(session, "unused")
-    topic.publish(messages)
-
-    subscription = {"subscribe": "bars", "startingOffsets": "latest"}
-    session.readStream.load.assert_called_once_with(format="kafka", **subscription, **servers)
-    messages.select("key", "value").write.save.assert_called_once_with(format="kafka", topic="bars", **servers)
-
-
-def test_kafka_records_take_the_layout_of_the_tables(spark):
-    record = "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
-    topic, session = KafkaTopic("one:9092", "raw"), MagicMock()
-    session.readStream.load.return_value = spark.createDataFrame([], record)
-
-    assert topic.subscribe(session, "unused").schema == StructType.fromDDL(MESSAGE)
-    assert topic.frames(session).schema == StructType.fromDDL(TABLES["feed_frames"])

@@ -1,12 +1,21 @@
 """Importing models that were trained elsewhere. The model files are made up for the tests."""
 
 import json
+import math
+from contextlib import suppress
 
+import numpy as np
 import pytest
 
-from wickline.plans import training
+from tests.brute_force import TreeWalker, risk_of
+from tests.markets import at
+from tests.support import assert_same_rows, query, rows_of, stored_rows, write_tables
+from wickline.plans import training, training_sql
 from wickline.schemas import FEATURES, FORECAST
 from wickline.sources.models import read_models
+from wickline.sources.tables import read_table
+
+LISTS = ("left_children", "right_children", "split_indices", "split_conditions")
 
 
 def model_file(base_score, objective="reg:squarederror"):
@@ -39,7 +48,89 @@ def test_imported_models_score_by_their_trees(spark, tmp_path):
     assert [row[FORECAST] for row in scored.collect()] == [case[-1] for case in cases]
 
 
-def test_models_with_a_link_function_are_refused(spark, tmp_path):
-    (tmp_path / "A.json").write_text(model_file("1", objective="reg:gamma"))
-    with pytest.raises(Exception, match="Not an additive tree model"):
-        training.import_models(spark, str(tmp_path))
+def test_unsound_files_are_set_aside_and_the_last_saved_sound_one_is_routed(spark, tmp_path):
+    sound = json.dumps(json.loads(model_file("1")))
+    reasons = {
+        **dict.fromkeys([None, "[]", sound[:-1], sound.replace("[2, -1, 4", "[2.5, -1, 4")], "malformed"),
+        sound.replace("gbtree", "dart"): "other_booster",
+        model_file("1", objective="reg:gamma"): "other_objective",
+        sound.replace('"8"', '"9"'): "other_features",
+        **dict.fromkeys([model_file("NaN"), model_file("[1")], "bad_base_score"),
+        sound.replace('"trees"', '"bushes"'): "no_trees",
+        **{sound.replace("[0.25]", broken): "bad_lists" for broken in ("[]", "[1, 2]", "[null]", "[NaN]", "null")},
+        **{sound.replace("[2, -1, 4", broken): "bad_split" for broken in ("[0, -1, 4", "[2, -1, 5")},
+        sound.replace("[2, 0, 7", "[2, 0, 8"): "bad_split",
+    }
+    contents, saved = [sound] * 3 + list(reasons), [5, 5, 4] + [9] * len(reasons)
+    files = [{"file_id": n, "symbol": "A", "saved_at": at(saved[n]), "content": one} for n, one in enumerate(contents)]
+    found = training.import_models(spark, write_tables(tmp_path / "in", model_files=files), str(tmp_path))
+
+    assert sorted(found.select("file_id", "routed").distinct().collect()) == [(0, False), (1, True), (2, False)]
+    rejected = read_table(spark, str(tmp_path), "rejected_model_files").collect()
+    assert {contents[row.file_id]: row.reason for row in rejected} == reasons
+
+
+def plain_nodes(content):
+    """The nodes of a sound file. Any other file raises an error."""
+    learner = json.loads(content)["learner"]
+    settings, booster = learner["learner_model_param"], learner["gradient_booster"]
+    assert (booster["name"], learner["objective"]["name"]) == ("gbtree", "reg:squarederror")
+    base_score = float(settings["base_score"].strip("[]"))
+    assert settings["num_feature"] == "8" and math.isfinite(base_score) and booster["model"]["trees"]
+    for tree_no, tree in enumerate(booster["model"]["trees"]):
+        nodes = list(zip(*(tree[name] for name in LISTS), strict=True))
+        assert nodes
+        for node_no, (left, right, place, value) in enumerate(nodes):
+            assert {type(left), type(right), type(place)} == {int} and math.isfinite(value)
+            assert left == -1 or (0 <= place < 8 and node_no < min(left, right) <= max(left, right) < len(nodes))
+            value = float(value)
+            split = [None] * 4 + [value] if left == -1 else [FEATURES[place], value, left, right, None]
+            names = ("base_score", "tree_no", "node_no", "feature", "threshold", "left_no", "right_no", "leaf_value")
+            yield dict(zip(names, [base_score, tree_no, node_no, *split]))
+
+
+def test_every_sound_stored_file_is_imported_with_ids_that_a_rerun_repeats(spark, tables, tmp_path):
+    wanted, routed = [], set()
+    for file in sorted(stored_rows(tables, "model_files"), key=lambda row: (row["saved_at"], row["file_id"]))[::-1]:
+        with suppress(AssertionError, KeyError, TypeError, ValueError):
+            nodes, symbol = list(plain_nodes(file["content"])), file["symbol"]
+            assert symbol is not None
+            labels = {"file_id": file["file_id"], "symbol": symbol, "routed": symbol not in routed}
+            wanted += [labels | node for node in nodes]
+            routed.add(symbol)
+    assert_same_rows(training.import_models(spark, tables, str(tmp_path)), wanted, tolerance=0)
+
+    training.import_models(spark, tables, str(tmp_path))
+    first, second = (read_models(spark, str(tmp_path), version).nodes for version in (0, 1))
+    assert first.exceptAll(second).isEmpty() and first.select("node_id").distinct().count() == len(wanted)
+
+
+def error(forecasts, examples):
+    if examples and None not in forecasts:
+        return math.sqrt(np.mean([(forecast - row["target"]) ** 2 for forecast, row in zip(forecasts, examples)]))
+    return None
+
+
+def test_only_better_candidates_are_promoted(spark, tables, tmp_path):
+    found = training.promote_models(spark, tables, str(tmp_path / "promoted"))
+    training.import_models(spark, tables, str(tmp_path / "imported"))
+    sets = (read_models(spark, str(folder)) for folder in (tables, tmp_path / "imported", tmp_path / "promoted"))
+    current, candidates, written = (TreeWalker(rows_of(one.routes), rows_of(one.nodes)) for one in sets)
+
+    scorable, wanted = rows_of(query(tables, training_sql.SCORABLE_CANDLES)), []
+    for symbol, route in candidates.routes.items():
+        examples = [row for row in scorable if row["symbol"] == symbol and row["target"] is not None]
+        old, new = ([walker.forecast(symbol, row) for row in examples] for walker in (current, candidates))
+        before, after = error(old, examples), error(new, examples)
+        wanted.append(
+            {"symbol": symbol, "file_id": route["model_id"], "examples": len(examples)}
+            | {"current_rmse": before, "candidate_rmse": after}
+            | {"risk_changes": sum(risk_of(a) != risk_of(b) for a, b in zip(old, new))}
+            | {"promoted": len(examples) >= 100 and (before is None or before > after)}
+        )
+    assert_same_rows(found, wanted)
+    promoted = {row["symbol"] for row in wanted if row["promoted"]}
+    assert promoted
+    for row in scorable[::7]:
+        source = candidates if row["symbol"] in promoted else current
+        assert written.forecast(row["symbol"], row) == source.forecast(row["symbol"], row)

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from wickline.operators.candles import archive_tail
 from wickline.plans import candles, dashboard, features, feed, forecasts, trades
@@ -19,6 +20,25 @@ def plan_of(capsys):
     return explained
 
 
+@pytest.fixture
+def stored_plans(spark, monkeypatch):
+    """The plans of all that is checkpointed or written during the test."""
+    plans = []
+
+    def record(owner, name, frame_of):
+        store = getattr(owner, name)
+
+        def recorded(self, *arguments, **options):
+            plans.append(frame_of(self)._jdf.queryExecution().sparkPlan().toString())
+            return store(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, name, recorded)
+
+    record(type(spark.range(0)), "checkpoint", lambda frame: frame)
+    record(DataFrameWriter, "parquet", lambda writer: writer._df)
+    return plans
+
+
 def test_candles_are_aggregated_before_their_only_shuffle(spark, small_tables, plan_of):
     plan = plan_of(trades.ohlcv_candles(spark, small_tables))
     assert re.findall(r"HashAggregate|Exchange", plan) == ["HashAggregate", "Exchange", "HashAggregate"]
@@ -38,9 +58,28 @@ def test_features_stay_in_the_jvm_and_never_window_a_whole_symbol(spark, small_t
     assert "granularity" not in plan
 
 
+def test_features_need_one_shuffle_and_one_sort(spark, small_tables, plan_of):
+    plan = plan_of(features.feature_vectors(spark, small_tables))
+    assert re.findall(r"Sort\w* ?[\[(]|Exchange hash", plan) == ["Sort [", "Exchange hash"]
+
+
+def test_hindsight_runs_no_python_before_the_tree_walk(spark, small_tables, plan_of, stored_plans):
+    final = plan_of(forecasts.replay_live_scoring(spark, small_tables))
+    assert stored_plans and not re.search(r"Arrow|Python|Pandas", "".join(stored_plans))
+    assert re.findall(r"\w*(?:Arrow|Python|Pandas)", final) == ["MapInArrow"]
+
+
+@pytest.mark.parametrize(
+    "job", [trades.trades_to_risk, trades.corrected_candles, trades.trade_arrival_audit, trades.grace_period_losses]
+)
+def test_trades_are_parsed_once(spark, small_tables, plan_of, stored_plans, job):
+    plans = plan_of(job(spark, small_tables)) + "".join(stored_plans)
+    assert len(re.findall(r"FileScan parquet \[[^]]*product_id", plans)) == 1
+
+
 def test_scoring_adds_no_shuffle(spark, small_tables, plan_of):
     plans = [plan_of(job(spark, small_tables)) for job in (features.feature_vectors, forecasts.forecast_volatility)]
-    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [2, 2]
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [1, 1]
 
 
 @pytest.mark.usefixtures("tiny_limits")

@@ -17,7 +17,7 @@ from wickline.sources.sinks import AppendTable
 from wickline.sources.tables import read_history, read_table
 from wickline.sources.topics import FolderTopic
 from wickline.streaming.job import UNTIL_DRAINED
-from wickline.streaming.metrics import RunMetrics
+from wickline.streaming.metrics import METRICS, RunMetrics
 
 CLOCK_COLUMNS = ("prediction_timestamp", "latency_seconds")
 
@@ -91,18 +91,20 @@ def test_metrics_accumulate_over_the_run(spark, unruly_tables, tmp_path, caplog)
 
 
 @pytest.mark.usefixtures("tiny_limits")
-def test_latency_percentile_stays_exact_when_it_leaves_its_bracket(spark, tmp_path):
+@pytest.mark.parametrize("small", [False, True])
+def test_percentiles_stay_exact_when_they_leave_their_brackets(spark, tmp_path, monkeypatch, small):
+    monkeypatch.setattr("wickline.streaming.metrics.UNTALLIED_BATCHES", 2)
     chance, seen = random.Random(3), []
-    table = AppendTable(spark, str(tmp_path), f"{FORECAST} DOUBLE, latency_seconds DOUBLE")
-    run = RunMetrics(table)
-    for batch_id, (count, centre) in enumerate([(0, 0), (600, 5), (3, 5), (200, 50), (9_000, -3), (1, 7)]):
+    table = AppendTable(spark, str(tmp_path / "predictions"), f"{FORECAST} DOUBLE, latency_seconds DOUBLE")
+    run = RunMetrics(table, AppendTable(spark, str(tmp_path / "metrics"), METRICS))
+    for batch_id, (count, centre) in enumerate([(0, 0), (600, 5), (3, 5), (2, 5), (200, 50), (9_000, -3), (1, 7)]):
         latencies = [round(chance.gauss(centre, 1), 3) for _ in range(count)]
         seen += latencies
-        batch = spark.createDataFrame([(None, value) for value in [*latencies, None]], table.schema)
-        written = table.append(batch, batch_id)
-        found = run.add_batch(written, batch_id, 1.0).first()
-        assert found.p95_latency_seconds == pytest.approx(np.percentile(seen or [0], 95), rel=1e-12)
-        assert found.total_messages == len(seen) + batch_id + 1
+        table.append(spark.createDataFrame([(None, value) for value in [*latencies, None]], table.schema), batch_id)
+        found = run.record(batch_id, batch_id**2, small)
+        assert found["p95_latency_seconds"] == pytest.approx(np.percentile(seen or [0], 95), rel=1e-12)
+        assert found["p95_processing_time_ms"] == pytest.approx(np.percentile(np.arange(batch_id + 1) ** 2, 95))
+        assert (found["total_messages"], found["batch_count"]) == (len(seen) + batch_id + 1, batch_id + 1)
 
 
 def test_crash_and_restart_lose_and_repeat_nothing(spark, unruly_tables, tmp_path):
@@ -141,7 +143,7 @@ def test_live_scorer_starts_at_the_latest_offsets_and_idles_without_input(spark,
     assert_same_rows(written.select("symbol", "interval_start"), query(unruly_tables, keys))
 
 
-def test_one_live_trigger_scores_all_that_was_sent(spark, unruly_tables):
+def test_a_live_topic_scores_all_that_is_sent_after_its_first_trigger(spark, unruly_tables):
     scored = live.score_live_topic(spark, unruly_tables).drop(*CLOCK_COLUMNS)
     assert_as_played(scored, unruly_tables, "batch_id", lambda message: 0)
 
@@ -170,7 +172,7 @@ def test_backfill_scores_whole_series_and_a_rerun_replaces_it(spark, rough_table
         FROM ({features_sql.CANDLE_FEATURES}) JOIN ({forecasts_sql.FORECASTS}) USING (symbol, interval_start)"""
     assert_same_rows(written.drop("market_timestamp", *CLOCK_COLUMNS), query(rough_tables, wanted))
     assert_latencies_follow_the_clock(rows_of(written))
-    assert read_table(spark, str(tmp_path), "predictions").count() == written.count()
+    assert spark.read.parquet(f"{tmp_path}/predictions.parquet").count() == written.count()
     assert_same_rows(read_history(spark, str(tmp_path)), query(rough_tables, candles_sql.HISTORY_TAIL))
     unkeyed = [row for row in stored_rows(rough_tables, "candles") if None in (row["symbol"], row["interval_start"])]
     assert_same_rows(read_table(spark, str(tmp_path), "unkeyed_candles"), unkeyed)
@@ -179,8 +181,8 @@ def test_backfill_scores_whole_series_and_a_rerun_replaces_it(spark, rough_table
 def test_running_scorer_switches_to_retrained_models(spark, unruly_tables, tmp_path):
     found = rows_of(replays.stream_model_refresh(spark, unruly_tables, str(tmp_path)))
 
-    assert {(row["delivery"], row["model_version"]) for row in found} == {(2, 0), (3, 0), (7, 2)}
-    retrained = read_models(spark, str(tmp_path), 2)
+    assert {(row["delivery"], row["model_version"]) for row in found} == {(2, 0), (3, 0), (7, 1)}
+    retrained = read_models(spark, f"{tmp_path}/trainer", 1)
     walker = TreeWalker(rows_of(retrained.routes), rows_of(retrained.nodes))
     assert walker.routes["A"]["model_id"] != 1
     assert walker.routes["Ç"]["model_id"] == 1

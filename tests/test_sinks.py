@@ -2,6 +2,7 @@
 
 from unittest.mock import MagicMock
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -10,9 +11,10 @@ from tests import markets
 from tests.support import assert_same_rows, rows_of, write_tables
 from wickline.plans import candles, forecasts
 from wickline.runtime import scratch_folder
-from wickline.schemas import DAY, FORECAST
-from wickline.sources.sinks import AppendTable, SnapshotTable, UpsertTable, publish
+from wickline.schemas import FORECAST, OHLCV
+from wickline.sources.sinks import AppendTable, SnapshotTable, publish
 from wickline.sources.tables import read_history, read_table
+from wickline.sources.upserts import UpsertTable
 
 
 def ids(frame):
@@ -20,20 +22,22 @@ def ids(frame):
 
 
 def test_an_interrupted_replacement_leaves_the_old_version_current(spark, tmp_path):
-    first = publish(spark.range(2), str(tmp_path), "numbers")
+    publish(spark.range(2), str(tmp_path), "numbers")
     with pytest.raises((PySparkException, Py4JJavaError)):
         publish(spark.range(8).selectExpr("IF(id = 7, raise_error('cut short'), id) AS id"), str(tmp_path), "numbers")
     assert ids(read_table(spark, str(tmp_path), "numbers")) == [0, 1]
 
     publish(spark.range(5, 6), str(tmp_path), "numbers")
-    assert (ids(first), ids(read_table(spark, str(tmp_path), "numbers"))) == ([0, 1], [5])
+    assert ids(read_table(spark, str(tmp_path), "numbers")) == [5]
+    assert ids(read_table(spark, str(tmp_path / "_superseded"), "numbers")) == [0, 1]
 
 
 def test_a_repeated_batch_is_appended_once(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path / "table"), "id BIGINT")
     assert ids(table.read()) == []
     table.append(spark.range(2), 0)
-    assert ids(table.append(spark.range(9), 0)) == ids(table.read()) == [0, 1]
+    table.append(spark.range(9), 0)
+    assert ids(table.read(0)) == ids(table.read()) == [0, 1]
 
 
 def test_a_retried_batch_sees_the_same_state_and_only_own_versions_are_removed(spark, tmp_path):
@@ -46,39 +50,44 @@ def test_a_retried_batch_sees_the_same_state_and_only_own_versions_are_removed(s
     assert sorted(folder.name for folder in tmp_path.iterdir()) == ["version=0", "version=10", "version=4"]
 
 
-def hit_counter(spark, folder):
-    def added(stored, changes):
-        return stored.union(changes).groupBy("interval_start").sum("hits").toDF(*stored.columns)
+def one_trade_each(spark, minutes):
+    """A part of a candle for each of the first minutes of one day."""
+    constants = [*(f"1D AS {name}" for name in OHLCV), "1L AS trade_count", "id AS first_seq", "id AS last_seq"]
+    return spark.range(minutes, numPartitions=1).selectExpr("'A' AS symbol", "60 * id AS interval_start", *constants)
 
-    return UpsertTable(spark, str(folder), "interval_start BIGINT, hits BIGINT", added)
 
+def trade_candles(spark, folder):
+    return UpsertTable(spark, str(folder), "trade_candles", one_trade_each(spark, 0).schema.toDDL())
 
-def hit(table, days, batch_id=None):
-    table.upsert(table.spark.createDataFrame([(day * DAY, 1) for day in days], table.schema), batch_id)
 
+def trade_counts(spark, folder):
+    stored = read_table(spark, str(folder), "trade_candles")
+    return [row.trade_count for row in stored.orderBy("interval_start").collect()]
 
-def test_an_upsert_rewrites_only_touched_days_and_counts_a_batch_once(spark, tmp_path):
-    for batch_id, days in [(0, [-1, 0, 1]), (1, [1]), (1, [1]), (2, [])]:
-        hit(hit_counter(spark, tmp_path), days, batch_id)
 
-    assert sorted(map(tuple, hit_counter(spark, tmp_path).read().collect())) == [(-DAY, 1), (0, 1), (DAY, 2)]
-    assert [folder.name for folder in tmp_path.glob("upsert=1/slot=*")] == ["slot=1"]
+def test_a_one_candle_upsert_writes_one_row_and_a_batch_counts_once(spark, tmp_path):
+    for batch_id, minutes in [(0, 1_440), (1, 1), (1, 1), (2, 0)]:
+        trade_candles(spark, tmp_path).upsert(one_trade_each(spark, minutes), batch_id)
 
+    assert trade_counts(spark, tmp_path) == [2] + [1] * 1_439
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("part-*.parquet")) == 1_441
 
-def test_an_upsert_keeps_two_of_its_own_copies_of_a_slot(spark, tmp_path):
-    table = hit_counter(spark, tmp_path)
-    for days in ([0, 1], [1], [1], [1]):
-        hit(table, days)
 
-    assert sorted(map(tuple, hit_counter(spark, tmp_path).read().collect())) == [(0, 1), (DAY, 4)]
-    kept = sorted(str(folder.relative_to(tmp_path)) for folder in tmp_path.glob("*/slot=*"))
-    assert kept == ["upsert=0/slot=0", "upsert=2/slot=1", "upsert=3/slot=1"]
-    assert not (tmp_path / "upsert=1").exists()
+def test_runs_merge_in_tiers_and_only_own_runs_are_removed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("wickline.sources.upserts.MERGED_RUNS", 2)
+    trade_candles(spark, tmp_path).upsert(one_trade_each(spark, 2))
+    table = trade_candles(spark, tmp_path)
+    for batch_id in (1, 2, 3, 3, 2, 4, 5, 6):
+        table.upsert(one_trade_each(spark, 1), batch_id)
+
+    assert trade_counts(spark, tmp_path) == [7, 1]
+    kept = sorted(f"{folder.parent.name}/{folder.name}" for folder in tmp_path.rglob("upsert=*"))
+    assert kept == ["tier=0/upsert=0", "tier=0/upsert=6", "tier=1/upsert=5", "tier=2/upsert=3"]
 
 
 def test_applying_the_same_messages_to_the_new_history_changes_nothing(spark, tables, tmp_path):
     assert read_history(spark, str(tmp_path)).isEmpty()
-    once = candles.upsert_candle_history(spark, tables, str(tmp_path))
+    once = rows_of(candles.upsert_candle_history(spark, tables, str(tmp_path)))
     publish(read_table(spark, tables, "candle_messages"), str(tmp_path), "candle_messages")
     assert_same_rows(candles.upsert_candle_history(spark, str(tmp_path), str(tmp_path)), once, tolerance=0)
 

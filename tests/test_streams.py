@@ -3,12 +3,15 @@
 from functools import partial
 
 from tests import markets
-from tests.support import assert_same_rows, rows_of, write_tables
+from tests.support import assert_same_rows, rows_of, stored_rows, write_tables
 from wickline.operators.reports import symbol_state
-from wickline.plans import live
+from wickline.plans import candles, dashboard, live, replays
+from wickline.sources.models import model_versions, read_models
 from wickline.sources.tables import read_predictions, read_table
 from wickline.sources.topics import FolderTopic
+from wickline.streaming import retraining
 from wickline.streaming.candles import WatermarkedCandles
+from wickline.streaming.dashboard import PredictionCharts
 from wickline.streaming.job import UNTIL_DRAINED
 from wickline.streaming.replay import Replay
 
@@ -34,7 +37,40 @@ def test_trades_count_until_trade_time_passes_their_minute_by_the_grace(spark, t
     ]
 
 
-def test_dashboard_state_and_alerts_follow_a_running_scorer(spark, tmp_path):
+def test_a_trade_from_the_future_is_set_aside_and_changes_no_candle(spark, small_tables, tmp_path):
+    results = []
+    for name, change in (("void", {"price": None}), ("future", {"time": "2099-01-01T00:00:00Z"})):
+        trades = sorted(stored_rows(small_tables, "trades"), key=lambda row: row["seq"])
+        trades[20] |= change
+        data_dir = write_tables(tmp_path / name, trades=trades)
+        results.append(rows_of(replays.stream_candles_with_grace(spark, data_dir, data_dir)))
+    assert len(results[0]) > 500
+    assert_same_rows(*results)
+    set_aside = read_table(spark, data_dir, "unusable_trades").where("reason = 'future'")
+    assert [row.seq for row in set_aside.collect()] == [trades[20]["seq"]]
+
+
+def test_the_trainer_refits_only_symbols_that_grew_and_on_all_their_examples(spark, tmp_path, monkeypatch):
+    fit, fitted = retraining.fit_boosted_trees, []
+
+    def recorded(examples, settings):
+        fitted.append(dict(examples.groupBy("symbol").count().collect()))
+        return fit(examples, settings)
+
+    monkeypatch.setattr(retraining, "fit_boosted_trees", recorded)
+    one, two = markets.random_walk("A", 700, seed=1), markets.random_walk("B", 420, seed=2)
+    for number, part in enumerate([one[:400] + two[:400], one[400:] + two[400:410], two[410:]]):
+        data_dir = write_tables(tmp_path / str(number), candles=markets.archive(part))
+        candles.publish_candle_messages(spark, data_dir, str(tmp_path))
+        live.run_trainer(spark, str(tmp_path), f"{tmp_path}/out", model_dir=data_dir, trigger=UNTIL_DRAINED)
+
+    assert fitted == [{"A": 400 - 82, "B": 400 - 82}, {"A": 700 - 82}]
+    assert model_versions(spark, f"{tmp_path}/out") == [1, 2]
+    first, second = (set(read_models(spark, f"{tmp_path}/out", version).routes.collect()) for version in (1, 2))
+    assert [route.symbol for route in first & second] == ["B"]
+
+
+def test_dashboard_state_charts_and_alerts_follow_a_running_scorer(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", **markets.unruly_topic(seed=4))
     messages, scorer_dir = read_table(spark, data_dir, "candle_messages"), str(tmp_path / "scorer")
     for delivery in (2, 3):
@@ -43,10 +79,16 @@ def test_dashboard_state_and_alerts_follow_a_running_scorer(spark, tmp_path):
         settings = {"model_dir": data_dir, "from_start": True, "trigger": UNTIL_DRAINED}
         live.run_scorer(spark, str(tmp_path), scorer_dir, **settings, **levels)
         live.run_dashboard_state(spark, scorer_dir, f"{tmp_path}/dashboard", UNTIL_DRAINED)
+        live.run_dashboard_charts(spark, scorer_dir, f"{tmp_path}/dashboard", UNTIL_DRAINED)
         live.run_risk_alerts(spark, scorer_dir, f"{tmp_path}/alerts", UNTIL_DRAINED)
 
     state = read_table(spark, f"{tmp_path}/dashboard", "symbol_state")
     assert_same_rows(state, symbol_state(read_predictions(spark, scorer_dir)))
+    recent = read_table(spark, f"{tmp_path}/dashboard", "recent_predictions").drop("run_id", "batch_id")
+    assert_same_rows(recent, dashboard.recent_predictions(spark, scorer_dir))
+    assert read_table(spark, f"{tmp_path}/dashboard", "recent_metrics").count() == 2
+    matrix = PredictionCharts(spark, f"{tmp_path}/dashboard").matrix()
+    assert (matrix.columns, matrix.count()) == (["prediction_timestamp", "A", "Ç"], 2)
     alerts = rows_of(read_table(spark, f"{tmp_path}/alerts", "risk_alerts").orderBy("symbol", "prediction_timestamp"))
     assert [(row["symbol"], row["alert"], row["previous_signal"]) for row in alerts] == [
         ("A", "entered", None),

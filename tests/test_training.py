@@ -4,14 +4,17 @@ import math
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests import markets
 from tests.brute_force import TreeWalker, risk_of
 from tests.support import assert_same_rows, query, rows_of, stored_rows, write_tables
+from wickline.operators.baselines import GARCH_CHUNK_ROWS, fit_garch
 from wickline.plans import features_sql, training, training_sql
+from wickline.runtime import SHUFFLE_PARTITIONS, overridden
 from wickline.schemas import FORECAST
-from wickline.sources.models import read_models
+from wickline.sources.models import model_versions, read_models, write_models
 from wickline.sources.tables import read_table
 
 
@@ -204,6 +207,36 @@ def test_garch_fit_is_a_maximum_of_the_likelihood(spark, request, monkeypatch, s
         assert fit["log_likelihood"] >= max(garch(squares, *pair)[0] for pair in rivals) - 0.01
 
 
+def test_garch_carries_its_state_through_a_series_longer_than_a_chunk(spark):
+    minutes = np.arange(GARCH_CHUNK_ROWS + 500)
+    closes = np.exp(np.cumsum(np.random.default_rng(0).normal(0, (1.1 + np.sin(minutes / 3_000)) / 1e3)))
+    series = pa.table({"symbol": ["A"] * len(closes), "interval_start": 60 * minutes, "close": closes})
+
+    fit = fit_garch(spark.createDataFrame(series)).first()
+
+    wanted = garch((np.log(closes[1:] / closes[:-1]) ** 2).tolist(), fit.alpha, fit.beta)
+    assert fit.beta > 0.9 and (fit.log_likelihood, fit.next_volatility) == pytest.approx(wanted, rel=1e-9)
+
+
+def test_model_ids_follow_the_symbols_whatever_the_partitioning(spark, odd_tables, tmp_path):
+    written = []
+    for partitions in ("3", "4"):
+        with overridden(spark, {SHUFFLE_PARTITIONS: partitions}):
+            training.train_volatility_models(spark, odd_tables, str(tmp_path), trees=2)
+        written.append(read_models(spark, str(tmp_path)))
+    assert [row.model_id for row in written[0].routes.orderBy("symbol").collect()] == [0, 1, 2, 3]
+    assert_same_rows(written[0].nodes, written[1].nodes, tolerance=0)
+
+
+def test_a_crash_between_nodes_and_routes_publishes_neither(spark, odd_tables, tmp_path):
+    models = read_models(spark, odd_tables)
+    with pytest.raises(Exception, match="cut short"):
+        write_models(models.routes.where("raise_error('cut short') IS NULL"), models.nodes.limit(1), str(tmp_path), 1)
+    assert model_versions(spark, str(tmp_path)) == []
+    write_models(models.routes, models.nodes, str(tmp_path), 1)
+    assert_same_rows(read_table(spark, str(tmp_path), "model_nodes"), models.nodes)
+
+
 def test_ewma_carries_across_long_series_and_long_runs_of_nulls(spark, tmp_path):
     series = markets.random_walk("A", 40_000, seed=1)
     for row in series[:3] + series[5_000:22_000]:

@@ -1,6 +1,8 @@
 """The dashboard's tiles, tables and chart series. Inputs have their times as instants, null where unreadable."""
 
+import hashlib
 from collections import Counter
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +17,6 @@ from wickline.schemas import CANDLE_KEY, FORECAST, HOUR, PREDICTION_COLUMNS
 NOT_AVAILABLE = "'N/A'"
 RECENT_ROWS = 20
 PREVIEW_ROWS = 5
-MATRIX_COLUMNS = 2_000
 SYSTEM_SERIES = ("throughput_msg_per_sec", "avg_processing_time_ms", "p95_latency_seconds")
 
 # What makes one prediction of a symbol later than another. All rows of a batch share one prediction time.
@@ -60,38 +61,40 @@ def tiles(state: DataFrame, headline_symbols: DataFrame) -> DataFrame:
     return panels.selectExpr("panel", "label", f"coalesce(shown, {NOT_AVAILABLE}) AS shown")
 
 
-def forecast_cells(predictions: DataFrame) -> DataFrame:
-    """The last forecast of each prediction time and symbol that has one."""
+def last_forecasts(predictions: DataFrame) -> DataFrame:
+    """The last forecast of each prediction time and symbol that has one, with the columns that made it the last."""
     usable = predictions.where(f"prediction_timestamp IS NOT NULL AND {not_nan(FORECAST)} IS NOT NULL")
-    last = f"max_by({FORECAST}, {struct(RECENCY[1:])})"
-    return usable.groupBy("prediction_timestamp", "symbol").agg(*named(**{FORECAST: last}))
+    return newest(usable.select("symbol", *RECENCY, FORECAST), ["prediction_timestamp", "symbol"], RECENCY[1:])
+
+
+def forecast_cells(predictions: DataFrame) -> DataFrame:
+    """The filled cells of the forecast matrix."""
+    return last_forecasts(predictions).select("prediction_timestamp", "symbol", FORECAST)
 
 
-def forecast_matrix(cells: DataFrame) -> DataFrame:
-    """The cells as one row per prediction time and one column per symbol.
+def matrix_columns(cells: DataFrame) -> dict[str, str]:
+    """The matrix column of each symbol: its exact text, unless another name differs from that only in case.
 
-    Column names must differ in more than case, so later twins get a suffix such as ``~2``. With more than
-    ``MATRIX_COLUMNS`` symbols, the forecasts come as maps of about that many entries instead, in the columns
-    ``page`` and ``forecasts``.
+    Spark cannot store such twins side by side, so those that are not in upper case get a suffix from a hash of their
+    text. A column name therefore never comes to mean another symbol.
     """
-    distinct = cells.select("symbol").distinct()
-    symbols = sorted(row["symbol"] for row in distinct.take(MATRIX_COLUMNS + 1))
-    if len(symbols) > MATRIX_COLUMNS:
-        page = f"pmod(xxhash64(symbol), {distinct.count() // MATRIX_COLUMNS + 1})"
-        forecasts = f"map_from_entries(collect_list(struct(symbol, {FORECAST})))"
-        return cells.groupBy("prediction_timestamp", *named(page=page)).agg(*named(forecasts=forecasts))
-
-    if not symbols:
+    symbols = sorted(row["symbol"] for row in cells.select("symbol").distinct().collect())
+    spellings = Counter(name.lower() for name in ["prediction_timestamp", *symbols])
+
+    def column(symbol: str) -> str:
+        twin = spellings[symbol.lower()] > 1 and symbol != symbol.lower().upper()
+        taken = twin or symbol.lower() == "prediction_timestamp"
+        return f"{symbol}~{hashlib.sha256(symbol.encode()).hexdigest()[:12]}" if taken else symbol
+
+    return {symbol: column(symbol) for symbol in symbols}
+
+
+def forecast_matrix(cells: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """The cells as one row per prediction time and, however many there are, one of ``columns`` per symbol."""
+    if not columns:
         return cells.select("prediction_timestamp")
-    wide = cells.groupBy("prediction_timestamp").pivot("symbol", symbols).max(FORECAST)
-    taken, names = Counter(["prediction_timestamp"]), []
-    for name in symbols:
-        while taken[name.lower()]:
-            taken[name.lower()] += 1
-            name = f"{name}~{taken[name.lower()]}"
-        taken[name.lower()] = 1
-        names.append(name)
-    return wide.toDF("prediction_timestamp", *names)
+    wide = cells.groupBy("prediction_timestamp").pivot("symbol", list(columns)).max(FORECAST)
+    return wide.toDF("prediction_timestamp", *columns.values())
 
 
 def comparison_series(predictions: DataFrame) -> DataFrame:
@@ -120,10 +123,10 @@ def _top(rows: DataFrame, order: list[Column], count: int) -> DataFrame:
     return rows.orderBy(order).limit(count).select(position, "*")
 
 
-def newest_predictions(predictions: DataFrame, count: int = RECENT_ROWS) -> DataFrame:
-    """The ``count`` latest predictions."""
+def newest_predictions(predictions: DataFrame, count: int = RECENT_ROWS, keep: Sequence[str] = ()) -> DataFrame:
+    """The ``count`` latest predictions, with the further columns ``keep``."""
     order = [*map(F.desc, RECENCY[:2]), F.asc("symbol"), *map(F.desc, RECENCY[2:])]
-    return _top(predictions, order, count).select("position", *PREDICTION_COLUMNS)
+    return _top(predictions, order, count).select("position", *PREDICTION_COLUMNS, *keep)
 
 
 def newest_metrics(metrics: DataFrame, count: int = RECENT_ROWS) -> DataFrame:

@@ -6,30 +6,34 @@ Of a candle's versions, the one with the greatest timestamp text is current, and
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.operators import candles, messages
-from wickline.operators.ordered.running import with_position
 from wickline.runtime import fan_out, scratch_folder
 from wickline.schemas import CANDLE_COLUMNS
 from wickline.sources.sinks import publish
 from wickline.sources.tables import read_history, read_table
-from wickline.sources.topics import FolderTopic
+from wickline.sources.topics import DEFAULT_TOPIC, choose_topic
 
 
 def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.decode_messages(fan_out(read_table(spark, data_dir, "candle_messages")))
 
 
-def publish_candle_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def publish_candle_messages(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    brokers: str | None = None,
+    topic: str = DEFAULT_TOPIC,
+    partitions: int = 1,
+) -> DataFrame:
     """Republish every archived version as a keyed JSON message, each symbol's minutes in ascending order.
 
-    Appends to ``candle_messages`` and returns what was written as text; ``position`` numbers a symbol's messages.
+    Messages go to ``topic`` on the ``brokers`` or else to the folder topic ``candle_messages``. Returns what was
+    written as text; ``position`` numbers a symbol's messages.
     """
-    archive = read_table(spark, data_dir, "candles").where(candles.KEYED)
-    numbered = with_position(archive, "symbol", ["interval_start", "seq"])
-    topic = FolderTopic.within(output_dir or scratch_folder(spark))
-    encoded = messages.encode_candles(numbered, "seq AS msg_offset", "position")
-    return topic.publish(topic.in_key_order(encoded, "position")).selectExpr(
-        "msg_offset AS seq", "position", "string(key) AS message_key", "string(value) AS message_value"
-    )
+    destination = choose_topic(brokers, topic, output_dir or scratch_folder(spark), partitions)
+    encoded = messages.encode_archive(read_table(spark, data_dir, "candles"))
+    sent = destination.publish(encoded, ["position", "key"], publisher=f"archive of {data_dir}")
+    return sent.selectExpr("seq", "position", "string(key) AS message_key", "string(value) AS message_value")
 
 
 def decode_candle_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,15 @@ lowest.
 """
 
 import logging
+from collections.abc import Callable
 
+import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.operators import reports, risk
-from wickline.runtime import materialize, measured, scratch_folder, together
+from wickline.runtime import materialize, scratch_folder, together
 from wickline.sources.sinks import publish
 from wickline.sources.tables import read_metrics, read_predictions, read_watchlist
 
@@ -18,6 +22,31 @@ log = logging.getLogger(__name__)
 NO_PREDICTIONS = "There are no predictions yet. Start the collector and the scorer first."
 
 
+def _even_if_unreadable(write: Callable[[DataFrame], tuple], table: DataFrame) -> tuple:
+    """Write a table's panels. If one of its files cannot be read, write them all again as those of an empty table."""
+    try:
+        return write(table)
+    except (PySparkException, Py4JJavaError) as failure:
+        if "FAILED_READ_FILE" not in str(failure):
+            raise
+        log.warning("A file cannot be read; treating its table as empty: %.300s", failure)
+        return write(table.limit(0))
+
+
+def _publish_matrix(predictions: DataFrame, output_dir: str) -> DataFrame:
+    """Write ``forecast_matrix`` and, as ``forecast_matrix_columns``, the symbol of each column. Returns the cells."""
+    spark, cells = predictions.sparkSession, materialize(reports.forecast_cells(predictions))
+    columns = reports.matrix_columns(cells)
+    names = {"symbol": list(columns), "column_name": list(columns.values())}
+    legend = spark.createDataFrame(pa.table({name: pa.array(values, pa.string()) for name, values in names.items()}))
+    together(
+        spark,
+        lambda: publish(reports.forecast_matrix(cells, columns), output_dir, "forecast_matrix"),
+        lambda: publish(legend.coalesce(1), output_dir, "forecast_matrix_columns"),
+    )
+    return cells
+
+
 def dashboard_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, watchlist_dir: str | None = None
 ) -> DataFrame:
@@ -27,25 +56,36 @@ def dashboard_refresh(
     ``watchlist_dir``, if that is not the data folder.
     """
     output_dir = output_dir or scratch_folder(spark)
-    predictions = read_predictions(spark, data_dir, missing_ok=True)
-    metrics = read_metrics(spark, data_dir, missing_ok=True)
 
-    def tiles() -> DataFrame:
-        state, found = measured(reports.symbol_state(predictions), symbols="count(*)")
-        if not found["symbols"]:
+    def tiles(predictions: DataFrame) -> DataFrame:
+        state = materialize(reports.symbol_state(predictions))
+        if state.isEmpty():
             log.warning(NO_PREDICTIONS)
         return reports.tiles(state, read_watchlist(spark, watchlist_dir or data_dir, headline_only=True))
 
-    panels = {
-        "tiles": tiles,
-        "forecast_matrix": lambda: reports.forecast_matrix(reports.forecast_cells(predictions)),
-        "volatility_series": lambda: reports.comparison_series(predictions),
-        "latency_series": lambda: reports.latency_points(predictions),
-        "system_series": lambda: reports.system_series(metrics),
-        "recent_predictions": lambda: reports.newest_predictions(predictions),
-        "recent_metrics": lambda: reports.newest_metrics(metrics),
-    }
-    return together(spark, *(lambda name=name: publish(panels[name](), output_dir, name) for name in panels))[0]
+    def prediction_panels(predictions: DataFrame) -> tuple:
+        return together(
+            spark,
+            lambda: publish(tiles(predictions), output_dir, "tiles"),
+            lambda: _publish_matrix(predictions, output_dir),
+            lambda: publish(reports.comparison_series(predictions), output_dir, "volatility_series"),
+            lambda: publish(reports.latency_points(predictions), output_dir, "latency_series"),
+            lambda: publish(reports.newest_predictions(predictions), output_dir, "recent_predictions"),
+        )
+
+    def metrics_panels(metrics: DataFrame) -> tuple:
+        return together(
+            spark,
+            lambda: publish(reports.system_series(metrics), output_dir, "system_series"),
+            lambda: publish(reports.newest_metrics(metrics), output_dir, "recent_metrics"),
+        )
+
+    (shown, *_), _ = together(
+        spark,
+        lambda: _even_if_unreadable(prediction_panels, read_predictions(spark, data_dir, missing_ok=True)),
+        lambda: _even_if_unreadable(metrics_panels, read_metrics(spark, data_dir, missing_ok=True)),
+    )
+    return shown
 
 
 def compact_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -66,9 +106,7 @@ def latest_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def volatility_pivot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the time-by-symbol ``forecast_matrix`` behind the main chart, and return its filled cells."""
-    cells = materialize(reports.forecast_cells(read_predictions(spark, data_dir)))
-    publish(reports.forecast_matrix(cells), output_dir, "forecast_matrix")
-    return cells
+    return _publish_matrix(read_predictions(spark, data_dir), output_dir or scratch_folder(spark))
 
 
 def volatility_compare(spark: SparkSession, data_dir: str) -> DataFrame:

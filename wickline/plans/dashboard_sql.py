@@ -110,3 +110,18 @@ RISK_ALERTS = f"""WITH {_TIMED}, levels AS (
 SELECT symbol, prediction_timestamp, interval_start, IF(risk_signal = 'HIGH', 'entered', 'cleared') AS alert,
        previous_signal, risk_signal
 FROM followed WHERE (risk_signal = 'HIGH') != (coalesce(previous_signal, '') = 'HIGH')"""
+
+_PANELS = {
+    "volatility_pivot": FORECAST_CELLS,
+    "volatility_compare": COMPARISON_SERIES,
+    "latency_series": LATENCY_SERIES,
+    "system_metrics_series": SYSTEM_SERIES,
+    "recent_predictions": RECENT_PREDICTIONS,
+    "recent_metrics": RECENT_METRICS,
+}
+_ALL_PANELS = " UNION ALL BY NAME ".join(f"SELECT '{name}' AS panel, * FROM ({sql})" for name, sql in _PANELS.items())
+
+CHART_POINTS = f"""SELECT panel, position, coalesce(prediction_timestamp, timestamp) AS point_time, symbol,
+       interval_start, predicted_volatility_60min, current_volatility, latency_seconds, batch_id,
+       throughput_msg_per_sec, avg_processing_time_ms, p95_latency_seconds
+FROM ({_ALL_PANELS})"""

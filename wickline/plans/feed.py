@@ -15,7 +15,7 @@ from wickline.schemas import CANDLE_KEY, OHLCV
 from wickline.sources.models import read_models
 from wickline.sources.sinks import publish
 from wickline.sources.tables import read_table
-from wickline.sources.topics import FolderTopic
+from wickline.sources.topics import DEFAULT_TOPIC, FolderTopic, Topic, choose_topic
 from wickline.streaming.collector import publish_emissions
 
 
@@ -24,16 +24,25 @@ def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _collect(
-    spark: SparkSession, data_dir: str, output_dir: str, symbols: Sequence[str] = (), source: str = SOURCE_LABEL
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    topic: Topic,
+    symbols: Sequence[str] = (),
+    source: str = SOURCE_LABEL,
 ) -> tuple[DataFrame, DataFrame]:
     """Run the collector on all frames. Returns the emitted candles and the messages published for them."""
     decoded = materialize(frames.without_good_values(_decoded(spark, data_dir)))
+
+    def emitted() -> DataFrame:
+        return collector.emissions_of(collector.flush_candles(collector.events_of(decoded, symbols)))
+
     emissions, _ = together(
         spark,
-        lambda: materialize(collector.emissions_of(collector.flush_candles(collector.events_of(decoded, symbols)))),
+        lambda: publish(emitted(), output_dir, "emitted_candles"),
         lambda: publish(frames.rejects_of(decoded), output_dir, "frame_quarantine"),
     )
-    return emissions, publish_emissions(emissions, FolderTopic.within(output_dir), source)
+    return emissions, publish_emissions(emissions, topic, source, publisher=f"frames of {data_dir}")
 
 
 def collect_candles(
@@ -42,13 +51,19 @@ def collect_candles(
     output_dir: str | None = None,
     symbols: Sequence[str] = (),
     source: str = SOURCE_LABEL,
+    brokers: str | None = None,
+    topic: str = DEFAULT_TOPIC,
+    partitions: int = 1,
 ) -> DataFrame:
     """Turn feed frames into one-minute candles, close them on heartbeats and publish them keyed by symbol.
 
     Returns one row per flushing heartbeat, symbol and minute. Open and close follow the order of arrival, and a late
-    trade yields a further version. Writes ``candle_messages`` and ``frame_quarantine``.
+    trade yields a further version. Writes ``emitted_candles`` and ``frame_quarantine``. Messages go to ``topic`` on
+    the ``brokers`` or else to the folder topic ``candle_messages``, to which a rerun on the same frames adds nothing.
     """
-    return _collect(spark, data_dir, output_dir or scratch_folder(spark), symbols, source)[0]
+    output_dir = output_dir or scratch_folder(spark)
+    destination = choose_topic(brokers, topic, output_dir, partitions)
+    return _collect(spark, data_dir, output_dir, destination, symbols, source)[0]
 
 
 def feed_to_risk(
@@ -65,7 +80,9 @@ def feed_to_risk(
     """
     output_dir = output_dir or scratch_folder(spark)
     (_, published), models = together(
-        spark, lambda: _collect(spark, data_dir, output_dir), lambda: read_models(spark, data_dir)
+        spark,
+        lambda: _collect(spark, data_dir, output_dir, FolderTopic.within(output_dir)),
+        lambda: read_models(spark, data_dir),
     )
     received = messages.candles_of(messages.decode_messages(published))
     kept = latest_versions(

@@ -14,8 +14,9 @@ from wickline.runtime import fan_out, materialize, scratch_folder, together
 from wickline.schemas import CANDLE_KEY, FORECAST
 from wickline.sources.archive import archive_features
 from wickline.sources.models import read_models
-from wickline.sources.sinks import UpsertTable, publish
+from wickline.sources.sinks import publish
 from wickline.sources.tables import read_history, read_predictions, read_table
+from wickline.sources.upserts import UpsertTable
 
 
 def _features_and_models(spark: SparkSession, data_dir: str, target: bool = False) -> tuple[DataFrame, Models]:
@@ -77,13 +78,7 @@ def rescore_revised_candles(spark: SparkSession, data_dir: str, output_dir: str
     """
     rescored = materialize(rescore_revisions(read_table(spark, data_dir, "candles"), read_models(spark, data_dir)))
     current = rescored.selectExpr(*CANDLE_KEY, f"current_forecast AS {FORECAST}", "current_risk AS risk_signal")
-    table = UpsertTable(
-        spark,
-        f"{output_dir or scratch_folder(spark)}/current_forecasts.parquet",
-        current.schema,
-        lambda stored, changes: changes.unionByName(stored.join(changes, list(CANDLE_KEY), "left_anti")),
-    )
-    table.upsert(current)
+    UpsertTable(spark, output_dir or scratch_folder(spark), "current_forecasts", current.schema.toDDL()).upsert(current)
     return rescored
 
 

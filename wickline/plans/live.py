@@ -1,7 +1,8 @@
 """Long-running services. Each goes on from the progress stored in its ``output_dir``.
 
 ``trigger`` is an interval such as ``10 seconds``, or ``available-now`` to stop once the input is drained. With
-``brokers``, ``topic`` is a Kafka topic; without, the ``candle_messages`` folder stands in for it.
+``brokers``, ``topic`` is a Kafka topic; without, the ``candle_messages`` folder stands in for it. A micro-batch takes
+at most ``max_files`` files, or that many million broker messages. The rest of a backlog waits for the next ones.
 """
 
 from collections.abc import Sequence
@@ -16,18 +17,17 @@ from wickline.runtime import scratch_folder
 from wickline.schemas import PREDICTION_COLUMNS, TABLES
 from wickline.sources.models import read_models
 from wickline.sources.tables import read_history, read_table, stream_folder
-from wickline.sources.topics import FolderTopic, KafkaTopic, Topic
+from wickline.sources.topics import DEFAULT_TOPIC, KafkaTopic, choose_topic
+from wickline.streaming.candles import GRACE_SECONDS, MAX_LEAD_SECONDS, UnusableTrades, WatermarkedCandles
 from wickline.streaming.collector import Collector
-from wickline.streaming.dashboard import DashboardState, RiskAlerts
-from wickline.streaming.job import EVERY_MINUTE
-from wickline.streaming.retraining import RetrainingScorer
+from wickline.streaming.dashboard import DashboardState, MetricsCharts, PredictionCharts, RiskAlerts
+from wickline.streaming.job import AT_ONCE, EVERY_MINUTE, run_jobs
+from wickline.streaming.metrics import METRICS
+from wickline.streaming.replay import drain
+from wickline.streaming.retraining import REFIT_GROWTH, RefreshingScorer, Trainer
 from wickline.streaming.scorer import Scorer
 
-TOPIC = "candles"
-
-
-def _topic(brokers: str | None, topic: str, folder: str) -> Topic:
-    return KafkaTopic(brokers, topic) if brokers else FolderTopic.within(folder)
+MAX_FILES = 1_000
 
 
 def run_collector(
@@ -35,23 +35,43 @@ def run_collector(
     data_dir: str,
     output_dir: str,
     brokers: str | None = None,
-    topic: str = TOPIC,
+    topic: str = DEFAULT_TOPIC,
     frames_topic: str | None = None,
     symbols: Sequence[str] = (),
     source: str = SOURCE_LABEL,
     trigger: str = "1 second",
+    max_files: int = MAX_FILES,
 ) -> None:
     """Publish candles from the frames that land in ``feed_frames``, for ``symbols`` or, by default, all products.
 
     Frames must land in order of arrival. With ``frames_topic``, they are read from the brokers instead.
     """
     if frames_topic is None:
-        frames = stream_folder(spark, f"{data_dir}/feed_frames.parquet", TABLES["feed_frames"])
+        frames = stream_folder(spark, f"{data_dir}/feed_frames.parquet", TABLES["feed_frames"], max_files)
     elif brokers:
-        frames = KafkaTopic(brokers, frames_topic).frames(spark)
+        frames = KafkaTopic(brokers, frames_topic).frames(spark, max_files)
     else:
         raise ValueError("A frames topic needs brokers")
-    Collector(spark, output_dir, _topic(brokers, topic, output_dir), symbols, source).run(frames, trigger)
+    Collector(spark, output_dir, choose_topic(brokers, topic, output_dir), symbols, source).run(frames, trigger)
+
+
+def run_trade_candles(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    grace_seconds: int = GRACE_SECONDS,
+    max_lead_seconds: int = MAX_LEAD_SECONDS,
+    trigger: str = "10 seconds",
+    max_files: int = MAX_FILES,
+    state_partitions: int | None = None,
+) -> None:
+    """Append ``closed_candles`` for the trades that land in ``trades``, and set aside the ``unusable_trades``.
+
+    The first start fixes ``state_partitions``, by default the session's shuffle partitions.
+    """
+    landed = stream_folder(spark, f"{data_dir}/trades.parquet", TABLES["trades"], max_files)
+    candles = WatermarkedCandles(spark, output_dir, grace_seconds, max_lead_seconds, state_partitions)
+    run_jobs({candles: landed, UnusableTrades(spark, output_dir, max_lead_seconds): landed}, trigger)
 
 
 def run_scorer(
@@ -59,60 +79,109 @@ def run_scorer(
     data_dir: str,
     output_dir: str,
     brokers: str | None = None,
-    topic: str = TOPIC,
+    topic: str = DEFAULT_TOPIC,
     model_dir: str | None = None,
     history_dir: str | None = None,
     from_start: bool = False,
     medium: float = MEDIUM_RISK,
     high: float = HIGH_RISK,
     depth: int = HISTORY_DEPTH,
-    retrain_every: int | None = None,
+    trained_dir: str | None = None,
     trigger: str = EVERY_MINUTE,
+    max_files: int = MAX_FILES,
 ) -> None:
     """Append ``predictions`` and ``batch_metrics`` for the messages that reach the candle topic from now on.
 
     The models and the initial history are read from the data folder, unless they have folders of their own. With
-    ``retrain_every``, the models are refitted to all candles so far after that many micro-batches.
+    ``trained_dir``, the scorer switches to every model version that is published there.
     """
     models, history = read_models(spark, model_dir or data_dir), read_history(spark, history_dir or data_dir)
-    messages = _topic(brokers, topic, data_dir).subscribe(spark, output_dir, latest=not from_start)
-    kind = partial(RetrainingScorer, retrain_every=retrain_every) if retrain_every else Scorer
+    messages = choose_topic(brokers, topic, data_dir).subscribe(spark, output_dir, not from_start, max_files)
+    kind = partial(RefreshingScorer, trained_dir=trained_dir) if trained_dir else Scorer
     kind(spark, output_dir, models, history, RiskLevels(medium, high), depth).run(messages, trigger)
 
 
+def run_trainer(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    brokers: str | None = None,
+    topic: str = DEFAULT_TOPIC,
+    model_dir: str | None = None,
+    history_dir: str | None = None,
+    growth: float = REFIT_GROWTH,
+    trigger: str = "1 hour",
+    max_files: int = MAX_FILES,
+) -> None:
+    """Follow the whole candle topic, and publish new models for the symbols whose examples grew by ``growth``."""
+    models, history = read_models(spark, model_dir or data_dir), read_history(spark, history_dir or data_dir)
+    messages = choose_topic(brokers, topic, data_dir).subscribe(spark, output_dir, False, max_files)
+    Trainer(spark, output_dir, models, history, growth).run(messages, trigger)
+
+
 def score_live_topic(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     brokers: str | None = None,
-    topic: str = TOPIC,
-    triggers: int = 1,
+    topic: str = DEFAULT_TOPIC,
+    trigger: str = EVERY_MINUTE,
 ) -> DataFrame:
-    """Score a topic from its latest offsets for a number of one-minute triggers, and return the predictions.
+    """Score a broker topic from its latest offsets until the job is interrupted, then return the predictions.
 
-    Without ``brokers``, the scorer subscribes to a new folder topic, to which the stored messages are then sent.
+    Without ``brokers``, the scorer starts on a new folder topic. The stored messages are sent to it after its first
+    trigger, and it stops when they are drained, without waiting between triggers.
     """
     output_dir = output_dir or scratch_folder(spark)
-    source = _topic(brokers, topic, output_dir)
-    messages = source.subscribe(spark, output_dir)
-    if not brokers:
-        source.publish(read_table(spark, data_dir, "candle_messages"))
+    source = choose_topic(brokers, topic, output_dir)
+    messages = source.subscribe(spark, output_dir, max_segments=MAX_FILES)
     scorer = Scorer(spark, output_dir, read_models(spark, data_dir), read_history(spark, data_dir))
-    scorer.run(messages, EVERY_MINUTE, triggers)
+    if brokers:
+        scorer.run(messages, trigger)
+    else:
+        with scorer.running(messages, AT_ONCE) as query:
+            query.processAllAvailable()
+            source.publish(read_table(spark, data_dir, "candle_messages"))
+            drain(query)
     return scorer.predictions.read().select("batch_id", *PREDICTION_COLUMNS)
 
 
-def _new_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The predictions that a scorer appends in ``data_dir``, as a stream."""
-    appended = stream_folder(spark, f"{data_dir}/predictions.parquet", Scorer.prediction_layout)
+def _appended(spark: SparkSession, data_dir: str, name: str, max_files: int) -> DataFrame:
+    """The ``predictions`` or ``batch_metrics`` that a scorer appends in ``data_dir``, as a stream."""
+    layout = Scorer.prediction_layout if name == "predictions" else METRICS
+    appended = stream_folder(spark, f"{data_dir}/{name}.parquet", layout, max_files)
     return appended.selectExpr("*", r"bigint(regexp_extract(_metadata.file_path, r'batch_id=(\d+)')) AS batch_id")
 
 
-def run_dashboard_state(spark: SparkSession, data_dir: str, output_dir: str, trigger: str = "5 seconds") -> None:
-    """Keep ``symbol_state`` current from the predictions that a scorer appends in the data folder."""
-    DashboardState(spark, output_dir).run(_new_predictions(spark, data_dir), trigger)
+def run_dashboard_state(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    trigger: str = "5 seconds",
+    max_files: int = MAX_FILES,
+    state_partitions: int | None = None,
+) -> None:
+    """Keep ``symbol_state`` current from the predictions that a scorer appends in the data folder.
+
+    The first start fixes ``state_partitions``, by default the session's shuffle partitions.
+    """
+    predictions = _appended(spark, data_dir, "predictions", max_files)
+    DashboardState(spark, output_dir, state_partitions).run(predictions, trigger)
+
+
+def run_dashboard_charts(
+    spark: SparkSession, data_dir: str, output_dir: str, trigger: str = "5 seconds", max_files: int = MAX_FILES
+) -> None:
+    """Keep the chart series and newest-20 tables fresh from what a scorer appends in the data folder."""
+    streams = {
+        PredictionCharts(spark, output_dir): _appended(spark, data_dir, "predictions", max_files),
+        MetricsCharts(spark, output_dir): _appended(spark, data_dir, "batch_metrics", max_files),
+    }
+    run_jobs(streams, trigger)
 
 
-def run_risk_alerts(spark: SparkSession, data_dir: str, output_dir: str, trigger: str = "5 seconds") -> None:
+def run_risk_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str, trigger: str = "5 seconds", max_files: int = MAX_FILES
+) -> None:
     """Append ``risk_alerts`` for the predictions that a scorer appends in the data folder."""
-    RiskAlerts(spark, output_dir).run(_new_predictions(spark, data_dir), trigger)
+    RiskAlerts(spark, output_dir).run(_appended(spark, data_dir, "predictions", max_files), trigger)

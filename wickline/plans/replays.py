@@ -6,24 +6,44 @@ only what is left.
 """
 
 from collections.abc import Callable
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline.operators.reports import NOT_AVAILABLE, RECENCY
-from wickline.runtime import together
-from wickline.schemas import CANDLE_KEY, FORECAST, PREDICTION_COLUMNS
+from wickline.operators import messages
+from wickline.operators.ordered.newest import newest
+from wickline.operators.reports import NOT_AVAILABLE, RECENCY, SYSTEM_SERIES
+from wickline.plans.feed import collect_candles
+from wickline.runtime import scratch_folder, together
+from wickline.schemas import CANDLE_KEY, FORECAST, PREDICTION_COLUMNS, doubles
 from wickline.sources.models import read_models
-from wickline.sources.tables import read_history, read_predictions, read_table
-from wickline.sources.topics import FolderTopic
-from wickline.streaming.candles import GRACE_SECONDS, LatestCandles, RollingFeatures, TradeCandles, WatermarkedCandles
+from wickline.sources.sinks import read_folders
+from wickline.sources.tables import read_history, read_metrics, read_predictions, read_table
+from wickline.sources.topics import SEGMENT_MESSAGES, FolderTopic
+from wickline.streaming.candles import (
+    GRACE_SECONDS,
+    MAX_LEAD_SECONDS,
+    LatestCandles,
+    RollingFeatures,
+    TradeCandles,
+    UnusableTrades,
+    WatermarkedCandles,
+)
 from wickline.streaming.collector import Collector, FinalCandleCollector
-from wickline.streaming.dashboard import DashboardState, RiskAlerts
-from wickline.streaming.job import AT_ONCE
+from wickline.streaming.dashboard import DashboardState, MetricsCharts, PredictionCharts, RiskAlerts
+from wickline.streaming.job import AT_ONCE, UNTIL_DRAINED
 from wickline.streaming.replay import MICRO_BATCHES, Replay, drain
-from wickline.streaming.retraining import RETRAIN_EVERY, RetrainingScorer
+from wickline.streaming.retraining import REFIT_GROWTH, RETRAIN_EVERY, RefreshingScorer, Trainer
 from wickline.streaming.scorer import RiskBoard, Scorer
 
+_SCORED = ("close", "current_volatility", FORECAST, "risk_signal")
+_CHART_POINT = (
+    "panel STRING, position INT, point_time TIMESTAMP, symbol STRING, interval_start BIGINT, "
+    f"{doubles([FORECAST, 'current_volatility', 'latency_seconds'])}, batch_id BIGINT, {doubles(SYSTEM_SERIES)}"
+)
+
 
 def collect_candles_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = MICRO_BATCHES
@@ -68,10 +88,16 @@ def stream_candles_with_grace(
     output_dir: str | None = None,
     batches: int = MICRO_BATCHES,
     grace_seconds: int = GRACE_SECONDS,
+    max_lead_seconds: int = MAX_LEAD_SECONDS,
 ) -> DataFrame:
-    """Stream candles from trades alone, closing a minute once trade time has passed it by the grace period."""
+    """Stream candles from trades alone, closing a minute once trade time has passed it by the grace period.
+
+    Invalid trades, and those dated over ``max_lead_seconds`` after their arrival, go to ``unusable_trades``.
+    """
     replay = Replay.in_order_of(read_table(spark, data_dir, "trades"), "seq", batches, output_dir)
-    job = replay.play(WatermarkedCandles(spark, replay.output_dir, grace_seconds))
+    with UnusableTrades(spark, replay.output_dir, max_lead_seconds).running(replay.stream(), AT_ONCE) as setting_aside:
+        job = replay.play(WatermarkedCandles(spark, replay.output_dir, grace_seconds, max_lead_seconds))
+        drain(setting_aside)
     return job.candles.read().drop("batch_id")
 
 
@@ -99,7 +125,7 @@ def _deliveries(spark: SparkSession, data_dir: str, output_dir: str | None) -> t
         lambda: read_models(spark, data_dir),
     )
 
-    def set_up(kind: type[Scorer] = Scorer, **settings: int) -> Scorer:
+    def set_up(kind: type[Scorer] = Scorer, **settings: str) -> Scorer:
         return kind(spark, replay.output_dir, models, read_history(spark, data_dir), **settings)
 
     return replay, set_up
@@ -137,11 +163,10 @@ class _CrashingScorer(Scorer):
 
     crash_in = 0
 
-    def _score(self, versions: DataFrame, batch_id: int, small: bool) -> DataFrame:
-        written = super()._score(versions, batch_id, small)
+    def _score(self, versions: DataFrame, batch_id: int, small: bool) -> None:
+        super()._score(versions, batch_id, small)
         if batch_id == self.crash_in:
             raise RehearsedCrash(f"Recovery drill: failing in batch {batch_id} on purpose")
-        return written
 
 
 def resume_candle_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -159,21 +184,58 @@ def resume_candle_scoring(spark: SparkSession, data_dir: str, output_dir: str |
         if RehearsedCrash.__name__ not in str(failure):
             raise
     successor = replay.play(set_up())
-    columns = (*CANDLE_KEY, "close", "current_volatility", FORECAST, "risk_signal")
-    return _by_delivery(successor.predictions.read(), replay, *columns)
+    return _by_delivery(successor.predictions.read(), replay, *CANDLE_KEY, *_SCORED)
 
 
 def stream_model_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, retrain_every: int = RETRAIN_EVERY
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    retrain_every: int = RETRAIN_EVERY,
+    growth: float = REFIT_GROWTH,
 ) -> DataFrame:
-    """Score the deliveries with a scorer that retrains as candles accumulate and switches models without a restart.
+    """Score the deliveries while a trainer follows them, and switch to its models without restarting the scorer.
 
-    Returns the predictions with the ``model_version`` that made them.
+    The trainer catches up after every ``retrain_every`` deliveries that more follow, and refits the symbols whose
+    examples grew by ``growth``. Returns the predictions with the ``model_version`` that made them.
     """
     replay, set_up = _deliveries(spark, data_dir, output_dir)
-    scorer = replay.play(set_up(RetrainingScorer, retrain_every=retrain_every))
-    columns = ("model_version", *CANDLE_KEY, "close", "current_volatility", FORECAST, "risk_signal")
-    return _by_delivery(scorer.predictions.read(), replay, *columns)
+    trained_dir = f"{replay.output_dir}/trainer"
+    scorer = set_up(RefreshingScorer, trained_dir=trained_dir)
+    trainer = Trainer(spark, trained_dir, scorer.models, read_history(spark, data_dir), growth)
+
+    def train_if_due(part: int) -> None:
+        if part in replay.parts[retrain_every - 1 : -1 : retrain_every]:
+            trainer.run(replay.stream(), UNTIL_DRAINED)
+
+    replay.play(scorer, after=train_if_due)
+    return _by_delivery(scorer.predictions.read(), replay, "model_version", *CANDLE_KEY, *_SCORED)
+
+
+def replay_archive_through_topic(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, partitions: int = 4, batches: int = MICRO_BATCHES
+) -> DataFrame:
+    """Replay the archive into a topic that the collector has used, to a scorer that joined at the latest offsets.
+
+    Returns each candle's last prediction, with the partition and offset of its last message.
+    """
+    output_dir = output_dir or scratch_folder(spark)
+    topic, archive = FolderTopic.within(output_dir, partitions), read_table(spark, data_dir, "candles")
+    _, encoded, models = together(
+        spark,
+        lambda: collect_candles(spark, data_dir, output_dir, partitions=partitions),
+        lambda: messages.encode_archive(archive),
+        lambda: read_models(spark, data_dir),
+    )
+    scorer, per_batch = Scorer(spark, f"{output_dir}/scorer", models), archive.count() // batches + 1
+    topic = replace(topic, segment_messages=min(per_batch, SEGMENT_MESSAGES))
+    subscribed = topic.subscribe(spark, scorer.output_dir, max_segments=per_batch // topic.segment_messages)
+    sent = topic.publish(encoded, ["position", "key"], publisher=f"archive of {data_dir}")
+    scorer.run(subscribed, UNTIL_DRAINED)
+
+    places = messages.decode_messages(sent).select(*CANDLE_KEY, "topic_partition", "topic_offset")
+    scored = newest(scorer.predictions.read().select(*CANDLE_KEY, *_SCORED, "batch_id"), CANDLE_KEY, ["batch_id"])
+    return newest(places, CANDLE_KEY, ["topic_offset"]).join(scored.drop("batch_id"), list(CANDLE_KEY))
 
 
 def _predictions_in_time(spark: SparkSession, data_dir: str, batches: int, output_dir: str | None) -> Replay:
@@ -198,6 +260,43 @@ def stream_dashboard_state(
     )
 
 
+def _as_points(panel: str, table: DataFrame) -> DataFrame:
+    """A panel's rows in the layout that all panels share."""
+    layout = read_folders(table.sparkSession, _CHART_POINT)
+    timed = table.withColumnsRenamed({"prediction_timestamp": "point_time", "timestamp": "point_time"})
+    labelled = timed.selectExpr("*", f"'{panel}' AS panel")
+    return layout.unionByName(labelled, allowMissingColumns=True).select(layout.columns)
+
+
+def stream_dashboard_charts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = MICRO_BATCHES
+) -> DataFrame:
+    """Keep the chart series and newest-20 tables fresh from new predictions and metrics, never reading old ones again.
+
+    Returns the rows of all six stored tables, each under the name of the job that computes it in one go.
+    """
+    output_dir = output_dir or scratch_folder(spark)
+
+    def played(table: DataFrame, kind: type[PredictionCharts | MetricsCharts]) -> PredictionCharts | MetricsCharts:
+        replay = Replay.in_order_of(table, "batch_id", batches, f"{output_dir}/{kind.__name__}")
+        return replay.play_with_restart(lambda *_: kind(spark, output_dir))
+
+    predictions, metrics = together(
+        spark,
+        lambda: played(read_predictions(spark, data_dir), PredictionCharts),
+        lambda: played(read_metrics(spark, data_dir), MetricsCharts),
+    )
+    panels = {
+        "volatility_pivot": predictions.cells.read().drop(*RECENCY[1:]),
+        "volatility_compare": predictions.volatility.read().drop("batch_id"),
+        "latency_series": predictions.latency.read().drop("batch_id"),
+        "recent_predictions": predictions.recent.read().drop("batch_id"),
+        "system_metrics_series": metrics.system.read().drop("batch_id"),
+        "recent_metrics": metrics.recent.read(),
+    }
+    return reduce(DataFrame.union, (_as_points(panel, table) for panel, table in panels.items()))
+
+
 def stream_risk_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = MICRO_BATCHES
 ) -> DataFrame:

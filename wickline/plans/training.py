@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickline.functions.risk import DEFAULT_RISK
 from wickline.kernels.boosting import Boosting
-from wickline.operators import baselines, training
+from wickline.operators import baselines, model_files, training
 from wickline.operators.boosting import fit_boosted_trees
 from wickline.operators.features import SCORABLE
-from wickline.runtime import materialize, scratch_folder
+from wickline.operators.scoring import Models
+from wickline.runtime import materialize, scratch_folder, together
 from wickline.schemas import CANDLE_KEY, FEATURES, FORECAST
 from wickline.sources.archive import archive_features, archive_series
-from wickline.sources.models import read_models, read_xgboost_json, write_models
+from wickline.sources.models import read_model_files, read_models, write_models
 from wickline.sources.sinks import publish
 from wickline.sources.tables import read_table
 
@@ -97,7 +98,36 @@ def walk_forward_tuning(
 
 
 def import_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Convert XGBoost models saved as ``<symbol>.json`` into ``model_routes`` and ``model_nodes``."""
-    routes, nodes = read_xgboost_json(spark, data_dir)
-    write_models(routes, nodes, output_dir or scratch_folder(spark))
-    return routes
+    """Convert XGBoost models saved as JSON into ``model_routes`` and ``model_nodes``, and list their nodes.
+
+    Reads the table ``model_files`` or, without it, the folder's files ``<symbol>.json``. Each symbol is routed to its
+    last saved sound file. Unsound files are listed in ``rejected_model_files`` with a reason.
+    """
+    output_dir = output_dir or scratch_folder(spark)
+    checked = materialize(model_files.check_files(read_model_files(spark, data_dir)))
+    accepted, rejected = model_files.accept_files(checked), checked.where("reason IS NOT NULL")
+    together(
+        spark,
+        lambda: write_models(*model_files.as_model_tables(accepted), output_dir),
+        lambda: publish(rejected.select("file_id", "symbol", "saved_at", "reason"), output_dir, "rejected_model_files"),
+    )
+    return model_files.list_nodes(accepted).drop("root_id")
+
+
+def promote_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Try each symbol's newest saved model beside its current one on the archive, and switch where it is better.
+
+    Returns both errors per symbol, and writes a model set in which the other symbols forecast as before.
+    """
+    checked = materialize(model_files.check_files(read_model_files(spark, data_dir)))
+    features, current, candidates = together(
+        spark,
+        lambda: archive_features(spark, data_dir, target=True),
+        lambda: read_models(spark, data_dir),
+        lambda: Models(*model_files.as_model_tables(model_files.accept_files(checked).where("routed"))),
+    )
+    verdicts = materialize(training.compare_models(training.examples_of(features), current, candidates))
+    promoted = verdicts.where("promoted")
+    winners = (table.join(promoted, "model_id", "left_semi") for table in (candidates.routes, candidates.nodes))
+    write_models(*training.replace_models(current, *winners), output_dir or scratch_folder(spark))
+    return verdicts.withColumnRenamed("model_id", "file_id")

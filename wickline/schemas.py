@@ -64,6 +64,7 @@ TABLES = {
         "node_id BIGINT, model_id BIGINT, tree_id BIGINT, feature STRING, threshold DOUBLE, "
         "left_id BIGINT, right_id BIGINT, leaf_value DOUBLE"
     ),
+    "model_files": "file_id BIGINT, symbol STRING, saved_at TIMESTAMP, content STRING",
     "watchlist": "entry STRING, headline BOOLEAN",
     "predictions": (
         "run_id BIGINT, batch_id BIGINT, prediction_timestamp STRING, market_timestamp STRING, symbol STRING, "

@@ -1,5 +1,8 @@
 """Folder operations on whichever Hadoop file system a path names."""
 
+import json
+from contextlib import closing
+from typing import Any
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
@@ -38,11 +41,34 @@ def create(spark: SparkSession, location: str) -> None:
 
 
 def rename(spark: SparkSession, location: str, target: str) -> None:
+    """Rename a folder. Hadoop would move it into a ``target`` that exists, so that is refused."""
     system, path = _resolve(spark, location)
-    if not system.rename(path, _path(spark, target)):
+    if system.exists(_path(spark, target)) or not system.rename(path, _path(spark, target)):
         raise OSError(f"Could not rename {location} to {target}")
 
 
+def write_json(spark: SparkSession, location: str, value: Any) -> None:
+    """Write a small new file."""
+    system, path = _resolve(spark, location)
+    with closing(system.create(path, False)) as stream:
+        stream.write(json.dumps(value).encode())
+
+
+def read_json(spark: SparkSession, location: str) -> Any:
+    system, path = _resolve(spark, location)
+    with closing(system.open(path)) as stream:
+        return json.loads(stream.readAllBytes())
+
+
+def stamp_in_order(spark: SparkSession, location: str, first_millisecond: int) -> int:
+    """Give the files that Spark has just written rising modification times, and return the next unused time."""
+    system, pattern = _resolve(spark, f"{location}/part-*")
+    paths = {entry.getPath().getName(): entry.getPath() for entry in system.globStatus(pattern)}
+    for place, name in enumerate(sorted(paths, key=lambda name: (int(name.split("-")[1]), len(name), name))):
+        system.setTimes(paths[name], first_millisecond + place, -1)
+    return first_millisecond + len(paths)
+
+
 def numbered(spark: SparkSession, location: str, label: str) -> list[int]:
     """The numbers of the subfolders named ``label=<number>``, ascending; none if the location is absent."""
     system, path = _resolve(spark, location)

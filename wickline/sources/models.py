@@ -3,81 +3,50 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.operators.scoring import Models
-from wickline.runtime import materialize
-from wickline.schemas import FEATURES, TABLES
+from wickline.runtime import together
 from wickline.sources import folders
-from wickline.sources.sinks import next_number, read_folders, write_once
-
-_TABLES = ("model_routes", "model_nodes")
-
-# The parts of XGBoost's JSON model format that scoring needs, and its objectives that predict the plain sum of trees.
-_XGBOOST_FILE = """learner STRUCT<
-    learner_model_param STRUCT<base_score STRING, num_feature STRING>,
-    objective STRUCT<name STRING>,
-    gradient_booster STRUCT<name STRING, model STRUCT<trees ARRAY<STRUCT<
-        left_children ARRAY<INT>, right_children ARRAY<INT>,
-        split_indices ARRAY<INT>, split_conditions ARRAY<DOUBLE>>>>>>"""
-_ADDITIVE_OBJECTIVES = ("reg:squarederror", "reg:absoluteerror", "reg:pseudohubererror")
+from wickline.sources.sinks import next_number, staged
+from wickline.sources.tables import read_table
 
 
 def model_versions(spark: SparkSession, model_dir: str) -> list[int]:
-    """The complete versions in a folder, ascending. Routes are written last, so they mark a version as complete."""
-    return folders.numbered(spark, f"{model_dir}/model_routes.parquet", "version")
+    """The versions that were published in a folder, ascending."""
+    return folders.numbered(spark, f"{model_dir}/models", "version")
 
 
 def read_models(spark: SparkSession, model_dir: str, version: int | None = None) -> Models:
-    """One version of the models in a folder, by default the newest. Routes and nodes always match."""
+    """One published version of the models in a folder, by default the newest; without any, its two plain tables."""
     if version is None:
         version = max(model_versions(spark, model_dir), default=None)
-    suffix = "" if version is None else f"/version={version}"
-    return Models(*(read_folders(spark, TABLES[name], f"{model_dir}/{name}.parquet{suffix}") for name in _TABLES))
+    folder = model_dir if version is None else f"{model_dir}/models/version={version}"
+    return Models(read_table(spark, folder, "model_routes"), read_table(spark, folder, "model_nodes"))
 
 
 def write_models(routes: DataFrame, nodes: DataFrame, model_dir: str, version: int | None = None) -> int:
-    """Publish models as one version in a folder, by default the next, and return its number."""
+    """Publish models as ``models/version=<n>``, by default the next, unless that exists. Returns the number.
+
+    Both tables lie in that one folder, so they become visible together or not at all.
+    """
+    spark = nodes.sparkSession
     if version is None:
-        version = next_number(nodes.sparkSession, f"{model_dir}/model_nodes.parquet", "version")
-    write_once(nodes, f"{model_dir}/model_nodes.parquet", f"version={version}")
-    write_once(routes, f"{model_dir}/model_routes.parquet", f"version={version}")
+        version = next_number(spark, f"{model_dir}/models", "version")
+    if version not in model_versions(spark, model_dir):
+        with staged(spark, f"{model_dir}/models/version={version}") as staging:
+            together(
+                spark,
+                lambda: nodes.write.parquet(f"{staging}/model_nodes.parquet"),
+                lambda: routes.write.parquet(f"{staging}/model_routes.parquet"),
+            )
     return version
 
 
-def read_xgboost_json(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Routes and nodes for the files ``<symbol>.json`` in a folder, as written by XGBoost's ``save_model``.
-
-    The models must take the eight features in model order, and add up plain trees without a link function.
-    """
-    files = spark.read.json(folder, _XGBOOST_FILE, multiLine=True, mode="FAILFAST", pathGlobFilter="*.json")
-    supported = (
-        f"learner.gradient_booster.name = 'gbtree' AND learner.objective.name IN {_ADDITIVE_OBJECTIVES} "
-        f"AND learner.learner_model_param.num_feature = '{len(FEATURES)}'"
-    )
-    refusal = "raise_error(concat('Not an additive tree model of the eight features: ', _metadata.file_name))"
-    models = materialize(
-        files.selectExpr(
-            r"url_decode(replace(regexp_replace(_metadata.file_name, r'\.json$', ''), '+', '%2B')) AS symbol",
-            "monotonically_increasing_id() AS model_id",
-            "double(btrim(learner.learner_model_param.base_score, '[]')) AS base_score",
-            f"IF({supported}, learner.gradient_booster.model.trees, {refusal}) AS trees",
-        )
-    )
-    most_trees, most_nodes = models.selectExpr(
-        "coalesce(max(size(trees)), 0)", "coalesce(max(array_max(transform(trees, it -> size(it.left_children)))), 0)"
-    ).first()
-    tree_start, is_split = f"(model_id * {most_trees} + tree_id) * {most_nodes}", "node.left_children >= 0"
-    fields = "arrays_zip(tree.left_children, tree.right_children, tree.split_indices, tree.split_conditions)"
-    nodes = (
-        models.selectExpr("model_id", "posexplode(trees) AS (tree_id, tree)")
-        .selectExpr("model_id", "bigint(tree_id) AS tree_id", f"posexplode({fields}) AS (place, node)")
-        .selectExpr(
-            f"{tree_start} + place AS node_id",
-            "model_id",
-            "tree_id",
-            f"IF({is_split}, array{FEATURES}[node.split_indices], NULL) AS feature",
-            f"IF({is_split}, node.split_conditions, NULL) AS threshold",
-            f"IF({is_split}, {tree_start} + node.left_children, NULL) AS left_id",
-            f"IF({is_split}, {tree_start} + node.right_children, NULL) AS right_id",
-            f"IF({is_split}, NULL, node.split_conditions) AS leaf_value",
-        )
+def read_model_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's ``model_files`` table or, if it has none, its files ``<symbol>.json`` in that layout."""
+    if folders.exists(spark, f"{data_dir}/model_files.parquet"):
+        return read_table(spark, data_dir, "model_files")
+    return spark.read.text(data_dir, wholetext=True, pathGlobFilter="*.json").selectExpr(
+        "shiftrightunsigned(xxhash64(_metadata.file_name), 8) AS file_id",
+        r"url_decode(replace(regexp_replace(_metadata.file_name, r'\.json$', ''), '+', '%2B')) AS symbol",
+        "_metadata.file_modification_time AS saved_at",
+        "value AS content",
     )
-    return models.selectExpr("symbol", "model_id", "base_score", "'<' AS split_op"), nodes

@@ -6,13 +6,13 @@ folders that it wrote itself; those of earlier runs are left to the storage's re
 """
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wickline.runtime import materialize, measured, scratch_folder
-from wickline.schemas import DAY
+from wickline.runtime import materialize, scratch_folder
 from wickline.sources import folders
 
 Schema = StructType | str
@@ -23,14 +23,21 @@ def read_folders(spark: SparkSession, schema: Schema, *locations: str) -> DataFr
     return spark.read.schema(schema).parquet(*locations)
 
 
+@contextmanager
+def staged(spark: SparkSession, location: str) -> Iterator[str]:
+    """A hidden folder to write into, which becomes ``location`` if the ``with`` block succeeds."""
+    staging = f"{location.rpartition('/')[0]}/_staging-{uuid.uuid4().hex}"
+    yield staging
+    folders.rename(spark, staging, location)
+
+
 def write_once(frame: DataFrame, table: str, folder: str, *partition_by: str) -> bool:
     """Write ``frame`` as ``table/folder`` unless that exists. Returns whether it was written now."""
     spark = frame.sparkSession
     if folders.exists(spark, f"{table}/{folder}"):
         return False
-    staging = f"{table}/_staging-{uuid.uuid4().hex}"
-    frame.write.parquet(staging, partitionBy=list(partition_by) or None)
-    folders.rename(spark, staging, f"{table}/{folder}")
+    with staged(spark, f"{table}/{folder}") as staging:
+        frame.write.parquet(staging, partitionBy=list(partition_by) or None)
     return True
 
 
@@ -42,12 +49,18 @@ def next_number(spark: SparkSession, table: str, label: str) -> int:
 def publish(frame: DataFrame, output_dir: str | None, name: str) -> DataFrame:
     """Make ``frame`` the current version of the table ``name`` and return it, read back.
 
-    The table lies in ``output_dir`` or, without one, in scratch space.
+    The table lies in ``output_dir`` or, without one, in scratch space. Its path shows only the current version, to any
+    Parquet reader. The versions before it are kept under ``_superseded``.
     """
     spark = frame.sparkSession
-    table = f"{output_dir or scratch_folder(spark)}/{name}.parquet"
-    folder = f"version={next_number(spark, table, 'version')}"
+    output_dir = output_dir or scratch_folder(spark)
+    table, archive = f"{output_dir}/{name}.parquet", f"{output_dir}/_superseded/{name}.parquet"
+    earlier = folders.numbered(spark, table, "version")
+    folder = f"version={max(earlier or folders.numbered(spark, archive, 'version'), default=-1) + 1}"
     write_once(frame, table, folder)
+    for version in earlier:
+        folders.create(spark, archive)
+        folders.rename(spark, f"{table}/version={version}", f"{archive}/version={version}")
     return read_folders(spark, frame.schema, f"{table}/{folder}")
 
 
@@ -57,13 +70,14 @@ class AppendTable:
     def __init__(self, spark: SparkSession, location: str, schema: str) -> None:
         self.spark, self.location, self.schema = spark, location, schema
 
-    def append(self, frame: DataFrame, batch_id: int) -> DataFrame:
-        """Store the batch unless an earlier attempt did, and return what is stored for it."""
+    def append(self, frame: DataFrame, batch_id: int) -> None:
+        """Store the batch unless an earlier attempt did."""
         write_once(frame, self.location, f"batch_id={batch_id}")
-        return read_folders(self.spark, self.schema, f"{self.location}/batch_id={batch_id}")
 
-    def read(self) -> DataFrame:
-        """All stored rows, with their ``batch_id``."""
+    def read(self, *batch_ids: int) -> DataFrame:
+        """The rows of the batches named or, by default, all stored rows with their ``batch_id``."""
+        if batch_ids:
+            return read_folders(self.spark, self.schema, *(f"{self.location}/batch_id={one}" for one in batch_ids))
         stored = [self.location] if folders.exists(self.spark, self.location) else []
         return read_folders(self.spark, f"{self.schema}, batch_id BIGINT", *stored)
 
@@ -95,58 +109,3 @@ class SnapshotTable:
         """Store the state after a micro-batch in which ``changes`` replaced the rows with the same ``key``."""
         changes = materialize(changes)
         self.replace(changes.unionByName(self.read(before=batch_id).join(changes, key, "left_anti")), batch_id)
-
-
-class UpsertTable:
-    """A table of candle-keyed rows in which an upsert rewrites only the days that it touches.
-
-    Days are dealt in turn into ``SLOTS`` slots, which bounds the number of folders whatever times the data
-    holds. ``upsert=<n>/slot=<s>`` is a slot after upsert n, and its newest copy is the current one. ``merge``
-    reduces stored and new rows to one per key.
-    """
-
-    SLOTS = 1_024
-
-    def __init__(
-        self, spark: SparkSession, location: str, schema: Schema, merge: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> None:
-        self.spark, self.location, self.schema, self._merge = spark, location, schema, merge
-        self._written: dict[int, list[str]] = {}
-        self._copies_left: dict[str, int] = {}
-        self._current = self.current_slots(spark, location)
-
-    @staticmethod
-    def current_slots(spark: SparkSession, location: str) -> dict[int, str]:
-        """The folder that holds the newest copy of each slot."""
-        return {
-            slot: f"{location}/upsert={number}/slot={slot}"
-            for number in folders.numbered(spark, location, "upsert")
-            for slot in folders.numbered(spark, f"{location}/upsert={number}", "slot")
-        }
-
-    def read(self) -> DataFrame:
-        return read_folders(self.spark, self.schema, *self._current.values())
-
-    def upsert(self, frame: DataFrame, batch_id: int | None = None) -> None:
-        """Merge ``frame`` into the table. A ``batch_id`` that was merged before changes nothing."""
-        number = next_number(self.spark, self.location, "upsert") if batch_id is None else batch_id
-        slot_of_row = f"pmod(interval_start DIV {DAY}, {self.SLOTS})"
-        changes, touched = measured(frame, slots=f"collect_set({slot_of_row})")
-        stored = [self._current[slot] for slot in touched["slots"] if slot in self._current]
-        merged = self._merge(read_folders(self.spark, self.schema, *stored), changes)
-        by_slot = merged.selectExpr("*", f"{slot_of_row} AS slot").hint("rebalance", "slot")
-        if touched["slots"] and write_once(by_slot, self.location, f"upsert={number}", "slot"):
-            self._supersede(touched["slots"], f"{self.location}/upsert={number}")
-
-    def _supersede(self, slots: list[int], folder: str) -> None:
-        """Point slots at their new copies. The previous copies stay for readers that are still on them."""
-        self._copies_left[folder] = len(slots)
-        for slot in slots:
-            self._current[slot] = f"{folder}/slot={slot}"
-            written = self._written.setdefault(slot, [])
-            written.append(folder)
-            if len(written) > 2:
-                oldest = written.pop(0)
-                self._copies_left[oldest] -= 1
-                folders.remove(self.spark, f"{oldest}/slot={slot}" if self._copies_left[oldest] else oldest)
-        self._copies_left = {name: left for name, left in self._copies_left.items() if left}

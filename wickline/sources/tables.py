@@ -14,10 +14,12 @@ from pyspark.sql.types import StructType, TimestampType
 from wickline.functions.times import iso_time, plain_time
 from wickline.schemas import TABLES
 from wickline.sources import folders
-from wickline.sources.sinks import UpsertTable, read_folders
+from wickline.sources.sinks import read_folders
+from wickline.sources.upserts import UpsertTable
 
 log = logging.getLogger(__name__)
 
+_MODEL_TABLES = ("model_routes", "model_nodes")
 # The time columns that some writers store as text and others as timestamps, and how to read the text.
 _TIMES = {
     "predictions": {"prediction_timestamp": plain_time, "market_timestamp": plain_time},
@@ -27,6 +29,8 @@ _TIMES = {
 
 def locate(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where the current rows of a table lie."""
+    if name in _MODEL_TABLES and (published := folders.numbered(spark, f"{data_dir}/models", "version")):
+        data_dir = f"{data_dir}/models/version={published[-1]}"
     table = f"{data_dir}/{name}.parquet"
     versions = folders.numbered(spark, table, "version")
     return f"{table}/version={versions[-1]}" if versions else table
@@ -39,13 +43,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     location = locate(spark, data_dir, name)
     if name in TABLES:
         return read_folders(spark, TABLES[name], location)
-    return spark.read.parquet(*UpsertTable.current_slots(spark, location).values() or [location])
+    in_tiers = folders.numbered(spark, location, "tier")
+    return UpsertTable(spark, data_dir, name).read() if in_tiers else spark.read.parquet(location)
 
 
-def stream_folder(spark: SparkSession, location: str, schema: StructType | str) -> DataFrame:
-    """The Parquet files that land under ``location``, as a stream."""
+def stream_files(
+    spark: SparkSession, pattern: str, schema: StructType | str, max_files: int | None = None
+) -> DataFrame:
+    """The Parquet files under a path or glob, oldest first. Those beyond ``max_files`` wait for a later batch."""
+    limit = {"maxFilesPerTrigger": max_files} if max_files else {}
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **limit).parquet(pattern)
+
+
+def stream_folder(
+    spark: SparkSession, location: str, schema: StructType | str, max_files: int | None = None
+) -> DataFrame:
+    """The Parquet files that land under ``location``, which need not exist yet, as a stream."""
     folders.create(spark, location)
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(location)
+    return stream_files(spark, location, schema, max_files)
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,31 @@
 """The candle topic that links collector and scorer: on Kafka, or in a folder where there is no broker.
 
-Both kinds deliver ``msg_offset``, ``key`` and ``value``. Of two messages about one candle, the later has the greater
+Both kinds deliver ``msg_offset``, ``key`` and ``value``. Of two messages with one key, the later has the greater
 offset.
 """
 
+import time
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from wickline.functions.columns import named, window
+from wickline.operators.ordered.running import with_position
+from wickline.runtime import scratch_folder
 from wickline.schemas import MESSAGE
-from wickline.sources.sinks import AppendTable, next_number, read_folders, write_once
-from wickline.sources.tables import stream_folder
+from wickline.sources import folders
+from wickline.sources.sinks import AppendTable, staged
+from wickline.sources.tables import stream_files
+
+DEFAULT_TOPIC = "candles"
+SEGMENT_MESSAGES = 1_000_000
+ONE_TASK_MESSAGES = 100_000
+MOST_PARTITIONS = 1_024
+
+_STORED = f"{MESSAGE}, topic_partition INT, topic_offset BIGINT"
 
 
 @dataclass(frozen=True)
@@ -20,27 +35,61 @@ class KafkaTopic:
     brokers: str
     name: str
 
-    def subscribe(self, spark: SparkSession, consumer_dir: str, latest: bool = True) -> DataFrame:
-        """The topic as a stream. Spark records the starting offsets in the stream's own checkpoint."""
-        return self._records(spark, latest).selectExpr("offset AS msg_offset", "key", "value")
-
-    def frames(self, spark: SparkSession) -> DataFrame:
-        """A topic of raw feed messages as a stream of ``feed_frames`` rows. Each partition is one connection."""
-        return self._records(spark, latest=True).selectExpr(
-            "offset AS seq", "bigint(`partition`) AS conn_id", "timestamp AS received_at", "string(value) AS value"
+    def subscribe(
+        self, spark: SparkSession, consumer_dir: str, latest: bool = True, max_segments: int | None = None
+    ) -> DataFrame:
+        """The topic as a stream. Spark records the starting offsets in the stream's own checkpoint.
+
+        A micro-batch takes at most ``max_segments`` times ``SEGMENT_MESSAGES`` messages; the rest waits for the next.
+        """
+        return self._records(spark, latest, max_segments).selectExpr("offset AS msg_offset", "key", "value")
+
+    def frames(self, spark: SparkSession, max_segments: int | None = None) -> DataFrame:
+        """A topic of raw feed messages as a stream of ``feed_frames`` rows.
+
+        Each partition is one connection. ``seq`` rises within a partition and is unique across all of them.
+        """
+        refusal = f"raise_error('A frames topic can have at most {MOST_PARTITIONS} partitions')"
+        return self._records(spark, True, max_segments).selectExpr(
+            f"offset * {MOST_PARTITIONS} + IF(`partition` < {MOST_PARTITIONS}, `partition`, {refusal}) AS seq",
+            "bigint(`partition`) AS conn_id",
+            "timestamp AS received_at",
+            "string(value) AS value",
         )
 
-    def publish(self, messages: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Send messages in row order, at least once. Readers keep one version per candle, which absorbs repeats."""
-        messages.select("key", "value").write.save(format="kafka", topic=self.name, **self._connection())
-        return messages
-
-    def in_key_order(self, messages: DataFrame, *order: str) -> DataFrame:
-        """Arrange messages for publishing. A broker keeps order only within one producer, so a key has one task."""
-        return messages.repartition("key").sortWithinPartitions("key", *order)
-
-    def _records(self, spark: SparkSession, latest: bool) -> DataFrame:
+    def publish(
+        self,
+        messages: DataFrame,
+        order: Sequence[str] = ("msg_offset",),
+        publisher: str = "",
+        sequence: int | None = None,
+        small: bool = False,
+    ) -> DataFrame:
+        """Send each key's messages in ``order``, at least once. Readers keep one version per candle.
+
+        A broker keeps order only within one producer. So unless the messages are known to be few (``small``), they go
+        in waves, and a task sends at most ``SEGMENT_MESSAGES`` of a key before the next wave starts.
+        """
+        if small:
+            self._send(messages, order)
+            return messages
+        spark = messages.sparkSession
+        scratch, numbered = scratch_folder(spark), with_position(messages, "key", order, "place")
+        waves = numbered.selectExpr("key", "value", "place", f"(place - 1) DIV {SEGMENT_MESSAGES} AS wave")
+        waves.write.parquet(f"{scratch}/waves", partitionBy="wave")
+        for wave in folders.numbered(spark, f"{scratch}/waves", "wave"):
+            self._send(spark.read.parquet(f"{scratch}/waves/wave={wave}"), ["place"])
+        folders.remove(spark, scratch)
+        return numbered.drop("place")
+
+    def _send(self, messages: DataFrame, order: Sequence[str]) -> None:
+        in_order = messages.repartition("key").sortWithinPartitions("key", *order)
+        in_order.select("key", "value").write.save(format="kafka", topic=self.name, **self._connection())
+
+    def _records(self, spark: SparkSession, latest: bool, max_segments: int | None) -> DataFrame:
         options = self._connection() | {"subscribe": self.name, "startingOffsets": "latest" if latest else "earliest"}
+        if max_segments:
+            options["maxOffsetsPerTrigger"] = str(max_segments * SEGMENT_MESSAGES)
         return spark.readStream.load(format="kafka", **options)
 
     def _connection(self) -> dict[str, str]:
@@ -49,38 +98,114 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files. Its order is that of batches, then file names, then rows."""
+    """A topic kept as Parquet files, for one publisher at a time.
+
+    Each publication is a folder ``batch_id=<n>`` of segment files, with a record of where the partitions then end. A
+    key belongs to one ``topic_partition``, which numbers its messages from 0 without gaps in ``topic_offset``;
+    ``msg_offset`` interleaves those numbers. The first publication fixes the number of ``partitions``.
+    """
 
     location: str
+    partitions: int = 1
+    segment_messages: int = SEGMENT_MESSAGES
 
     @classmethod
-    def within(cls, data_dir: str) -> "FolderTopic":
+    def within(cls, data_dir: str, partitions: int = 1) -> "FolderTopic":
         """The topic that is a data folder's ``candle_messages`` table."""
-        return cls(f"{data_dir}/candle_messages.parquet")
-
-    def subscribe(self, spark: SparkSession, consumer_dir: str, latest: bool = True) -> DataFrame:
-        """The topic as a stream. With ``latest``, it skips what lay there when the consumer first subscribed."""
-        messages = stream_folder(spark, self.location, MESSAGE)
-        if not latest:
-            return messages
-        write_once(self.read(spark).selectExpr("max(msg_offset) AS skipped"), consumer_dir, "subscription")
-        skipped = read_folders(spark, "skipped BIGINT", f"{consumer_dir}/subscription").first()["skipped"]
-        return messages if skipped is None else messages.where(f"msg_offset > {skipped}")
-
-    def publish(self, messages: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Append messages in row order, once per ``batch_id``, and return them read back."""
+        return cls(f"{data_dir}/candle_messages.parquet", partitions)
+
+    def subscribe(
+        self, spark: SparkSession, consumer_dir: str, latest: bool = True, max_segments: int | None = None
+    ) -> DataFrame:
+        """The topic as a stream. With ``latest``, it skips what was published before the consumer first subscribed.
+
+        A micro-batch takes at most ``max_segments`` files, in the order of their offsets; the rest waits for the next.
+        """
+        subscription = f"{consumer_dir}/subscription"
+        if not folders.exists(spark, subscription):
+            with staged(spark, subscription) as staging:
+                first = self._head(spark)["batch_id"] + 1 if latest else None
+                folders.write_json(spark, f"{staging}/start.json", {"first_batch_id": first})
+        first = folders.read_json(spark, f"{subscription}/start.json")["first_batch_id"]
+        folders.create(spark, self.location)
+        wanted = self.location if first is None else f"{self.location}/batch_id={numbers_from(first)}"
+        return stream_files(spark, wanted, MESSAGE, max_segments)
+
+    def publish(
+        self,
+        messages: DataFrame,
+        order: Sequence[str] = ("msg_offset",),
+        publisher: str = "",
+        sequence: int | None = None,
+        small: bool = False,
+    ) -> DataFrame:
+        """Append messages in ``order``, with offsets that go on from the last publication, and return them read back.
+
+        Nothing is appended if the ``publisher`` repeats its last publication: the same ``sequence`` number or, without
+        one, the same messages, which are then read twice. Few messages (``small``) are numbered without a range sort.
+        """
         spark = messages.sparkSession
-        if batch_id is None:
-            batch_id = next_number(spark, self.location, "batch_id")
-        return AppendTable(spark, self.location, messages.schema.toDDL()).append(messages, batch_id)
-
-    def in_key_order(self, messages: DataFrame, *order: str) -> DataFrame:
-        """Arrange messages for publishing. A busy key spreads over consecutive files."""
-        return messages.orderBy("key", *order)
+        token, head = sequence, self._head(spark)
+        if token is None:
+            digest = f"string(sum(CAST(xxhash64({', '.join(messages.columns)}) AS DECIMAL(20))))"
+            token, small = messages.selectExpr(digest, f"count(*) <= {ONE_TASK_MESSAGES}").first()
+        last = head["publishers"].get(publisher)
+        if last is None or last["token"] != token:
+            last = {"token": token, "batch_id": head["batch_id"] + 1}
+            head |= {"batch_id": last["batch_id"], "publishers": head["publishers"] | {publisher: last}}
+            self._append(_with_offsets(messages, order, head["ends"], small), head)
+        return spark.read.parquet(f"{self.location}/batch_id={last['batch_id']}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every message published so far."""
-        return AppendTable(spark, self.location, MESSAGE).read()
+        return AppendTable(spark, self.location, _STORED).read()
+
+    def _head(self, spark: SparkSession) -> dict[str, Any]:
+        """The record of the last publication."""
+        batches = folders.numbered(spark, self.location, "batch_id")
+        if not batches:
+            return {"batch_id": -1, "ends": [0] * self.partitions, "publishers": {}, "stamped_until": 0}
+        return folders.read_json(spark, f"{self.location}/batch_id={batches[-1]}/_head.json")
+
+    def _append(self, numbered: DataFrame, head: dict[str, Any]) -> None:
+        spark, written = numbered.sparkSession, Observation()
+        counts = ", ".join(f"count_if(topic_partition = {partition})" for partition in range(len(head["ends"])))
+        with staged(spark, f"{self.location}/batch_id={head['batch_id']}") as staging:
+            observed = numbered.observe(written, *named(counts=f"array({counts})"))
+            observed.write.option("maxRecordsPerFile", self.segment_messages).parquet(staging)
+            ends = [end + count for end, count in zip(head["ends"], written.get["counts"])]
+            # A file stream takes files in the order of their modification times.
+            stamp = folders.stamp_in_order(spark, staging, max(time.time_ns() // 10**6, head["stamped_until"]))
+            folders.write_json(spark, f"{staging}/_head.json", head | {"ends": ends, "stamped_until": stamp})
 
 
 Topic = KafkaTopic | FolderTopic
+
+
+def choose_topic(brokers: str | None, name: str, folder: str, partitions: int = 1) -> Topic:
+    """The topic ``name`` on the ``brokers`` or, without any, the ``candle_messages`` table of a folder."""
+    return KafkaTopic(brokers, name) if brokers else FolderTopic.within(folder, partitions)
+
+
+def _with_offsets(messages: DataFrame, order: Sequence[str], ends: list[int], small: bool) -> DataFrame:
+    """The messages in the order of their partitions and offsets, which start at ``ends``."""
+    placed = messages.withColumn("topic_partition", F.expr(f"int(pmod(xxhash64(key), {len(ends)}))"))
+    if small:
+        in_partition = window(["topic_partition"], ", ".join(order))
+        numbered = placed.coalesce(1).selectExpr("*", f"row_number() OVER ({in_partition}) AS place")
+    else:
+        numbered = with_position(placed, "topic_partition", order, "place").orderBy("topic_partition", "place")
+    offset = F.lit(ends)[F.col("topic_partition")].cast("long") + F.col("place") - 1
+    offsets = {"topic_offset": offset, "msg_offset": offset * len(ends) + F.col("topic_partition")}
+    return numbered.withColumns(offsets).drop("place")
+
+
+def numbers_from(first: int) -> str:
+    """A glob that matches the decimal numbers from ``first`` up."""
+    digits = str(first)
+    greater = [
+        f"{digits[:place]}[{int(digit) + 1}-9]{'?' * (len(digits) - place - 1)}"
+        for place, digit in enumerate(digits)
+        if digit != "9"
+    ]
+    return "{" + ",".join([digits, *greater, "?" * (len(digits) + 1) + "*"]) + "}"

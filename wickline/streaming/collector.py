@@ -12,11 +12,13 @@ from wickline.sources.topics import FolderTopic, Topic
 from wickline.streaming.job import StreamJob, sized
 
 
-def publish_emissions(emissions: DataFrame, topic: Topic, source: str, batch_id: int | None = None) -> DataFrame:
-    """Send emitted candles to a topic, a symbol's minutes ascending within each flush, and return the messages."""
+def publish_emissions(
+    emissions: DataFrame, topic: Topic, source: str, publisher: str, batch_id: int | None = None, small: bool = False
+) -> DataFrame:
+    """Send emitted candles to a topic flush by flush, a symbol's minutes ascending, and return the messages."""
     records = collector.as_candle_records(emissions, source)
-    messages = encode_candles(records, "flush_seq AS msg_offset", "emitted_at AS appended_at", "interval_start")
-    return topic.publish(topic.in_key_order(messages, "msg_offset", "interval_start").drop("interval_start"), batch_id)
+    messages = encode_candles(records, "flush_seq", "interval_start", "emitted_at AS appended_at")
+    return topic.publish(messages, ["flush_seq", "key", "interval_start"], publisher, batch_id, small)
 
 
 class _FrameJob(StreamJob):
@@ -56,14 +58,15 @@ class Collector(_FrameJob):
         self.emissions = self._output("emitted_candles", collector.EMISSION)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        flushed, _ = sized(collector.flush_candles(*self._events(batch, batch_id)))
-        emissions = collector.emissions_of(flushed)
-        together(
-            self.spark,
-            lambda: publish_emissions(emissions, self.topic, self.source, batch_id),
-            lambda: self.emissions.append(emissions, batch_id),
-            lambda: self.open_candles.replace(collector.still_open(flushed), batch_id),
-        )
+        flushed, found = sized(collector.flush_candles(*self._events(batch, batch_id)), emitted="count(flush_seq)")
+        emissions, publisher = collector.emissions_of(flushed), f"collector in {self.output_dir}"
+        steps = [lambda: self.open_candles.replace(collector.still_open(flushed), batch_id)]
+        if found["emitted"]:
+            steps += [
+                lambda: publish_emissions(emissions, self.topic, self.source, publisher, batch_id, found["small"]),
+                lambda: self.emissions.append(emissions, batch_id),
+            ]
+        together(self.spark, *steps)
 
 
 class FinalCandleCollector(_FrameJob):

@@ -1,13 +1,14 @@
-"""Streams on newly appended predictions."""
+"""Streams on newly appended predictions and metrics."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline.operators import risk
+from wickline.operators import reports, risk
 from wickline.operators.ordered.newest import newest
-from wickline.operators.reports import symbol_state
+from wickline.operators.scoring import PREDICTION
 from wickline.runtime import together
-from wickline.schemas import FORECAST
+from wickline.schemas import FORECAST, TABLES, doubles
 from wickline.sources.sinks import SnapshotTable
+from wickline.sources.upserts import UpsertTable
 from wickline.streaming.job import StreamJob, sized
 
 
@@ -15,10 +16,9 @@ class DashboardState(StreamJob):
     """Keeps each symbol's latest forecast and running totals, from which the dashboard's tiles follow."""
 
     output_mode = "update"
-    uses_state_store = True
 
-    def __init__(self, spark: SparkSession, output_dir: str) -> None:
-        super().__init__(spark, output_dir)
+    def __init__(self, spark: SparkSession, output_dir: str, state_partitions: int | None = None) -> None:
+        super().__init__(spark, output_dir, state_partitions)
         layout = (
             f"symbol STRING, prediction_timestamp TIMESTAMP, interval_start BIGINT, {FORECAST} DOUBLE, "
             "risk_signal STRING, row_count BIGINT, prediction_count BIGINT, latency_count BIGINT, latency_sum DOUBLE"
@@ -26,12 +26,66 @@ class DashboardState(StreamJob):
         self.state = SnapshotTable(spark, f"{output_dir}/symbol_state.parquet", layout)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return symbol_state(stream)
+        return reports.symbol_state(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.state.upsert(batch, "symbol", batch_id)
 
 
+class PredictionCharts(StreamJob):
+    """Keeps the charts and the newest-20 table of predictions. A refresh reads and writes only what is new."""
+
+    progress_name = "prediction_charts_progress"
+
+    def __init__(self, spark: SparkSession, output_dir: str) -> None:
+        super().__init__(spark, output_dir)
+        point, origin = "prediction_timestamp TIMESTAMP, symbol STRING", "run_id BIGINT, batch_id BIGINT"
+        candle = f"{point}, interval_start BIGINT"
+        self.cells = UpsertTable(spark, output_dir, "forecast_cells", f"{candle}, {origin}, {FORECAST} DOUBLE")
+        self.volatility = self._output("volatility_series", f"{candle}, {doubles(['current_volatility', FORECAST])}")
+        self.latency = self._output("latency_series", f"{point}, latency_seconds DOUBLE")
+        ranked = f"position INT, {PREDICTION}, {origin}"
+        self.recent = SnapshotTable(spark, f"{output_dir}/recent_predictions.parquet", ranked)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        standing = self.recent.read(before=batch_id).drop("position")
+        new, _ = sized(batch.select(standing.columns))
+        recent = reports.newest_predictions(standing.union(new), keep=["run_id", "batch_id"])
+        together(
+            self.spark,
+            lambda: self.cells.upsert(reports.last_forecasts(new), batch_id),
+            lambda: self.volatility.append(reports.comparison_series(new), batch_id),
+            lambda: self.latency.append(reports.latency_points(new), batch_id),
+            lambda: self.recent.replace(recent, batch_id),
+        )
+
+    def matrix(self) -> DataFrame:
+        """The stored cells as a wide table, with a column for every symbol seen so far."""
+        cells = self.cells.read()
+        return reports.forecast_matrix(cells, reports.matrix_columns(cells))
+
+
+class MetricsCharts(StreamJob):
+    """Keeps the system chart and the newest-20 table of metrics, independently of the predictions' panels."""
+
+    progress_name = "metrics_charts_progress"
+
+    def __init__(self, spark: SparkSession, output_dir: str) -> None:
+        super().__init__(spark, output_dir)
+        self.system = self._output("system_series", f"timestamp TIMESTAMP, {doubles(reports.SYSTEM_SERIES)}")
+        timed = TABLES["batch_metrics"].replace("timestamp STRING", "timestamp TIMESTAMP")
+        self.recent = SnapshotTable(spark, f"{output_dir}/recent_metrics.parquet", f"position INT, {timed}")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        standing = self.recent.read(before=batch_id).drop("position")
+        new, _ = sized(standing.limit(0).unionByName(batch, allowMissingColumns=True).select(standing.columns))
+        together(
+            self.spark,
+            lambda: self.system.append(reports.system_series(new), batch_id),
+            lambda: self.recent.replace(reports.newest_metrics(standing.union(new)), batch_id),
+        )
+
+
 class RiskAlerts(StreamJob):
     """Appends an alert whenever a symbol enters or leaves HIGH risk."""
 

@@ -3,8 +3,8 @@
 import logging
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager, suppress
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager, suppress
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,14 +38,15 @@ class StreamJob(ABC):
     """One life of a stream job.
 
     Progress, state and outputs all lie in ``output_dir`` and are numbered by micro-batch. A new job on the same
-    folder goes on where the last one stopped, and a repeated micro-batch leaves no second copy.
+    folder goes on where the last one stopped, and a repeated micro-batch leaves no second copy. Jobs that share a
+    folder differ in ``progress_name``. ``state_partitions`` sizes a state store, for good, at the first start.
     """
 
     output_mode = "append"
-    uses_state_store = False
+    progress_name = "progress"
 
-    def __init__(self, spark: SparkSession, output_dir: str) -> None:
-        self.spark, self.output_dir = spark, output_dir
+    def __init__(self, spark: SparkSession, output_dir: str, state_partitions: int | None = None) -> None:
+        self.spark, self.output_dir, self.state_partitions = spark, output_dir, state_partitions
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming plan whose micro-batches reach :meth:`process`."""
@@ -64,35 +65,33 @@ class StreamJob(ABC):
         """Run the job for the duration of a ``with`` block. ``trigger`` is an interval or ``UNTIL_DRAINED``."""
         timing = {"availableNow": True} if trigger == UNTIL_DRAINED else {"processingTime": trigger}
         writer = self.prepare(stream).writeStream.foreachBatch(self.process).trigger(**timing)
-        with overridden(self.spark, self._start_settings()):
-            query = writer.start(outputMode=self.output_mode, checkpointLocation=f"{self.output_dir}/state/progress")
+        progress = f"{self.output_dir}/state/{self.progress_name}"
+        with overridden(self.spark, {SHUFFLE_PARTITIONS: str(self.state_partitions)} if self.state_partitions else {}):
+            query = writer.start(outputMode=self.output_mode, checkpointLocation=progress)
         try:
             yield query
         finally:
             query.stop()
             self.finish()
 
-    def run(self, stream: DataFrame, trigger: str = EVERY_MINUTE, triggers: int | None = None) -> None:
-        """Run until the stream ends, fails, is interrupted from the keyboard or has completed ``triggers`` triggers."""
-        with self.running(stream, trigger) as query:
-            completed: set[str] = set()
-            with suppress(KeyboardInterrupt):
-                while query.isActive and (triggers is None or len(completed) < triggers):
-                    time.sleep(_POLL_SECONDS)
-                    if triggers is not None:
-                        completed.update(progress.timestamp for progress in query.recentProgress)
-            if failure := query.exception():
-                raise failure
-
-    def _start_settings(self) -> dict[str, str]:
-        """A state store writes files for each partition in every micro-batch, so it gets at most one per core."""
-        if not self.uses_state_store:
-            return {}
-        partitions = min(int(self.spark.conf.get(SHUFFLE_PARTITIONS)), self.spark.sparkContext.defaultParallelism)
-        return {SHUFFLE_PARTITIONS: str(partitions)}
+    def run(self, stream: DataFrame, trigger: str = EVERY_MINUTE) -> None:
+        """Run until the stream ends, fails or is interrupted from the keyboard."""
+        run_jobs({self: stream}, trigger)
 
     def _output(self, name: str, schema: str) -> AppendTable:
         return AppendTable(self.spark, f"{self.output_dir}/{name}.parquet", schema)
 
     def _state(self, name: str, schema: str, initial: DataFrame | None = None) -> SnapshotTable:
         return SnapshotTable(self.spark, f"{self.output_dir}/state/{name}.parquet", schema, initial)
+
+
+def run_jobs(streams: Mapping[StreamJob, DataFrame], trigger: str = EVERY_MINUTE) -> None:
+    """Run jobs side by side, each on its stream, until all have ended, one fails, or the keyboard interrupts."""
+    with ExitStack() as running:
+        queries = [running.enter_context(job.running(stream, trigger)) for job, stream in streams.items()]
+        with suppress(KeyboardInterrupt):
+            while any(query.isActive for query in queries) and not any(query.exception() for query in queries):
+                time.sleep(_POLL_SECONDS)
+        for query in queries:
+            if failure := query.exception():
+                raise failure

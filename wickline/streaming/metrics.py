@@ -1,13 +1,13 @@
 """The cumulative metrics of a running scorer."""
 
+import math
 import time
-from array import array
+from functools import reduce
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from wickline.functions.columns import aliased, named
-from wickline.functions.numbers import double, per_second
+from wickline.functions.numbers import double
 from wickline.operators.ordered import quantiles
 from wickline.operators.runs import TAIL_FRACTION
 from wickline.schemas import FORECAST
@@ -20,85 +20,125 @@ METRICS = (
     "p95_processing_time_ms DOUBLE, avg_latency_seconds DOUBLE, p95_latency_seconds DOUBLE"
 )
 
+UNTALLIED_BATCHES = 16
+
+_SUMS = ("rows", "forecasts", "total", "below", "above")
+_NOTHING = Row(rows=0, forecasts=0, mean=0.0, tail=0.0)
+
 
 class RunMetrics:
-    """The totals of one run, including the exact 95th percentile of all its row latencies.
+    """The totals of one run, including the exact 95th percentiles of all its row latencies and batch times.
 
-    Latencies are tallied by value, those outside a bracket around the percentile at the bracket's ends. The tally
-    stays small, so a batch costs the same however old the run is. Only when the percentile leaves the bracket, or
-    the tally outgrows it, are the run's stored predictions read again to set a new one.
+    Readings are tallied by value, those outside a bracket around the percentile at the bracket's ends. The tally stays
+    small, so a batch costs the same however old the run is. It is stored anew only every ``UNTALLIED_BATCHES`` small
+    batches; until then their stored rows are its deltas. Only when a percentile leaves its bracket, or the tally
+    outgrows it, are the run's stored predictions and metrics read again to set a new one.
     """
 
-    def __init__(self, predictions: AppendTable) -> None:
+    def __init__(self, predictions: AppendTable, metrics: AppendTable) -> None:
         self.run_id = time.time_ns() // 1_000
-        self._predictions = predictions
+        self._predictions, self._metrics, self._spark = predictions, metrics, metrics.spark
         self._began = time.monotonic()
-        self._batch_times = array("d")
         self._first_batch: int | None = None
-        self._bracket = (-np.inf, np.inf)
-        self._tally: DataFrame | None = None
+        self._brackets = dict.fromkeys(("latency", "batch_time"), (-math.inf, math.inf))
+        self._tallies: list[DataFrame] = []
+        self._untallied: dict[int, float] = {}
 
-    def add_batch(self, written: DataFrame, batch_id: int, processing_time_ms: float, small: bool = False) -> DataFrame:
-        """Count a batch's written predictions, and return the run's metrics so far as one row.
-
-        A batch that is known to be ``small`` is added to the tally without a shuffle.
-        """
-        self._batch_times.append(processing_time_ms)
+    def record(self, batch_id: int, processing_time_ms: float, small: bool = False) -> dict[str, float]:
+        """Count a batch whose predictions are stored, and append and return the run's metrics so far."""
         if self._first_batch is None:
             self._first_batch = batch_id
-        entries = self._entries(written)
-        if self._tally is not None:
-            entries = entries.unionByName(self._tally)
-        found = self._retally(entries.coalesce(1) if small else entries)
-        rank = TAIL_FRACTION * (found["latencies"] - 1)
-        escaped = found["latencies"] and not found["below"] <= rank <= found["latencies"] - 1 - found["above"]
-        if escaped or found["values"] > 2 * quantiles.BRACKET_ROWS:
-            self._rebracket(batch_id, found["latencies"])
-
-        runtime, rows = double(time.monotonic() - self._began), "coalesce(sum(rows), 0)"
-        return self._tally.selectExpr(
-            *aliased(
-                run_id=f"{self.run_id}L",
-                timestamp="current_timestamp()",
-                processing_time_ms=double(processing_time_ms),
-                batch_count=f"{len(self._batch_times)}L",
-                runtime_seconds=runtime,
-                total_messages=rows,
-                total_predictions="coalesce(sum(forecasts), 0)",
-                throughput_msg_per_sec=per_second(rows, runtime),
-                avg_processing_time_ms=double(np.mean(self._batch_times)),
-                p95_processing_time_ms=double(np.quantile(self._batch_times, TAIL_FRACTION)),
-                avg_latency_seconds="coalesce(sum(latency_sum) / sum(rows) FILTER (WHERE value IS NOT NULL), 0)",
-                p95_latency_seconds=f"coalesce(percentile(value, {double(TAIL_FRACTION)}, rows), 0)",
-            )
-        )
+        self._untallied[batch_id] = processing_time_ms
+        entries = self._entries(self._readings(self._predictions.read(*self._untallied), self._untallied_times()))
+        entries = reduce(DataFrame.unionByName, self._tallies, entries)
+        # A percentile holds all its values at once, so a large batch is first checked against the brackets without it.
+        found = self._summarize(entries.coalesce(1) if small else entries, with_tail=small)
+        if not all(summary.bracketed for summary in found.values()):
+            found = self._summarize(self._retally(self._rebracketed(batch_id, found)))
+        elif not small or len(self._untallied) >= UNTALLIED_BATCHES:
+            found = self._summarize(self._retally(entries))
+
+        latencies, times = found.get("latency", _NOTHING), found["batch_time"]
+        runtime = time.monotonic() - self._began
+        totals = {
+            "run_id": self.run_id,
+            "processing_time_ms": float(processing_time_ms),
+            "batch_count": times.rows,
+            "runtime_seconds": runtime,
+            "total_messages": latencies.rows,
+            "total_predictions": latencies.forecasts,
+            "throughput_msg_per_sec": latencies.rows / runtime,
+            "avg_processing_time_ms": times.mean,
+            "p95_processing_time_ms": times.tail,
+            "avg_latency_seconds": latencies.mean,
+            "p95_latency_seconds": latencies.tail,
+        }
+        run, *rest = aliased(**{name: _literal(value) for name, value in totals.items()})
+        self._metrics.append(self._one_row(run, "current_timestamp() AS timestamp", *rest), batch_id)
+        return totals
+
+    def _one_row(self, *expressions: str) -> DataFrame:
+        return self._spark.sql(f"SELECT {', '.join(expressions)}")
+
+    def _untallied_times(self) -> DataFrame:
+        times = ", ".join(map(double, self._untallied.values()))
+        return self._one_row(f"explode(array({times})) AS processing_time_ms")
 
-    def _entries(self, predictions: DataFrame) -> DataFrame:
-        low, high = map(double, self._bracket)
-        return predictions.selectExpr(
-            f"IF(latency_seconds IS NULL, NULL, least(greatest(latency_seconds, {low}), {high})) AS value",
+    @staticmethod
+    def _readings(predictions: DataFrame, times: DataFrame) -> DataFrame:
+        forecasts = f"bigint({FORECAST} IS NOT NULL) AS forecasts"
+        latencies = predictions.selectExpr("'latency' AS kind", "latency_seconds AS value", forecasts)
+        return latencies.union(times.selectExpr("'batch_time'", "processing_time_ms", "0L"))
+
+    def _bracket(self) -> tuple[str, ...]:
+        """The low and the high end of a row's bracket."""
+        ends = zip(self._brackets["latency"], self._brackets["batch_time"])
+        return tuple(f"IF(kind = 'latency', {double(latency)}, {double(other)})" for latency, other in ends)
+
+    def _entries(self, readings: DataFrame) -> DataFrame:
+        low, high = self._bracket()
+        return readings.selectExpr(
+            "kind",
+            f"IF(value IS NULL, NULL, least(greatest(value, {low}), {high})) AS value",
             "1L AS rows",
-            f"bigint({FORECAST} IS NOT NULL) AS forecasts",
-            "latency_seconds AS latency_sum",
-            f"bigint(latency_seconds < {low}) AS below",
-            f"bigint(latency_seconds > {high}) AS above",
+            "forecasts",
+            "value AS total",
+            f"bigint(value < {low}) AS below",
+            f"bigint(value > {high}) AS above",
         )
 
-    def _retally(self, entries: DataFrame) -> dict[str, int]:
-        tally = entries.groupBy("value").agg(*named(**{name: f"sum({name})" for name in entries.columns[1:]}))
-        self._tally, found = sized(
-            tally,
-            values="count(*)",
-            latencies="coalesce(sum(IF(value IS NULL, 0, rows)), 0)",
-            below="coalesce(sum(below), 0)",
-            above="coalesce(sum(above), 0)",
+    def _summarize(self, entries: DataFrame, with_tail: bool = True) -> dict[str, Row]:
+        """Per kind of reading, its statistics, and whether its percentile lies in a bracket that is narrow enough."""
+        (low, high), count = self._bracket(), "sum(rows) FILTER (WHERE value IS NOT NULL)"
+        holds_rank = f"{double(TAIL_FRACTION)} * ({count} - 1) BETWEEN sum(below) AND {count} - 1 - sum(above)"
+        narrow = f"count_if(value > {low} AND value < {high}) <= {2 * quantiles.BRACKET_ROWS}"
+        summaries = entries.groupBy("kind").agg(
+            *named(
+                rows="sum(rows)",
+                forecasts="sum(forecasts)",
+                mean=f"coalesce(sum(total) / {count}, 0D)",
+                tail=f"coalesce(percentile(value, {double(TAIL_FRACTION)}, rows), 0D)" if with_tail else "NULL",
+                bracketed=f"coalesce({holds_rank} AND {narrow}, true)",
+            )
         )
-        return found
-
-    def _rebracket(self, batch_id: int, latencies: int) -> None:
-        in_run = f"batch_id BETWEEN {self._first_batch} AND {batch_id}"
-        run = self._predictions.read().where(in_run)
-        values = run.selectExpr(f"{in_run} AS in_run", "latency_seconds AS value")
-        bracket = quantiles.with_bracket(values, ["in_run"], TAIL_FRACTION, latencies).first()
-        self._bracket = bracket["bracket_low"], bracket["bracket_high"]
-        self._retally(self._entries(run))
+        return {summary.kind: summary for summary in summaries.collect()}
+
+    def _retally(self, entries: DataFrame) -> DataFrame:
+        tally, _ = sized(entries.groupBy("kind", "value").agg(*named(**{name: f"sum({name})" for name in _SUMS})))
+        self._tallies, self._untallied = [tally], {}
+        return tally
+
+    def _rebracketed(self, batch_id: int, found: dict[str, Row]) -> DataFrame:
+        """Set new brackets from all that the run has stored, and return its entries under them."""
+        tallied = f"batch_id >= {self._first_batch} AND batch_id < {min(self._untallied)}"
+        times = self._metrics.read().where(tallied).select("processing_time_ms").union(self._untallied_times())
+        run = self._predictions.read().where(f"batch_id BETWEEN {self._first_batch} AND {batch_id}")
+        readings = self._readings(run, times)
+        bracketed = quantiles.with_bracket(readings, ["kind"], TAIL_FRACTION, max(one.rows for one in found.values()))
+        for kind, *bracket in bracketed.select("kind", "bracket_low", "bracket_high").distinct().collect():
+            self._brackets[kind] = tuple(bracket)
+        return self._entries(readings)
+
+
+def _literal(number: float) -> str:
+    return f"{number}L" if isinstance(number, int) else double(number)

@@ -45,14 +45,23 @@ class Replay:
         ends = rows.selectExpr(f"percentile_approx({order}, array({fractions}), {100 * count})").first()[0] or []
         return cls(rows, " + ".join(["0", *(f"IF({order} > {end}, 1, 0)" for end in ends[:-1])]), output_dir)
 
-    def play(self, job: Job, parts: Sequence[int] | None = None) -> Job:
-        """Start ``job``, let it finish whatever it was given before, hand it ``parts`` one by one, and stop it."""
+    def stream(self) -> DataFrame:
+        """The parts that have been played, and those that will be."""
+        return stream_folder(self.spark, self._released, self.schema)
+
+    def play(self, job: Job, parts: Sequence[int] | None = None, after: Callable[[int], None] | None = None) -> Job:
+        """Start ``job``, let it finish whatever it was given before, hand it ``parts`` one by one, and stop it.
+
+        ``after`` is called with each part once it is processed, while the job is still running.
+        """
         due = set(self.parts if parts is None else parts).intersection(self._parts_in(self._waiting))
-        with job.running(stream_folder(self.spark, self._released, self.schema), AT_ONCE) as query:
+        with job.running(self.stream(), AT_ONCE) as query:
             query.processAllAvailable()
             for part in sorted(due):
                 folders.rename(self.spark, f"{self._waiting}/part={part}", f"{self._released}/part={part}")
                 drain(query)
+                if after:
+                    after(part)
         return job
 
     def play_with_restart(self, new_job: Callable[[SparkSession, str], Job]) -> Job:

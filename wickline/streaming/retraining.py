@@ -1,30 +1,112 @@
-"""A scorer that keeps its models fresh."""
+"""Keeping models fresh: a trainer that follows the candle topic, and a scorer that picks up what it publishes.
 
-from functools import partial
+They are two streams with their own progress, so scoring never waits for training.
+"""
+
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wickline.functions.columns import named
 from wickline.functions.risk import DEFAULT_RISK, RiskLevels
 from wickline.kernels.boosting import Boosting
 from wickline.operators.boosting import fit_boosted_trees
-from wickline.operators.candles import HISTORY_DEPTH, merge_into_history
-from wickline.operators.features import with_features
+from wickline.operators.candles import HISTORY_DEPTH, history_tail, latest_versions
+from wickline.operators.features import HORIZON, REACH, with_features
 from wickline.operators.scoring import Models
-from wickline.operators.training import number_examples, replace_models
-from wickline.runtime import together
-from wickline.schemas import CANDLE, CANDLE_KEY
+from wickline.operators.training import MIN_EXAMPLES, examples_of, replace_models
+from wickline.runtime import lookup_table, materialize, together
+from wickline.schemas import CANDLE, CANDLE_COLUMNS, CANDLE_KEY, FEATURES, doubles
 from wickline.sources.models import model_versions, read_models, write_models
+from wickline.sources.upserts import UpsertTable
+from wickline.streaming.candles import MessageJob
 from wickline.streaming.scorer import Scorer
 
+log = logging.getLogger(__name__)
+
 RETRAIN_EVERY = 2
+REFIT_GROWTH = 0.25
+
+_EXAMPLE = f"symbol STRING, interval_start BIGINT, {doubles([*FEATURES, 'target'])}"
+_LEDGER = "symbol STRING, examples BIGINT, newest_example BIGINT, fitted_on BIGINT"
+_DEPTH = max(HISTORY_DEPTH, REACH + HORIZON)
+
+
+class Trainer(MessageJob):
+    """Adds each micro-batch's examples to a table, and refits the symbols whose examples grew by the share ``growth``.
+
+    A refit uses all examples of its symbol. Refits thus come at geometric intervals, and their total work is linear in
+    the examples. All other symbols keep their model, at first the one in ``models``. Micro-batch n publishes model
+    version n + 1, if it refits anything.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output_dir: str,
+        models: Models,
+        initial_history: DataFrame | None = None,
+        growth: float = REFIT_GROWTH,
+        settings: Boosting | None = None,
+    ) -> None:
+        super().__init__(spark, output_dir)
+        self.initial_models, self.growth, self.settings = models, growth, settings or Boosting()
+        self.history = self._state("candle_history", CANDLE, initial_history)
+        self.ledger = self._state("ledger", _LEDGER)
+        self.examples = UpsertTable(spark, output_dir, "training_examples", _EXAMPLE)
+
+    def carried(self, batch_id: int) -> DataFrame:
+        return self.history.read(before=batch_id)
 
+    def take(self, versions: DataFrame, batch_id: int, small: bool) -> None:
+        merged = materialize(latest_versions(versions, "msg_offset", arrived="bool_or(is_new)"))
+        before = self.ledger.read(before=batch_id)
+        changes = materialize(self._changed_examples(merged, before))
+        added = changes.where("is_new").selectExpr("symbol", "1L", "interval_start", "0L")
+        counts = named(examples="sum(examples)", newest_example="max(newest_example)", fitted_on="max(fitted_on)")
+        due = f"examples >= greatest({MIN_EXAMPLES}, fitted_on + 1, fitted_on * {1 + self.growth}) AS due"
+        counted = before.union(added).groupBy("symbol").agg(*counts).selectExpr("*", due)
+        (ledger, found), *_ = together(
+            self.spark,
+            lambda: lookup_table(counted, due="count_if(due)"),
+            lambda: self.examples.upsert(changes.drop("is_new"), batch_id),
+            lambda: self.history.replace(history_tail(merged.select(*CANDLE_COLUMNS), _DEPTH), batch_id),
+        )
+        if found["due"]:
+            self._refit(self.examples.read().join(ledger.where("due"), "symbol", "left_semi"), batch_id + 1)
+            log.info("Model version %d refits %d of %d symbols", batch_id + 1, found["due"], found["rows"])
+        fitted = "IF(due, examples, fitted_on) AS fitted_on"
+        self.ledger.replace(ledger.selectExpr("symbol", "examples", "newest_example", fitted), batch_id)
 
-class RetrainingScorer(Scorer):
-    """A scorer that keeps every candle, and refits its models before every ``retrain_every``-th micro-batch.
+    @staticmethod
+    def _changed_examples(merged: DataFrame, ledger: DataFrame) -> DataFrame:
+        """The examples past a symbol's newest so far, and the older ones that a late or revised candle touched.
 
-    Symbols with too few examples keep the model they have. A version is numbered by the first batch that it scores
-    and is trained only on earlier batches, so a repeated batch meets the same models again. Predictions carry their
-    ``model_version``; 0 stands for the models given at the start.
+        An older one is corrected only while its whole lookback is still in history.
+        """
+        features = with_features(merged.select(*CANDLE_KEY, "close", "volume", "arrived"), target=True)
+        first_arrivals = merged.where("arrived").groupBy("symbol").agg(*named(first_arrival="min(interval_start)"))
+        return (
+            examples_of(features)
+            .join(first_arrivals, "symbol", "left")
+            .join(ledger, "symbol", "left")
+            .selectExpr("*", "coalesce(interval_start > newest_example, true) AS is_new")
+            .where(f"is_new OR position >= {REACH} AND target_start >= first_arrival")
+            .select(*CANDLE_KEY, *FEATURES, "target", "is_new")
+        )
+
+    def _refit(self, examples: DataFrame, version: int) -> None:
+        published = model_versions(self.spark, self.output_dir)
+        if version not in published:
+            current = read_models(self.spark, self.output_dir) if published else self.initial_models
+            fitted = fit_boosted_trees(materialize(examples), self.settings)
+            write_models(*replace_models(current, *fitted), self.output_dir, version)
+
+
+class RefreshingScorer(Scorer):
+    """A scorer that switches, between micro-batches, to the newest model version in ``trained_dir``.
+
+    Predictions carry their ``model_version``; 0 stands for the models given at the start.
     """
 
     prediction_layout = f"{Scorer.prediction_layout}, model_version BIGINT"
@@ -37,29 +119,14 @@ class RetrainingScorer(Scorer):
         initial_history: DataFrame | None = None,
         risk: RiskLevels = DEFAULT_RISK,
         depth: int = HISTORY_DEPTH,
-        retrain_every: int = RETRAIN_EVERY,
-        settings: Boosting | None = None,
+        *,
+        trained_dir: str,
     ) -> None:
         super().__init__(spark, output_dir, models, initial_history, risk, depth)
-        self.retrain_every, self.settings = retrain_every, settings or Boosting()
-        self.candles = self._output("received_candles", f"msg_offset BIGINT, {CANDLE}")
-        self._version = max(model_versions(spark, output_dir), default=0)
-        if self._version:
-            self.models = read_models(spark, output_dir, self._version)
-
-    def _score(self, versions: DataFrame, batch_id: int, small: bool) -> DataFrame:
-        if batch_id >= self._version + self.retrain_every:
-            self._version = write_models(*self._retrained(before=batch_id), self.output_dir, batch_id)
-            self.models = read_models(self.spark, self.output_dir, self._version)
-        score = partial(super()._score, versions, batch_id, small)
-        keep = partial(self.candles.append, versions.where("is_new").drop("is_new"), batch_id)
-        return together(self.spark, score, keep)[0]
-
-    def _retrained(self, before: int) -> tuple[DataFrame, DataFrame]:
-        received = self.candles.read().where(f"batch_id < {before}")
-        seen = merge_into_history(self.history.read(before=0), received)
-        examples = number_examples(with_features(seen.select(*CANDLE_KEY, "close", "volume"), target=True))
-        return replace_models(self.models, *fit_boosted_trees(examples, self.settings))
+        self.trained_dir, self._version = trained_dir, None
 
     def _predict(self, features: DataFrame) -> DataFrame:
-        return super()._predict(features).selectExpr("*", f"{self._version}L AS model_version")
+        newest = max(model_versions(self.spark, self.trained_dir), default=None)
+        if newest != self._version:
+            self.models, self._version = read_models(self.spark, self.trained_dir, newest), newest
+        return super()._predict(features).selectExpr("*", f"{self._version or 0}L AS model_version")

@@ -3,15 +3,16 @@
 import logging
 import time
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from wickline.functions.risk import DEFAULT_RISK, RiskLevels
 from wickline.operators.candles import HISTORY_DEPTH, history_tail, latest_versions
 from wickline.operators.features import REACH, check_depth, features_of
 from wickline.operators.ordered.newest import first_rows
+from wickline.operators.reports import PREVIEW_ROWS
 from wickline.operators.scoring import PREDICTION, Models, assess_risk, predict
 from wickline.runtime import materialize, together
-from wickline.schemas import CANDLE, CANDLE_COLUMNS, FORECAST, doubles
+from wickline.schemas import CANDLE, CANDLE_COLUMNS, CANDLE_KEY, FORECAST, doubles
 from wickline.sources.sinks import SnapshotTable
 from wickline.streaming.candles import MessageJob
 from wickline.streaming.job import sized
@@ -23,7 +24,7 @@ log = logging.getLogger(__name__)
 class Scorer(MessageJob):
     """Merges each micro-batch into a bounded history, appends a prediction per candle in it, and records metrics.
 
-    ``initial_history`` is used until the job has stored a history of its own.
+    ``initial_history`` is used until the job has stored a history of its own. ``totals`` are the run's latest metrics.
     """
 
     prediction_layout = f"run_id BIGINT, {PREDICTION}"
@@ -42,9 +43,9 @@ class Scorer(MessageJob):
         self.history = self._state("candle_history", CANDLE, initial_history)
         self.predictions = self._output("predictions", self.prediction_layout)
         self.metrics = self._output("batch_metrics", METRICS)
-        self._run = RunMetrics(self.predictions)
+        self._run = RunMetrics(self.predictions, self.metrics)
         self._batch_began = time.monotonic()
-        self._latest_metrics: DataFrame | None = None
+        self.totals: dict[str, float] = {}
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._batch_began = time.monotonic()
@@ -54,32 +55,41 @@ class Scorer(MessageJob):
         return self.history.read(before=batch_id)
 
     def take(self, versions: DataFrame, batch_id: int, small: bool) -> None:
-        written = self._score(versions, batch_id, small)
+        self._score(versions, batch_id, small)
         elapsed_ms = (time.monotonic() - self._batch_began) * 1e3
-        self._latest_metrics = self.metrics.append(self._run.add_batch(written, batch_id, elapsed_ms, small), batch_id)
-        log.info("Batch %d scored in %.0f ms", batch_id, elapsed_ms)
+        before, self.totals = self.totals, self._run.record(batch_id, elapsed_ms, small)
+        if log.isEnabledFor(logging.INFO):
+            self._report(batch_id, before)
 
-    def _score(self, versions: DataFrame, batch_id: int, small: bool) -> DataFrame:
-        """Store the predictions and the history of a micro-batch, and return the stored predictions."""
+    def _score(self, versions: DataFrame, batch_id: int, small: bool) -> None:
+        """Store the predictions and the history of a micro-batch."""
         merged = latest_versions(versions, "msg_offset", arrived="bool_or(is_new)")
         if not small:
             merged = materialize(merged)
-        written, _ = together(
+        together(
             self.spark,
             lambda: self.predictions.append(self._predict(features_of(merged, "arrived", small)), batch_id),
             lambda: self.history.replace(history_tail(merged.select(*CANDLE_COLUMNS), self.depth), batch_id),
         )
-        return written
 
     def _predict(self, features: DataFrame) -> DataFrame:
         return predict(features, self.models, self.risk).selectExpr(f"{self._run.run_id}L AS run_id", "*")
 
-    def summary(self) -> Row | None:
-        """The run's metrics after its last batch; None before the first."""
-        return None if self._latest_metrics is None else self._latest_metrics.first()
+    def _report(self, batch_id: int, before: dict[str, float]) -> None:
+        rows, forecasts = (self.totals[name] - before.get(name, 0) for name in ("total_messages", "total_predictions"))
+        shown = self.predictions.read(batch_id).select(*CANDLE_KEY, "close", FORECAST, "risk_signal").take(PREVIEW_ROWS)
+        log.info(
+            "Batch %d: %d rows, %d forecasts, %.0f ms; mean latency of the run %.3f s%s",
+            batch_id,
+            rows,
+            forecasts,
+            self.totals["processing_time_ms"],
+            self.totals["avg_latency_seconds"],
+            "".join(f"\n  {row.asDict()}" for row in shown),
+        )
 
     def finish(self) -> None:
-        log.info("Scorer stopped. Final metrics: %s", self.summary() or "no batches")
+        log.info("Scorer stopped. Final metrics: %s", self.totals or "no batches")
 
 
 class RiskBoard(MessageJob):
