@@ -6,7 +6,6 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 
 from tests.support import assert_same_rows, query, rows_of, stored_rows, write_tables
 from wickline.plans import dashboard, dashboard_sql

@@ -6,7 +6,7 @@ from collections import Counter
 from operator import itemgetter
 
 from tests.brute_force import finite
-from tests.support import assert_same_rows, rows_of, stored_rows, write_tables
+from tests.support import rows_of, stored_rows, write_tables
 from wickline.plans import candles
 from wickline.schemas import CANDLE_COLUMNS, OHLCV
 

@@ -5,7 +5,6 @@ import math
 from contextlib import suppress
 
 import numpy as np
-import pytest
 
 from tests.brute_force import TreeWalker, risk_of
 from tests.markets import at

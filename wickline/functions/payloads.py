@@ -14,8 +14,8 @@ def with_json_object(frame: DataFrame, text: str, fields: str) -> DataFrame:
     """Decode the expression ``text`` into a struct column ``body`` with the declared ``fields``.
 
     ``body`` is null unless the text is exactly one JSON object. A field of the wrong type is null and sets
-    ``mistyped``. ``from_json`` alone ignores whatever follows the first value, so the text is parsed as the first of two
-    list items. The second is read as such only if the text neither trails anything nor closes the list.
+    ``mistyped``. ``from_json`` alone ignores whatever follows the first value, so the text is parsed as the first of
+    two list items. The second is read as such only if the text neither trails anything nor closes the list.
     """
     envelope = (
         f"""from_json(concat('{{"{_SECRET}":[', {text}, ',{{"{_SECRET}":true}}]}}'), """
