@@ -84,7 +84,7 @@ def feed_to_risk(
         lambda: _collect(spark, data_dir, output_dir, FolderTopic.within(output_dir)),
         lambda: read_models(spark, data_dir),
     )
-    received = messages.candles_of(messages.decode_messages(published))
+    received = messages.candles_of(messages.decode_messages(published.select("msg_offset", "value")))
     kept = latest_versions(
         received.select("msg_offset", "timestamp", *CANDLE_KEY, "close", "volume"), "msg_offset", versions="count(*)"
     )
