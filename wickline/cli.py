@@ -6,6 +6,7 @@ import logging
 import signal
 import typing
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,13 +20,14 @@ _MODULES = (feed, trades, candles, features, forecasts, training, runs, dashboar
 _SHOWN_ROWS = 20
 
 
-def jobs() -> dict[str, Job]:
-    """Every job by name: the public functions of the plan modules."""
+def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Job]:
+    """Every job by name: the modules' public functions of a session and a data folder."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
 
 
@@ -37,10 +39,10 @@ def _reading(annotation: type) -> dict[str, object]:
     return {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": kind}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="wickline", description="Market-data jobs on Apache Spark.")
+def build_parser(modules: Sequence[ModuleType] = _MODULES, program: str = "wickline") -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description="Run a job on Apache Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -48,6 +50,7 @@ def build_parser() -> argparse.ArgumentParser:
             description=description,
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
+        command.set_defaults(function=job)
         signature = inspect.signature(job)
         for setting in list(signature.parameters.values())[1:]:
             required = setting.default is setting.empty
@@ -67,19 +70,21 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the chosen job, and store or show its result."""
     settings = vars(options).copy()
     name, result_dir = settings.pop("job"), settings.pop("result_dir", None)
-    result = jobs()[name](spark, **settings)
+    result = settings.pop("function")(spark, **settings)
     if result_dir:
         publish(result, result_dir, name)
     elif result is not None:
         result.show(_SHOWN_ROWS, truncate=False)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES, program: str = "wickline"
+) -> None:
     """The entry point. A service stops cleanly on SIGINT or SIGTERM."""
-    options = build_parser().parse_args(arguments)
+    options = build_parser(modules, program).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("wickline").setLevel(logging.INFO)
-    spark = build_session(f"wickline {options.job}")
+    spark = build_session(f"{program} {options.job}")
     for request in (signal.SIGINT, signal.SIGTERM):
         signal.signal(request, signal.default_int_handler)
     run(spark, options)
