@@ -11,6 +11,7 @@ from wickline.llm.line_dedup import without_repeated_chunks
 from wickline.llm.quality import keep_good_documents
 from wickline.llm.simhash import drop_near_duplicates
 from wickline.sources.sinks import publish
+from wickline.sources.tables import read_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -18,7 +19,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     A language with too few labels, or none, is judged by the base rules alone. Repeated rows stay or go together.
     """
-    return keep_good_documents(docs, jobs.read_corpus_table(spark, sf_dir, "labels"))
+    return keep_good_documents(docs, read_table(spark, sf_dir, "labels"))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +59,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 
     Each stage's result is written as Parquet, in ``output_dir`` or else in scratch space, and read by the next.
     """
-    docs = jobs.read_corpus_table(spark, sf_dir)
+    docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = publish(stage(spark, docs, sf_dir), output_dir, name)
     return docs
