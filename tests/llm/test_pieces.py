@@ -58,6 +58,13 @@ def test_occurrences_of_a_word_are_drawn_independently(vocabulary, library):
     assert len(set("|".join(library.id_to_piece(list(ids))).split("\u2581"))) > 10
 
 
+def test_a_long_text_gets_the_same_draws_in_blocks_of_any_size(vocabulary, monkeypatch):
+    text = prose(random.Random(0), 2_000)
+    whole = sampled(vocabulary, [text], [7], 0.2)
+    monkeypatch.setattr("wickline.llm.piece_lattice.BLOCK_BYTES", 100)
+    assert sampled(vocabulary, [text], [7], 0.2) == whole
+
+
 @settings(deadline=None, max_examples=150)
 @given(st.lists(st.text() | st.text(" \u2581\nthe漢🙂"), min_size=1, max_size=5))
 def test_any_text_comes_back_whatever_its_neighbours(vocabulary, library, texts):

@@ -7,13 +7,14 @@ No path skips a position that no piece can span, so texts are cut into units the
 distinct unit of a block; the backward pass runs for every occurrence, with its own random numbers.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from wickline.llm.blocks import bounds_of, owners, ranges, scramble
+from wickline.llm.blocks import BLOCK_BYTES, bounds_of, cuts, owners, ranges, scramble
 from wickline.llm.words import as_binaries, flatten, numbered, starts_character
 
 # The increment of the SplitMix64 generator.
@@ -145,31 +146,38 @@ def _draw_edges(lattice: _Lattice, nodes: np.ndarray, draws: np.ndarray) -> np.n
     return edges
 
 
+def _sample_backward(
+    vocabulary: Vocabulary, lattice: _Lattice, nodes: np.ndarray, places: np.ndarray, streams: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Walk back from units that end at ``nodes`` and ``places``, and yield the pieces drawn with their first bytes."""
+    lengths = np.diff(vocabulary.bounds)
+    while len(nodes):
+        draws = (scramble(streams + places.view(np.uint64) * _GOLDEN) >> 11).view(np.int64) * 2.0**-53
+        edges = _draw_edges(lattice, nodes, draws)
+        pieces, nodes = lattice.pieces.take(edges), lattice.sources.take(edges)
+        places = places - lengths.take(pieces)
+        yield pieces, places
+        unfinished = np.flatnonzero(nodes != _START)
+        nodes, places, streams = nodes.take(unfinished), places.take(unfinished), streams.take(unfinished)
+
+
 def sample_pieces(
     vocabulary: Vocabulary, texts: pa.Array, seeds: np.ndarray, alpha: float | None
 ) -> tuple[np.ndarray, np.ndarray]:
     """The ids of one segmentation per text, and their bounds. A draw depends only on the text's seed and the byte."""
     data, bounds = flatten(texts)
-    if not len(data):
-        return np.empty(0, np.int32), bounds
     if vocabulary.leading_space:
         filled = np.diff(bounds) > 0
         data, bounds = np.insert(data, bounds[:-1][filled], ord(" ")), bounds + bounds_of(filled)
     unit_bounds = vocabulary.trie.unit_bounds(data, bounds)
-    units, distinct = numbered(as_binaries(data, unit_bounds))
-    lattice = _filter_forward(vocabulary, distinct, alpha)
-
     streams = (seeds - bounds[:-1].view(np.uint64) * _GOLDEN)[owners(np.searchsorted(unit_bounds, bounds))]
-    nodes, places, chosen = lattice.final_nodes[units], unit_bounds[1:], np.full(len(data), -1, np.int32)
-    lengths = np.diff(vocabulary.bounds)
-    while len(nodes):
-        draws = (scramble(streams + places.view(np.uint64) * _GOLDEN) >> 11).view(np.int64) * 2.0**-53
-        edges = _draw_edges(lattice, nodes, draws)
-        pieces, nodes = lattice.pieces.take(edges), lattice.sources.take(edges)
-        places = places - lengths.take(pieces)
-        chosen[places] = pieces
-        unfinished = np.flatnonzero(nodes != _START)
-        nodes, places, streams = nodes.take(unfinished), places.take(unfinished), streams.take(unfinished)
+    chosen = np.full(len(data), -1, np.int32)
+    for first, last in cuts(np.diff(unit_bounds), 2 * BLOCK_BYTES):
+        units, distinct = numbered(as_binaries(data, unit_bounds[first : last + 1]))
+        lattice, ends = _filter_forward(vocabulary, distinct, alpha), unit_bounds[first + 1 : last + 1]
+        drawn = _sample_backward(vocabulary, lattice, lattice.final_nodes[units], ends, streams[first:last])
+        for pieces, places in drawn:
+            chosen[places] = pieces
     starts = np.flatnonzero(chosen >= 0)
     return chosen.take(starts), np.searchsorted(starts, bounds)
 
