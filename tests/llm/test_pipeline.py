@@ -1,16 +1,19 @@
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from tests.llm.corpora import ODD_TEXTS, frame, keeps_clashes, prose, with_clashes
 from tests.support import rows_of
+from wickline import cli
 from wickline.llm import jobs
 from wickline.llm.simhash import near_duplicate_groups
 from wickline.sources.tables import read_table
 
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
+EMBEDDINGS = "vec_id BIGINT, embedding ARRAY<FLOAT>, label INT"
 
 
 def test_every_stage_acts_on_what_the_one_before_kept(spark, tables, tmp_path):
@@ -21,7 +24,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tables, tmp_path):
         return Counter(row.doc_id for row in table.select("doc_id").collect())
 
     assert good.dtypes == trimmed.dtypes == distinct.dtypes == mixed.dtypes
-    assert good.dtypes == jobs.read_corpus_table(spark, tables).dtypes
+    assert good.dtypes == read_table(spark, tables, "documents").dtypes
     assert ids(good) == ids(jobs.quality_verdicts(spark, tables).where("kept"))
     assert ids(trimmed) < ids(good) and trimmed.exceptAll(good).count() > 0
     assert trimmed.where("n_chars != length(text)").isEmpty()
@@ -38,3 +41,13 @@ def test_each_stage_takes_odd_rows_and_an_empty_table(spark, small_tables, name,
     assert any(row["doc_id"] == 1 for row in result)
     assert all(row["lossless"] if name == "encode_pieces" else keeps_clashes(row) for row in result)
     assert stage(spark, frame(spark, [], DOCUMENTS), small_tables).collect() == []
+
+
+@pytest.mark.parametrize("name", cli.jobs([jobs]))
+def test_each_job_runs_from_the_command_line_on_empty_tables(spark, tmp_path, name):
+    layouts = {"documents": DOCUMENTS, "labels": "doc_id BIGINT, quality INT", "embeddings": EMBEDDINGS}
+    for table, layout in layouts.items():
+        pq.write_table(frame(spark, [], layout).limit(0).toArrow(), tmp_path / f"{table}.parquet")
+    arguments = [name, "--data-dir", str(tmp_path), "--result-dir", str(tmp_path)]
+    cli.run(spark, cli.build_parser([jobs]).parse_args(arguments))
+    assert read_table(spark, str(tmp_path), name).isEmpty()

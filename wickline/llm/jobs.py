@@ -10,6 +10,7 @@ from wickline.llm.line_dedup import remove_repeated_chunks
 from wickline.llm.substring_dedup import remove_repeated_windows
 from wickline.llm.text_counts import with_counts
 from wickline.runtime import materialize, scratch_folder
+from wickline.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -39,13 +40,8 @@ GROUP BY doc_id
 """
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """One of ``documents``, ``labels`` and ``embeddings``."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
 def _texts(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
-    return read_corpus_table(spark, data_dir).select("doc_id", "text", *more)
+    return read_table(spark, data_dir, "documents").select("doc_id", "text", *more)
 
 
 def _tokenizer_file(tokenizer_dir: str | None, name: str) -> str:
@@ -104,7 +100,7 @@ def licence_scan(spark: SparkSession, data_dir: str, prose_rows: int = 1_000) ->
 
 def embedding_groups(spark: SparkSession, data_dir: str, threshold: float = 0.93) -> DataFrame:
     """Each embedding's links to those of its label with a cosine of at least ``threshold``, and its group."""
-    return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"), threshold)
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), threshold)
 
 
 def substring_dedup(spark: SparkSession, data_dir: str, window: int = 35) -> DataFrame:
@@ -129,7 +125,7 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> Dat
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by the base rules, and by cutoffs certified per language on the ``labels`` table."""
     counted = materialize(with_counts(_texts(spark, data_dir, "lang")).drop("text"))
-    judged = quality.judge(counted, quality.calibrate(counted, read_corpus_table(spark, data_dir, "labels")))
+    judged = quality.judge(counted, quality.calibrate(counted, read_table(spark, data_dir, "labels")))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *counts, "base_failed", "kept", "failed_rules")
 
