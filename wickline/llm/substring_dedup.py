@@ -2,7 +2,7 @@
 
 1. Each text is cut into super-k-mers, and the sightings of every minimiser are counted. A minimiser that was seen once
    has no repeated window, so its bucket is settled without moving any text.
-2. The other super-k-mers travel to their minimiser's bucket as packed strings. Equal strings merge on the way.
+2. The other super-k-mers travel to their minimiser's bucket as packed strings.
 3. Sorting the windows of a bucket counts them exactly. A crowded bucket is split by window over all tasks instead.
 4. Buckets report the windows that occur once, and all others are cut from their texts. So nothing is sent back to the
    many copies of a frequent passage.
@@ -17,7 +17,7 @@ from wickline.functions.columns import with_parsed
 from wickline.llm.blocks import blockwise
 from wickline.llm.rows import identity
 from wickline.llm.super_kmers import cut_repeats, find_super_kmers, pack_super_kmers, single_windows
-from wickline.runtime import materialize
+from wickline.runtime import materialize, releasing_shuffles
 
 BUCKET_SIGHTINGS = 1_024
 
@@ -39,39 +39,44 @@ def _suspects(texts: DataFrame, window: int, minimiser_words: int) -> DataFrame:
     return materialize(suspects.groupBy("document").agg(F.collect_set(suspect).alias("suspects")))
 
 
-def _packed_strings(texts: DataFrame, suspects: DataFrame, window: int) -> DataFrame:
-    """The distinct suspect strings, each with its number of ``copies`` and the place of one of them."""
+def _packed_strings(texts: DataFrame, suspects: DataFrame, window: int, crowded: bool) -> DataFrame:
+    """The suspects of either the crowded or the other buckets, each with its words as one ``packed`` string."""
+    chosen = suspects.selectExpr("document", f"filter(suspects, one -> one.crowded = {crowded}) AS suspects")
     strings = blockwise(partial(pack_super_kmers, window=window), "array<string>", "text", "suspects")
     return (
-        texts.join(suspects, "document")
-        .select("document", "suspects", strings.alias("packed"))
-        .selectExpr("document", "inline(arrays_zip(suspects, packed))")
-        .groupBy("suspects.minimiser", "packed")
-        .agg(
-            F.count("*").alias("copies"),
-            F.max("suspects.crowded").alias("crowded"),
-            F.min(F.struct("document", "suspects.first")).alias("place"),
-        )
-        .select("minimiser", "packed", "copies", "crowded", "place.*")
+        texts.join(chosen.where("size(suspects) > 0"), "document")
+        .select("document", "suspects.minimiser", "suspects.first", strings.alias("packed"))
+        .selectExpr("document", "inline(arrays_zip(minimiser, first, packed))")
     )
 
 
-def _cleared(strings: DataFrame, window: int) -> DataFrame:
-    """Per document, the stretches of suspect windows that occur only once."""
+def _single_in_crowds(strings: DataFrame, window: int) -> DataFrame:
+    """The windows of crowded buckets that occur once. Equal strings, then equal windows, merge before each shuffle."""
+    place = F.min(F.struct("document", "first")).alias("place")
+    distinct = strings.groupBy("minimiser", "packed").agg(F.count("*").alias("copies"), place)
     spelled = f"concat_ws(' ', slice(words, shift + 1, {window}))"
-    from_crowded = (
-        with_parsed(strings.where("crowded"), words="split(packed, ' ')")
+    return (
+        with_parsed(distinct.select("packed", "copies", "place.*"), words="split(packed, ' ')")
         .selectExpr("*", f"explode(sequence(0, size(words) - {window})) AS shift")
         .selectExpr("document", "first + shift AS first", "copies", f"{spelled} AS spelled")
         .groupBy(F.xxhash64("spelled").alias("sort_prefix"), "spelled")
-        .agg(F.sum("copies").alias("copies"), F.min(F.struct("document", "first")).alias("place"))
+        .agg(F.sum("copies").alias("copies"), place)
         .where("copies = 1")
         .selectExpr("place.*", "1S AS windows")
     )
-    buckets = strings.where("NOT crowded").repartition("minimiser").sortWithinPartitions("minimiser")
-    from_buckets = buckets.mapInArrow(partial(single_windows, window=window), from_crowded.schema.toNullable())
+
+
+def _cleared(texts: DataFrame, suspects: DataFrame, window: int) -> DataFrame:
+    """Per document, the stretches of suspect windows that occur only once."""
+    from_crowds = _single_in_crowds(_packed_strings(texts, suspects, window, crowded=True), window)
+    from_buckets = (
+        _packed_strings(texts, suspects, window, crowded=False)
+        .repartition("minimiser")
+        .sortWithinPartitions("minimiser")
+        .mapInArrow(partial(single_windows, window=window), from_crowds.schema.toNullable())
+    )
     stretch = F.struct("first", "windows")
-    return from_buckets.union(from_crowded).groupBy("document").agg(F.collect_list(stretch).alias("cleared"))
+    return from_buckets.union(from_crowds).groupBy("document").agg(F.collect_list(stretch).alias("cleared"))
 
 
 def remove_repeated_windows(
@@ -94,8 +99,9 @@ def remove_repeated_windows(
         raise ValueError("A window and a minimiser need at least one word")
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     texts = texts.select(identity(texts, "id").alias("document"), "text")
-    suspects = _suspects(texts, window, min(minimiser_words, window))
-    cleared = _cleared(_packed_strings(texts, suspects, window), window)
+    with releasing_shuffles(documents.sparkSession):
+        suspects = _suspects(texts, window, min(minimiser_words, window))
+    cleared = _cleared(texts, suspects, window)
     cut = blockwise(partial(cut_repeats, window=window), _RESULT, "text", "suspects", "cleared")
     judged = texts.join(suspects, "document", "left").join(cleared, "document", "left").withColumn("cut", cut)
     kept = [F.col("document.id").alias(id_column), F.col("cut.text").alias(text_column)]

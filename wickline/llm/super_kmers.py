@@ -64,7 +64,7 @@ def pack_super_kmers(texts: pa.Array, lists: pa.Array, window: int) -> pa.Array:
     words = Words.find(*flatten(texts)).single_spaced()
     starts, ends = _window_ranges(words, lists)
     strings = excerpts(words.data, words.starts[starts], words.ends[ends + window - 2])
-    return as_lists(strings.cast(pa.string()), bounds_of(lengths_of(lists)))
+    return as_lists(strings.cast(pa.string(), safe=False), bounds_of(lengths_of(lists)))
 
 
 def single_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -74,9 +74,8 @@ def single_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[p
         firsts, bounds = words.windows(window)
         spelled = sliding_window_view(words.numbered()[0].astype(np.uint32), window)[firsts].view(f"V{4 * window}")
         _, kinds, counts = np.unique(spelled.ravel(), return_inverse=True, return_counts=True)
-        strings = owners(bounds)
-        starts, ends = stretches((counts[kinds] == 1) & (block["copies"].to_numpy()[strings] == 1), bounds)
-        found = strings[starts]
+        starts, ends = stretches(counts[kinds] == 1, bounds)
+        found = owners(bounds)[starts]
         yield pa.record_batch(
             {
                 "document": block["document"].take(found),
@@ -100,7 +99,7 @@ def cut_repeats(texts: pa.Array, suspects: pa.Array, cleared: pa.Array, window:
     lost = np.minimum(np.append(words.starts, len(data))[ends], bounds[owner + 1]) - words.starts[starts]
     rest = as_binaries(np.delete(data, ranges(words.starts[starts], lost)), bounds - bounds_of(lost)[span_bounds])
     return as_structs(
-        text=null_like(rest.cast(pa.string()), texts),
+        text=null_like(rest.cast(pa.string(), safe=False), texts),
         n_words=words.counts,
         n_removed=np.diff(bounds_of(ends - starts)[span_bounds]),
         removed_spans=as_lists(as_structs(first_word=starts - words.bounds[owner], n_words=ends - starts), span_bounds),
