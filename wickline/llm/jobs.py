@@ -118,7 +118,7 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> Dat
         "crc32(binary(coalesce(text, ''))) AS text_crc32",
         "'key' AS law",
     )
-    assigned = sharding.assign_shards(sized, shards)
+    assigned = sharding.assign_shards(materialize(sized), shards)
     return assigned.withColumn("grown_shard", sharding.shard_of(assigned, "doc_id", shards + 1))
 
 

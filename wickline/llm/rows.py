@@ -26,6 +26,6 @@ def unpacked(frame: DataFrame, *kept: str, **results: Column) -> DataFrame:
 
 def identity(frame: DataFrame, id_column: str) -> Column:
     """A join key for rows that is never null and tells apart different rows with a repeated or null id."""
-    hashable = [place for place, (_, kind) in enumerate(frame.dtypes) if "map<" not in kind and "variant" not in kind]
-    content = F.xxhash64(*(F.col(f"`{frame.columns[place].replace('`', '``')}`") for place in hashable))
+    hashable = [name.replace("`", "``") for name, kind in frame.dtypes if "map<" not in kind and "variant" not in kind]
+    content = F.xxhash64(*(f"`{name}`" for name in hashable))
     return F.struct(F.col(id_column).alias("id"), content.alias("content"))

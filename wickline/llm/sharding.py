@@ -4,15 +4,13 @@ A key and the number of shards decide a row's shard; there is no ring and no tab
 moves one row in n + 1, all of them into the new shard.
 """
 
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from wickline.llm.rows import packed, unpacked
+from wickline.llm.rows import identity, packed, unpacked
 from wickline.llm.totals import hash_range, with_total_before
 
 # The multiplier of the algorithm's linear congruential generator.
@@ -45,14 +43,15 @@ def shard_of(frame: DataFrame, key: str, shards: int) -> Column:
     return F.arrow_udf(jump, "int")(number)
 
 
-def assign_shards(frame: DataFrame, shards: int, key: str = "doc_id", tie_breakers: Sequence[str] = ()) -> DataFrame:
-    """Add ``shard`` and ``slot``, the row's place in its shard, counted from 0 without gaps.
+def assign_shards(frame: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
+    """Add ``shard`` and ``slot``, the row's place in its shard, counted from 0 without gaps. ``frame`` is read twice.
 
-    Slots follow a hash of the key and the ``tie_breakers``, so a shard is in a shuffled order that is the same in
-    every run, and no task numbers a whole shard. Rows with equal keys share a shard and get different slots; null keys
-    are in shard 0. Input columns named like the results are replaced, and an empty table stays empty.
+    Slots follow a hash of the whole row, so a shard is in a shuffled order that is the same in every run, and no task
+    numbers a whole shard or key. Rows with equal keys, repeated rows too, share a shard and get different slots; null
+    keys are in shard 0. Other values may be null, empty or long. Input columns named like the results are replaced, and
+    an empty table stays empty.
     """
-    tie = F.struct(key, *tie_breakers)
+    tie = identity(frame, key)
     placed = packed(frame, shard=shard_of(frame, key, shards), draw=F.xxhash64(tie), tie=tie)
     ranged = hash_range(frame.sparkSession, "draw")
     return unpacked(with_total_before(placed, "slot", F.lit(1), ["shard"], ["draw", "tie"], ranged), "shard", "slot")
