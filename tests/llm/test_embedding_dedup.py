@@ -4,8 +4,8 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import frame, smallest_reachable, with_clashes
-from tests.support import assert_same_rows
-from wickline.llm import jobs
+from tests.support import assert_same_rows, rows_of
+from wickline.llm import embedding_dedup, jobs
 from wickline.llm.e8 import NEIGHBOURS, LatticeHash, nearest_point
 from wickline.llm.embedding_dedup import near_duplicate_vectors
 
@@ -46,8 +46,9 @@ def test_pairs_at_the_threshold_meet_and_strangers_do_not(dimension):
     assert (LatticeHash().cells(units[7:8], RADIUS) == cells[7]).all()
 
 
-@pytest.mark.parametrize("slice_vectors", [512, 16])
-def test_every_close_pair_that_meets_counts_once(spark, monkeypatch, slice_vectors):
+@pytest.mark.parametrize("slice_vectors, with_cliques", [(512, False), (16, False), (16, True)])
+def test_every_close_pair_that_meets_counts_once(spark, monkeypatch, slice_vectors, with_cliques):
+    monkeypatch.setattr("wickline.llm.embedding_dedup.PIVOT_CELL_VECTORS", 2 if with_cliques else 10**6)
     monkeypatch.setattr("wickline.llm.embedding_dedup.SLICE_VECTORS", slice_vectors)
     random = np.random.default_rng(2)
     centres = unit(random.normal(size=(200, 64)))
@@ -64,7 +65,21 @@ def test_every_close_pair_that_meets_counts_once(spark, monkeypatch, slice_vecto
     degrees = linked.sum(axis=1).tolist()
     wanted = [{"vec_id": n, "n_links": degrees[n], "component_id": roots[n], "kept": n == roots[n]} for n in roots]
     table = frame(spark, list(zip(range(len(units)), vectors.tolist(), labels.tolist())), SCHEMA)
-    assert_same_rows(near_duplicate_vectors(table), wanted)
+    found = rows_of(near_duplicate_vectors(table).orderBy("vec_id"))
+    if with_cliques:
+        # A clique may also hold close pairs that hashing alone would miss.
+        assert all(degrees[n] <= row.pop("n_links") <= close[n].sum() for n, row in enumerate(found))
+    assert_same_rows(found, [{name: row[name] for name in found[0]} for row in wanted])
+
+
+def test_a_crowd_of_near_copies_is_counted_without_tiles(spark, monkeypatch):
+    tiled, cut_tiles = [], embedding_dedup._tiles
+    monkeypatch.setattr(embedding_dedup, "_tiles", lambda *tables: tiled.append(cut_tiles(*tables)) or tiled[-1])
+    random = np.random.default_rng(3)
+    crowd = turned(random, np.tile(unit(random.normal(size=64)), (3_000, 1)), 0.9999)
+    found = near_duplicate_vectors(frame(spark, [(n, vector, 1) for n, vector in enumerate(crowd.tolist())], SCHEMA))
+    assert found.groupBy("n_links", "component_id").count().collect() == [(2_999, 0, 3_000)]
+    assert tiled[0].count() < 3_000
 
 
 def test_odd_vectors_labels_and_ids(spark):

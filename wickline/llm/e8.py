@@ -95,4 +95,6 @@ def first_meetings(cells: np.ndarray, left: np.ndarray, right: np.ndarray) -> np
                 met = homes == cells[guests[waiting], table, probe]
                 meetings[waiting[met]] = homes[met]
                 waiting = waiting[~met]
+        if not len(waiting):
+            break
     return meetings

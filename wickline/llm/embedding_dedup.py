@@ -3,6 +3,9 @@
 Equal vectors are hashed once. Only keys are shuffled to find the cells in which vectors meet, and a vector travels only
 to those. A crowded cell is cut into slices, and each pair of slices is a tile for one matrix product. A pair counts
 only in the first cell where it meets, so tiles emit link counts and a spanning forest, never the pairs.
+
+Near copies are not compared with each other at all. Vectors within half the linking angle of one pivot form a clique,
+in which the triangle inequality links every pair, so only their links to other vectors need tiles.
 """
 
 import math
@@ -15,14 +18,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.llm.blocks import as_lists, blockwise, cuts, lengths_of, owners, whole_groups
-from wickline.llm.components import unite, with_leaders
+from wickline.llm.components import LINKS, unite, with_leaders
 from wickline.llm.e8 import LatticeHash, first_meetings
-from wickline.runtime import materialize
+from wickline.runtime import materialize, releasing_shuffles
 
 SLICE_VECTORS = 512
+PIVOT_CELL_VECTORS = 32
 
-_SMALL_TILE_ROWS = 128
-_TILE = ["dimension", "cell", "label", "low", "high"]
+_SMALL_TILE_ROWS = 256
+_ROUNDING_MARGIN = 1e-9
+_TILE = ["cell", "dimension", "label", "low", "high"]
 _USABLE = """label IS NOT NULL AND exists(vector, value -> value != 0)
              AND forall(vector, value -> value IS NOT NULL AND abs(value) < double('infinity'))"""
 
@@ -49,24 +54,77 @@ def _cells(vectors: pa.Array, hashing: LatticeHash, threshold: float) -> pa.Arra
     return as_lists(keys.ravel(), np.arange(len(vectors) + 1) * keys[0].size)
 
 
-def _tiles(nodes: DataFrame, hashing: LatticeHash, threshold: float) -> DataFrame:
-    """Each vector in every tile of every cell in which it can meet another."""
+def _cosines(vectors: pa.Array, partners: pa.Array) -> pa.Array:
+    cosines = np.empty(len(vectors))
+    for (rows, units), (_, others) in zip(_unit_rows(vectors), _unit_rows(partners)):
+        cosines[rows] = (units * others).sum(axis=1)
+    return pa.array(cosines)
+
+
+def _members(nodes: DataFrame, hashing: LatticeHash, threshold: float) -> DataFrame:
+    """Each node in every cell in which it can meet another. A well-filled cell names one of its own as ``pivot``."""
     keys = blockwise(partial(_cells, hashing=hashing, threshold=threshold), "array<bigint>", "vector")
     entries = (
         nodes.select("node", F.xxhash64("label", F.size("vector")).alias("scope"), keys.alias("keys"))
         .select("node", "scope", F.posexplode("keys").alias("slot", "key"))
         .selectExpr("node", "slot", "key ^ scope AS cell")
     )
-    sizes = entries.groupBy("cell").agg(
-        F.count("*").alias("members"), F.max(F.col("slot") % (1 + hashing.probes) == 0).alias("is_home")
+    resident = F.min(F.when(F.col("slot") % (1 + hashing.probes) == 0, F.col("node"))).alias("resident")
+    shared = (
+        entries.groupBy("cell")
+        .agg(F.count("*").alias("size"), resident)
+        .where("size > 1 AND resident IS NOT NULL")
+        .selectExpr("cell", f"IF(size > {PIVOT_CELL_VECTORS}, resident, NULL) AS pivot")
     )
-    shared = sizes.where("members > 1 AND is_home").selectExpr("cell", f"ceil(members / {SLICE_VECTORS}) AS slices")
+    return materialize(entries.join(materialize(shared), "cell"))
+
+
+def _cliques(nodes: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
+    """For each node that has one, the least pivot of its cells that lies safely within half the linking angle."""
+    pivots = nodes.selectExpr("node AS pivot", "label AS pivot_label", "vector AS pivot_vector")
+    return materialize(
+        members.select("node", "pivot")
+        .dropna()
+        .distinct()
+        .join(nodes, "node")
+        .join(pivots, "pivot")
+        .where("label = pivot_label AND size(vector) = size(pivot_vector)")
+        .withColumn("cosine", blockwise(_cosines, "double", "vector", "pivot_vector"))
+        .where(F.col("cosine") >= math.sqrt((1 + threshold) / 2) + _ROUNDING_MARGIN)
+        .groupBy("node", "copies")
+        .agg(F.min("pivot").alias("clique"))
+    )
+
+
+def _clique_links(cliques: DataFrame) -> DataFrame:
+    sizes = materialize(cliques.groupBy("clique").agg(F.sum("copies").alias("size")))
+    return cliques.join(sizes, "clique").selectExpr("node", "clique AS parent", "size - copies AS links")
+
+
+def _tiles(nodes: DataFrame, members: DataFrame, cliques: DataFrame) -> DataFrame:
+    """Each vector in its tiles. A cell's largest clique has slices of its own, which meet only the ``loose`` ones."""
+    placed = members.drop("pivot").join(cliques.drop("copies"), "node", "left")
+    largest = F.max(F.when(F.col("clique").isNotNull(), F.struct("count", "clique"))).alias("largest")
+    layouts = materialize(
+        placed.groupBy("cell", "clique")
+        .count()
+        .groupBy("cell")
+        .agg(F.sum("count").alias("size"), largest)
+        .selectExpr(
+            "cell",
+            "largest.clique AS core",
+            f"ceil(zeroifnull(largest.count) / {SLICE_VECTORS}) AS tight",
+            f"ceil((size - zeroifnull(largest.count)) / {SLICE_VECTORS}) AS loose",
+        )
+        .where("loose > 0")
+    )
+    own = "IF(clique = core, loose + pmod(xxhash64(node), tight), pmod(xxhash64(node), loose)) AS own"
     return (
-        entries.join(materialize(shared), "cell")
+        placed.join(layouts, "cell")
         .join(nodes, "node")
-        .selectExpr("*", "pmod(xxhash64(node), slices) AS own", "explode(sequence(0, slices - 1)) AS other")
+        .selectExpr("*", own, "explode(sequence(0, loose + IF(clique = core, 0, tight) - 1)) AS other")
         .selectExpr("*", "size(vector) AS dimension", "least(own, other) AS low", "greatest(own, other) AS high")
-        .select(*_TILE, "own", "slot", "node", "copies", "vector")
+        .selectExpr(*_TILE, "own", "slot", "node", "coalesce(clique, -1 - node) AS clique", "copies", "vector")
     )
 
 
@@ -74,14 +132,16 @@ def _close_pairs(
     block: pa.RecordBatch, tiles: np.ndarray, units: np.ndarray, hashing: LatticeHash, threshold: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of rows that link, and that the tile they share is the one to count."""
-    own, slots, nodes = (block[name].to_numpy() for name in ("own", "slot", "node"))
+    own, slots, nodes, cliques = (block[name].to_numpy() for name in ("own", "slot", "node", "clique"))
     one_slice, at_home = block["low"].to_numpy() == block["high"].to_numpy(), slots % (1 + hashing.probes) == 0
-    facing = (tiles[:, None] == tiles) & (nodes[:, None] < nodes) & (one_slice | (own[:, None] != own))
-    left, right = np.nonzero(facing & (at_home[:, None] | at_home) & (units @ units.T >= threshold))
+    left, right = np.nonzero((units @ units.T >= threshold) & (tiles[:, None] == tiles) & (nodes[:, None] < nodes))
+    facing = (one_slice[left] | (own[left] != own[right])) & (at_home[left] | at_home[right])
+    left, right = (side[facing & (cliques[left] != cliques[right])] for side in (left, right))
     if not len(left):
         return left, right
-    cells = hashing.cells(units, _radius(threshold))
-    here = first_meetings(cells, left, right) == cells.reshape(len(units), -1)[left, slots[left]]
+    paired, places = np.unique([left, right], return_inverse=True)
+    cells, (one, other) = hashing.cells(units[paired], _radius(threshold)), places.reshape(2, -1)
+    here = first_meetings(cells, one, other) == cells.reshape(len(paired), -1)[one, slots[left]]
     return left[here], right[here]
 
 
@@ -113,8 +173,7 @@ def near_duplicate_vectors(
     """Per input row: its id, ``n_links``, the smallest id it reaches as ``component_id``, and whether it is ``kept``.
 
     Rows link if hashing brings them together, their labels and lengths are equal, and their cosine is at least
-    ``threshold``. Equal vectors always link. Without a ``label_column``, all rows are compared. No cell is capped, so
-    the work on a group of distinct vectors that all link grows with its square, spread over tiles.
+    ``threshold``. Equal vectors always link. Without a ``label_column``, all rows are compared. No cell is capped.
 
     A row links with nothing if its label is null or its vector is null, empty or zero, or has a null or non-finite
     component. Repeated rows link with each other and share their verdict. A row with a null id links like any other,
@@ -125,15 +184,18 @@ def near_duplicate_vectors(
     label = F.col(label_column).cast("string") if label_column else F.lit("")
     rows = embeddings.select(F.col(id_column).alias("id"), label.alias("label"), F.col(vector_column).alias("vector"))
     usable = F.coalesce(F.expr(_USABLE), F.lit(False))
-    nodes = materialize(
-        rows.where(usable)
-        .groupBy("label", "vector")
-        .agg(F.min("id").alias("candidate"), F.count("*").alias("copies"))
-        .withColumn("node", F.monotonically_increasing_id())
-    )
-    tiles = _tiles(nodes, hashing, threshold).repartition(*_TILE).sortWithinPartitions("cell", *_TILE)
     verify = partial(_verify, hashing=hashing, threshold=threshold)
-    found = materialize(tiles.mapInArrow(verify, "node BIGINT, parent BIGINT, links BIGINT"))
+    with releasing_shuffles(embeddings.sparkSession):
+        nodes = materialize(
+            rows.where(usable)
+            .groupBy("label", "vector")
+            .agg(F.min("id").alias("candidate"), F.count("*").alias("copies"))
+            .withColumn("node", F.monotonically_increasing_id())
+        )
+        members = _members(nodes, hashing, threshold)
+        cliques = _cliques(nodes, members, threshold)
+        tiles = _tiles(nodes, members, cliques).repartition(*_TILE).sortWithinPartitions(*_TILE)
+        found = materialize(tiles.mapInArrow(verify, f"{LINKS}, links BIGINT").union(_clique_links(cliques)))
 
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     leaders = with_leaders(nodes.select("node", "candidate"), found.select("node", "parent"))
