@@ -8,7 +8,7 @@ history that an epoch starts from is the newest candles among all earlier versio
 from pyspark.sql import DataFrame
 
 from wickline.functions.columns import named, window
-from wickline.operators.candles import HISTORY_DEPTH
+from wickline.operators.candles import HISTORY_DEPTH, history_tail
 from wickline.operators.features import REACH, check_depth, with_features
 from wickline.operators.ordered.newest import newest
 from wickline.operators.ordered.running import greatest, total, with_running
@@ -58,9 +58,10 @@ def _in_epochs(arrivals: DataFrame) -> DataFrame:
 
 
 def _tails(versions: DataFrame, depth: int) -> DataFrame:
-    """The latest versions of each epoch's newest ``depth`` candles."""
-    ranked = versions.selectExpr("*", f"dense_rank() OVER ({_NEWEST_FIRST}) AS age").where(f"age <= {depth}")
-    return newest(ranked.drop("age"), [*_EPOCH, "interval_start"], ["timestamp", "batch_minute"])
+    """The latest versions of each epoch's newest ``depth`` candles, from one sort."""
+    superseded = f"lag(interval_start) OVER ({_NEWEST_FIRST}, timestamp DESC, batch_minute DESC) <=> interval_start"
+    latest = versions.selectExpr("*", f"{superseded} AS superseded").where("NOT superseded").drop("superseded")
+    return history_tail(latest, depth, _EPOCH)
 
 
 def _openings(versions: DataFrame, most_epochs: int, depth: int) -> DataFrame:
@@ -69,7 +70,7 @@ def _openings(versions: DataFrame, most_epochs: int, depth: int) -> DataFrame:
     Epochs are taken in groups. An epoch's history is that of its group's start, merged with the tails of the earlier
     epochs in the group. Finding the history of each group is the same problem, ``GROUP_EPOCHS`` times smaller.
     """
-    levels = [_tails(versions, depth)]
+    levels = [history_tail(versions, depth, _EPOCH)]
     while GROUP_EPOCHS ** len(levels) <= most_epochs:
         levels.append(_tails(levels[-1].selectExpr(*_VERSION, "last", f"epoch DIV {GROUP_EPOCHS} AS epoch"), depth))
     openings = None
