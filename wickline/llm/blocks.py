@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-BLOCK_BYTES = 2**20
+BLOCK_BYTES = 2**19
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
@@ -61,6 +61,12 @@ def cuts(lengths: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     return pairwise([*np.flatnonzero(np.diff(block, prepend=-1)).tolist(), len(lengths)])
 
 
+def _release_memory() -> None:
+    """A worker outlives its task, and would otherwise keep its peak memory while it idles."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def blockwise(routine: Callable[..., pa.Array], result_type: DataType | str, *columns: Column | str) -> Column:
     """The column that ``routine`` computes from Arrow arrays, in blocks sized by the first of ``columns``."""
 
@@ -69,6 +75,7 @@ def blockwise(routine: Callable[..., pa.Array], result_type: DataType | str, *co
             arrays = batch.flatten()
             for start, end in cuts(lengths_of(arrays[0]), BLOCK_BYTES):
                 yield routine(*(array[start:end] for array in arrays))
+        _release_memory()
 
     # The routine is deterministic. The mark keeps Catalyst from copying the call into every filter on its result.
     return F.arrow_udf(in_blocks, result_type).asNondeterministic()(F.struct(*columns))
@@ -93,6 +100,7 @@ def whole_groups(
     if any(len(part) for part in held):
         block = pa.concat_batches(held)
         yield block, _group_bounds(block, keys)
+    _release_memory()
 
 
 def _group_bounds(block: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:

@@ -39,17 +39,15 @@ def _stars(links: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes[outer], "parent": nodes[roots[outer]]})
 
 
-def _stars_by_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return map(_stars, batches)
-
-
 def _stars_by_node(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (_stars(block) for block, _ in whole_groups(batches, ["node"], 8 * BLOCK_BYTES))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Each linked ``node`` with the smallest node of its component as ``parent``. Those smallest nodes have no row."""
-    links = links.mapInArrow(_stars_by_batch, LINKS)
+    """Each linked ``node`` with the smallest node of its component as ``parent``. Those smallest nodes have no row.
+
+    Links are grouped by ``node``, so a hub belongs on their ``parent`` side, as it is in a spanning forest.
+    """
     while True:
         links = materialize(links.repartition("node").sortWithinPartitions("node").mapInArrow(_stars_by_node, LINKS))
         lowest, before = measured(
