@@ -103,6 +103,7 @@ def remove_repeated_windows(
         suspects = _suspects(texts, window, min(minimiser_words, window))
     cleared = _cleared(texts, suspects, window)
     cut = blockwise(partial(cut_repeats, window=window), _RESULT, "text", "suspects", "cleared")
-    judged = texts.join(suspects, "document", "left").join(cleared, "document", "left").withColumn("cut", cut)
+    # Every join meets the texts with the same key, so that they share one shuffle.
+    judged = texts.join(suspects.join(cleared, "document", "left"), "document", "left").withColumn("cut", cut)
     kept = [F.col("document.id").alias(id_column), F.col("cut.text").alias(text_column)]
     return judged.select(*kept, "cut.n_words", "cut.n_removed", "cut.removed_spans")
