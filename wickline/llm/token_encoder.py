@@ -15,6 +15,7 @@ from wickline.llm.words import as_binaries, byte_set, flatten, numbered
 REMEMBERED_WORDS = 1_000_000
 
 _WORDS_PER_CALL = 64
+_BPE_EXTRAS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
 _LETTER = byte_set(string.ascii_letters.encode())
 _MARK = byte_set(string.punctuation.encode())
 # The last UTF-8 bytes of the white space characters, none of which lies above U+3000.
@@ -30,7 +31,9 @@ def _safe_cuts(tokenizer: Tokenizer) -> np.ndarray | None:
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     plain = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
     looks_around = any(token.lstrip or token.rstrip or token.single_word for token in added)
-    if not plain or looks_around or tokenizer.normalizer is not None or getattr(tokenizer.model, "dropout", None):
+    marks = any(getattr(tokenizer.model, name, True) for name in _BPE_EXTRAS)
+    spells_all = all(tokenizer.token_to_id(byte) is not None for byte in ByteLevel.alphabet())
+    if not plain or looks_around or marks or not spells_all or tokenizer.normalizer is not None:
         return None
     cuts = np.outer(~_ENDS_WHITE_SPACE, byte_set(b" ")) | np.outer(_LETTER, _MARK)
     for token in added:
@@ -48,11 +51,16 @@ class TokenEncoder:
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = special_as_text
         self._cuts = _safe_cuts(self._tokenizer)
+        spellings = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(spellings.values()) + 1, np.int64)
+        self._token_bytes[list(spellings.values())] = [len(spelling) for spelling in spellings]
+        for token_id, token in self._tokenizer.get_added_tokens_decoder().items():
+            self._token_bytes[token_id] = len(token.content.encode())
         self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.uint32()))
 
     def id_type(self, extra_id: int) -> type:
         """The narrowest type that holds every id of the vocabulary, and ``extra_id``."""
-        return np.uint16 if max(self._tokenizer.get_vocab_size() - 1, extra_id) < 2**16 else np.uint32
+        return np.uint16 if max(len(self._token_bytes) - 1, extra_id) < 2**16 else np.uint32
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text's ids. A null text is empty."""
@@ -79,11 +87,10 @@ class TokenEncoder:
         return self._ids.take(places)
 
     def _ask(self, words: pa.Array) -> pa.ListArray:
-        spelled = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
-        ids, counts = [], np.zeros(len(spelled), np.int64)
+        """The library's ids for each word. They are told apart by the bytes that each token spells."""
+        spelled, found = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist(), []
         for start in range(0, len(spelled), _WORDS_PER_CALL):
-            some = spelled[start : start + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            counts[start : start + len(some)] = np.bincount(encoding.word_ids, minlength=len(some))
-        return as_lists(np.array(ids, np.uint32), bounds_of(counts))
+            some = [spelled[start : start + _WORDS_PER_CALL]]
+            found += self._tokenizer.encode_batch_fast(some, is_pretokenized=True, add_special_tokens=False)[0].ids
+        ids = np.array(found, np.uint32)
+        return as_lists(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds_of(lengths_of(words))))
