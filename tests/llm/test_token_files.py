@@ -14,7 +14,7 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import assert_same_rows, stored_rows
 from wickline.llm import jobs
 from wickline.llm.token_encoder import TokenEncoder
-from wickline.llm.token_files import Layout, TokenFile, read_checksums, read_documents, write_token_files
+from wickline.llm.token_files import Layout, TokenDataset, TokenFile, read_checksums, read_documents, write_token_files
 from wickline.runtime import overridden
 
 FRAGMENTS = st.sampled_from([*" \n\t\xa0\u2003\x85\x1cas'é1.<|", "'s", "'ll", "<|endoftext|>", "  ", "漢"])
@@ -88,6 +88,7 @@ def test_odd_rows_come_back_by_document_and_by_sequence(spark, tmp_path, byte_to
         assert all(len(values) == len(mask) == 8 for values, mask in sequences)
         tokens += [value.as_py() for values, mask in sequences for value, real in zip(values, mask) if real.as_py()]
     assert len(manifest) > 3 and tokens == [token for _, some in wanted for token in some]
+    assert [token for values, mask in TokenDataset(location) for token in values.filter(mask).to_pylist()] == tokens
 
 
 def test_an_empty_table_gives_an_empty_dataset_that_is_not_overwritten(spark, tmp_path, byte_tokenizer):

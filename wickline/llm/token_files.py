@@ -13,25 +13,28 @@ a speculative attempt can leave a stray file, but never changes the dataset.
 
 import uuid
 import zlib
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wickline.llm.blocks import BLOCK_BYTES, as_lists, cuts, lengths_of
+from wickline.llm.blocks import as_lists, cuts, lengths_of
 from wickline.llm.token_encoder import TokenEncoder
 from wickline.runtime import SHUFFLE_PARTITIONS
 from wickline.sources import folders
 
+_ENCODED_AT_ONCE = 2**22
 _FILES = "part BIGINT, file STRING, n_documents BIGINT, n_sequences BIGINT, n_tokens BIGINT"
 
 
@@ -59,6 +62,24 @@ class TokenFile:
         return self._batches[batch]["input_ids"][row].values, self._batches[batch]["attention_mask"][row].values
 
 
+class TokenDataset:
+    """Random access to the sequences of all files of a mounted dataset. A file is mapped when it is first needed."""
+
+    def __init__(self, folder: str) -> None:
+        manifest = pq.read_table(f"{folder}/manifest.parquet").sort_by("part")
+        self._paths = [f"{folder}/{name}" for name in manifest["file"].to_pylist()]
+        self._firsts = manifest["first_sequence"].to_pylist()
+        self._sequences = range(sum(manifest["n_sequences"].to_pylist()))
+        self._open = cache(TokenFile)
+
+    def __len__(self) -> int:
+        return len(self._sequences)
+
+    def __getitem__(self, sequence: int) -> tuple[pa.Array, pa.Array]:
+        place = bisect_right(self._firsts, self._sequences[sequence]) - 1
+        return self._open(self._paths[place])[self._sequences[sequence] - self._firsts[place]]
+
+
 def _sequences(ids: np.ndarray, doc_ids: pa.Array, ends: np.ndarray, layout: Layout) -> pa.RecordBatch:
     length = layout.sequence_length
     padded = np.pad(ids, (0, -len(ids) % length), constant_values=layout.end_id)
@@ -78,7 +99,7 @@ def _pack(batches: Iterable[pa.RecordBatch], encoder: TokenEncoder, layout: Layo
     size, id_type = layout.sequence_length * layout.batch_sequences, encoder.id_type(layout.end_id)
     ids, doc_ids, ends = np.empty(0, id_type), pa.array([], pa.int64()), np.empty(0, np.int64)
     for batch in batches:
-        for start, end in cuts(lengths_of(batch["text"]), 4 * BLOCK_BYTES):
+        for start, end in cuts(lengths_of(batch["text"]), _ENCODED_AT_ONCE):
             more, bounds = encoder.encode(batch["text"][start:end])
             ends = np.concatenate((ends, len(ids) + bounds[1:] + np.arange(1, len(bounds))))
             ids = np.concatenate((ids, np.insert(more.astype(id_type), bounds[1:], layout.end_id)))
@@ -140,7 +161,7 @@ def write_token_files(
         special_as_text=special_as_text,
         layout=layout,
     )
-    texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+    texts = documents.select(F.col(id_column).cast("long"), F.make_valid_utf8(text_column)).toDF("doc_id", "text")
     order = [F.col("doc_id"), F.xxhash64("text")]
     files = texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(write, _FILES)
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
