@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 
 from wickline.functions.columns import named, window
 from wickline.operators.candles import HISTORY_DEPTH, history_tail
-from wickline.operators.features import REACH, check_depth, with_features
+from wickline.operators.features import REACH, add_features, check_depth, with_features
+from wickline.operators.ordered import chunks
 from wickline.operators.ordered.newest import newest
 from wickline.operators.ordered.running import greatest, total, with_running
-from wickline.runtime import lookup_table, materialize, measured
+from wickline.runtime import lookup_table, materialize, measured, spread
 from wickline.schemas import CANDLE_KEY, DAY
 
 GROUP_EPOCHS = 16
@@ -36,16 +37,23 @@ def features_as_known(history: DataFrame, messages: DataFrame, depth: int = HIST
     winners = newest(versions, [*CANDLE_KEY, "batch_minute"], ["timestamp", "msg_offset"], sent="count(msg_offset) > 0")
     arrivals = materialize(_in_epochs(winners))
 
-    extents, found = lookup_table(arrivals.groupBy("symbol").agg(*named(last="max(epoch)")), most="max(last)")
-    openings = _openings(arrivals.select(*_VERSION, "epoch").join(extents, "symbol"), found["most"] or 0, depth)
-    known = newest(
-        arrivals.select(*_VERSION, "epoch", "sent").unionByName(_within_reach(openings, arrivals)),
-        [*_EPOCH, "interval_start"],
-        ["timestamp", "batch_minute"],
-        carried_by="max(batch_minute) FILTER (WHERE sent)",
-    )
-    series = materialize(known.selectExpr("carried_by AS batch_minute", "epoch", *CANDLE_KEY, "close", "volume"))
-    return with_features(series, keys=_EPOCH).where("batch_minute IS NOT NULL")
+    epochs = arrivals.groupBy(*_EPOCH).count().groupBy("symbol").agg(*named(last="max(epoch)", longest="max(count)"))
+    extents, found = lookup_table(epochs, most="coalesce(max(last), 0)", longest="coalesce(max(longest), 0)")
+    numbered = arrivals.join(extents, "symbol").select(*_VERSION, "epoch", "last")
+    openings = _within_reach(_openings(numbered, found["most"], depth), arrivals)
+    known = arrivals.select(*_VERSION, "epoch", "sent").unionByName(openings)
+    if found["longest"] > chunks.CHUNK_ROWS:
+        features = with_features(materialize(_as_series(known)), keys=_EPOCH)
+    else:
+        features = add_features(_as_series(spread(known, *_EPOCH)), window(_EPOCH, "interval_start"))
+    return features.where("batch_minute IS NOT NULL")
+
+
+def _as_series(known: DataFrame) -> DataFrame:
+    """Each epoch's latest versions. ``batch_minute`` is the batch that sent the key, even if its version lost."""
+    sent_in = "max(batch_minute) FILTER (WHERE sent)"
+    latest = newest(known, [*_EPOCH, "interval_start"], ["timestamp", "batch_minute"], sent_in=sent_in)
+    return latest.selectExpr("sent_in AS batch_minute", "epoch", *CANDLE_KEY, "close", "volume")
 
 
 def _in_epochs(arrivals: DataFrame) -> DataFrame:
