@@ -82,8 +82,8 @@ class TokenEncoder:
         places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
         new = np.flatnonzero(places < 0)
         places[new] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, words.take(new)])
-        self._ids = pa.concat_arrays([self._ids, self._ask(words.take(new))])
+        ids = pa.concat_arrays([self._ids, self._ask(words.take(new))])
+        self._words, self._ids = pa.concat_arrays([self._words, words.take(new)]), ids
         return self._ids.take(places)
 
     def _ask(self, words: pa.Array) -> pa.ListArray:

@@ -25,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem, LocalFileSystem
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -112,14 +112,21 @@ def _pack(batches: Iterable[pa.RecordBatch], encoder: TokenEncoder, layout: Layo
         yield _sequences(ids, doc_ids, ends, layout)
 
 
+def _encoder_of(shared: Broadcast) -> TokenEncoder:
+    """This worker's encoder. It is kept with the broadcast settings, so that later tasks reuse its words."""
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = TokenEncoder(*shared.value["settings"])
+    return shared.value["encoder"]
+
+
 def _write_file(
-    batches: Iterator[pa.RecordBatch], folder: str, tokenizer_json: str, special_as_text: bool, layout: Layout
+    batches: Iterator[pa.RecordBatch], folder: str, shared: Broadcast, layout: Layout
 ) -> Iterator[pa.RecordBatch]:
     """Write one task's documents, and emit the file's row of the manifest."""
     opening = next(batches, None)
     if opening is None:
         return
-    packed = _pack(chain([opening], batches), TokenEncoder(tokenizer_json, special_as_text), layout)
+    packed = _pack(chain([opening], batches), _encoder_of(shared), layout)
     first, part = next(packed), TaskContext.get().partitionId()
     name = f"part-{part:05d}-{uuid.uuid4().hex}.arrows"
     system, path = FileSystem.from_uri(f"{folder}/{name}")
@@ -154,13 +161,9 @@ def write_token_files(
     if folders.exists(spark, f"{location}/manifest.parquet"):
         raise FileExistsError(f"{location} already holds a dataset")
     folders.create(spark, location)
-    write = partial(
-        _write_file,
-        folder=folders.uri(spark, location),
-        tokenizer_json=Path(tokenizer_file).read_text(encoding="utf-8"),
-        special_as_text=special_as_text,
-        layout=layout,
-    )
+    settings = (Path(tokenizer_file).read_text(encoding="utf-8"), special_as_text)
+    shared = spark.sparkContext.broadcast({"settings": settings})
+    write = partial(_write_file, folder=folders.uri(spark, location), shared=shared, layout=layout)
     texts = documents.select(F.col(id_column).cast("long"), F.make_valid_utf8(text_column)).toDF("doc_id", "text")
     order = [F.col("doc_id"), F.xxhash64("text")]
     files = texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(write, _FILES)
