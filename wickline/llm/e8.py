@@ -53,30 +53,33 @@ class LatticeHash:
     cell_width: float = 6.7
     seed: int = 0
 
-    def cells(self, units: np.ndarray, radius: float) -> np.ndarray:
+    def cells(self, units: np.ndarray, radius: float, tables: int | None = None) -> np.ndarray:
         """Keys by vector, table and probe: first the vector's own cell, then the neighbouring cells nearest to it.
 
         Factors are rounded to fixed steps, so that products are exact and every machine gives a vector the same keys.
+        With ``tables``, only that many of the first tables are computed.
         """
-        random, shape = np.random.RandomState(self.seed), (self.tables, self.blocks, 8)
-        projection = random.standard_normal((units.shape[1], np.prod(shape))) / (self.cell_width * radius)
-        projection = np.rint(projection * _PROJECTION_STEPS) / _PROJECTION_STEPS
-        shifts = random.randint(0, int(2 * _VECTOR_STEPS), shape) / _VECTOR_STEPS
-        factors = random.randint(0, 2**64, shape, np.uint64)
+        random, every = np.random.RandomState(self.seed), (self.tables, self.blocks, 8)
+        tables = tables or self.tables
+        shape = (tables, self.blocks, 8)
+        projection = random.standard_normal((units.shape[1], np.prod(every)))[:, : np.prod(shape)]
+        projection = np.rint(projection / (self.cell_width * radius) * _PROJECTION_STEPS) / _PROJECTION_STEPS
+        shifts = random.randint(0, int(2 * _VECTOR_STEPS), every)[:tables] / _VECTOR_STEPS
+        factors = random.randint(0, 2**64, every, np.uint64)[:tables]
         salts = scramble(factors[:, 0, 0])
         # A key is linear in the lattice point, so a step to a neighbour adds a constant.
-        steps = (factors @ _doubled(NEIGHBOURS).T).reshape(self.tables, -1)
+        steps = (factors @ _doubled(NEIGHBOURS).T).reshape(tables, -1)
 
-        keys = np.empty((len(units), self.tables, 1 + self.probes), np.uint64)
+        keys = np.empty((len(units), tables, 1 + self.probes), np.uint64)
         for start in range(0, len(units), _ROWS_AT_ONCE):
             rows = slice(start, start + _ROWS_AT_ONCE)
             points = (np.rint(units[rows] * _VECTOR_STEPS) / _VECTOR_STEPS @ projection).reshape(-1, *shape) + shifts
             homes = nearest_point(points)
             keys[rows, :, 0] = (_doubled(homes) * factors).sum(axis=(2, 3)) + salts
-            nearness = ((points - homes).reshape(-1, 8) @ NEIGHBOURS.T).reshape(len(points), self.tables, -1)
+            nearness = ((points - homes).reshape(-1, 8) @ NEIGHBOURS.T).reshape(len(points), tables, -1)
             for probe in range(1, 1 + self.probes):
                 best = nearness.argmax(axis=2)
-                keys[rows, :, probe] = keys[rows, :, 0] + steps[np.arange(self.tables), best]
+                keys[rows, :, probe] = keys[rows, :, 0] + steps[np.arange(tables), best]
                 np.put_along_axis(nearness, best[..., None], -np.inf, axis=2)
         return keys.view(np.int64)
 
@@ -86,7 +89,7 @@ def _doubled(points: np.ndarray) -> np.ndarray:
 
 
 def first_meetings(cells: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For pairs of rows of ``cells`` that meet, the first cell that is home to one and home or probe to the other."""
+    """For pairs of rows of ``cells``, the first cell that is home to one and home or probe to the other; else 0."""
     meetings, waiting = np.zeros(len(left), np.int64), np.arange(len(left))
     for table in range(cells.shape[1]):
         for probe in range(cells.shape[2]):

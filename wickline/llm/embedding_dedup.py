@@ -137,11 +137,16 @@ def _close_pairs(
     left, right = np.nonzero((units @ units.T >= threshold) & (tiles[:, None] == tiles) & (nodes[:, None] < nodes))
     facing = (one_slice[left] | (own[left] != own[right])) & (at_home[left] | at_home[right])
     left, right = (side[facing & (cliques[left] != cliques[right])] for side in (left, right))
-    if not len(left):
-        return left, right
-    paired, places = np.unique([left, right], return_inverse=True)
-    cells, (one, other) = hashing.cells(units[paired], _radius(threshold)), places.reshape(2, -1)
-    here = first_meetings(cells, one, other) == cells.reshape(len(paired), -1)[one, slots[left]]
+    # Most close pairs meet in the first table, which spares them the others.
+    here, waiting = np.zeros(len(left), bool), np.arange(len(left))
+    for tables in (1, hashing.tables):
+        if len(waiting):
+            paired, places = np.unique([left[waiting], right[waiting]], return_inverse=True)
+            cells, (one, other) = hashing.cells(units[paired], _radius(threshold), tables), places.reshape(2, -1)
+            meetings, keys = first_meetings(cells, one, other), cells.reshape(len(paired), -1)
+            slot = slots[left[waiting]]
+            here[waiting] = (slot < keys.shape[1]) & (meetings == keys[one, slot % keys.shape[1]])
+            waiting = waiting[meetings == 0]
     return left[here], right[here]
 
 
@@ -200,7 +205,8 @@ def near_duplicate_vectors(
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     leaders = with_leaders(nodes.select("node", "candidate"), found.select("node", "parent"))
     judged = nodes.join(leaders, "node").join(degrees, "node", "left")
-    linked = rows.where(usable).join(judged, ["label", "vector"])
+    prefix = F.xxhash64("vector").alias("sort_prefix")
+    linked = rows.where(usable).select("*", prefix).join(judged.select("*", prefix), ["sort_prefix", "label", "vector"])
     return (
         linked.selectExpr("id", "copies - 1 + coalesce(links, 0) AS n_links", "leader AS component_id")
         .union(rows.where(~usable).selectExpr("id", "0L", "id"))
