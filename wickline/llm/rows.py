@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, StructField, VariantType
 
 
 def packed(frame: DataFrame, **columns: Column) -> DataFrame:
@@ -24,8 +25,14 @@ def unpacked(frame: DataFrame, *kept: str, **results: Column) -> DataFrame:
     return frame.select(*{name.lower(): column.alias(name) for name, column in columns}.values())
 
 
+def _hashable(column: StructField) -> list[Column]:
+    """What to hash for a column, given that Spark's hashes skip nulls at any depth and refuse maps and variants."""
+    value = F.col(f"`{column.name.replace('`', '``')}`")
+    plain = isinstance(column.dataType, AtomicType) and not isinstance(column.dataType, VariantType)
+    return [value.isNull(), value] if plain else [F.to_json(F.struct(value))]
+
+
 def identity(frame: DataFrame, id_column: str) -> Column:
     """A join key for rows that is never null and tells apart different rows with a repeated or null id."""
-    hashable = [name.replace("`", "``") for name, kind in frame.dtypes if "map<" not in kind and "variant" not in kind]
-    content = F.xxhash64(*(f"`{name}`" for name in hashable))
+    content = F.xxhash64(*(part for column in frame.schema for part in _hashable(column)))
     return F.struct(F.col(id_column).alias("id"), content.alias("content"))
