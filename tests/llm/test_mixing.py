@@ -38,7 +38,7 @@ def check_shares(shares, rows):
     for _, text, source in rows:
         sizes[source] += len(words_of(text))
     targets = plain_targets(sizes)
-    assert sorted((row.doc_id, row.size) for row in shares) == sorted((row[0], len(words_of(row[1]))) for row in rows)
+    assert Counter((row.doc_id, row.size) for row in shares) == Counter((row[0], len(words_of(row[1]))) for row in rows)
     for row in shares:
         source = source_of[row.doc_id]
         assert (row.source_size, row.target) == (sizes[source], pytest.approx(targets[source]))
@@ -87,3 +87,14 @@ def test_odd_rows_repeats_and_an_empty_table(spark):
     assert Counter(row["text"] for row in mixed) == Counter([row[1] for row in rows if words_of(row[1])] * 2)
     empty = jobs.standard_mix(frame(spark, [], DOCUMENTS))
     assert empty.shares().collect() == empty.documents().collect() == []
+
+
+def test_a_crowd_of_identical_rows_is_mixed_in_slices_to_the_same_result(spark, monkeypatch):
+    rows = skewed_rows() + [(None, "the same row again", "é")] * 800
+    table = frame(spark, rows, DOCUMENTS)
+    whole = jobs.standard_mix(table).documents().collect()
+    monkeypatch.setattr("wickline.llm.repeats.SLICE_ROWS", 64)
+    sliced = jobs.standard_mix(table)
+    assert sliced.rows.where("document.id IS NULL").count() == 13
+    assert sliced.documents().collect() == whole
+    check_shares(sliced.shares().collect(), rows)

@@ -1,4 +1,5 @@
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -69,3 +70,12 @@ def test_written_shards_are_in_slot_order(spark, tmp_path):
     for shard in range(3):
         stored = pq.read_table(sorted((tmp_path / "shards" / f"shard={shard}").glob("*.parquet")))
         assert stored["slot"].to_pylist() == list(range(sum(plain_jump(key, 3) == shard for key in range(300))))
+
+
+def test_a_crowd_of_identical_rows_gets_the_same_slots_from_many_tasks(spark, monkeypatch):
+    table = documents(spark, ["same"] * 3_000, [*range(2_000), *[7] * 1_000])
+    whole = sorted(assign_shards(table, 4).collect())
+    monkeypatch.setattr("wickline.llm.repeats.SLICE_ROWS", 16)
+    sliced = assign_shards(table, 4).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert sorted(row[:-1] for row in sliced) == whole
+    assert max(Counter(row.task for row in sliced if row.doc_id == 7).values()) < 400

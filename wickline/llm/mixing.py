@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wickline.functions.columns import named
+from wickline.llm.repeats import in_slices, one_per_row, slice_of_repeat
 from wickline.llm.rows import identity, packed, unpacked
 from wickline.llm.totals import hash_range, range_bits, with_total_before
 from wickline.llm.words import WORD_PATTERN
@@ -22,7 +24,10 @@ _ITEM = ["document", "repeat"]
 
 @dataclass(frozen=True)
 class Mix:
-    """A planned mix: the packed input ``rows``, one of ``items`` per row, and the ``schedule`` of copies taken."""
+    """A planned mix: one of ``items`` per input row, and the ``schedule`` of copies taken.
+
+    ``rows`` holds the packed input, with identical rows once per slice.
+    """
 
     rows: DataFrame
     items: DataFrame
@@ -46,8 +51,8 @@ class Mix:
 
         With ``positions``, ``epoch`` is the pass over the source and ``mix_offset`` the words that come before.
         """
-        taken = self.rows.dropDuplicates(["document"]).join(self.schedule, "document").orderBy("mix_offset")
-        return unpacked(taken, *(["epoch", "mix_offset"] if positions else []))
+        taken = self.rows.join(self.schedule.withColumn("slice", slice_of_repeat()), ["document", "slice"])
+        return unpacked(taken.orderBy("mix_offset"), *(["epoch", "mix_offset"] if positions else []))
 
 
 def cyclic_weights(documents: DataFrame, cycle: Sequence[float], source_column: str = "source") -> DataFrame:
@@ -84,9 +89,12 @@ def plan_mix(
     document, queue = identity(documents, id_column), F.struct(F.col(source_column).alias("name")).alias("queue")
     size = F.zeroifnull(F.regexp_count(text_column, F.lit(WORD_PATTERN))).cast("long")
     sized = documents.select(document.alias("document"), queue, size.alias("size"))
-    repeats = F.explode(F.sequence(F.lit(1), "count")).alias("repeat")
-    items = sized.groupBy("document", "queue", "size").count().select("document", "queue", "size", repeats)
-    items, corpus = measured(items, words="coalesce(sum(size), 0)")
+    groups, corpus = measured(
+        sized.groupBy("document", "queue", "size").count(),
+        words="coalesce(sum(size * count), 0)",
+        largest="coalesce(max(count), 0)",
+    )
+    items = one_per_row(groups, corpus["largest"])
     budget = corpus["words"] if budget is None else budget
 
     weighted = weights.groupBy(queue).agg(F.sum("weight").cast("double").alias("weight"))
@@ -94,7 +102,8 @@ def plan_mix(
     targets, planned = lookup_table(_with_targets(sources, budget, max_epochs), words="coalesce(sum(target), 0D)")
     items = items.join(targets, "queue")
     schedule = _fair_queue(items, max(planned["words"], 1.0), max_epochs, seed).where(F.col("mix_offset") < budget)
-    return Mix(packed(documents, document=document), items, schedule, id_column)
+    rows = packed(documents, document=document).groupBy("document").agg(*named(row="first(`row`)", count="count(*)"))
+    return Mix(in_slices(rows, corpus["largest"]), items, schedule, id_column)
 
 
 def _with_targets(sources: DataFrame, budget: int, max_epochs: int) -> DataFrame:

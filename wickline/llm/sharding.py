@@ -10,8 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from wickline.functions.columns import named
+from wickline.llm.repeats import is_crowd, one_per_row
 from wickline.llm.rows import identity, packed, unpacked
 from wickline.llm.totals import hash_range, with_total_before
+from wickline.runtime import materialize
 
 # The multiplier of the algorithm's linear congruential generator.
 _MULTIPLIER = np.uint64(2862933555777941757)
@@ -44,17 +47,24 @@ def shard_of(frame: DataFrame, key: str, shards: int) -> Column:
 
 
 def assign_shards(frame: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
-    """Add ``shard`` and ``slot``, the row's place in its shard, counted from 0 without gaps. ``frame`` is read twice.
+    """Add ``shard`` and ``slot``, the row's place in its shard, counted from 0 without gaps.
 
     Slots follow a hash of the whole row, so a shard is in a shuffled order that is the same in every run, and no task
     numbers a whole shard or key. Rows with equal keys, repeated rows too, share a shard and get different slots; null
     keys are in shard 0. Other values may be null, empty or long. Input columns named like the results are replaced, and
-    an empty table stays empty.
+    an empty table stays empty. ``frame`` is read three times.
     """
-    tie = identity(frame, key)
-    placed = packed(frame, shard=shard_of(frame, key, shards), draw=F.xxhash64(tie), tie=tie)
-    ranged = hash_range(frame.sparkSession, "draw")
-    return unpacked(with_total_before(placed, "slot", F.lit(1), ["shard"], ["draw", "tie"], ranged), "shard", "slot")
+    document = identity(frame, key)
+    placed = packed(frame, shard=shard_of(frame, key, shards), draw=F.xxhash64(document), document=document)
+    order = {"groups": ["shard"], "order": ["draw", "document"], "ranged": hash_range(frame.sparkSession, "draw")}
+    largest = placed.groupBy("draw").count().agg(F.zeroifnull(F.max("count"))).first()[0]
+    if is_crowd(largest):
+        groups = placed.groupBy("shard", "draw", "document").agg(*named(row="first(`row`)", count="count(*)"))
+        started = with_total_before(materialize(groups), "first_slot", F.col("count"), **order)
+        numbered = one_per_row(started, largest).withColumn("slot", F.expr("first_slot + repeat"))
+    else:
+        numbered = with_total_before(placed, "slot", F.lit(1), **order)
+    return unpacked(numbered, "shard", "slot")
 
 
 def moved_rows(frame: DataFrame, shards: int, grown_shards: int, key: str = "doc_id") -> DataFrame:
