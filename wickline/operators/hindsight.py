@@ -12,13 +12,14 @@ from wickline.operators.candles import HISTORY_DEPTH, history_tail
 from wickline.operators.features import REACH, add_features, check_depth, with_features
 from wickline.operators.ordered import chunks
 from wickline.operators.ordered.newest import newest
-from wickline.operators.ordered.running import greatest, total, with_running
 from wickline.runtime import lookup_table, materialize, measured, spread
 from wickline.schemas import CANDLE_KEY, DAY
 
 GROUP_EPOCHS = 16
 
 _EPOCH = ["symbol", "epoch"]
+_WEEK = ["symbol", "week"]
+_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _VERSION = (*CANDLE_KEY, "timestamp", "batch_minute", "close", "volume")
 _NEWEST_FIRST = window(_EPOCH, "interval_start DESC")
 
@@ -33,14 +34,13 @@ def features_as_known(history: DataFrame, messages: DataFrame, depth: int = HIST
     messages, found = measured(messages.select(*_VERSION, "msg_offset"), first="min(batch_minute)")
     # The initial history rides in the first batch, where it loses ties and is not scored.
     stored = history.selectExpr("*", f"{found['first'] or 0}L AS batch_minute").select(*_VERSION)
-    versions = messages.unionByName(stored, allowMissingColumns=True)
-    winners = newest(versions, [*CANDLE_KEY, "batch_minute"], ["timestamp", "msg_offset"], sent="count(msg_offset) > 0")
-    arrivals = materialize(_in_epochs(winners))
+    marked = materialize(_mark_openings(messages.unionByName(stored, allowMissingColumns=True)))
+    weeks, found = lookup_table(
+        _count_epochs(marked), most="coalesce(max(last), 0)", longest="coalesce(max(begun) + max(continued), 0)"
+    )
+    arrivals = marked.join(weeks, _WEEK).selectExpr("*", "first_epoch + opened AS epoch")
 
-    epochs = arrivals.groupBy(*_EPOCH).count().groupBy("symbol").agg(*named(last="max(epoch)", longest="max(count)"))
-    extents, found = lookup_table(epochs, most="coalesce(max(last), 0)", longest="coalesce(max(longest), 0)")
-    numbered = arrivals.join(extents, "symbol").select(*_VERSION, "epoch", "last")
-    openings = _within_reach(_openings(numbered, found["most"], depth), arrivals)
+    openings = _within_reach(_openings(arrivals.select(*_VERSION, "epoch", "last"), found["most"], depth), arrivals)
     known = arrivals.select(*_VERSION, "epoch", "sent").unionByName(openings)
     if found["longest"] > chunks.CHUNK_ROWS:
         features = with_features(materialize(_as_series(known)), keys=_EPOCH)
@@ -56,13 +56,40 @@ def _as_series(known: DataFrame) -> DataFrame:
     return latest.selectExpr("sent_in AS batch_minute", "epoch", *CANDLE_KEY, "close", "volume")
 
 
-def _in_epochs(arrivals: DataFrame) -> DataFrame:
-    """Number each symbol's epochs from 0. A batch's first candle ``opens`` one if it is not past all earlier ones."""
-    in_turn = {"keys": ["symbol"], "order": "batch_minute", "widths": [7 * DAY], "ties": "interval_start"}
-    earlier = {"furthest": greatest("interval_start"), "previous_batch": greatest("batch_minute")}
-    opens = "coalesce(interval_start <= furthest AND previous_batch < batch_minute, false) AS opens"
-    marked = with_running(arrivals, **in_turn, inclusive=False, **earlier).selectExpr(*_VERSION, "sent", opens)
-    return with_running(materialize(marked), **in_turn, epoch=total("bigint(opens)"))
+def _mark_openings(versions: DataFrame) -> DataFrame:
+    """Each batch's winning versions, with the number of epochs that their symbol has ``opened`` so far in the week.
+
+    A batch's first candle ``opens`` an epoch if it is not past all earlier ones.
+    """
+    versions = versions.selectExpr("*", f"batch_minute DIV {7 * DAY} AS week")
+    winners = newest(versions, [*CANDLE_KEY, "batch_minute"], ["timestamp", "msg_offset"], sent="count(msg_offset) > 0")
+    earlier_weeks = (
+        versions.groupBy(*_WEEK)
+        .agg(*named(reached="max(interval_start)"))
+        .selectExpr(*_WEEK, f"max(reached) OVER ({window(['symbol'], 'week')} {_BEFORE}) AS reached")
+    )
+    in_turn = window(_WEEK, "batch_minute, interval_start")
+    leads_batch = f"lag(batch_minute) OVER ({in_turn}) IS DISTINCT FROM batch_minute"
+    behind = f"interval_start <= greatest(reached, max(interval_start) OVER ({in_turn} {_BEFORE}))"
+    return (
+        winners.join(earlier_weeks.hint("shuffle_hash"), _WEEK)
+        .selectExpr(*_VERSION, "week", "sent", f"coalesce({leads_batch} AND {behind}, false) AS opens")
+        .selectExpr("*", f"count_if(opens) OVER ({in_turn} ROWS UNBOUNDED PRECEDING) AS opened")
+    )
+
+
+def _count_epochs(marked: DataFrame) -> DataFrame:
+    """Per symbol and week, the ``first_epoch`` that the week starts in and the symbol's ``last``, numbered from 0.
+
+    An epoch has at most ``begun`` rows in the week that opens it, and ``continued`` rows in all later weeks.
+    """
+    sizes = named(openings="max(opened)", begun="max(IF(opened > 0, count, 0))", head="max(IF(opened = 0, count, 0))")
+    weeks = marked.groupBy(*_WEEK, "opened").count().groupBy(*_WEEK).agg(*sizes)
+    return weeks.selectExpr(
+        "*",
+        f"sum(openings) OVER ({window(['symbol'], 'week')}) - openings AS first_epoch",
+        "sum(openings) OVER (PARTITION BY symbol) AS last",
+    ).selectExpr("*", "sum(head) OVER (PARTITION BY symbol, first_epoch) AS continued")
 
 
 def _tails(versions: DataFrame, depth: int) -> DataFrame:
