@@ -46,8 +46,31 @@ def test_pairs_at_the_threshold_meet_and_strangers_do_not(dimension):
     assert (LatticeHash().cells(units[7:8], RADIUS) == cells[7]).all()
 
 
-@pytest.mark.parametrize("slice_vectors, with_cliques", [(512, False), (16, False), (16, True)])
-def test_every_close_pair_that_meets_counts_once(spark, monkeypatch, slice_vectors, with_cliques):
+@pytest.mark.parametrize("vectors, blocks", [(0, 3), (10**4, 3), (10**6, 4), (10**8, 5), (10**10, 6), (10**12, 7)])
+def test_a_hash_for_more_vectors_keeps_the_recall(vectors, blocks):
+    hashing, random = LatticeHash.sized_for(vectors, RADIUS), np.random.default_rng(4)
+    units = unit(random.normal(size=(600, 64)))
+    assert hashing.blocks == blocks
+    assert meet(*(hashing.cells(some, RADIUS) for some in (units, turned(random, units, 0.93)))).mean() > 0.97
+
+
+def test_a_sized_hash_leaves_most_unrelated_vectors_alone_in_their_cells():
+    units = unit(np.random.default_rng(5).normal(size=(200_000, 64)))
+
+    def sharing(hashing):
+        _, sizes = np.unique(hashing.cells(units, RADIUS, tables=1)[:, 0, 0], return_counts=True)
+        return sizes[sizes > 1].sum() / len(units)
+
+    assert sharing(LatticeHash.sized_for(len(units), RADIUS)) < min(0.05, sharing(LatticeHash()) / 10)
+    assert LatticeHash.sized_for(10**9, radius=1.0) == LatticeHash()
+
+
+@pytest.mark.parametrize(
+    "slice_vectors, with_cliques, cell_strangers",
+    [(512, False, 0.1), (16, False, 0.1), (16, True, 0.1), (16, False, 1e-5)],
+)
+def test_every_close_pair_that_meets_counts_once(spark, monkeypatch, slice_vectors, with_cliques, cell_strangers):
+    monkeypatch.setattr("wickline.llm.e8.CELL_STRANGERS", cell_strangers)
     monkeypatch.setattr("wickline.llm.embedding_dedup.PIVOT_CELL_VECTORS", 2 if with_cliques else 10**6)
     monkeypatch.setattr("wickline.llm.embedding_dedup.SLICE_VECTORS", slice_vectors)
     random = np.random.default_rng(2)
@@ -57,7 +80,7 @@ def test_every_close_pair_that_meets_counts_once(spark, monkeypatch, slice_vecto
     vectors = vectors.astype(np.float32).astype(np.float64)
     labels, units = (random.random(len(vectors)) < 0.1).astype(int), unit(vectors)
 
-    cells = LatticeHash().cells(units, RADIUS)
+    cells = LatticeHash.sized_for(len(units), RADIUS).cells(units, RADIUS)
     close = (units @ units.T >= 0.93) & (labels[:, None] == labels) & ~np.eye(len(units), dtype=bool)
     linked = close & meet(cells[:, None], cells[None])
     assert linked.sum() / close.sum() > 0.98

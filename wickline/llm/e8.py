@@ -4,13 +4,21 @@ E8 holds the points whose eight coordinates are all integers or all half-integer
 rounder than cubes, so at the same cell volume they separate fewer close pairs.
 """
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 from itertools import product
 
 import numpy as np
 
 from wickline.llm.blocks import scramble
 
+CELL_STRANGERS = 0.1
+
+# The variance, per coordinate, of a point that is uniform in a cell of E8.
+_CELL_VARIANCE = 929 / 12_960
+# A block keeps about 46% of the pairs at the linking distance together. This many times the tables make up for that.
+_TABLES_PER_BLOCK = 2.3
+_MOST_BLOCKS = 7
 _ROWS_AT_ONCE = 64
 _VECTOR_STEPS, _PROJECTION_STEPS = 2.0**20, 2.0**12
 
@@ -53,6 +61,21 @@ class LatticeHash:
     cell_width: float = 6.7
     seed: int = 0
 
+    @classmethod
+    def sized_for(cls, vectors: int, radius: float) -> "LatticeHash":
+        """A hash with at least the default's recall, whose cells hold ``CELL_STRANGERS`` of so many unrelated vectors.
+
+        With fixed blocks, chance meetings would grow with the square of the vectors. At a cosine of 0.93, each further
+        block serves 70 times as many for 2.3 times the keys. None is added where it would cost more than it saves.
+        """
+        hashing = cls()
+        # The chance that a block puts two orthogonal unit vectors in one cell, by a normal approximation.
+        together = (4 * math.pi * ((hashing.cell_width * radius) ** -2 + _CELL_VARIANCE)) ** -4
+        pays = together * _TABLES_PER_BLOCK**2 < 1
+        while pays and hashing.blocks < _MOST_BLOCKS and vectors * together**hashing.blocks > CELL_STRANGERS:
+            hashing = replace(hashing, blocks=hashing.blocks + 1, tables=math.ceil(hashing.tables * _TABLES_PER_BLOCK))
+        return hashing
+
     def cells(self, units: np.ndarray, radius: float, tables: int | None = None) -> np.ndarray:
         """Keys by vector, table and probe: first the vector's own cell, then the neighbouring cells nearest to it.
 

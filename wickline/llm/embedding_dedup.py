@@ -61,6 +61,12 @@ def _cosines(vectors: pa.Array, partners: pa.Array) -> pa.Array:
     return pa.array(cosines)
 
 
+def _sized_hash(nodes: DataFrame, threshold: float) -> LatticeHash:
+    """The hash for the largest set of nodes that are compared with each other."""
+    largest = nodes.groupBy("label", F.size("vector")).count().agg(F.zeroifnull(F.max("count"))).first()[0]
+    return LatticeHash.sized_for(largest, _radius(threshold))
+
+
 def _members(nodes: DataFrame, hashing: LatticeHash, threshold: float) -> DataFrame:
     """Each node in every cell in which it can meet another. A well-filled cell names one of its own as ``pivot``."""
     keys = blockwise(partial(_cells, hashing=hashing, threshold=threshold), "array<bigint>", "vector")
@@ -170,7 +176,7 @@ def _verify(batches: Iterator[pa.RecordBatch], hashing: LatticeHash, threshold:
 def near_duplicate_vectors(
     embeddings: DataFrame,
     threshold: float = 0.93,
-    hashing: LatticeHash = LatticeHash(),
+    hashing: LatticeHash | None = None,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     label_column: str | None = "label",
@@ -179,6 +185,7 @@ def near_duplicate_vectors(
 
     Rows link if hashing brings them together, their labels and lengths are equal, and their cosine is at least
     ``threshold``. Equal vectors always link. Without a ``label_column``, all rows are compared. No cell is capped.
+    The default ``hashing`` is sized for the largest label. At any size it finds about 99% of pairs at the threshold.
 
     A row links with nothing if its label is null or its vector is null, empty or zero, or has a null or non-finite
     component. Repeated rows link with each other and share their verdict. A row with a null id links like any other,
@@ -189,7 +196,6 @@ def near_duplicate_vectors(
     label = F.col(label_column).cast("string") if label_column else F.lit("")
     rows = embeddings.select(F.col(id_column).alias("id"), label.alias("label"), F.col(vector_column).alias("vector"))
     usable = F.coalesce(F.expr(_USABLE), F.lit(False))
-    verify = partial(_verify, hashing=hashing, threshold=threshold)
     with releasing_shuffles(embeddings.sparkSession):
         nodes = materialize(
             rows.where(usable)
@@ -197,6 +203,8 @@ def near_duplicate_vectors(
             .agg(F.min("id").alias("candidate"), F.count("*").alias("copies"))
             .withColumn("node", F.monotonically_increasing_id())
         )
+        hashing = hashing or _sized_hash(nodes, threshold)
+        verify = partial(_verify, hashing=hashing, threshold=threshold)
         members = _members(nodes, hashing, threshold)
         cliques = _cliques(nodes, members, threshold)
         tiles = _tiles(nodes, members, cliques).repartition(*_TILE).sortWithinPartitions(*_TILE)
