@@ -12,6 +12,7 @@ from wickline.llm import jobs
 from wickline.llm.binomial import upper_bound
 from wickline.llm.quality import RiskControl, calibrate, judge, keep_good_documents
 from wickline.llm.text_counts import with_counts
+from wickline.sources.tables import read_table
 
 DOCUMENTS, LABELS = "doc_id BIGINT, text STRING, lang STRING", "doc_id BIGINT, quality INT"
 
@@ -89,3 +90,12 @@ def test_odd_rows_and_labels_leave_the_base_rules(spark):
         assert kept.columns == table.columns
         assert [row["text"] for row in rows_of(kept) if keeps_clashes(row)] == [text] * 3
     assert keep_good_documents(frame(spark, [], DOCUMENTS), frame(spark, [], LABELS)).collect() == []
+
+
+@pytest.mark.parametrize("lookup_rows", [1, 500_000])
+def test_filtering_agrees_with_the_verdicts_however_many_labels_there_are(spark, tables, monkeypatch, lookup_rows):
+    monkeypatch.setattr("wickline.llm.quality.LOOKUP_ROWS", lookup_rows)
+    kept = keep_good_documents(*(read_table(spark, tables, name) for name in ("documents", "labels")))
+    verdicts = jobs.quality_verdicts(spark, tables).collect()
+    assert any(not row.kept and not row.base_failed for row in verdicts)
+    assert sorted(row.doc_id for row in kept.collect()) == sorted(row.doc_id for row in verdicts if row.kept)

@@ -19,7 +19,7 @@ from wickline.llm.binomial import upper_bound
 from wickline.llm.blocks import blockwise
 from wickline.llm.rows import packed, unpacked
 from wickline.llm.text_counts import COUNTS, with_counts
-from wickline.runtime import lookup_table, materialize, measured
+from wickline.runtime import LOOKUP_ROWS, lookup_table, materialize, measured
 
 BASE_FAILED = "n_words < 50 OR 100 * n_repeat_words > 50 * n_words"
 
@@ -168,6 +168,12 @@ def judge(counted: DataFrame, calibration: DataFrame, stratum_column: str = "lan
     return unpacked(judged, "base_failed", "failed_rules", kept=F.expr("NOT base_failed AND size(failed_rules) = 0"))
 
 
+def _maybe_labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows with a label or, if the labels are too many to broadcast, all rows. Either way no text is shuffled."""
+    ids, found = lookup_table(labels.select("id").distinct())
+    return rows.join(ids, "id", "left_semi") if found["rows"] <= LOOKUP_ROWS else rows
+
+
 def keep_good_documents(
     documents: DataFrame,
     labels: DataFrame,
@@ -178,6 +184,6 @@ def keep_good_documents(
 ) -> DataFrame:
     """The unchanged rows that :func:`judge` keeps after :func:`calibrate`. Texts are read twice and never shuffled."""
     rows = packed(documents, id=F.col(id_column), stratum=F.col(stratum_column), text=F.col(text_column))
-    counted = with_counts(rows).drop("text")
-    calibration = calibrate(counted, labels.select(F.col(id_column).alias("id"), "quality"), control, "stratum", "id")
-    return unpacked(judge(counted, calibration, "stratum").where("kept"))
+    labels = labels.select(F.col(id_column).alias("id"), "quality")
+    calibration = calibrate(with_counts(_maybe_labelled(rows, labels)), labels, control, "stratum", "id")
+    return unpacked(judge(with_counts(rows).drop("text"), calibration, "stratum").where("kept"))
