@@ -17,14 +17,14 @@ from wickline.llm.repeats import in_slices, one_per_row, slice_of_repeat
 from wickline.llm.rows import identity, packed, unpacked
 from wickline.llm.totals import hash_range, range_bits, with_total_before
 from wickline.llm.words import WORD_PATTERN
-from wickline.runtime import lookup_table, materialize, measured
+from wickline.runtime import SHUFFLE_PARTITIONS, lookup_table, materialize, measured
 
 _ITEM = ["document", "repeat"]
 
 
 @dataclass(frozen=True)
 class Mix:
-    """A planned mix: one of ``items`` per input row, and the ``schedule`` of copies taken.
+    """A planned mix of about ``words`` words: one of ``items`` per input row, and the ``schedule`` of copies taken.
 
     ``rows`` holds the packed input, with identical rows once per slice.
     """
@@ -32,6 +32,7 @@ class Mix:
     rows: DataFrame
     items: DataFrame
     schedule: DataFrame
+    words: float
     id_column: str
 
     def shares(self) -> DataFrame:
@@ -52,7 +53,11 @@ class Mix:
         With ``positions``, ``epoch`` is the pass over the source and ``mix_offset`` the words that come before.
         """
         taken = self.rows.join(self.schedule.withColumn("slice", slice_of_repeat()), ["document", "slice"])
-        return unpacked(taken.orderBy("mix_offset"), *(["epoch", "mix_offset"] if positions else []))
+        # Offsets fill the mix evenly, so the ranges of the sort need no sampling pass over the texts.
+        ranges = int(taken.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+        ranged = F.least(F.floor(F.col("mix_offset") / self.words * ranges), F.lit(ranges - 1)).cast("int")
+        in_order = taken.repartitionById(ranges, ranged).sortWithinPartitions("mix_offset")
+        return unpacked(in_order, *(["epoch", "mix_offset"] if positions else []))
 
 
 def cyclic_weights(documents: DataFrame, cycle: Sequence[float], source_column: str = "source") -> DataFrame:
@@ -100,10 +105,10 @@ def plan_mix(
     weighted = weights.groupBy(queue).agg(F.sum("weight").cast("double").alias("weight"))
     sources = items.groupBy("queue").agg(F.sum("size").alias("source_size")).join(weighted, "queue", "left")
     targets, planned = lookup_table(_with_targets(sources, budget, max_epochs), words="coalesce(sum(target), 0D)")
-    items = items.join(targets, "queue")
-    schedule = _fair_queue(items, max(planned["words"], 1.0), max_epochs, seed).where(F.col("mix_offset") < budget)
+    items, words = items.join(targets, "queue"), max(planned["words"], 1.0)
+    schedule = _fair_queue(items, words, max_epochs, seed).where(F.col("mix_offset") < budget)
     rows = packed(documents, document=document).groupBy("document").agg(*named(row="first(`row`)", count="count(*)"))
-    return Mix(in_slices(rows, corpus["largest"]), items, schedule, id_column)
+    return Mix(in_slices(rows, corpus["largest"]), items, schedule, words, id_column)
 
 
 def _with_targets(sources: DataFrame, budget: int, max_epochs: int) -> DataFrame:
