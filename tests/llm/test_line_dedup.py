@@ -11,6 +11,7 @@ from tests.llm.corpora import ODD_TEXTS, documents, keeps_clashes, prose, with_c
 from tests.support import rows_of, stored_rows
 from wickline.llm import jobs
 from wickline.llm.line_dedup import remove_repeated_chunks, without_repeated_chunks
+from wickline.sources.tables import read_table
 
 
 def chunks_of(text):
@@ -56,6 +57,22 @@ def test_odd_long_and_self_repeating_texts(spark, keep_first):
     assert outcome(result) == plain_dedup(texts, keep_first)
 
 
+@pytest.mark.parametrize("keep_first", [True, False])
+def test_chunks_that_only_share_a_hash_stay(spark, monkeypatch, keep_first):
+    monkeypatch.setattr("wickline.llm.line_dedup._CHUNK_HASH", "pmod(xxhash64(chunks[n].bytes), 40)")
+    texts = ["\n".join(lines(seed, 20) + lines(seed % 3 + 20, 12)) for seed in range(10)]
+    result = remove_repeated_chunks(documents(spark, texts), keep_first=keep_first)
+    assert outcome(result) == plain_dedup(texts, keep_first)
+
+
+@pytest.mark.parametrize("operator", [remove_repeated_chunks, without_repeated_chunks])
+def test_whole_texts_are_shuffled_once(spark, small_tables, foreign_session, operator):
+    result = operator(read_table(spark, small_tables, "documents"))
+    result.collect()
+    final_plan = result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert final_plan.count("FileScan") == 1 and "ReusedExchange" in final_plan
+
+
 def test_a_shifted_passage_is_cut_in_the_same_places(spark):
     passage = lines(0, 60)
     own = [lines(seed, seed + 5) for seed in range(1, 9)]

@@ -2,14 +2,21 @@
 
 A rolling hash over the hashes of the last few lines decides where chunks end. A passage is therefore cut in the same
 places wherever it stands, and text added before it disturbs only its first chunk.
+
+Chunks are counted by their hash first. A hash that occurs once proves its chunk unique, so only the other chunks travel
+to be compared byte by byte. Both steps report just the chunks that stay, and send nothing to the copies of a chunk.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.columns import aliased, struct
+from wickline.functions.columns import aliased, named, struct
 from wickline.llm.rows import field, identity, packed, unpacked
 from wickline.llm.words import WORD_PATTERN
+from wickline.runtime import materialize, releasing_shuffles
+
+_CHUNK_HASH = "xxhash64(chunks[n].bytes)"
+_REMOVABLE = "filter(sequence(0, size(chunks) - 1), n -> chunks[n].removable)"
 
 
 def _rolling_hash(line: str, window: int) -> str:
@@ -51,23 +58,50 @@ def chunks_of(text: str, window: int, divisor: int) -> str:
     )
 
 
+def _unique_by_hash(rows: DataFrame, chunks: str, text_column: str) -> DataFrame:
+    """Per document, the ``unique`` places, whose chunk's hash occurs once. It is ``settled`` if it has no others."""
+    hashed = struct(aliased(hash=_CHUNK_HASH, place="n", among="size(places)"))
+    listed = _let(f"transform(places, n -> {hashed})", chunks=chunks, places=_REMOVABLE)
+    return (
+        rows.withColumn("text", field(text_column))
+        .selectExpr("document.*", f"inline({listed})")
+        .groupBy("hash")
+        .agg(F.count("*").alias("copies"), *(F.first(name).alias(name) for name in ("id", "content", "place", "among")))
+        .where("copies = 1")
+        .groupBy(F.struct("id", "content").alias("document"))
+        .agg(*named(unique="collect_list(place)", settled="count(*) = max(among)"))
+    )
+
+
+def _surviving_by_bytes(rows: DataFrame, chunks: str, text_column: str, keep_first: bool) -> DataFrame:
+    """The ``document`` and ``place`` of each chunk that stays although it is not among its row's ``unique`` places."""
+    suspect = struct(aliased(place="n", sort_prefix=_CHUNK_HASH, bytes="chunks[n].bytes"))
+    suspects = f"transform(array_except({_REMOVABLE}, coalesce(`unique`, array())), n -> {suspect})"
+    # Inside a lambda the row is not pruned to its text, so this join shares its shuffle with the final one.
+    text = F.transform(F.array("row"), lambda row: row[text_column])[0]
+    groups = (
+        rows.where("settled IS NOT TRUE")
+        .withColumn("text", text)
+        .selectExpr("document", f"inline({_let(suspects, chunks=chunks)})")
+        .groupBy("sort_prefix", "bytes")
+        .agg(F.min(F.struct("document", "place")).alias("first"), F.count("*").alias("copies"))
+    )
+    return (groups if keep_first else groups.where("copies = 1")).select("first.*")
+
+
 def _judged(
     documents: DataFrame, window: int, divisor: int, keep_first: bool, id_column: str, text_column: str
 ) -> DataFrame:
     """Each packed row with the ``rest`` of its text, and counts of what it had and lost."""
     chunks = chunks_of("text", window, divisor)
     rows = packed(documents, document=identity(documents, id_column))
-    groups = (
-        rows.withColumn("text", field(text_column))
-        .selectExpr("document", f"posexplode({chunks}) AS (place, chunk)")
-        .where("chunk.removable")
-        .groupBy(F.xxhash64("chunk.bytes").alias("sort_prefix"), "chunk.bytes")
-        .agg(F.min(F.struct("document", "place")).alias("first"), F.count("*").alias("copies"))
-    )
+    with releasing_shuffles(documents.sparkSession):
+        unique = materialize(_unique_by_hash(rows, chunks, text_column))
     survivors = (
-        (groups if keep_first else groups.where("copies = 1"))
-        .groupBy(F.col("first.document").alias("document"))
-        .agg(F.collect_list("first.place").alias("surviving"))
+        _surviving_by_bytes(rows.join(unique, "document", "left"), chunks, text_column, keep_first)
+        .union(unique.select("document", F.explode("unique")))
+        .groupBy("document")
+        .agg(F.collect_list("place").alias("surviving"))
     )
     rest = "array_join(transform(array_except(places, removed), n -> chunks[n].bytes), '\\n')"
     results = aliased(
@@ -81,7 +115,7 @@ def _judged(
         struct(results),
         chunks=chunks,
         places="sequence(0, size(chunks) - 1)",
-        removed="array_except(filter(places, n -> chunks[n].removable), coalesce(surviving, array()))",
+        removed=f"array_except({_REMOVABLE}, coalesce(surviving, array()))",
     )
     joined = rows.join(survivors, "document", "left").withColumn("text", field(text_column))
     return joined.selectExpr("`row`", f"{verdict} AS verdict").select("row", "verdict.*")
@@ -97,7 +131,7 @@ def remove_repeated_chunks(
 ) -> DataFrame:
     """Every document without its repeated chunks, plus ``n_chunks``, ``n_removed_chunks`` and ``n_removed_lines``.
 
-    Chunks are grouped by their bytes, so a hash collision removes nothing. Of equal chunks, the one with the smallest
+    Chunks are compared by their bytes, so a hash collision removes nothing. Of equal chunks, the one with the smallest
     id and position stays, or none unless ``keep_first``. Each group reports only that survivor, which is a partial
     aggregate: a chunk that a third of the corpus repeats costs one shuffled row per task.
 
