@@ -1,4 +1,5 @@
 import random
+import struct
 from collections import Counter
 
 import numpy as np
@@ -6,7 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceProcessor, set_random_generator_seed
 
 from tests.llm.corpora import ODD_TEXTS, documents, frame, keeps_clashes, prose, with_clashes
 from tests.support import rows_of
@@ -24,6 +25,26 @@ def library(piece_model):
     return SentencePieceProcessor(model_file=piece_model)
 
 
+@pytest.fixture(scope="module")
+def unigram_model(tmp_path_factory):
+    """A unigram model with byte fallback, in protobuf's wire format. Its pieces and scores are made up for the test."""
+
+    def nested(field, payload):
+        return bytes([field << 3 | 2, len(payload)]) + payload
+
+    def piece(text, kind, score=0.0):
+        return nested(1, nested(1, text.encode()) + struct.pack("<BfBB", 2 << 3 | 5, score, 3 << 3, kind))
+
+    draw, (normal, unknown, byte) = random.Random(0), (1, 2, 6)
+    spellings = "_ a b é _a _b ab ba bé _ab aba bab abé _aba".replace("_", "\u2581").split()
+    listed = [piece("<unk>", unknown), *(piece(f"<0x{value:02X}>", byte) for value in range(256))]
+    listed += [piece(text, normal, -draw.uniform(2, 6)) for text in spellings]
+    byte_fallback, spaces_kept = nested(2, b"\x98\x02\x01"), nested(3, b"\x20\x00")
+    path = tmp_path_factory.mktemp("unigram") / "unigram.model"
+    path.write_bytes(b"".join(listed) + byte_fallback + spaces_kept)
+    return str(path)
+
+
 def sampled(vocabulary, texts, seeds, alpha):
     ids, bounds = sample_pieces(vocabulary, pa.array(texts, pa.string()), np.array(seeds, np.uint64), alpha)
     return [tuple(part.tolist()) for part in np.split(ids, bounds[1:-1])]
@@ -48,6 +69,20 @@ def test_samples_follow_the_weights_of_all_segmentations(vocabulary, library, te
         assert abs(found[path] - draws * chance) < 5 * np.sqrt(draws * chance) + 2
 
 
+@pytest.mark.parametrize("text", ["abab", "babé  ab", "ab?漢aba"])
+def test_a_unigram_model_is_segmented_as_by_its_own_library(unigram_model, text):
+    vocabulary, library = pieces.load_vocabulary(unigram_model), SentencePieceProcessor(model_file=unigram_model)
+    assert sampled(vocabulary, [text], [0], None) == [tuple(library.encode(text))]
+
+    texts, alpha = [text] * 20_000, 0.4
+    set_random_generator_seed(1)
+    theirs = Counter(map(tuple, library.encode(texts, enable_sampling=True, nbest_size=-1, alpha=alpha, num_threads=1)))
+    ours = Counter(sampled(vocabulary, texts, np.random.default_rng(0).integers(2**63, size=len(texts)), alpha))
+    assert len(ours) > 5
+    for path in ours | theirs:
+        assert abs(ours[path] - theirs[path]) < 5 * np.sqrt(ours[path] + theirs[path])
+
+
 def test_without_sampling_the_most_probable_segmentation_is_taken(vocabulary, library):
     best = max(segmentations(library, "\u2581unmerited"), key=lambda ids: vocabulary.log_probabilities[list(ids)].sum())
     assert sampled(vocabulary, ["unmerited"] * 2, [1, 2], None) == [best, best]
