@@ -2,10 +2,14 @@
 
 from functools import partial
 
+import pytest
+
 from tests import markets
 from tests.support import assert_same_rows, rows_of, stored_rows, write_tables
 from wickline.operators.reports import symbol_state
+from wickline.operators.trades import build_candles, valid_trades
 from wickline.plans import candles, dashboard, live, replays
+from wickline.runtime import overridden
 from wickline.sources.models import model_versions, read_models
 from wickline.sources.tables import read_predictions, read_table
 from wickline.sources.topics import FolderTopic
@@ -35,6 +39,21 @@ def test_trades_count_until_trade_time_passes_their_minute_by_the_grace(spark, t
         ("A", markets.FIRST_MINUTE, 5, 5, 5, 5, 1, 1),
         ("A", markets.FIRST_MINUTE + 60, 6, 6, 4, 4, 2, 2),
     ]
+    assert dict(job.unusable.read().select("seq", "reason").collect()) == {3: "invalid", 11: "late", 20: "late"}
+
+
+@pytest.mark.parametrize("idle_batches", ["true", "false"])
+def test_a_trade_of_a_closed_minute_is_either_in_its_candle_or_set_aside(spark, small_tables, idle_batches):
+    trades = read_table(spark, small_tables, "trades")
+    some_held_up = "least(ntile(4) OVER (ORDER BY seq) + greatest(pmod(hash(seq), 10) - 7, 0), 4)"
+    with overridden(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": idle_batches}):
+        job = Replay(trades, some_held_up).play_with_restart(partial(WatermarkedCandles, state_partitions=2))
+
+    closed, unusable = job.candles.read().drop("batch_id"), job.unusable.read()
+    newest = closed.selectExpr("max(interval_start)").first()[0]
+    counted = valid_trades(trades.join(unusable, "seq", "left_anti")).where(f"interval_start <= {newest}")
+    assert unusable.where("reason = 'late'").count() > 50
+    assert_same_rows(closed, build_candles(counted))
 
 
 def test_a_trade_from_the_future_is_set_aside_and_changes_no_candle(spark, small_tables, tmp_path):

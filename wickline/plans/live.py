@@ -18,7 +18,7 @@ from wickline.schemas import PREDICTION_COLUMNS, TABLES
 from wickline.sources.models import read_models
 from wickline.sources.tables import read_history, read_table, stream_folder
 from wickline.sources.topics import DEFAULT_TOPIC, KafkaTopic, choose_topic
-from wickline.streaming.candles import GRACE_SECONDS, MAX_LEAD_SECONDS, UnusableTrades, WatermarkedCandles
+from wickline.streaming.candles import GRACE_SECONDS, MAX_LEAD_SECONDS, WatermarkedCandles
 from wickline.streaming.collector import Collector
 from wickline.streaming.dashboard import DashboardState, MetricsCharts, PredictionCharts, RiskAlerts
 from wickline.streaming.job import AT_ONCE, EVERY_MINUTE, run_jobs
@@ -70,8 +70,7 @@ def run_trade_candles(
     The first start fixes ``state_partitions``, by default the session's shuffle partitions.
     """
     landed = stream_folder(spark, f"{data_dir}/trades.parquet", TABLES["trades"], max_files)
-    candles = WatermarkedCandles(spark, output_dir, grace_seconds, max_lead_seconds, state_partitions)
-    run_jobs({candles: landed, UnusableTrades(spark, output_dir, max_lead_seconds): landed}, trigger)
+    WatermarkedCandles(spark, output_dir, grace_seconds, max_lead_seconds, state_partitions).run(landed, trigger)
 
 
 def run_scorer(

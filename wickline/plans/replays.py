@@ -28,7 +28,6 @@ from wickline.streaming.candles import (
     LatestCandles,
     RollingFeatures,
     TradeCandles,
-    UnusableTrades,
     WatermarkedCandles,
 )
 from wickline.streaming.collector import Collector, FinalCandleCollector
@@ -92,12 +91,10 @@ def stream_candles_with_grace(
 ) -> DataFrame:
     """Stream candles from trades alone, closing a minute once trade time has passed it by the grace period.
 
-    Invalid trades, and those dated over ``max_lead_seconds`` after their arrival, go to ``unusable_trades``.
+    Invalid and late trades, and those dated over ``max_lead_seconds`` after their arrival, go to ``unusable_trades``.
     """
     replay = Replay.in_order_of(read_table(spark, data_dir, "trades"), "seq", batches, output_dir)
-    with UnusableTrades(spark, replay.output_dir, max_lead_seconds).running(replay.stream(), AT_ONCE) as setting_aside:
-        job = replay.play(WatermarkedCandles(spark, replay.output_dir, grace_seconds, max_lead_seconds))
-        drain(setting_aside)
+    job = replay.play(WatermarkedCandles(spark, replay.output_dir, grace_seconds, max_lead_seconds))
     return job.candles.read().drop("batch_id")
 
 
