@@ -56,6 +56,22 @@ def test_a_trade_of_a_closed_minute_is_either_in_its_candle_or_set_aside(spark,
     assert_same_rows(closed, build_candles(counted))
 
 
+def test_the_candle_service_knows_after_a_restart_which_minutes_are_closed(spark, tmp_path):
+    for number, seconds in enumerate([(10, 200), (20, 70)]):
+        landed = [{"seq": second, **markets.trade("A", second, 5)} for second in seconds]
+        trades = read_table(spark, write_tables(tmp_path / str(number), trades=landed), "trades")
+        trades.write.parquet(f"{tmp_path}/trades.parquet", mode="append")
+        live.run_trade_candles(spark, str(tmp_path), f"{tmp_path}/out", trigger=UNTIL_DRAINED, state_partitions=2)
+
+    closed, unusable = (read_table(spark, f"{tmp_path}/out", name) for name in ("closed_candles", "unusable_trades"))
+    assert closed.select("interval_start", "trade_count").collect() == [(markets.FIRST_MINUTE, 1)]
+    assert unusable.select("seq", "reason").collect() == [(20, "late")]
+
+
+def test_no_trades_close_no_candles(spark, empty_tables):
+    assert replays.stream_candles_with_grace(spark, empty_tables).collect() == []
+
+
 def test_a_trade_from_the_future_is_set_aside_and_changes_no_candle(spark, small_tables, tmp_path):
     results = []
     for name, change in (("void", {"price": None}), ("future", {"time": "2099-01-01T00:00:00Z"})):
