@@ -46,6 +46,13 @@ def add_features(rows: DataFrame, series: str) -> DataFrame:
     )
 
 
+def add_target(features: DataFrame, series: str) -> DataFrame:
+    """Add the ``target`` and its ``target_start`` from ``HORIZON`` rows later in the window ``series``."""
+    later = {"target": finite("realized_vol_60"), "target_start": "interval_start"}
+    leads = {name: f"lead({value}, {HORIZON}) OVER ({series})" for name, value in later.items()}
+    return features.selectExpr("*", *aliased(**leads))
+
+
 def with_features(
     candles: DataFrame, target: bool = False, keys: Sequence[str] = ("symbol",), versions: Sequence[str] = ()
 ) -> DataFrame:
@@ -57,9 +64,7 @@ def with_features(
     series = chunk_window(keys)
     features = add_features(in_chunks(candles, REACH, HORIZON if target else 0, keys, versions=versions), series)
     if target:
-        later = {"target": finite("realized_vol_60"), "target_start": "interval_start"}
-        leads = {name: f"lead({value}, {HORIZON}) OVER ({series})" for name, value in later.items()}
-        features = features.selectExpr("*", *aliased(**leads))
+        features = add_target(features, series)
     return features.where("owned").drop("owned")
 
 

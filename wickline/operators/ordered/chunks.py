@@ -63,6 +63,24 @@ def in_chunks(
     )
 
 
+def days_around(series: DataFrame, marked: DataFrame, rows: int) -> DataFrame:
+    """Each ``symbol`` and ``day`` of ``series`` that comes within ``rows`` different starts of a ``marked`` row's day.
+
+    Only keys are read, and a key may have several rows.
+    """
+    forward, backward = window(["symbol"], "day"), window(["symbol"], "day DESC")
+    since = f"rows_before - max(IF(marked, rows_before + day_rows, NULL)) OVER ({forward})"
+    until = f"min(IF(marked, rows_before, NULL)) OVER ({backward}) - rows_before - day_rows"
+    return (
+        _count_days(series, ["symbol"], distinct=True)
+        .join(marked.selectExpr("symbol", _DAY, "true AS marked").distinct(), ["symbol", "day"], "left")
+        .selectExpr("*", f"sum(day_rows) OVER ({forward}) - day_rows AS rows_before")
+        .selectExpr("symbol", "day", f"least({since}, {until}) AS rows_between")
+        .where(f"rows_between < {rows}")
+        .drop("rows_between")
+    )
+
+
 def _count_days(series: DataFrame, keys: Sequence[str], distinct: bool) -> DataFrame:
     """Per series and day, its different starts as ``day_rows`` and its further rows as ``surplus``."""
     if not distinct:

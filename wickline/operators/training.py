@@ -10,8 +10,8 @@ from wickline.functions.numbers import double, finite
 from wickline.kernels.boosting import Boosting
 from wickline.operators.boosting import fit_boosted_trees
 from wickline.operators.evaluation import rmse
-from wickline.operators.features import HORIZON, SCORABLE
-from wickline.operators.ordered.chunks import chunk_window
+from wickline.operators.features import HORIZON, REACH, SCORABLE, add_features, add_target
+from wickline.operators.ordered.chunks import chunk_window, in_chunks
 from wickline.operators.scoring import Models
 from wickline.runtime import lookup_table, materialize, together
 from wickline.schemas import CANDLE_KEY, FEATURES, FORECAST
@@ -27,6 +27,22 @@ def examples_of(features: DataFrame) -> DataFrame:
     return features.where(f"{SCORABLE} AND target IS NOT NULL")
 
 
+def touched_examples(candles: DataFrame) -> DataFrame:
+    """Features and target of the rows from ``HORIZON`` before each candle marked ``arrived`` to ``REACH`` after it.
+
+    The target is null where a row is no example. ``candles`` may skip rows, but only further than ``REACH + HORIZON``
+    from any arrival.
+    """
+    series = chunk_window()
+    seen = f"{series} ROWS BETWEEN UNBOUNDED PRECEDING AND {HORIZON} FOLLOWING"
+    return (
+        add_target(add_features(in_chunks(candles, REACH, HORIZON), series), series)
+        .selectExpr("*", f"max(IF(arrived, position, NULL)) OVER ({seen}) AS last_arrival")
+        .where(f"owned AND last_arrival >= position - {REACH}")
+        .selectExpr(*CANDLE_KEY, *FEATURES, f"IF({SCORABLE}, target, NULL) AS target")
+    )
+
+
 def number_examples(features: DataFrame) -> DataFrame:
     """Store the examples of symbols that have enough, with their ``index`` in time from 0 and ``example_count``."""
     place = f"row_number() OVER ({chunk_window()}) - 1 AS place"

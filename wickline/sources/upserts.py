@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wickline.operators.candles import latest_versions, merge_trade_candles
 from wickline.operators.ordered.newest import newest
 from wickline.operators.reports import last_forecasts
-from wickline.schemas import CANDLE_KEY
+from wickline.schemas import CANDLE_KEY, DAY
 from wickline.sources import folders
 from wickline.sources.sinks import read_folders, write_once
 
@@ -26,6 +26,8 @@ MERGES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "current_forecasts": _last_written,
     "training_examples": _last_written,
 }
+# In these tables, a row that fails the condition withdraws its key.
+_PRESENT = {"training_examples": "target IS NOT NULL"}
 
 
 class UpsertTable:
@@ -39,11 +41,20 @@ class UpsertTable:
     def __init__(self, spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> None:
         self.spark, self.location, self._merge = spark, f"{data_dir}/{name}.parquet", MERGES[name]
         self.schema = schema or spark.read.parquet(self._folder(*self._runs()[0])).schema.toDDL()
+        self._present = _PRESENT.get(name, "true")
         self._written: set[tuple[int, int]] = set()
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._merged(self._runs())
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The current row of every key, or of those that match a row of ``among``, which has key columns or ``day``."""
+        rows = self.unmerged()
+        if among is not None:
+            dated = rows.selectExpr("*", f"interval_start DIV {DAY} AS day")
+            rows = dated.join(among, among.columns, "left_semi").select(rows.columns)
+        return self._merge(rows).where(self._present).drop("upsert")
+
+    def unmerged(self) -> DataFrame:
+        """The stored rows, of which a key may have several. Reading them takes no shuffle."""
+        return self._rows(self._runs())
 
     def upsert(self, changes: DataFrame, batch_id: int | None = None) -> None:
         """Merge ``changes`` into the table. A ``batch_id`` that was merged before changes nothing."""
@@ -61,7 +72,8 @@ class UpsertTable:
         runs, tier = [*runs, (0, number)], 0
         while sum(run[0] == tier for run in runs) >= MERGED_RUNS:
             tier += 1
-            self._write(self._merged([run for run in runs if run[0] < tier]).orderBy(*CANDLE_KEY), tier, number)
+            merged = self._merge(self._rows([run for run in runs if run[0] < tier])).drop("upsert")
+            self._write(merged.orderBy(*CANDLE_KEY), tier, number)
             runs = self._runs()
 
     def _write(self, rows: DataFrame, tier: int, number: int) -> None:
@@ -80,8 +92,9 @@ class UpsertTable:
     def _folder(self, tier: int, number: int) -> str:
         return f"{self.location}/tier={tier}/upsert={number}"
 
-    def _merged(self, runs: list[tuple[int, int]]) -> DataFrame:
+    def _rows(self, runs: list[tuple[int, int]]) -> DataFrame:
+        layout = f"{self.schema}, upsert BIGINT"
         if not runs:
-            return read_folders(self.spark, self.schema)
-        reader = self.spark.read.schema(f"{self.schema}, upsert BIGINT").option("basePath", self.location)
-        return self._merge(reader.parquet(*(self._folder(*run) for run in runs)).drop("tier")).drop("upsert")
+            return read_folders(self.spark, layout)
+        reader = self.spark.read.schema(layout).option("basePath", self.location)
+        return reader.parquet(*(self._folder(*run) for run in runs)).drop("tier")

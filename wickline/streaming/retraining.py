@@ -11,12 +11,13 @@ from wickline.functions.columns import named
 from wickline.functions.risk import DEFAULT_RISK, RiskLevels
 from wickline.kernels.boosting import Boosting
 from wickline.operators.boosting import fit_boosted_trees
-from wickline.operators.candles import HISTORY_DEPTH, history_tail, latest_versions
-from wickline.operators.features import HORIZON, REACH, with_features
+from wickline.operators.candles import HISTORY_DEPTH, latest_versions
+from wickline.operators.features import HORIZON, REACH
+from wickline.operators.ordered.chunks import days_around
 from wickline.operators.scoring import Models
-from wickline.operators.training import MIN_EXAMPLES, examples_of, replace_models
+from wickline.operators.training import MIN_EXAMPLES, replace_models, touched_examples
 from wickline.runtime import lookup_table, materialize, together
-from wickline.schemas import CANDLE, CANDLE_COLUMNS, CANDLE_KEY, FEATURES, doubles
+from wickline.schemas import CANDLE, CANDLE_KEY, FEATURES, doubles
 from wickline.sources.models import model_versions, read_models, write_models
 from wickline.sources.upserts import UpsertTable
 from wickline.streaming.candles import MessageJob
@@ -28,13 +29,15 @@ RETRAIN_EVERY = 2
 REFIT_GROWTH = 0.25
 
 _EXAMPLE = f"symbol STRING, interval_start BIGINT, {doubles([*FEATURES, 'target'])}"
-_LEDGER = "symbol STRING, examples BIGINT, newest_example BIGINT, fitted_on BIGINT"
-_DEPTH = max(HISTORY_DEPTH, REACH + HORIZON)
+_LEDGER = "symbol STRING, examples BIGINT, fitted_on BIGINT, due BOOLEAN"
 
 
 class Trainer(MessageJob):
     """Adds each micro-batch's examples to a table, and refits the symbols whose examples grew by the share ``growth``.
 
+    The latest version of every candle is kept. However late a candle or its revision is, the examples around it are
+    added, corrected or withdrawn, so they always equal those of the whole series.
+
     A refit uses all examples of its symbol. Refits thus come at geometric intervals, and their total work is linear in
     the examples. All other symbols keep their model, at first the one in ``models``. Micro-batch n publishes model
     version n + 1, if it refits anything.
@@ -51,48 +54,52 @@ class Trainer(MessageJob):
     ) -> None:
         super().__init__(spark, output_dir)
         self.initial_models, self.growth, self.settings = models, growth, settings or Boosting()
-        self.history = self._state("candle_history", CANDLE, initial_history)
+        self.initial_history = initial_history
         self.ledger = self._state("ledger", _LEDGER)
+        self.candles = UpsertTable(spark, output_dir, "latest_candles", f"msg_offset BIGINT, {CANDLE}")
         self.examples = UpsertTable(spark, output_dir, "training_examples", _EXAMPLE)
 
-    def carried(self, batch_id: int) -> DataFrame:
-        return self.history.read(before=batch_id)
+    def carried(self, batch_id: int) -> DataFrame | None:
+        """The initial history, until a micro-batch has stored it."""
+        return self.initial_history if self.ledger.read(before=batch_id).isEmpty() else None
 
     def take(self, versions: DataFrame, batch_id: int, small: bool) -> None:
-        merged = materialize(latest_versions(versions, "msg_offset", arrived="bool_or(is_new)"))
-        before = self.ledger.read(before=batch_id)
-        changes = materialize(self._changed_examples(merged, before))
-        added = changes.where("is_new").selectExpr("symbol", "1L", "interval_start", "0L")
-        counts = named(examples="sum(examples)", newest_example="max(newest_example)", fitted_on="max(fitted_on)")
-        due = f"examples >= greatest({MIN_EXAMPLES}, fitted_on + 1, fitted_on * {1 + self.growth}) AS due"
-        counted = before.union(added).groupBy("symbol").agg(*counts).selectExpr("*", due)
-        (ledger, found), *_ = together(
+        arrivals = latest_versions(versions.drop("is_new"), "msg_offset")
+        (keys, _), _ = together(
+            self.spark,
+            lambda: lookup_table(arrivals.selectExpr(*CANDLE_KEY, "true AS arrived")),
+            lambda: self.candles.upsert(arrivals, batch_id),
+        )
+        changes, _ = lookup_table(self._changed_examples(keys))
+        # The ledger compares with the examples before the change, so it is stored first. A retry finds it written.
+        self.ledger.replace(self._counted(changes, self.ledger.read(before=batch_id)), batch_id)
+        (ledger, found), _ = together(
             self.spark,
-            lambda: lookup_table(counted, due="count_if(due)"),
-            lambda: self.examples.upsert(changes.drop("is_new"), batch_id),
-            lambda: self.history.replace(history_tail(merged.select(*CANDLE_COLUMNS), _DEPTH), batch_id),
+            lambda: lookup_table(self.ledger.read(before=batch_id + 1), due="count_if(due)"),
+            lambda: self.examples.upsert(changes, batch_id),
         )
         if found["due"]:
-            self._refit(self.examples.read().join(ledger.where("due"), "symbol", "left_semi"), batch_id + 1)
+            self._refit(self.examples.read(among=ledger.where("due").select("symbol")), batch_id + 1)
             log.info("Model version %d refits %d of %d symbols", batch_id + 1, found["due"], found["rows"])
-        fitted = "IF(due, examples, fitted_on) AS fitted_on"
-        self.ledger.replace(ledger.selectExpr("symbol", "examples", "newest_example", fitted), batch_id)
-
-    @staticmethod
-    def _changed_examples(merged: DataFrame, ledger: DataFrame) -> DataFrame:
-        """The examples past a symbol's newest so far, and the older ones that a late or revised candle touched.
 
-        An older one is corrected only while its whole lookback is still in history.
-        """
-        features = with_features(merged.select(*CANDLE_KEY, "close", "volume", "arrived"), target=True)
-        first_arrivals = merged.where("arrived").groupBy("symbol").agg(*named(first_arrival="min(interval_start)"))
+    def _changed_examples(self, arrivals: DataFrame) -> DataFrame:
+        """The rows that the keys ``arrivals`` touch, computed from the stored candles of the days around them."""
+        days, _ = lookup_table(days_around(self.candles.unmerged(), arrivals, REACH + HORIZON))
+        nearby = self.candles.read(among=days).select(*CANDLE_KEY, "close", "volume")
+        return touched_examples(materialize(nearby.join(arrivals, list(CANDLE_KEY), "left")))
+
+    def _counted(self, changes: DataFrame, ledger: DataFrame) -> DataFrame:
+        """The ledger once ``changes`` replace the stored examples, with the symbols that are then ``due`` a refit."""
+        gained = changes.selectExpr("symbol", "bigint(target IS NOT NULL)", "0L")
+        replaced = self.examples.read(among=changes.select(*CANDLE_KEY)).selectExpr("symbol", "-1L", "0L")
+        due = f"examples >= greatest({MIN_EXAMPLES}, fitted_on + 1, fitted_on * {1 + self.growth})"
         return (
-            examples_of(features)
-            .join(first_arrivals, "symbol", "left")
-            .join(ledger, "symbol", "left")
-            .selectExpr("*", "coalesce(interval_start > newest_example, true) AS is_new")
-            .where(f"is_new OR position >= {REACH} AND target_start >= first_arrival")
-            .select(*CANDLE_KEY, *FEATURES, "target", "is_new")
+            ledger.drop("due")
+            .union(gained)
+            .union(replaced)
+            .groupBy("symbol")
+            .agg(*named(examples="sum(examples)", fitted_on="max(fitted_on)"))
+            .selectExpr("symbol", "examples", f"IF({due}, examples, fitted_on) AS fitted_on", f"{due} AS due")
         )
 
     def _refit(self, examples: DataFrame, version: int) -> None:
