@@ -73,7 +73,7 @@ def test_a_one_candle_upsert_writes_one_row_and_a_batch_counts_once(spark, tmp_p
     assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("part-*.parquet")) == 1_441
 
 
-def test_runs_merge_in_tiers_and_only_own_runs_are_removed(spark, tmp_path, monkeypatch):
+def test_deltas_merge_into_the_base_and_only_own_folders_are_removed(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("wickline.sources.upserts.MERGED_RUNS", 2)
     trade_candles(spark, tmp_path).upsert(one_trade_each(spark, 2))
     table = trade_candles(spark, tmp_path)
@@ -82,7 +82,25 @@ def test_runs_merge_in_tiers_and_only_own_runs_are_removed(spark, tmp_path, monk
 
     assert trade_counts(spark, tmp_path) == [7, 1]
     kept = sorted(f"{folder.parent.name}/{folder.name}" for folder in tmp_path.rglob("upsert=*"))
-    assert kept == ["tier=0/upsert=0", "tier=0/upsert=6", "tier=1/upsert=5", "tier=2/upsert=3"]
+    assert kept == ["base/upsert=5", "deltas/upsert=0", "deltas/upsert=6"]
+
+
+def test_compaction_rewrites_only_the_changed_days(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("wickline.sources.upserts.MERGED_RUNS", 2)
+    table = trade_candles(spark, tmp_path)
+    for minutes in (1_441, 1, 1, 1, 0, 0, 0):
+        table.upsert(one_trade_each(spark, minutes))
+
+    assert trade_counts(spark, tmp_path) == [4] + [1] * 1_440
+    kept = sorted(f"{folder.parent.name}/{folder.name}" for folder in tmp_path.rglob("day=*"))
+    assert kept == ["upsert=1/day=1", "upsert=3/day=0"]
+
+
+def test_a_table_in_tiers_is_refused_rather_than_misread(spark, tmp_path):
+    one_trade_each(spark, 1).write.parquet(f"{tmp_path}/trade_candles.parquet/tier=0/upsert=0")
+    for opened in (trade_candles, trade_counts):
+        with pytest.raises(ValueError, match="new folder"):
+            opened(spark, tmp_path)
 
 
 def test_applying_the_same_messages_to_the_new_history_changes_nothing(spark, tables, tmp_path):

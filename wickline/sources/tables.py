@@ -15,7 +15,7 @@ from wickline.functions.times import iso_time, plain_time
 from wickline.schemas import TABLES
 from wickline.sources import folders
 from wickline.sources.sinks import read_folders
-from wickline.sources.upserts import UpsertTable
+from wickline.sources.upserts import UpsertTable, holds_upserts
 
 log = logging.getLogger(__name__)
 
@@ -43,8 +43,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     location = locate(spark, data_dir, name)
     if name in TABLES:
         return read_folders(spark, TABLES[name], location)
-    in_tiers = folders.numbered(spark, location, "tier")
-    return UpsertTable(spark, data_dir, name).read() if in_tiers else spark.read.parquet(location)
+    return UpsertTable(spark, data_dir, name).read() if holds_upserts(spark, location) else spark.read.parquet(location)
 
 
 def stream_files(

@@ -1,6 +1,6 @@
 """Keyed tables whose upserts cost what they change: each is stored as a delta, and deltas are merged on reading."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,73 +28,92 @@ MERGES: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 # In these tables, a row that fails the condition withdraws its key.
 _PRESENT = {"training_examples": "target IS NOT NULL"}
+# The part of its key, in seconds, that gives a row its day, where that is not ``interval_start``.
+_KEY_TIMES = {"forecast_cells": "unix_seconds(prediction_timestamp)"}
+
+
+def holds_upserts(spark: SparkSession, location: str) -> bool:
+    """Whether the rows in a table's folder have to be merged."""
+    return bool(folders.numbered(spark, f"{location}/deltas", "upsert") or folders.numbered(spark, location, "tier"))
 
 
 class UpsertTable:
-    """One of the ``MERGES`` tables in a data folder.
+    """One of the ``MERGES`` tables in a data folder: a base that is partitioned by day, and the deltas since.
 
-    An upsert writes only its own rows, as a run ``tier=0/upsert=<n>``. When a tier has ``MERGED_RUNS`` runs, they are
-    merged into one run of the next tier, sorted by symbol and minute so that filters on those skip most of it. A row is
-    thus rewritten once per tier: five times in two years of one upsert a minute.
+    An upsert writes only its own rows, to ``deltas/upsert=<n>``. Every ``MERGED_RUNS`` upserts, one Spark job rewrites
+    the days that they changed, to ``base/upsert=<n>/day=<d>``. The base is the newest copy of each day. No day is
+    overwritten in place, since an interruption would then leave deltas to be added up twice.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> None:
         self.spark, self.location, self._merge = spark, f"{data_dir}/{name}.parquet", MERGES[name]
-        self.schema = schema or spark.read.parquet(self._folder(*self._runs()[0])).schema.toDDL()
+        if folders.numbered(spark, self.location, "tier"):
+            raise ValueError(f"{self.location} has a layout that is no longer read; rebuild it in a new folder")
+        self.schema = schema or spark.read.parquet(self._folder("deltas", self._last("deltas"))).schema.toDDL()
         self._present = _PRESENT.get(name, "true")
-        self._written: set[tuple[int, int]] = set()
+        self._day = f"coalesce({_KEY_TIMES.get(name, 'interval_start')} DIV {DAY}, 0) AS day"
+        self._written: set[str] = set()
+        self._superseded: list[str] = []
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current row of every key, or of those that match a row of ``among``, which has key columns or ``day``."""
         rows = self.unmerged()
         if among is not None:
-            dated = rows.selectExpr("*", f"interval_start DIV {DAY} AS day")
-            rows = dated.join(among, among.columns, "left_semi").select(rows.columns)
+            rows = rows.selectExpr("*", self._day).join(among, among.columns, "left_semi").select(rows.columns)
         return self._merge(rows).where(self._present).drop("upsert")
 
     def unmerged(self) -> DataFrame:
         """The stored rows, of which a key may have several. Reading them takes no shuffle."""
-        return self._rows(self._runs())
+        compacted = self._last("base")
+        return self._rows(self._days(compacted).values(), self._deltas(compacted))
 
     def upsert(self, changes: DataFrame, batch_id: int | None = None) -> None:
         """Merge ``changes`` into the table. A ``batch_id`` that was merged before changes nothing."""
-        runs = self._runs()
-        last = runs[-1][1] if runs else -1
+        last = self._last("deltas")
         number = last + 1 if batch_id is None else batch_id
         if number <= last:
             return
-        # Runs that this writer made and merged earlier were kept until now for readers that were still on them.
-        for run in self._written.difference(runs):
-            folders.remove(self.spark, self._folder(*run))
-        self._written.intersection_update(runs)
-
-        self._write(changes, 0, number)
-        runs, tier = [*runs, (0, number)], 0
-        while sum(run[0] == tier for run in runs) >= MERGED_RUNS:
-            tier += 1
-            merged = self._merge(self._rows([run for run in runs if run[0] < tier])).drop("upsert")
-            self._write(merged.orderBy(*CANDLE_KEY), tier, number)
-            runs = self._runs()
-
-    def _write(self, rows: DataFrame, tier: int, number: int) -> None:
-        if write_once(rows, f"{self.location}/tier={tier}", f"upsert={number}"):
-            self._written.add((tier, number))
-
-    def _runs(self) -> list[tuple[int, int]]:
-        """The tier and last upsert of each run that no higher tier covers, oldest first."""
-        runs: list[tuple[int, int]] = []
-        for tier in reversed(folders.numbered(self.spark, self.location, "tier")):
-            numbers = folders.numbered(self.spark, f"{self.location}/tier={tier}", "upsert")
-            covered = runs[-1][1] if runs else -1
-            runs += [(tier, number) for number in numbers if number > covered]
-        return runs
-
-    def _folder(self, tier: int, number: int) -> str:
-        return f"{self.location}/tier={tier}/upsert={number}"
-
-    def _rows(self, runs: list[tuple[int, int]]) -> DataFrame:
-        layout = f"{self.schema}, upsert BIGINT"
-        if not runs:
-            return read_folders(self.spark, layout)
-        reader = self.spark.read.schema(layout).option("basePath", self.location)
-        return reader.parquet(*(self._folder(*run) for run in runs)).drop("tier")
+        if write_once(changes, f"{self.location}/deltas", f"upsert={number}"):
+            self._written.add(self._folder("deltas", number))
+        # Folders that this writer made and compacted earlier were kept until now for readers that were still on them.
+        while self._superseded:
+            folders.remove(self.spark, self._superseded.pop())
+        compacted = self._last("base")
+        if len(deltas := self._deltas(compacted)) >= MERGED_RUNS:
+            self._compact(self._days(compacted), deltas, number)
+
+    def _compact(self, days: dict[int, str], deltas: list[str], number: int) -> None:
+        changed = [row.day for row in self._rows([], deltas).selectExpr(self._day).distinct().collect()]
+        merged = self._merge(self._rows([days[day] for day in changed if day in days], deltas)).drop("upsert")
+        in_order = merged.selectExpr("*", self._day).orderBy("day", *CANDLE_KEY)
+        version = self._folder("base", number)
+        if write_once(in_order, f"{self.location}/base", f"upsert={number}", "day"):
+            self._written.update([version, *(f"{version}/day={day}" for day in changed)])
+        base = self._days(number).values()
+        needed = {version, *base, *(folder.rpartition("/")[0] for folder in base)}
+        self._superseded = sorted(self._written - needed)
+        self._written &= needed
+
+    def _folder(self, part: str, number: int) -> str:
+        return f"{self.location}/{part}/upsert={number}"
+
+    def _numbers(self, part: str) -> list[int]:
+        return folders.numbered(self.spark, f"{self.location}/{part}", "upsert")
+
+    def _last(self, part: str) -> int:
+        return max(self._numbers(part), default=-1)
+
+    def _deltas(self, compacted: int) -> list[str]:
+        return [self._folder("deltas", number) for number in self._numbers("deltas") if number > compacted]
+
+    def _days(self, compacted: int) -> dict[int, str]:
+        """The folder of each day of the base, as of the upsert ``compacted``."""
+        versions = [self._folder("base", number) for number in self._numbers("base") if number <= compacted]
+        return {day: f"{one}/day={day}" for one in versions for day in folders.numbered(self.spark, one, "day")}
+
+    def _rows(self, days: Iterable[str], deltas: list[str]) -> DataFrame:
+        base = read_folders(self.spark, self.schema, *days).selectExpr("*", "-1L AS upsert")
+        if not deltas:
+            return base
+        reader = self.spark.read.schema(base.schema).option("basePath", f"{self.location}/deltas")
+        return base.unionByName(reader.parquet(*deltas))
