@@ -1,9 +1,9 @@
 """Offsets, subscriptions and backlogs of the candle topic."""
 
 import logging
+import shutil
 from collections import Counter
 from dataclasses import replace
-from fnmatch import fnmatchcase
 from unittest.mock import MagicMock
 
 import pytest
@@ -15,7 +15,7 @@ from tests.support import assert_same_rows, query, rows_of, write_tables
 from wickline.plans import candles, candles_sql, features_sql, feed, forecasts_sql, live, replays
 from wickline.schemas import CANDLE_KEY, FORECAST, MESSAGE, TABLES
 from wickline.sources.tables import read_table
-from wickline.sources.topics import FolderTopic, KafkaTopic, numbers_from
+from wickline.sources.topics import FolderTopic, KafkaTopic
 from wickline.streaming.job import UNTIL_DRAINED
 
 RECORD = "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
@@ -47,10 +47,30 @@ def test_offsets_rise_without_gaps_across_publishers(spark, tmp_path, monkeypatc
 
 
 @pytest.mark.parametrize("first", [0, 7, 9, 10, 99, 190, 909])
-def test_the_glob_of_a_subscription_matches_the_later_batches(first):
-    patterns = numbers_from(first).strip("{}").split(",")
-    matched = [number for number in range(2_000) if any(fnmatchcase(str(number), one) for one in patterns)]
-    assert matched == list(range(first, 2_000))
+def test_a_subscription_delivers_exactly_the_later_messages(spark, tmp_path, first):
+    topic, consumer_dir, received = FolderTopic.within(str(tmp_path), 3), f"{tmp_path}/consumer", []
+    topic.publish(numbered_messages(spark, 0, first), ["id"])
+    topic.subscribe(spark, consumer_dir)
+    topic.publish(numbered_messages(spark, first, 2_000), ["id"])
+
+    writer = topic.subscribe(spark, consumer_dir).writeStream.trigger(availableNow=True)
+    writer = writer.foreachBatch(lambda batch, _: received.extend(batch.collect()))
+    writer.start(checkpointLocation=f"{consumer_dir}/progress").awaitTermination()
+    assert sorted(int(row.value) for row in received) == list(range(first, 2_000))
+
+
+def test_the_rows_alone_tell_where_a_topic_ends_and_what_is_a_repeat(spark, tmp_path, monkeypatch):
+    for publisher, first, end in [("a", 0, 40), ("b", 40, 41)]:
+        FolderTopic(f"{tmp_path}/topic", 3).publish(numbered_messages(spark, first, end), ["id"], publisher)
+    shutil.copytree(tmp_path / "topic", tmp_path / "rows", ignore=shutil.ignore_patterns("_*", ".*"))
+    topic = FolderTopic(f"{tmp_path}/rows")
+    topic.publish(numbered_messages(spark, 41, 42), ["id"], "b")
+    monkeypatch.setattr("wickline.sources.topics.RECENT_PUBLICATIONS", 1)
+    for publisher, first, end in [("b", 42, 60), ("a", 0, 40)]:
+        assert topic.publish(numbered_messages(spark, first, end), ["id"], publisher).count() == end - first
+
+    at_once = FolderTopic(f"{tmp_path}/at_once", 3).publish(numbered_messages(spark, 0, 60), ["id"])
+    assert_same_rows(topic.read(spark).drop("batch_id"), at_once.drop("id"))
 
 
 def test_a_scorer_that_joined_after_the_collector_scores_the_whole_archive(spark, tables, tmp_path):

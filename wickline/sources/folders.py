@@ -1,8 +1,6 @@
 """Folder operations on whichever Hadoop file system a path names."""
 
-import json
-from contextlib import closing
-from typing import Any
+import time
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
@@ -47,26 +45,14 @@ def rename(spark: SparkSession, location: str, target: str) -> None:
         raise OSError(f"Could not rename {location} to {target}")
 
 
-def write_json(spark: SparkSession, location: str, value: Any) -> None:
-    """Write a small new file."""
-    system, path = _resolve(spark, location)
-    with closing(system.create(path, False)) as stream:
-        stream.write(json.dumps(value).encode())
-
-
-def read_json(spark: SparkSession, location: str) -> Any:
-    system, path = _resolve(spark, location)
-    with closing(system.open(path)) as stream:
-        return json.loads(stream.readAllBytes())
-
-
-def stamp_in_order(spark: SparkSession, location: str, first_millisecond: int) -> int:
-    """Give the files that Spark has just written rising modification times, and return the next unused time."""
+def stamp_in_order(spark: SparkSession, location: str, after: str) -> None:
+    """Give the files that Spark has just written rising modification times, later than any in the folder ``after``."""
     system, pattern = _resolve(spark, f"{location}/part-*")
+    used = [entry.getModificationTime() for entry in system.globStatus(_path(spark, f"{after}/part-*"))]
+    first = max(time.time_ns() // 10**6, max(used, default=0) + 1)
     paths = {entry.getPath().getName(): entry.getPath() for entry in system.globStatus(pattern)}
     for place, name in enumerate(sorted(paths, key=lambda name: (int(name.split("-")[1]), len(name), name))):
-        system.setTimes(paths[name], first_millisecond + place, -1)
-    return first_millisecond + len(paths)
+        system.setTimes(paths[name], first + place, -1)
 
 
 def numbered(spark: SparkSession, location: str, label: str) -> list[int]:

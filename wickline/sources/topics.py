@@ -4,12 +4,10 @@ Both kinds deliver ``msg_offset``, ``key`` and ``value``. Of two messages with o
 offset.
 """
 
-import time
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.functions.columns import named, window
@@ -17,15 +15,17 @@ from wickline.operators.ordered.running import with_position
 from wickline.runtime import scratch_folder
 from wickline.schemas import MESSAGE
 from wickline.sources import folders
-from wickline.sources.sinks import AppendTable, staged
-from wickline.sources.tables import stream_files
+from wickline.sources.sinks import AppendTable, staged, write_once
+from wickline.sources.tables import stream_folder
 
 DEFAULT_TOPIC = "candles"
 SEGMENT_MESSAGES = 1_000_000
 ONE_TASK_MESSAGES = 100_000
 MOST_PARTITIONS = 1_024
+RECENT_PUBLICATIONS = 16
 
 _STORED = f"{MESSAGE}, topic_partition INT, topic_offset BIGINT"
+_PUBLICATION = "publication STRUCT<publisher: STRING, token: STRING, partitions: INT>"
 
 
 @dataclass(frozen=True)
@@ -98,11 +98,11 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files, for one publisher at a time.
+    """A topic kept as an appended Parquet table, for one publisher at a time.
 
-    Each publication is a folder ``batch_id=<n>`` of segment files, with a record of where the partitions then end. A
-    key belongs to one ``topic_partition``, which numbers its messages from 0 without gaps in ``topic_offset``;
-    ``msg_offset`` interleaves those numbers. The first publication fixes the number of ``partitions``.
+    Each publication is a folder ``batch_id=<n>``, and its rows name their ``publication``. A key belongs to one
+    ``topic_partition``, which numbers its messages from 0 without gaps in ``topic_offset``; ``msg_offset`` interleaves
+    those numbers. The first message fixes the number of ``partitions``.
     """
 
     location: str
@@ -121,15 +121,15 @@ class FolderTopic:
 
         A micro-batch takes at most ``max_segments`` files, in the order of their offsets; the rest waits for the next.
         """
-        subscription = f"{consumer_dir}/subscription"
-        if not folders.exists(spark, subscription):
-            with staged(spark, subscription) as staging:
-                first = self._head(spark)["batch_id"] + 1 if latest else None
-                folders.write_json(spark, f"{staging}/start.json", {"first_batch_id": first})
-        first = folders.read_json(spark, f"{subscription}/start.json")["first_batch_id"]
-        folders.create(spark, self.location)
-        wanted = self.location if first is None else f"{self.location}/batch_id={numbers_from(first)}"
-        return stream_files(spark, wanted, MESSAGE, max_segments)
+        # A message table that was written by other means has no partitions, and counts as one.
+        partition = "coalesce(topic_partition, 0)"
+        skipped = self.read(spark).where(F.lit(latest)).groupBy(*named(topic_partition=partition))
+        write_once(skipped.agg(*named(last_offset="max(msg_offset)")), consumer_dir, "subscription")
+        subscription = spark.read.parquet(f"{consumer_dir}/subscription").collect()
+        ends = ", ".join(f"{row.topic_partition}, {row.last_offset}L" for row in subscription)
+        unseen = f"coalesce(msg_offset > try_element_at(map({ends}), {partition}), true)" if ends else "true"
+        messages = stream_folder(spark, self.location, _STORED, max_segments)
+        return messages.where(unseen).drop("topic_partition", "topic_offset")
 
     def publish(
         self,
@@ -145,38 +145,54 @@ class FolderTopic:
         one, the same messages, which are then read twice. Few messages (``small``) are numbered without a range sort.
         """
         spark = messages.sparkSession
-        token, head = sequence, self._head(spark)
+        token, batches = sequence, folders.numbered(spark, self.location, "batch_id")
         if token is None:
             digest = f"string(sum(CAST(xxhash64({', '.join(messages.columns)}) AS DECIMAL(20))))"
             token, small = messages.selectExpr(digest, f"count(*) <= {ONE_TASK_MESSAGES}").first()
-        last = head["publishers"].get(publisher)
-        if last is None or last["token"] != token:
-            last = {"token": token, "batch_id": head["batch_id"] + 1}
-            head |= {"batch_id": last["batch_id"], "publishers": head["publishers"] | {publisher: last}}
-            self._append(_with_offsets(messages, order, head["ends"], small), head)
-        return spark.read.parquet(f"{self.location}/batch_id={last['batch_id']}")
+        ends, last = self._ends(spark, batches, publisher)
+        if last and last.token == str(token):
+            batch_id = last.batch_id
+        else:
+            batch_id = max(batches, default=-1) + 1
+            origin = {"publisher": publisher, "token": str(token), "partitions": len(ends)}
+            publication = F.struct(*(F.lit(value).alias(name) for name, value in origin.items()))
+            self._append(_with_offsets(messages, order, ends, small).withColumn("publication", publication), batch_id)
+        return spark.read.parquet(self._folder(batch_id)).drop("publication")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every message published so far."""
         return AppendTable(spark, self.location, _STORED).read()
 
-    def _head(self, spark: SparkSession) -> dict[str, Any]:
-        """The record of the last publication."""
-        batches = folders.numbered(spark, self.location, "batch_id")
-        if not batches:
-            return {"batch_id": -1, "ends": [0] * self.partitions, "publishers": {}, "stamped_until": 0}
-        return folders.read_json(spark, f"{self.location}/batch_id={batches[-1]}/_head.json")
-
-    def _append(self, numbered: DataFrame, head: dict[str, Any]) -> None:
-        spark, written = numbered.sparkSession, Observation()
-        counts = ", ".join(f"count_if(topic_partition = {partition})" for partition in range(len(head["ends"])))
-        with staged(spark, f"{self.location}/batch_id={head['batch_id']}") as staging:
-            observed = numbered.observe(written, *named(counts=f"array({counts})"))
-            observed.write.option("maxRecordsPerFile", self.segment_messages).parquet(staging)
-            ends = [end + count for end, count in zip(head["ends"], written.get["counts"])]
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.location}/batch_id={batch_id}"
+
+    def _ends(self, spark: SparkSession, batches: list[int], publisher: str) -> tuple[list[int], Row | None]:
+        """Each partition's next offset, and the ``batch_id`` and ``token`` of the publisher's last messages.
+
+        The newest publications are aggregated first, and older ones only while a partition or the publisher is missing.
+        """
+        reader = spark.read.schema(f"{_STORED}, {_PUBLICATION}, batch_id BIGINT").option("basePath", self.location)
+        own = F.when(F.col("publication.publisher") == publisher, F.struct("batch_id", "publication.token"))
+        extent = named(end="max(topic_offset) + 1", partitions="max(publication.partitions)")
+        ends, last, taken = [0] * self.partitions, None, 0
+        while taken < len(batches) and not (last and all(ends)):
+            taken = max(RECENT_PUBLICATIONS, 8 * taken)
+            recent = reader.parquet(*map(self._folder, batches[-taken:]))
+            found = recent.groupBy("topic_partition").agg(*extent, F.max(own).alias("own")).collect()
+            if not all(row.partitions for row in found):
+                raise ValueError(f"{self.location} does not record its number of partitions; publish to a new folder")
+            if found:
+                known = {row.topic_partition: row.end for row in found}
+                ends = [known.get(partition, 0) for partition in range(found[0].partitions)]
+                last = max((row.own for row in found if row.own), default=None)
+        return ends, last
+
+    def _append(self, numbered: DataFrame, batch_id: int) -> None:
+        spark = numbered.sparkSession
+        with staged(spark, self._folder(batch_id)) as staging:
+            numbered.write.option("maxRecordsPerFile", self.segment_messages).parquet(staging)
             # A file stream takes files in the order of their modification times.
-            stamp = folders.stamp_in_order(spark, staging, max(time.time_ns() // 10**6, head["stamped_until"]))
-            folders.write_json(spark, f"{staging}/_head.json", head | {"ends": ends, "stamped_until": stamp})
+            folders.stamp_in_order(spark, staging, after=self._folder(batch_id - 1))
 
 
 Topic = KafkaTopic | FolderTopic
