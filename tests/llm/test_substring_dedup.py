@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes, words_of
 from tests.support import assert_same_rows
-from wickline.llm import jobs
+from wickline.llm import jobs, substring_dedup
 from wickline.llm.substring_dedup import remove_repeated_windows
 from wickline.llm.super_kmers import find_super_kmers
 
@@ -49,6 +49,39 @@ def test_it_equals_counting_all_windows(spark, monkeypatch, window, minimiser_wo
         assert gone or row.text == text
 
 
+@pytest.fixture
+def spelled_out(monkeypatch):
+    """Per call, how many strings are taken apart into single windows."""
+    counts, by_window = [], substring_dedup._single_in_crowds
+
+    def counting(strings, window):
+        counts.append(strings.count())
+        return by_window(strings, window)
+
+    monkeypatch.setattr(substring_dedup, "_single_in_crowds", counting)
+    return counts
+
+
+def test_near_copies_and_a_frequent_passage_stay_packed(spark, spelled_out):
+    draw = random.Random(0)
+    original, passage = prose(draw, 90).split(), prose(draw, 50)
+    texts = [" ".join([*original[: n % 90], prose(draw, 1), *original[n % 90 + 1 :]]) for n in range(2_000)]
+    texts += [f"{prose(draw, n % 40)} {passage} {prose(draw, n % 30)}" for n in range(1_500)]
+    rows = remove_repeated_windows(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [words_of(row.text) for row in rows] == plain_kept_words(texts, 35)
+    assert spelled_out == [0]
+
+
+def test_a_crowd_that_does_not_split_is_counted_by_window(spark, monkeypatch, spelled_out):
+    monkeypatch.setattr(substring_dedup, "BUCKET_SIGHTINGS", 20)
+    draw = random.Random(0)
+    texts = [prose(draw, 60, vocabulary=2) for _ in range(300)]
+    rows = remove_repeated_windows(documents(spark, texts), 18, 3).orderBy("doc_id").collect()
+    assert [words_of(row.text) for row in rows] == plain_kept_words(texts, 18)
+    assert 0 < sum(row.n_removed for row in rows) < sum(row.n_words for row in rows)
+    assert spelled_out[0] > 0
+
+
 def test_many_windows_share_one_super_kmer():
     found = find_super_kmers(pa.array([prose(random.Random(0), 20_000)]), 35, 8)[0].as_py()
     assert sum(found["windows"]) == 20_000 - 34 and len(found["windows"]) < 20_000 / 12

@@ -3,8 +3,10 @@
 1. Each text is cut into super-k-mers, and the sightings of every minimiser are counted. A minimiser that was seen once
    has no repeated window, so its bucket is settled without moving any text.
 2. The other super-k-mers travel to their minimiser's bucket as packed strings.
-3. Sorting the windows of a bucket counts them exactly. A crowded bucket is split by window over all tasks instead.
-4. Buckets report the windows that occur once, and all others are cut from their texts. So nothing is sent back to the
+3. A crowded bucket is split by where its strings differ from its commonest one. What near copies have in common is cut
+   off and merges into a few strings, and the rest goes, still packed, to finer buckets.
+4. Sorting the windows of a bucket counts them exactly. One that stays crowded is split by window over all tasks.
+5. Buckets report the windows that occur once, and all others are cut from their texts. So nothing is sent back to the
    many copies of a frequent passage.
 """
 
@@ -16,12 +18,20 @@ from pyspark.sql import functions as F
 from wickline.functions.columns import with_parsed
 from wickline.llm.blocks import blockwise
 from wickline.llm.rows import identity
-from wickline.llm.super_kmers import cut_repeats, find_super_kmers, pack_super_kmers, single_windows
-from wickline.runtime import materialize, releasing_shuffles
+from wickline.llm.super_kmers import (
+    cut_repeats,
+    find_super_kmers,
+    list_grams,
+    pack_super_kmers,
+    single_windows,
+    split_super_kmers,
+)
+from wickline.runtime import lookup_table, materialize, releasing_shuffles
 
 BUCKET_SIGHTINGS = 1_024
 
 _SUPER_KMERS = "struct<minimiser array<bigint>, first array<int>, windows array<smallint>, sightings array<smallint>>"
+_PIECES = "array<struct<minimiser bigint, shift int, windows smallint, packed string>>"
 _RESULT = """struct<text string, n_words bigint, n_removed bigint,
                     removed_spans array<struct<first_word bigint, n_words bigint>>>"""
 
@@ -45,32 +55,57 @@ def _packed_strings(texts: DataFrame, suspects: DataFrame, window: int, crowded:
     strings = blockwise(partial(pack_super_kmers, window=window), "array<string>", "text", "suspects")
     return (
         texts.join(chosen.where("size(suspects) > 0"), "document")
-        .select("document", "suspects.minimiser", "suspects.first", strings.alias("packed"))
-        .selectExpr("document", "inline(arrays_zip(minimiser, first, packed))")
+        .select("document", "suspects.minimiser", "suspects.first", "suspects.windows", strings.alias("packed"))
+        .selectExpr("document", "inline(arrays_zip(minimiser, first, windows, packed))", "1L AS copies")
     )
 
 
-def _single_in_crowds(strings: DataFrame, window: int) -> DataFrame:
-    """The windows of crowded buckets that occur once. Equal strings, then equal windows, merge before each shuffle."""
+def _merged(strings: DataFrame) -> DataFrame:
+    """One row for the equal strings of a bucket, with all their ``copies`` and the place of one of them."""
     place = F.min(F.struct("document", "first")).alias("place")
-    distinct = strings.groupBy("minimiser", "packed").agg(F.count("*").alias("copies"), place)
+    distinct = strings.groupBy("minimiser", "windows", "packed").agg(F.sum("copies").alias("copies"), place)
+    return distinct.select("minimiser", "windows", "packed", "copies", "place.*")
+
+
+def _split_crowds(strings: DataFrame, window: int, minimiser_words: int) -> DataFrame:
+    """The strings of crowded buckets, cut into distinct pieces that each have the minimiser of a finer bucket."""
+    distinct = materialize(_merged(strings))
+    commonest = distinct.groupBy("minimiser").agg(F.max(F.struct("copies", "packed"))["packed"].alias("packed"))
+    grams = blockwise(partial(list_grams, minimiser_words=minimiser_words), "array<bigint>", "packed")
+    listed = commonest.select("minimiser", F.array_distinct(grams).alias("usual"))
+    usual, _ = lookup_table(listed, rows="coalesce(sum(size(usual)), 0)")
+    split = partial(split_super_kmers, window=window, minimiser_words=minimiser_words)
+    pieces = (
+        distinct.join(usual, "minimiser")
+        .withColumn("pieces", blockwise(split, _PIECES, "packed", "minimiser", "usual"))
+        .selectExpr("document", "first", "copies", "inline(pieces)")
+        .withColumn("first", F.expr("first + shift"))
+    )
+    return materialize(_merged(pieces))
+
+
+def _single_in_crowds(strings: DataFrame, window: int) -> DataFrame:
+    """The windows that occur once in buckets too large for a task. Equal windows merge before the shuffle."""
     spelled = f"concat_ws(' ', slice(words, shift + 1, {window}))"
     return (
-        with_parsed(distinct.select("packed", "copies", "place.*"), words="split(packed, ' ')")
+        with_parsed(strings.select("packed", "copies", "document", "first"), words="split(packed, ' ')")
         .selectExpr("*", f"explode(sequence(0, size(words) - {window})) AS shift")
         .selectExpr("document", "first + shift AS first", "copies", f"{spelled} AS spelled")
         .groupBy(F.xxhash64("spelled").alias("sort_prefix"), "spelled")
-        .agg(F.sum("copies").alias("copies"), place)
+        .agg(F.sum("copies").alias("copies"), F.min(F.struct("document", "first")).alias("place"))
         .where("copies = 1")
         .selectExpr("place.*", "1S AS windows")
     )
 
 
-def _cleared(texts: DataFrame, suspects: DataFrame, window: int) -> DataFrame:
-    """Per document, the stretches of suspect windows that occur only once."""
-    from_crowds = _single_in_crowds(_packed_strings(texts, suspects, window, crowded=True), window)
+def _cleared(strings: DataFrame, pieces: DataFrame, window: int) -> DataFrame:
+    """Per document, the stretches of suspect windows that occur only once, in whole ``strings`` or in ``pieces``."""
+    sizes = pieces.groupBy("minimiser").agg(F.sum("windows").alias("windows"))
+    crowds, _ = lookup_table(sizes.where(f"windows > {BUCKET_SIGHTINGS * window}").select("minimiser"))
+    from_crowds = _single_in_crowds(pieces.join(crowds, "minimiser", "left_semi"), window)
     from_buckets = (
-        _packed_strings(texts, suspects, window, crowded=False)
+        strings.unionByName(pieces.join(crowds, "minimiser", "left_anti"))
+        .drop("windows")
         .repartition("minimiser")
         .sortWithinPartitions("minimiser")
         .mapInArrow(partial(single_windows, window=window), from_crowds.schema.toNullable())
@@ -99,11 +134,13 @@ def remove_repeated_windows(
         raise ValueError("A window and a minimiser need at least one word")
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     texts = texts.select(identity(texts, "id").alias("document"), "text")
+    minimiser_words = min(minimiser_words, window)
     with releasing_shuffles(documents.sparkSession):
-        suspects = _suspects(texts, window, min(minimiser_words, window))
-    cleared = _cleared(texts, suspects, window)
+        suspects = _suspects(texts, window, minimiser_words)
+        pieces = _split_crowds(_packed_strings(texts, suspects, window, crowded=True), window, minimiser_words)
+    cleared = _cleared(_packed_strings(texts, suspects, window, crowded=False), pieces, window)
     cut = blockwise(partial(cut_repeats, window=window), _RESULT, "text", "suspects", "cleared")
-    # Every join meets the texts with the same key, so that they share one shuffle.
+    # Packing and cutting meet the texts with the same key, so that they share one shuffle.
     judged = texts.join(suspects.join(cleared, "document", "left"), "document", "left").withColumn("cut", cut)
     kept = [F.col("document.id").alias(id_column), F.col("cut.text").alias(text_column)]
     return judged.select(*kept, "cut.n_words", "cut.n_removed", "cut.removed_spans")

@@ -21,7 +21,7 @@ from wickline.llm.blocks import (
     scramble,
     whole_groups,
 )
-from wickline.llm.words import Words, as_binaries, covered, excerpts, flatten, gram_hashes, stretches
+from wickline.llm.words import Words, as_binaries, covered, excerpts, flatten, gram_hashes, numbered, stretches
 
 LONGEST_STRETCH = 1_024
 
@@ -35,10 +35,14 @@ def _leftmost_minima(hashes: np.ndarray, span: int) -> np.ndarray:
     return (keys & 0xFFFFFFFF).view(np.int64)
 
 
+def _grams(words: Words, minimiser_words: int) -> np.ndarray:
+    return scramble(gram_hashes(words.hashes(), minimiser_words))
+
+
 def find_super_kmers(texts: pa.Array, window: int, minimiser_words: int) -> pa.Array:
     """Per text, lists that describe its super-k-mers. ``sightings`` counts the new positions of the minimiser."""
     words = Words.find(*flatten(texts))
-    grams = scramble(gram_hashes(words.hashes(), minimiser_words))
+    grams = _grams(words, minimiser_words)
     firsts, bounds = words.windows(window)
     chosen = _leftmost_minima(grams, window - minimiser_words + 1)[firsts]
     minimisers, in_text = grams[chosen], firsts - np.repeat(words.bounds[:-1], np.diff(bounds))
@@ -67,6 +71,45 @@ def pack_super_kmers(texts: pa.Array, lists: pa.Array, window: int) -> pa.Array:
     return as_lists(strings.cast(pa.string(), safe=False), bounds_of(lengths_of(lists)))
 
 
+def list_grams(strings: pa.Array, minimiser_words: int) -> pa.Array:
+    """Per string, the hashes of its runs of ``minimiser_words`` words."""
+    words = Words.find(*flatten(strings))
+    firsts, bounds = words.windows(minimiser_words)
+    return as_lists(_grams(words, minimiser_words)[firsts].view(np.int64), bounds)
+
+
+def _listed(grams: np.ndarray, words: Words, lists: pa.Array) -> np.ndarray:
+    """Which of the ``grams`` are in the list of the text that they start in."""
+    numbers, distinct = numbered(np.concatenate((grams.view(np.int64), lists.flatten().to_numpy())))
+    texts = np.concatenate((owners(words.bounds)[: len(grams)], owners(bounds_of(lengths_of(lists)))))
+    return np.isin(*np.split(texts * len(distinct) + numbers, [len(grams)]))
+
+
+def split_super_kmers(
+    strings: pa.Array, minimisers: pa.Array, usual: pa.Array, window: int, minimiser_words: int
+) -> pa.Array:
+    """Cut packed super-k-mers into pieces by a finer minimiser, for which their bucket's ``usual`` hashes rank last.
+
+    Equal windows share a bucket, and so its usual hashes and their finer minimiser. A piece starts ``shift`` words in.
+    """
+    words = Words.find(*flatten(strings))
+    grams = _grams(words, minimiser_words)
+    grams[_listed(grams, words, usual)] = np.iinfo(np.uint64).max
+    firsts, bounds = words.windows(window)
+    chosen, owner = _leftmost_minima(grams, window - minimiser_words + 1)[firsts], owners(bounds)
+    finer, shifts = scramble(grams[chosen]).view(np.int64) ^ minimisers.to_numpy()[owner], firsts - words.bounds[owner]
+    opens = np.flatnonzero((shifts == 0) | (finer != np.roll(finer, 1)))
+    starts, windows = firsts[opens], np.diff(opens, append=len(firsts))
+    packed = excerpts(words.data, words.starts[starts], words.ends[starts + windows + window - 2])
+    pieces = as_structs(
+        minimiser=finer[opens],
+        shift=shifts[opens].astype(np.int32),
+        windows=windows.astype(np.int16),
+        packed=packed.cast(pa.string(), safe=False),
+    )
+    return as_lists(pieces, np.searchsorted(opens, bounds))
+
+
 def single_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Sort the windows of whole buckets by their words, and emit the stretches of those that occur once."""
     for block, _ in whole_groups(batches, ["minimiser"]):
@@ -74,8 +117,9 @@ def single_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[p
         firsts, bounds = words.windows(window)
         spelled = sliding_window_view(words.numbered()[0].astype(np.uint32), window)[firsts].view(f"V{4 * window}")
         _, kinds, counts = np.unique(spelled.ravel(), return_inverse=True, return_counts=True)
-        starts, ends = stretches(counts[kinds] == 1, bounds)
-        found = owners(bounds)[starts]
+        owner = owners(bounds)
+        starts, ends = stretches((counts[kinds] == 1) & (block["copies"].to_numpy()[owner] == 1), bounds)
+        found = owner[starts]
         yield pa.record_batch(
             {
                 "document": block["document"].take(found),
