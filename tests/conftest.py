@@ -13,6 +13,8 @@ _TINY_LIMITS = {
     "wickline.operators.ordered.running_quantile.TILE_ROWS": 30,
     "wickline.operators.collector.BLOCK_FRAMES": 2_000,
     "wickline.operators.hindsight.GROUP_EPOCHS": 5,
+    "wickline.operators.hindsight.TASK_ROWS": 4_000,
+    "wickline.operators.hindsight.WEEK_ROWS": 100,
     "wickline.operators.scoring.BROADCAST_ROWS": 2,
     "wickline.operators.correlations.BAND_SYMBOLS": 8,
     "wickline.sources.topics.ONE_TASK_MESSAGES": 10,

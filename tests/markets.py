@@ -105,3 +105,24 @@ def unruly_topic(seed: int) -> dict[str, list[dict]]:
         appended_at = at(clock - chance.choice([0] * 9 + [120]))
         messages.append({"msg_offset": offset, "delivery": delivery, "appended_at": appended_at, "value": value})
     return {"candle_messages": messages, "candle_history": [*history, {}], **stump_models("A", "Ç")}
+
+
+def restless_topic(seed: int) -> dict[str, list[dict]]:
+    """Scorer input over several weeks, with null fields and repeated messages, and a kind of disorder per symbol.
+
+    A is seldom revised, at the edges of its history and of the features' reach. B starts with a candle from the far
+    future, which makes all others late. C now and then sends more candles at once than a history holds.
+    """
+    chance, messages = random.Random(seed), []
+    for step in range(700):
+        sent = [("A", step), ("B", step or 10**7), ("C", step)]
+        if chance.random() < 0.08:
+            sent += [("A", step - chance.choice([1, 65, 66, 67, 115, 179, 180, 181, 182])), (None, step)]
+        if step % 150 == 149:
+            sent += [("C", minute) for minute in range(step - 230, step + 20)]
+        for symbol, minute in sent:
+            nulls = {chance.choice(["timestamp", "volume", "interval_start"]): None} if chance.random() < 0.02 else {}
+            value = json.dumps(candle(symbol, minute, chance.uniform(98, 103), chance.randint(0, 2)) | nulls).encode()
+            message = {"msg_offset": len(messages), "delivery": 0, "appended_at": at(1_800 * step), "value": value}
+            messages += [message] * chance.choice([1] * 9 + [2])
+    return {"candle_messages": messages, **stump_models("A", "B", "C")}

@@ -69,6 +69,22 @@ def test_hindsight_runs_no_python_before_the_tree_walk(spark, small_tables, plan
     assert re.findall(r"\w*(?:Arrow|Python|Pandas)", final) == ["MapInArrow"]
 
 
+def test_hindsight_copies_history_after_its_last_shuffle(spark, small_tables, plan_of):
+    last_stage = plan_of(forecasts.replay_live_scoring(spark, small_tables)).partition("Exchange")[0]
+    assert re.findall(r"Sort \[|Generate", last_stage) == ["Sort [", "Generate", "Sort ["]
+
+
+@pytest.mark.parametrize("crowded", [False, True])
+def test_hindsight_sends_versions_straight_to_an_uncrowded_week(
+    spark, small_tables, stored_plans, monkeypatch, crowded
+):
+    if crowded:
+        monkeypatch.setattr("wickline.operators.hindsight.WEEK_ROWS", 1)
+    forecasts.replay_live_scoring(spark, small_tables)
+    straight = re.search(r"hashpartitioning\(symbol#\d+, week#[^)]*\), REPARTITION", "".join(stored_plans))
+    assert bool(straight) != crowded
+
+
 @pytest.mark.parametrize(
     "job", [trades.trades_to_risk, trades.corrected_candles, trades.trade_arrival_audit, trades.grace_period_losses]
 )

@@ -27,6 +27,11 @@ def unruly_tables(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("unruly"), **markets.unruly_topic(seed=1))
 
 
+@pytest.fixture(scope="module")
+def restless_tables(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("restless"), **markets.restless_topic(seed=1))
+
+
 def appended_minute(message):
     return int(message["appended_at"].timestamp()) // 60 * 60
 
@@ -148,7 +153,7 @@ def test_a_live_topic_scores_all_that_is_sent_after_its_first_trigger(spark, unr
     assert_as_played(scored, unruly_tables, "batch_id", lambda message: 0)
 
 
-@pytest.mark.parametrize("source", ["tables", "rough_tables", "unruly_tables"])
+@pytest.mark.parametrize("source", ["tables", "rough_tables", "unruly_tables", "restless_tables", "empty_tables"])
 @pytest.mark.parametrize("small_blocks", [False, True])
 def test_hindsight_equals_playing_minute_by_minute(spark, request, source, small_blocks):
     if small_blocks:
