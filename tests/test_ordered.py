@@ -87,18 +87,32 @@ def distributions(length):
 
 @pytest.mark.usefixtures("tiny_limits")
 @pytest.mark.parametrize("fraction", [0.0, 0.5, 0.95, 1.0])
-def test_brackets_are_narrow_and_keep_the_exact_quantile(spark, fraction):
+@pytest.mark.parametrize("rough_first", [False, True])
+def test_brackets_are_narrow_and_keep_the_exact_quantile(spark, fraction, rough_first):
     known = ([value for value in values if value is not None] for values in distributions(9_000))
     groups = dict(enumerate(filter(None, known)))
     values = spark.createDataFrame([(key, value) for key in groups for value in groups[key]], "key INT, value DOUBLE")
     inside = "count_if(value > bracket_low AND value < bracket_high)"
-    found = quantiles.with_bracket(values, ["key"], fraction, 9_000).groupBy("key")
+    found = quantiles.with_bracket(values, ["key"], fraction, 9_000, rough_first).groupBy("key")
     found = rows_of(found.agg(*named(quantile=f"percentile({quantiles.CLAMPED}, {fraction})", inside=inside)))
 
     assert all(row.pop("inside") <= quantiles.BRACKET_ROWS for row in found)
     assert_same_rows(found, [{"key": key, "quantile": np.quantile(groups[key], fraction)} for key in groups], 1e-14)
 
 
+def test_a_rough_bracket_keeps_the_lower_median_of_any_group_size(spark):
+    series = (values for length in (2, 50, 200, 201, 202, 333, 5_000) for values in distributions(length))
+    groups = dict(enumerate([*series, [7.0], [-np.inf, np.inf] * 300, [np.inf] * 300, [0.0, -0.0, 1.0] * 300]))
+    rows = [(key, value) for key in groups for value in groups[key]]
+    values = spark.createDataFrame(rows, "key INT, value DOUBLE").repartition(23)
+    median = f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {quantiles.CLAMPED}) FILTER (WHERE value IS NOT NULL)"
+    found = quantiles.with_bracket(values, ["key"], 0.5, 5_000, rough_first=True).groupBy("key")
+
+    known = {key: sorted(value for value in groups[key] if value is not None) or [None] for key in groups}
+    wanted = {key: ordered[(len(ordered) - 1) // 2] for key, ordered in known.items()}
+    assert dict(found.agg(*named(median=median)).collect()) == wanted
+
+
 @pytest.mark.usefixtures("tiny_limits")
 @pytest.mark.parametrize("fraction", [0.5, 0.95])
 def test_running_quantile_is_exact_across_tiles_and_in_a_huge_step(spark, fraction):

feature_importance: shuffle only the values near each median

Symptom: Measuring feature importance wrote and read 93 MB of shuffle for 32 MB of candles.
Evidence: The medians took 66 MB of it: 27 MB of fine sketches that narrowed no symbol under 100,000 rows, then 40 MB of exact percentile buffers that held every value.
Fix: A small sketch first brackets every median, so the exact percentile holds about a sixteenth of the values, at the 32 bits that trees compare; fine sketches follow only for very large symbols.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 587 -> 360 s, shuffle 0.71 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 2255 -> 1412 s, shuffle 3.25 -> 1.98 GB, spill 3.07 -> 2.77 GB, read 1.08 -> 1.08 GB, longest task 29 -> 18 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 632 -> 341 s, shuffle 0.89 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 122 -> 122 MB.

@@ -81,10 +81,11 @@ def measure_importance(features: DataFrame, models: Models) -> DataFrame:
     """Per symbol and feature, how far forecasts move when the feature is held at its lower median."""
     scored = models.score(features, FEATURES).where(f"{FORECAST} IS NOT NULL").select(*CANDLE_KEY, *FEATURES)
     rows, found = measured(scored, count="count(*)")
-    values = rows.selectExpr("symbol", f"posexplode(array({', '.join(FEATURES)})) AS (place, value)")
+    # Trees compare 32-bit floats, and rounding keeps the order, so the medians need no finer values.
+    values = rows.selectExpr("symbol", f"posexplode(array({', '.join(FEATURES)})::ARRAY<FLOAT>) AS (place, value)")
     typical = {f"typical_{name}": f"max(median) FILTER (WHERE place = {place})" for place, name in enumerate(FEATURES)}
     medians, _ = lookup_table(
-        with_bracket(values, ["symbol", "place"], 0.5, found["count"])
+        with_bracket(values, ["symbol", "place"], 0.5, found["count"], rough_first=True)
         .groupBy("symbol", "place")
         .agg(*named(median=f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {CLAMPED})"))
         .groupBy("symbol")

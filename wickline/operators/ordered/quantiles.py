@@ -19,16 +19,28 @@ CLAMPED = "least(greatest(value, bracket_low), bracket_high)"
 # which is far more than the error of the cuts.
 _STEPS = 500
 _MARGIN = 2
+# A rough pass misses a rank by at most 1 / _ROUGH_ACCURACY of the group, and keeps three times that on each side.
+_ROUGH_ACCURACY = 100
+_ROUGH_MARGIN = 3
 
 
-def with_bracket(values: DataFrame, keys: Sequence[str], fraction: float, largest: int) -> DataFrame:
+def with_bracket(
+    values: DataFrame, keys: Sequence[str], fraction: float, largest: int, rough_first: bool = False
+) -> DataFrame:
     """Add ``bracket_low`` and ``bracket_high`` around each group's quantile of the column ``value``.
 
     At most ``BRACKET_ROWS`` values of a group lie strictly between them; aggregate ``CLAMPED`` in place of ``value``.
     ``largest`` is a bound on the size of every group. Each pass over the values narrows the brackets about a
     hundredfold and shuffles only sketches.
+
+    Where a task has only some thousand values of a group, such a sketch is nearly as large as they are. With
+    ``rough_first``, a far smaller one narrows the groups first, those under ``BRACKET_ROWS`` too.
     """
     bracketed = values.selectExpr("*", f"-{INFINITY} AS bracket_low", f"{INFINITY} AS bracket_high")
+    if rough_first:
+        brackets, found = lookup_table(_rough(values, keys, fraction), size="coalesce(max(size), 0)")
+        bracketed = values.join(brackets.drop("size"), list(keys))
+        largest = found["size"] * (2 * _ROUGH_MARGIN + 2) // _ROUGH_ACCURACY
     while largest > BRACKET_ROWS:
         brackets, found = lookup_table(_narrowed(bracketed, keys, fraction), inside="coalesce(max(inside), 0)")
         bracketed = values.join(brackets.drop("inside"), list(keys))
@@ -36,6 +48,22 @@ def with_bracket(values: DataFrame, keys: Sequence[str], fraction: float, larges
     return bracketed
 
 
+def _rough(values: DataFrame, keys: Sequence[str], fraction: float) -> DataFrame:
+    """Each group's ``size`` and a first bracket, which stays open if its margin would be only a few values."""
+    margin = _ROUGH_MARGIN / _ROUGH_ACCURACY
+    ends = f"array({double(max(fraction - margin, 0))}, {double(min(fraction + margin, 1))})"
+    counted = values.groupBy(*keys).agg(
+        *named(size="count(value)", cuts=f"percentile_approx(value, {ends}, {_ROUGH_ACCURACY})")
+    )
+    large = f"size > {2 * _ROUGH_ACCURACY}"
+    return counted.selectExpr(
+        *keys,
+        "size",
+        f"IF({large}, cuts[0], -{INFINITY}) AS bracket_low",
+        f"IF({large}, cuts[1], {INFINITY}) AS bracket_high",
+    )
+
+
 def _narrowed(bracketed: DataFrame, keys: Sequence[str], fraction: float) -> DataFrame:
     between = "value > bracket_low AND value < bracket_high"
     grid = ", ".join(f"{step / _STEPS}D" for step in range(_STEPS + 1))
