@@ -5,7 +5,7 @@ import math
 import pytest
 
 from tests import markets
-from tests.support import assert_same_rows, query, write_tables
+from tests.support import assert_same_rows, query, stored_rows, write_tables
 from wickline.operators import evaluation
 from wickline.operators.ordered.quantiles import with_bracket
 from wickline.plans import forecasts, forecasts_sql
@@ -13,7 +13,7 @@ from wickline.plans import forecasts, forecasts_sql
 
 @pytest.fixture(scope="module")
 def odd_archive(tmp_path_factory):
-    """Series with every kind of second version, null keys, odd numbers and rows that are stored twice."""
+    """Series with every kind of second version, null keys and odd numbers."""
     series = markets.random_walk("A", 900, seed=1) + markets.random_walk("B", 40, seed=2)
     series += [row | {"volume": 3e38} for row in markets.random_walk("C", 300, seed=3)]
     series += [
@@ -31,11 +31,17 @@ def odd_archive(tmp_path_factory):
         markets.candle("unrouted", 0, 1.0),
         markets.candle("unrouted", 0, 2.0),
     ]
-    rows = markets.archive(series)
-    return write_tables(tmp_path_factory.mktemp("odd"), candles=rows + rows[::45], **markets.stump_models(*"ABC"))
+    return write_tables(tmp_path_factory.mktemp("odd"), candles=markets.archive(series), **markets.stump_models(*"ABC"))
 
 
-def test_importance_takes_exact_medians_from_a_small_share_of_the_values(spark, odd_archive, monkeypatch):
+@pytest.fixture(scope="module")
+def with_copies(odd_archive, tmp_path_factory):
+    """The same archive with some rows stored twice, which must change no result."""
+    rows = stored_rows(odd_archive, "candles")
+    return write_tables(tmp_path_factory.mktemp("copies"), candles=rows + rows[::45], **markets.stump_models(*"ABC"))
+
+
+def test_importance_takes_exact_medians_from_a_small_share_of_the_values(spark, odd_archive, with_copies, monkeypatch):
     shares = []
 
     def recorded(*arguments, **options):
@@ -44,5 +50,12 @@ def test_importance_takes_exact_medians_from_a_small_share_of_the_values(spark,
         return bracketed
 
     monkeypatch.setattr(evaluation, "with_bracket", recorded)
-    assert_same_rows(forecasts.feature_importance(spark, odd_archive), query(odd_archive, forecasts_sql.IMPORTANCE))
+    assert_same_rows(forecasts.feature_importance(spark, with_copies), query(odd_archive, forecasts_sql.IMPORTANCE))
     assert shares and max(shares) < 0.1
+
+
+@pytest.mark.parametrize("chunk_rows", [8_192, 100, 10], ids=["one_chunk", "many_chunks", "crowded_day"])
+def test_rescoring_pairs_first_and_current_versions(spark, odd_archive, with_copies, monkeypatch, chunk_rows):
+    monkeypatch.setattr("wickline.operators.ordered.chunks.CHUNK_ROWS", chunk_rows)
+    rescored = forecasts.rescore_revised_candles(spark, with_copies)
+    assert_same_rows(rescored, query(odd_archive, forecasts_sql.RESCORED_CANDLES))

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from wickline.operators.candles import archive_tail
+from wickline.operators.revisions import rescore_revisions
 from wickline.plans import candles, dashboard, features, feed, forecasts, trades
+from wickline.sources.models import read_models
 from wickline.sources.tables import read_table
 
 
@@ -98,6 +100,11 @@ def test_scoring_adds_no_shuffle(spark, small_tables, plan_of):
     assert [plan.count("Exchange hashpartitioning") for plan in plans] == [1, 1]
 
 
+def test_both_versions_are_rescored_with_one_shuffle_and_one_sort(spark, small_tables, plan_of):
+    plan = plan_of(rescore_revisions(read_table(spark, small_tables, "candles"), read_models(spark, small_tables)))
+    assert re.findall(r"MapInArrow|Sort\w* ?[\[(]|Exchange hash", plan) == ["MapInArrow", "Sort [", "Exchange hash"]
+
+
 @pytest.mark.usefixtures("tiny_limits")
 def test_nothing_is_broadcast_beyond_its_limit(spark, small_tables, plan_of):
     assert "Broadcast" not in plan_of(features.feature_vectors(spark, small_tables))

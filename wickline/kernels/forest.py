rescore_revised_candles: shuffle the candles once

Symptom: Rescoring wrote and read 68 MB of shuffle for 32 MB of candles.
Evidence: The candles were regrouped three times: by key to find both versions (34 MB), by chunk (19 MB), and by key again to pair the two forecasts (9 MB); counting their days took 6 MB more.
Fix: The first and the current version are found in the chunk's own sort and stay in one row through features and scoring; a day crowded with versions is still reduced before the shuffle.
Effect: at 1 GB of input CPU 380 -> 291 s, shuffle 0.73 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 336 -> 117 MB; at 6 GB of input CPU 1412 -> 939 s, shuffle 4.38 -> 1.77 GB, spill 0.21 -> 0.00 GB, read 1.08 -> 1.08 GB, longest task 54 -> 33 s, peak JVM execution memory of a task 1107 -> 302 MB; with hot keys, at 1 GB of input CPU 327 -> 309 s, shuffle 0.67 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 302 -> 155 MB.

@@ -1,6 +1,6 @@
 """Walking regression trees for a batch of rows at once."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -101,14 +101,15 @@ def _forecasts(forest: Forest, routes: pa.Table, inputs: np.ndarray) -> np.ndarr
     return totals
 
 
-def forecast(rows: pa.Table, forest: Forest) -> pa.Table:
-    """The rows with their ``model_id``, whether that model ``has_trees``, and the forecast."""
+def forecast(rows: pa.Table, forest: Forest, prefixes: Sequence[str] = ("",)) -> pa.Table:
+    """The rows with their ``model_id``, whether that model ``has_trees``, and a forecast per prefix of the features."""
     routes = _routes_of(rows, forest)
-    return (
-        rows.append_column("model_id", routes["model_id"])
-        .append_column("has_trees", pc.is_in(routes["model_id"], pa.array(forest.roots.keys(), pa.int64())))
-        .append_column(FORECAST, pa.array(_forecasts(forest, routes, feature_matrix(rows)), from_pandas=True))
-    )
+    has_trees = pc.is_in(routes["model_id"], pa.array(forest.roots.keys(), pa.int64()))
+    scored = rows.append_column("model_id", routes["model_id"]).append_column("has_trees", has_trees)
+    for prefix in prefixes:
+        forecasts = _forecasts(forest, routes, feature_matrix(rows, prefix))
+        scored = scored.append_column(prefix + FORECAST, pa.array(forecasts, from_pandas=True))
+    return scored
 
 
 def count_visits(rows: pa.Table, forest: Forest) -> pa.Table:

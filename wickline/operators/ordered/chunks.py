@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.columns import named, window
+from wickline.functions.columns import aliased, named, window
 from wickline.operators.ordered.newest import newest
 from wickline.runtime import lookup_table, spread
 from wickline.schemas import DAY, HOUR, MINUTE
@@ -27,6 +27,7 @@ def in_chunks(
     keys: Sequence[str] = ("symbol",),
     size: int | None = None,
     versions: Sequence[str] = (),
+    **aggregates: str,
 ) -> DataFrame:
     """Cut series with one row per ``interval_start`` into overlapping chunks that own ``size`` rows each.
 
@@ -39,6 +40,7 @@ def in_chunks(
 
     With ``versions``, an ``interval_start`` may have several rows, of which the greatest in those columns stays. The
     others fall away in the chunk's own sort, or before the shuffle if a day has more of them than a chunk has rows.
+    The row that stays gets ``aggregates`` over all of them.
     """
     spec, size = chunk_window(keys), size or CHUNK_ROWS
     first_chunk = f"greatest(rows_before - {ahead}, 0) DIV {size}"
@@ -49,12 +51,14 @@ def in_chunks(
         .selectExpr(*keys, "day", "rows_before", "surplus", f"explode(sequence({first_chunk}, {last_chunk})) AS chunk"),
         surplus="coalesce(max(surplus), 0)",
     )
-    if found["surplus"] > size:
-        series = newest(series, [*keys, "interval_start"], versions)
+    crowded = found["surplus"] > size
+    if crowded:
+        series = newest(series, [*keys, "interval_start"], versions, **aggregates)
     dealt = spread(series.selectExpr("*", _DAY).join(destinations, [*keys, "day"]), *keys, "chunk")
-    if versions:
+    if versions and not crowded:
         replaced = f"lead(interval_start) OVER ({spec}, {', '.join(versions)}) <=> interval_start AS replaced"
-        dealt = dealt.selectExpr("*", replaced).where("NOT replaced").drop("replaced")
+        per_start = aliased(**{name: f"{value} OVER ({spec} RANGE CURRENT ROW)" for name, value in aggregates.items()})
+        dealt = dealt.selectExpr("*", replaced).selectExpr("*", *per_start).where("NOT replaced").drop("replaced")
     position = f"min(rows_before) OVER ({spec} ROWS UNBOUNDED PRECEDING) + row_number() OVER ({spec}) - 1"
     return (
         dealt.selectExpr("* EXCEPT (day, rows_before, surplus)", f"{position} AS position")

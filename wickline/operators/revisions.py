@@ -3,52 +3,45 @@
 from pyspark.sql import DataFrame
 
 from wickline.functions import rolling
-from wickline.functions.columns import named, window
+from wickline.functions.columns import aliased
 from wickline.functions.numbers import finite
 from wickline.functions.risk import DEFAULT_RISK, RiskLevels
 from wickline.operators.candles import KEYED
 from wickline.operators.features import REACH, add_features
 from wickline.operators.ordered.chunks import chunk_window, in_chunks
 from wickline.operators.scoring import Models
-from wickline.schemas import CANDLE_KEY, FORECAST
+from wickline.schemas import CANDLE_KEY, FEATURES, FORECAST
 
 
 def rescore_revisions(archive: DataFrame, models: Models, risk: RiskLevels = DEFAULT_RISK) -> DataFrame:
     """Forecast and risk from the first and from the current versions, for each candle within reach of a revision.
 
-    Features are computed only for those candles and for the ones that they look back at.
+    Features are computed only for those candles and for the ones that they look back at. Both versions of a candle
+    stay in one row, so one shuffle and one sort serve both series.
     """
     values = f"struct({finite('close')} AS close, {finite('volume')} AS volume)"
-    both_versions = (
-        archive.where(KEYED)
-        .groupBy(*CANDLE_KEY)
-        .agg(*named(original=f"min_by({values}, seq)", latest=f"max_by({values}, struct(timestamp, seq))"))
-        .selectExpr("*", "NOT original <=> latest AS revised")
-    )
+    versions = archive.where(KEYED).select(*CANDLE_KEY, "timestamp", "seq", "close", "volume")
     series = chunk_window()
     needed = (
-        in_chunks(both_versions, REACH)
+        in_chunks(versions, REACH, versions=["timestamp", "seq"], first=f"min_by({values}, seq)")
+        .selectExpr(*CANDLE_KEY, "chunk", "owned", "first", f"{values} AS current")
+        .selectExpr("*", "NOT first <=> current AS revised")
         .selectExpr("*", f"owned AND {rolling.trailing('max(revised)', REACH + 1, series)} AS touched")
         .selectExpr("*", f"max(touched) OVER ({series} ROWS BETWEEN CURRENT ROW AND {REACH} FOLLOWING) AS needed")
         .where("needed")
-        .selectExpr("*", "explode(map(false, original, true, latest)) AS (is_current, candle)")
-        .select(*CANDLE_KEY, "chunk", "revised", "touched", "is_current", "candle.*")
     )
-    features = add_features(needed, window(["symbol", "chunk", "is_current"], "interval_start")).where("touched")
-    return (
-        models.score(features, ["revised", "is_current"], risk)
-        .groupBy(*CANDLE_KEY, "revised")
-        .agg(
-            *named(
-                first_forecast=f"min_by({FORECAST}, is_current)", current_forecast=f"max_by({FORECAST}, is_current)"
-            )
-        )
-        .selectExpr(
-            *CANDLE_KEY,
-            "revised",
-            "first_forecast",
-            f"{risk.signal('first_forecast')} AS first_risk",
-            "current_forecast",
-            f"{risk.signal('current_forecast')} AS current_risk",
-        )
+    features = _add_version_features(_add_version_features(needed, "first"), "current").where("touched")
+    return models.score(features, ["revised"], risk, prefixes=["first_", "current_"]).selectExpr(
+        *CANDLE_KEY,
+        "revised",
+        f"first_{FORECAST} AS first_forecast",
+        "first_risk_signal AS first_risk",
+        f"current_{FORECAST} AS current_forecast",
+        "current_risk_signal AS current_risk",
     )
+
+
+def _add_version_features(chunked: DataFrame, version: str) -> DataFrame:
+    """Add the features of the closes and volumes in the column ``version``, with its name as their prefix."""
+    features = add_features(chunked.selectExpr("*", f"{version}.*"), chunk_window())
+    return features.selectExpr(*chunked.columns, *aliased(**{f"{version}_{name}": name for name in FEATURES}))

@@ -38,18 +38,27 @@ class Models:
         small = all(table.num_rows <= BROADCAST_ROWS for table in loaded)
         self._shared = spark.sparkContext.broadcast(tuple(pack(*loaded))) if small else None
 
-    def score(self, features: DataFrame, keep: Sequence[str] = (), risk: RiskLevels = DEFAULT_RISK) -> DataFrame:
+    def score(
+        self,
+        features: DataFrame,
+        keep: Sequence[str] = (),
+        risk: RiskLevels = DEFAULT_RISK,
+        prefixes: Sequence[str] = ("",),
+    ) -> DataFrame:
         """The key and ``keep`` columns of every row, with ``model_id``, ``has_trees``, forecast and ``risk_signal``.
 
-        The forecast is null if a feature is missing, the symbol has no usable model or a tree is broken.
+        The forecast is null if a feature is missing, the symbol has no usable model or a tree is broken. A row may
+        hold several sets of features under different ``prefixes``; each gets a forecast and a signal under its own.
         """
         kept = list(dict.fromkeys([*CANDLE_KEY, *keep]))
-        added = f"model_id BIGINT, has_trees BOOLEAN, {FORECAST} DOUBLE"
+        forecasts = [prefix + FORECAST for prefix in prefixes]
+        added = f"model_id BIGINT, has_trees BOOLEAN, {doubles(forecasts)}"
         layout = f"{features.select(kept).schema.toNullable().toDDL()}, {added}"
-        results = [*kept, "model_id", "has_trees", FORECAST]
-        inputs = features.select(*dict.fromkeys([*kept, *FEATURES]))
-        scored = self.apply(inputs, lambda rows, forest: forecast(rows, forest).select(results), layout)
-        return scored.selectExpr("*", f"{risk.signal(FORECAST)} AS risk_signal")
+        results = [*kept, "model_id", "has_trees", *forecasts]
+        inputs = features.select(*dict.fromkeys([*kept, *(prefix + name for prefix in prefixes for name in FEATURES)]))
+        scored = self.apply(inputs, lambda rows, forest: forecast(rows, forest, prefixes).select(results), layout)
+        signals = {f"{prefix}risk_signal": risk.signal(prefix + FORECAST) for prefix in prefixes}
+        return scored.selectExpr("*", *aliased(**signals))
 
     def apply(self, rows: DataFrame, kernel: Kernel, layout: str) -> DataFrame:
         """Run ``kernel`` on bounded batches of candle-keyed rows, each with the models of its symbols."""
